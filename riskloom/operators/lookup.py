@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import sum_or_zero
@@ -33,9 +33,9 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        size = Observation()
-        stored = materialize(rows.observe(size, sum_or_zero(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
-        return cls(stored, list(keys), size.get["bytes"] <= limit)
+        stored = materialize(rows)
+        n_bytes = stored.select(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        return cls(stored, list(keys), n_bytes <= limit)
 
     def select(self, *columns: Column | str) -> Lookup:
         """The keys with other columns, which shouldn't be much wider than the measured ones."""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,7 +75,7 @@ class Warehouse:
 
 
 class Table:
-    """One table of a :class:`Warehouse`. The writing methods return the number of rows they wrote."""
+    """One table of a :class:`Warehouse`."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.layer, _, self.short_name = name.partition(".")
@@ -113,27 +113,22 @@ class Table:
         if not _has_taken(version, step):
             self._commit(number, _Version(version.schema if schema is None else schema.toNullable().jsonValue()), step)
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> int:
+    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the table's content and definition."""
         number, version = self._latest()
-        if _has_taken(version, step):
-            return 0
-        folder, n_rows = self._write(rows)
-        self._commit(number, _Version(rows.schema.toNullable().jsonValue(), [folder]), step)
-        return n_rows
+        if not _has_taken(version, step):
+            self._commit(number, _Version(rows.schema.toNullable().jsonValue(), [self._write(rows)]), step)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> int:
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows by column name, without touching the stored ones. An absent table is created."""
         self.create(rows.schema)
         number, version = self._existing()
-        if _has_taken(version, step):
-            return 0
-        version = self._folded(version) if version.upserts else version
-        folder, n_rows = self._write(conform(rows, StructType.fromJson(version.schema)))
-        self._commit(number, replace(version, folders=[*version.folders, folder]) if n_rows else version, step)
-        return n_rows
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> int:
+        if not _has_taken(version, step):
+            version = self._folded(version) if version.upserts else version
+            folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+            self._commit(number, replace(version, folders=[*version.folders, folder]), step)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
         """Insert rows, or replace the stored ones with the same keys, writing only the changed rows.
 
         The keys must be unique and not null in ``rows``. An absent table is created.
@@ -141,15 +136,12 @@ class Table:
         self.create(rows.schema)
         number, version = self._existing()
         if not version.folders:
-            return self.append(rows, step)
-        if _has_taken(version, step):
-            return 0
-        if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != list(keys)):
-            version = self._folded(version)
-        folder, n_rows = self._write(conform(rows, StructType.fromJson(version.schema)))
-        changed = replace(version, upserts=[*version.upserts, folder], upsert_keys=list(keys))
-        self._commit(number, changed if n_rows else version, step)
-        return n_rows
+            self.append(rows, step)
+        elif not _has_taken(version, step):
+            if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != list(keys)):
+                version = self._folded(version)
+            folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+            self._commit(number, replace(version, upserts=[*version.upserts, folder], upsert_keys=list(keys)), step)
 
     def compact(self) -> None:
         """Rewrite the table into one folder, which speeds up reading after many small writes."""
@@ -207,14 +199,13 @@ class Table:
         content = json.dumps(version and asdict(version))
         storage.write_text(self.spark, f"{self._versions}/{based_on + 1:012d}.json", content)
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame) -> str:
         folder = f"{self.layer}/{self.short_name}/{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(self._path(folder))
-        return folder, written.get["n_rows"]
+        rows.write.parquet(self._path(folder))
+        return folder
 
     def _folded(self, version: _Version) -> _Version:
-        return replace(version, folders=[self._write(self._rows(version))[0]], upserts=[], upsert_keys=[])
+        return replace(version, folders=[self._write(self._rows(version))], upserts=[], upsert_keys=[])
 
     def _rows(self, version: _Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
