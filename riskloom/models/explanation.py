@@ -34,9 +34,9 @@ def trees_of(spark: SparkSession, model: TrainedModel) -> TreeEnsemble:
         raise ValueError("save the model before explaining it")
     classifier, stage_no = model.classifier, len(model.pipeline.stages) - 1
     # MLlib's boosted margin is half the log-odds.
-    scale = 2 if isinstance(classifier, GBTClassificationModel) else 1 / len(classifier.treeWeights)
+    weights = [2 * weight for weight in classifier.treeWeights] if isinstance(classifier, GBTClassificationModel) else None
     nodes = spark.read.parquet(f"{model.folder}/pipeline/stages/{stage_no}_{classifier.uid}/data")
-    return TreeEnsemble.from_saved_nodes(nodes, _vector_columns(model), [scale * w for w in classifier.treeWeights])
+    return TreeEnsemble.from_saved_nodes(nodes, _vector_columns(model), weights)
 
 
 def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column, base_value: float) -> DataFrame:

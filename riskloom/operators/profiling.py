@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from riskloom.functions.columns import name_at, quoted, ratio
 from riskloom.operators.frames import cells_by_type, every_position, union_all
@@ -79,12 +80,17 @@ def profile_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Null count, range, mean and sample standard deviation of each named numeric column."""
     value = F.col("value")
     values = union_all(part.withColumn("value", value.cast("double")) for part in cells_by_type(nan_as_null(rows), names))
+    # Counted in its smallest unit a fixed-point value is whole, and whole doubles add up without rounding.
+    types = [rows.schema[name].dataType for name in names]
+    unit = 10.0 ** max(getattr(data_type, "scale", 0) for data_type in types)
+    is_fixed_point = all(isinstance(data_type, (IntegralType, DecimalType)) for data_type in types)
+    mean = F.avg(F.rint(value * unit)) / unit if is_fixed_point else F.avg(value)
     profile = values.groupBy("position").agg(
         F.count_if(value.isNull()).alias("n_null"),
         F.count(value).alias("n_values"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
+        mean.alias("mean_value"),
         # Merging partial moments can leave a constant column with a rounding error instead of 0.
         (F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")).alias("std_value"),
     )
