@@ -1 +1,5 @@
-"""Column expressions shared by the jobs; all of them run inside the JVM."""
+"""Expressions shared by the jobs; all of them run inside the JVM.
+
+The rules for delivered text (:mod:`values`, :mod:`csv_lines`) take and return Spark SQL, so they serve in
+``selectExpr``, in ``spark.sql`` and inside array lambdas alike.
+"""

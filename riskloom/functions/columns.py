@@ -17,23 +17,44 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A string as a SQL literal."""
+    """A string as a SQL literal, safe from escape processing and from variable substitution."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def sql_array(items: Iterable[str]) -> str:
+    """SQL expressions as one array."""
+    return f"array({', '.join(items)})"
+
+
+def sql_texts(values: Iterable[str]) -> str:
+    """Strings as a constant SQL array."""
+    return f"CAST({sql_array(map(sql_text, values))} AS ARRAY<STRING>)"
+
+
+def sql_doubles(values: Iterable[float]) -> str:
+    """Numbers as a constant SQL array that keeps every digit."""
+    return f"CAST({sql_array(f'{float(value)!r}D' for value in values)} AS ARRAY<DOUBLE>)"
+
+
+def sql_sum(terms: Sequence[str]) -> str:
+    """A sum whose depth grows with the logarithm of its length, so that many terms don't overflow the stack."""
+    half = len(terms) // 2
+    return f"({sql_sum(terms[:half])} + {sql_sum(terms[half:])})" if half else f"({terms[0]})"
+
+
 def array_of(names: Iterable[str]) -> Column:
     """The named columns as one array."""
-    return F.expr(f"array({', '.join(map(quoted, names))})")
+    return F.expr(sql_array(map(quoted, names)))
 
 
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings."""
-    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS ARRAY<STRING>)")
+    return F.expr(sql_texts(values))
 
 
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     """The name that a zero-based position stands for. Positions are cheaper to shuffle than names."""
-    return F.get(text_array(names), position)
+    return F.expr(f"get({sql_texts(names)}, {position})")
 
 
 def columns_by_type(schema: StructType, names: Iterable[str] | None = None) -> dict[DataType, list[str]]:
@@ -45,13 +66,9 @@ def columns_by_type(schema: StructType, names: Iterable[str] | None = None) -> d
     return groups
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient in double arithmetic; null if an operand is null or the denominator is zero."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+    return F.try_divide(F.call_function("double", numerator), denominator)
 
 
 def sum_or_zero(column: Column | str) -> Column:
@@ -66,7 +83,7 @@ def normalized(status: Column | str) -> Column:
 
 def is_default() -> Column:
     """Whether the applicant defaulted; any label but 1 means that they didn't."""
-    return F.col(TARGET) == 1
+    return F.expr(f"{TARGET} = 1")
 
 
 def outcome_counts() -> list[Column]:

@@ -1,53 +1,50 @@
-"""Splitting one CSV line into fields, and naming what is wrong with a line that can't be split.
+"""SQL that splits one CSV line into fields, and names what is wrong with a line that can't be split.
 
 Spark's CSV reader repairs stray quotes silently and binds all files to one header. A loader has to
 report such lines instead, and to match columns file by file, so lines are read as text and split here.
+A line holds no line feed, which leaves that character free to serve as a marker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A field wholly enclosed in quotes. Possessive loops keep the match off the call stack, however long it is.
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
 
-# A field and the comma after it. Possessive loops keep the match linear and off the call stack.
-_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
 
+def count_fields(line: str) -> str:
+    """The number of fields in a line, or -1 if its quoting is bad.
 
-def _one_field_per_line(line: Column) -> Column:
-    """The fields without enclosing quotes, each ended by a line feed; bad quoting leaves a final comma."""
-    return F.regexp_replace(F.concat(line, F.lit(",")), _FIELD, "$1$2\n")
+    Once the quoted fields are emptied, a marker appended as a last field is found at the count plus one,
+    unless a stray quote is left, at which the line is cut.
+    """
+    emptied = f"""if(contains({line}, '"'), regexp_replace({line}, r'{_QUOTED_FIELD}', ''), {line})"""
+    return rf"""(find_in_set('\n', substring_index(concat({emptied}, ',\n'), '"', 1)) - 1)"""
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def split_fields(line: str) -> str:
+    """The values of a well-quoted line: enclosing quotes removed, doubled ones made single.
 
+    Cut at its quotes, a line alternates between stretches outside and inside them. Only commas outside
+    separate fields, and an empty stretch outside is the middle of a doubled quote.
+    """
+    marked = rf"""
+        array_join(transform(split(concat(',', {line}, ','), '"'), (stretch, i) ->
+            CASE WHEN i % 2 = 1 THEN stretch WHEN stretch = '' THEN '"' ELSE replace(stretch, ',', '\n') END), '')
+    """
+    unquoted = rf"transform(array(split({marked}, '\n')), padded -> slice(padded, 2, size(padded) - 2))[0]"
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
-def split_fields(line: Column) -> Column:
-    """The values of a well-quoted line: enclosing quotes removed, doubled ones made single."""
-    values = F.replace(_one_field_per_line(line), F.lit('""'), F.lit('"'))
-    unquoted = F.split(F.regexp_replace(values, r"\n\z", ""), "\n")
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
+def is_well_formed(line: str, header: str, n_columns: str) -> str:
+    """Whether a line is a record of the file with this header."""
+    return f"({line} != {header} AND {count_fields(line)} = {n_columns})"
 
-def count_fields(line: Column) -> Column:
-    """The number of fields in a line; null if its quoting is bad."""
-    values = _one_field_per_line(line)
-    return F.when(~line.contains('"'), _occurrences(line, ",") + 1).when(
-        values.endswith("\n"), _occurrences(values, "\n")
-    )
 
-
-def is_well_formed(line: Column, header: Column, n_columns: Column) -> Column:
-    """Whether a line is a record of the file with this header. Never null."""
-    return (line != header) & count_fields(line).eqNullSafe(n_columns)
-
-
-def malformed_reason(line: Column, header: Column, n_columns: Column) -> Column:
-    """Why a line isn't well-formed; null if it is."""
-    n_fields = count_fields(line)
-    return (
-        F.when(line == header, "repeated_header")
-        .when(n_fields.isNull(), "bad_quoting")
-        .when(n_fields < n_columns, "too_few_fields")
-        .when(n_fields > n_columns, "too_many_fields")
-    )
+def malformed_reason(line: str, header: str, n_columns: str) -> str:
+    """Why a line that isn't well-formed can't be read."""
+    return f"""
+        CASE WHEN {line} = {header} THEN 'repeated_header'
+             WHEN {count_fields(line)} < 0 THEN 'bad_quoting'
+             WHEN {count_fields(line)} < {n_columns} THEN 'too_few_fields'
+             ELSE 'too_many_fields' END
+    """

@@ -20,7 +20,8 @@ REFUSAL_THRESHOLD = Decimal("0.15")
 
 def score_of(margin: Column) -> Column:
     """The probability of default for a margin in log-odds, rounded half up to six decimals."""
-    return (1.0 / (1.0 + F.exp(-margin.cast("double")))).cast(SCORE)
+    millionths = F.floor(1e6 / (1.0 + F.exp(-margin.cast("double"))) + 0.5)
+    return (millionths * F.lit(Decimal("0.000001"))).cast(SCORE)
 
 
 def decision_for(score: Column, threshold: Decimal = REFUSAL_THRESHOLD) -> Column:

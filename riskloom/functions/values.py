@@ -1,4 +1,4 @@
-"""What a delivered text value means: whether it is missing, a number, and what it is once typed.
+"""SQL for what a delivered text value means: whether it is missing or a number, and what it is once typed.
 
 Spark's own casts are too lenient for a loader (``'12d'`` and ``'inf'`` are doubles, 1.5 becomes the
 integer 1) and in places too strict (``'7.0'`` is no integer). The parsers here never raise: they give
@@ -7,10 +7,10 @@ null for a value that is missing or doesn't fit, and :func:`is_missing` tells th
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, StringType, TimestampNTZType
 
+from riskloom.functions.columns import sql_text
+
 # Spellings of "no value" that spreadsheets, databases and statistics tools write into CSV files.
 MISSING_TOKENS = (
     "",
@@ -34,82 +34,121 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
-_NUMBER = rf"\A *+{_DIGITS}(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_INTEGER_LITERAL = r" *+[+-]?+\d++ *+"
+_FIXED_POINT = rf" *+{_DIGITS} *+"
+_NUMBER = rf" *+{_DIGITS}(?:[eE][+-]?+\d++)?+ *+"
+_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+
+# Every number with at most this many digits lies within the integer type.
+_SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"({text} RLIKE r'^{pattern}\z')"
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(text: str) -> str:
     """True for null, empty text and the missing-value tokens; case and spaces count."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return f"({text} IS NULL OR {text} IN ({', '.join(map(sql_text, MISSING_TOKENS))}))"
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """True for ASCII digits with an optional sign, point and exponent, spaces around them allowed."""
-    return text.rlike(_NUMBER)
+    return _matches(text, _NUMBER)
 
 
-def is_integer_literal(text: Column) -> Column:
+def is_integer_literal(text: str) -> str:
     """True for a 64-bit whole number that is written without point or exponent."""
-    return text.rlike(_PLAIN_INTEGER) & text.try_cast("bigint").isNotNull()
+    return f"({_matches(text, _INTEGER_LITERAL)} AND try_cast({text} AS BIGINT) IS NOT NULL)"
 
 
-def has_digits_beyond(number: Column, places: int) -> Column:
+def has_digits_beyond(number: str, places: int) -> str:
     """Whether a number needs more than ``places`` decimals, judged from its digits and so exactly."""
-    whole = F.regexp_extract(number, r"\A *[+-]?([0-9]*)", 1)
-    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
-    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    n_digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    with_exponent = (n_digits > 0) & (n_digits - F.length(whole) - exponent > places)
-    without_exponent = number.rlike(rf"\.[0-9]{{{places}}}0*+[1-9]")
-    return F.when(number.contains("e") | number.contains("E"), with_exponent).otherwise(without_exponent)
-
-
-def parse_decimal(text: Column, data_type: DecimalType) -> Column:
+    whole = rf"regexp_extract({number}, r'^ *[+-]?(\d*)')"
+    fraction = rf"regexp_extract({number}, r'\.(\d*)')"
+    exponent = rf"try_cast(regexp_extract({number}, r'[eE]([+-]?\d+)') AS DOUBLE)"
+    n_digits = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
+    return rf"""
+        if(contains({number}, 'e') OR contains({number}, 'E'),
+           {n_digits} > greatest(0, length({whole}) + {exponent} + {places}),
+           {number} RLIKE r'\.\d{{{places}}}0*+[1-9]')
+    """
+
+
+def _parse_decimal(text: str, data_type: DecimalType) -> str:
     """A number rounded half away from zero to the type's scale; null if it then overflows."""
     # Exponents such as 1e-999999999 would make the exact cast build an enormous power of ten.
-    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(data_type.scale + 1)
-    exact = text.try_cast(data_type)
-    scientific = F.when(vanishes, F.lit(0).cast(data_type)).otherwise(exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(is_number(text), scientific)
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""
+        try_cast(CASE WHEN {_matches(text, _FIXED_POINT)} THEN {text}
+                      WHEN NOT {is_number(text)} THEN NULL
+                      WHEN {size} < 1e-{data_type.scale + 1} THEN '0'
+                      WHEN {size} < 1e39 THEN {text} END AS {data_type.simpleString()})
+    """
 
 
-def parse_integer(text: Column, data_type: IntegralType) -> Column:
+def _parse_integer(text: str, data_type: IntegralType) -> str:
     """A whole number in the type's range, however it is spelled: ``007``, ``7.0`` or ``7e0``."""
-    is_whole = is_number(text) & ~has_digits_beyond(text, 0)
-    spelled_out = parse_decimal(text, DecimalType(20, 0)).try_cast(data_type)
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(data_type)).when(is_whole, spelled_out)
+    sql_type = data_type.simpleString()
+    return f"""
+        CASE WHEN {_matches(text, _INTEGER_LITERAL)} THEN try_cast({text} AS {sql_type})
+             WHEN {text} IS NOT NULL AND {is_number(text)} AND NOT {has_digits_beyond(text, 0)}
+             THEN try_cast({_parse_decimal(text, DecimalType(20, 0))} AS {sql_type}) END
+    """
 
 
-def parse_text(text: Column, max_length: int | None = None) -> Column:
+def _parse_text(text: str, max_length: int | None) -> str:
     """Present text, unchanged. As in a VARCHAR column, only trailing spaces may exceed ``max_length``."""
     if max_length is None:
-        return F.when(~is_missing(text), text)
-    return (
-        F.when(is_missing(text), None)
-        .when(F.octet_length(text) <= max_length, text)
-        .when(F.length(F.rtrim(text)) <= max_length, F.substring(text, 1, max_length))
-    )
+        return f"if({is_missing(text)}, NULL, {text})"
+    return f"""
+        CASE WHEN {is_missing(text)} THEN NULL
+             WHEN octet_length({text}) <= {max_length} THEN {text}
+             WHEN length(rtrim({text})) <= {max_length} THEN substring({text}, 1, {max_length}) END
+    """
 
 
-def parse_value(text: Column, data_type: DataType, max_text_length: int | None = None) -> Column:
+def parse_value(text: str, data_type: DataType, max_text_length: int | None = None) -> str:
     """Text as a value of ``data_type``; null if it is missing or doesn't fit."""
     match data_type:
         case IntegralType():
-            return parse_integer(text, data_type)
+            return _parse_integer(text, data_type)
         case DecimalType():
-            return parse_decimal(text, data_type)
+            return _parse_decimal(text, data_type)
         case DoubleType():
-            return F.when(is_number(text), text.try_cast(data_type))
+            return f"if({is_number(text)}, try_cast({text} AS DOUBLE), NULL)"
         case TimestampNTZType():
-            return F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
+            return f"if({_matches(text, _TIMESTAMP)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
         case StringType():
-            return parse_text(text, max_text_length)
+            return _parse_text(text, max_text_length)
     raise TypeError(f"text can't be parsed as {data_type.simpleString()}")
 
 
-def round_half_even(amount: Column, places: int = 2) -> Column:
+def is_unfit(text: str, data_type: DataType, max_text_length: int | None = None) -> str:
+    """True for a value that is present but that ``data_type`` can't hold."""
+    return f"(NOT {is_missing(text)} AND {parse_value(text, data_type, max_text_length)} IS NULL)"
+
+
+def are_plain_numbers(texts: str, size: int, data_type: DataType) -> str:
+    """Whether an array of ``size`` texts holds only nulls and ordinary numbers that surely fit ``data_type``.
+
+    One match vouches for the whole array, which Spark's own cast then types correctly. Nearly all rows
+    pass, and so skip the far slower rules for single values. It is false for types other than numbers.
+    """
+    match data_type:
+        case IntegralType():
+            number = rf"-?+\d{{1,{_SAFE_DIGITS[data_type.simpleString()]}}}+"
+        case DecimalType(precision=precision, scale=scale) if precision - scale > 1:
+            number = rf"-?+\d{{1,{precision - scale - 1}}}+(?:\.\d*+)?+"
+        case DoubleType():
+            number = r"-?+\d++\.?+\d*+"
+        case _:
+            return "false"
+    # Counting the separators exposes a value that has a comma of its own.
+    return _matches(f"(array_join({texts}, ',', '0') || ',')", f"(?:{number},){{{size}}}+")
+
+
+def round_half_even(amount: str, places: int = 2) -> str:
     """Scale a double, round half to even and scale back, as NumPy does: 0.125 gives 0.12, 1.015 gives 1.01."""
-    return F.rint(amount.cast("double") * 10.0**places) / 10.0**places
+    return f"(rint(double({amount}) * 1e{places}) / 1e{places})"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import name_at, quoted
+from riskloom.functions.columns import name_at, quoted, sql_array
 from riskloom.operators.frames import cells
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
@@ -16,7 +16,7 @@ from riskloom.operators.running import running_totals
 def fit_means(train: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row ``(position, column_name, mean)`` per column; the mean of no values is taken as 0."""
     means = [f"coalesce(try_divide(double(sum({name} + 0BD)), count({name})), 0)" for name in map(quoted, names)]
-    by_position = train.selectExpr(f"array({', '.join(means)}) AS means").select(F.posexplode("means").alias("position", "mean"))
+    by_position = train.selectExpr(f"{sql_array(means)} AS means").selectExpr("posexplode(means) AS (position, mean)")
     return by_position.select("position", name_at(names).alias("column_name"), "mean")
 
 
@@ -26,7 +26,7 @@ def fit_codes(train: DataFrame, names: Sequence[str]) -> DataFrame:
     Codes count from 0 by falling frequency, ties in code point order. Every column also has a row for
     null, with the next code. Columns may have any number of categories, as none is ranked in one task.
     """
-    counts = cells(train, names, names).dropna().groupBy("position", F.col("value").alias("category")).count()
+    counts = cells(train, names).dropna().groupBy("position", F.col("value").alias("category")).count()
     nulls = train.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0L")
     ordered = counts.union(nulls).selectExpr("position", "struct(-count AS rarity, category) AS order", "1 AS n")
     return running_totals(ordered, "order", ["n"], by=["position"]).select(
@@ -45,11 +45,11 @@ def encode(rows: DataFrame, means: DataFrame, codes: DataFrame, keep: Sequence[s
 
     encoded = rows.selectExpr(
         *keep,
-        f"array({', '.join(numbers)}) AS numeric_values",
+        f"{sql_array(numbers)} AS numeric_values",
         *[f"{quoted(name)} AS _text_{position}" for position, name, _ in fallbacks],
     )
     for position, _, _ in fallbacks:
         keyed = encoded.withColumns({"_position": F.lit(position), "_category": F.col(f"_text_{position}")})
-        encoded = known.select(F.col("code").alias(f"_code_{position}")).join(keyed, "left")
+        encoded = known.select(f"code AS _code_{position}").join(keyed, "left")
     category_codes = ", ".join(f"coalesce(_code_{position}, {code})" for position, _, code in fallbacks)
     return encoded.selectExpr(*keep, "numeric_values", f"CAST(array({category_codes}) AS ARRAY<INT>) AS category_codes")

@@ -6,23 +6,22 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import name_at, quoted
+from riskloom.functions.columns import name_at, sql_array, sql_doubles
 from riskloom.models import tree_shap
-from riskloom.models.preparation import FEATURES, ModelInputs
-from riskloom.models.training import Learner, TrainedModel, fit_models, fold_of, forest, probability_of_default
+from riskloom.models.preparation import ModelInputs
+from riskloom.models.training import Learner, TrainedModel, fit_models, fold_of, forest
 from riskloom.models.trees import TreeEnsemble
 from riskloom.schemas import APPLICANT
 from riskloom.session import run_concurrently
 
 
-def _vector_columns(model: TrainedModel) -> list[str]:
-    return [column for columns in model.encoded_columns.values() for column in columns]
+def _slot_name(slot: int) -> str:
+    return f"_slot_{slot}"
 
 
 def trees_of(spark: SparkSession, model: TrainedModel) -> TreeEnsemble:
@@ -32,21 +31,24 @@ def trees_of(spark: SparkSession, model: TrainedModel) -> TreeEnsemble:
     """
     if model.folder is None:
         raise ValueError("save the model before explaining it")
-    classifier, stage_no = model.classifier, len(model.pipeline.stages) - 1
-    # MLlib's boosted margin is half the log-odds.
-    weights = [2 * weight for weight in classifier.treeWeights] if isinstance(classifier, GBTClassificationModel) else None
-    nodes = spark.read.parquet(f"{model.folder}/pipeline/stages/{stage_no}_{classifier.uid}/data")
-    return TreeEnsemble.from_saved_nodes(nodes, _vector_columns(model), weights)
+    weights = None
+    if isinstance(model.classifier, GBTClassificationModel):
+        # MLlib's boosted margin is half the log-odds.
+        weights = [2 * weight for weight in model.classifier.treeWeights]
+    slots = list(map(_slot_name, range(model.classifier.numFeatures)))
+    return TreeEnsemble.from_saved_nodes(spark.read.parquet(f"{model.folder}/classifier/data"), slots, weights)
 
 
 def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column, base_value: float) -> DataFrame:
-    predicted = model.pipeline.transform(applicants).select(APPLICANT, probability_of_default(), contributions.alias("parts"))
-    return predicted.select(APPLICANT, "probability", F.posexplode_outer("parts").alias("position", "contribution")).select(
-        APPLICANT,
-        name_at(list(model.encoded_columns)).alias("feature"),
-        "contribution",
-        F.lit(base_value).alias("base_value"),
-        "probability",
+    """One row per applicant and input. ``contributions`` is an array over the prepared slots, by name."""
+    slots = [f"_prepared[{slot}] AS {_slot_name(slot)}" for slot in range(model.classifier.numFeatures)]
+    predicted = model.predict(applicants.withColumn("_prepared", model.preparation.array()), [APPLICANT, "_prepared"])
+    parts = F.posexplode_outer(contributions).alias("position", "contribution")
+    return (
+        predicted.selectExpr("*", *slots)
+        .select(APPLICANT, "probability", parts)
+        .withColumns({"feature": name_at(list(model.preparation.slots)), "base_value": F.lit(base_value)})
+        .select(APPLICANT, "feature", "contribution", "base_value", "probability")
     )
 
 
@@ -57,20 +59,23 @@ def explain_trees(model: TrainedModel, applicants: DataFrame) -> DataFrame:
     under a boosted model. A text input gets the sum over the indicators that encode it.
     """
     trees = trees_of(applicants.sparkSession, model)
-    return _explained(model, applicants, tree_shap.contributions(trees, model.encoded_columns), tree_shap.base_value(trees))
+    groups = [list(map(_slot_name, slots)) for slots in model.preparation.slots.values()]
+    return _explained(model, applicants, tree_shap.contributions(trees, groups), tree_shap.base_value(trees))
 
 
 def explain_logistic(model: TrainedModel, applicants: DataFrame, population: DataFrame) -> DataFrame:
     """Shapley values of a trained logistic model against a population, in log-odds, per applicant and input."""
-    prepared = PipelineModel(model.pipeline.stages[:-1]).transform(population)
-    means = prepared.select(Summarizer.mean(F.col(FEATURES))).first()[0].toArray().tolist()
-    terms = dict(zip(_vector_columns(model), zip(model.classifier.coefficients.toArray().tolist(), means)))
+    prepared = population.select(model.preparation.vector())
+    means = prepared.select(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
+    weights = model.classifier.coefficients.toArray().tolist()
 
-    def contribution(columns: Sequence[str]) -> str:
-        return " + ".join(["0D", *("{1!r}D * ({0} - {2!r}D)".format(quoted(name), *terms[name]) for name in columns if terms[name][0])])
+    def contribution(slots: Sequence[int]) -> str:
+        terms = [f"{weights[slot]!r}D * ({_slot_name(slot)} - {means[slot]!r}D)" for slot in slots if weights[slot]]
+        return " + ".join(["0D", *terms])
 
-    base_value = math.fsum([model.classifier.intercept, *(weight * mean for weight, mean in terms.values())])
-    return _explained(model, applicants, F.expr(f"array({', '.join(map(contribution, model.encoded_columns.values()))})"), base_value)
+    contributions = F.expr(sql_array(map(contribution, model.preparation.slots.values())))
+    base_value = math.fsum([model.classifier.intercept, *(weight * mean for weight, mean in zip(weights, means))])
+    return _explained(model, applicants, contributions, base_value)
 
 
 def importance_stability(
@@ -87,13 +92,10 @@ def importance_stability(
         [model] = fit_models(applicants.where(fold_of(n_folds) != fold), ModelInputs(names), [learner])
         return model.classifier.featureImportances.toArray().tolist()
 
-    by_fold = [
-        f"array({', '.join(f'{importance!r}D' for importance in importances)})"
-        for importances in run_concurrently(spark, importances_without, range(n_folds))
-    ]
-    folds = spark.range(1, numPartitions=1).selectExpr(f"posexplode(array({', '.join(by_fold)})) AS (fold, importances)")
+    by_fold = sql_array(map(sql_doubles, run_concurrently(spark, importances_without, range(n_folds))))
     ranked = (
-        folds.select("fold", F.posexplode("importances").alias("position", "importance"))
+        spark.sql(f"SELECT posexplode({by_fold}) AS (fold, importances)")
+        .selectExpr("fold", "posexplode(importances) AS (position, importance)")
         .withColumn("feature", name_at(names))
         .withColumn("rank", F.row_number().over(Window.partitionBy("fold").orderBy(F.desc("importance"), "feature")))
     )

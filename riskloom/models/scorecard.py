@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import quoted, sql_array, sql_sum, sql_text
 from riskloom.functions.metrics import REFUSAL_THRESHOLD, decision_for, score_of
 from riskloom.schemas import APPLICANT
 
@@ -26,8 +26,10 @@ class Term(NamedTuple):
     fill_value: Decimal
     weight: Decimal
 
-    def value(self) -> Column:
-        return F.coalesce(F.col(quoted(self.feature)).cast("double"), F.lit(float(self.fill_value)))
+    @property
+    def value(self) -> str:
+        """SQL for a row's filled value."""
+        return f"coalesce(double({quoted(self.feature)}), {self.fill_value:f}D)"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Scorecard:
         return [term.feature for term in self.terms]
 
     def margin(self) -> Column:
-        return sum((float(term.weight) * term.value() for term in self.terms), F.lit(self.intercept))
+        products = [f"{term.weight:f}D * {term.value}" for term in self.terms]
+        return F.expr(sql_sum([f"{self.intercept!r}D", *products]))
 
     def baselines(self, population: DataFrame) -> list[float | None]:
         """Each term's mean filled value; None without applicants.
@@ -67,16 +70,13 @@ class Scorecard:
 
     def contributions(self, baselines: list[float | None]) -> Column:
         """An array with each term's ``feature``, ``feature_value``, ``contribution`` and ``was_missing``."""
-        parts = [
-            F.struct(
-                F.lit(term.feature),
-                term.value(),
-                float(term.weight) * (term.value() - F.lit(baseline).cast("double")),
-                F.col(quoted(term.feature)).isNull(),
-            )
+        parts = sql_array(
+            f"""struct({sql_text(term.feature)}, {term.value},
+                       {term.weight:f}D * ({term.value} - {"NULL" if baseline is None else f"{baseline!r}D"}),
+                       {quoted(term.feature)} IS NULL)"""
             for term, baseline in zip(self.terms, baselines)
-        ]
-        return F.array(*parts).cast(_CONTRIBUTIONS)
+        )
+        return F.expr(parts).cast(_CONTRIBUTIONS)
 
 
 def linear_shap_values(card: Scorecard, applicants: DataFrame, population: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def linear_shap_values(card: Scorecard, applicants: DataFrame, population: DataF
     baselines = card.baselines(population)
     base_value = None
     if None not in baselines:
-        base_value = math.fsum([card.intercept, *(float(term.weight) * mean for term, mean in zip(card.terms, baselines))])
+        base_value = card.intercept + math.fsum(float(term.weight) * mean for term, mean in zip(card.terms, baselines))
     explained = applicants.select(APPLICANT, F.inline(card.contributions(baselines))).drop("was_missing")
     return explained.withColumn("base_value", F.lit(base_value).cast("double"))
 
@@ -103,8 +103,8 @@ def reason_codes(
     raising = F.filter(card.contributions(card.baselines(population)), lambda part: part.contribution > 0)
     sortable = F.transform(raising, lambda part: F.struct((-part.contribution).alias("order"), part.alias("part")))
     scored = applicants.withColumn("_score", score_of(card.margin()))
-    reasons = scored.select(APPLICANT, "_score", F.posexplode(F.slice(F.sort_array(sortable), 1, k)).alias("slot", "reason"))
-    return reasons.select(
+    greatest = F.posexplode(F.slice(F.sort_array(sortable), 1, k)).alias("slot", "reason")
+    return scored.select(APPLICANT, "_score", greatest).select(
         APPLICANT,
         (F.col("slot") + 1).alias("reason_rank"),
         "reason.part.feature",

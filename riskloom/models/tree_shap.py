@@ -11,14 +11,14 @@ through which features they fail, so it is tabulated per leaf and looked up for
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import name_at, quoted, ratio, text_array
+from riskloom.functions.columns import name_at, ratio
 from riskloom.models.trees import Leaf, Split, TreeEnsemble
 from riskloom.schemas import APPLICANT
 
@@ -34,34 +34,19 @@ def base_value(model: TreeEnsemble) -> float:
     return math.fsum(map(expected, model.trees))
 
 
-def contributions(model: TreeEnsemble, groups: Mapping[str, list[str]] | None = None) -> Column:
+def contributions(model: TreeEnsemble, groups: Sequence[Sequence[str]] | None = None) -> Column:
     """An array of a row's Shapley values: one for each of ``model.features``, or their sum for each group."""
     features = model.features
-    groups = {feature: [feature] for feature in features} if groups is None else groups
+    groups = [[feature] for feature in features] if groups is None else groups
+    members = [[features.index(name) for name in group if name in features] for group in groups]
     if not features:
         return F.array_repeat(F.lit(0.0), len(groups))
+    inputs, trees = model.for_numpy(lambda leaf: float(leaf.value))
+    return F.arrow_udf(_batch_explainer(trees, len(features), members), "array<double>")(inputs)
 
-    vocabulary = sorted({value for split in model.splits() for value in split.categories})
-    text_features = {split.feature for split in model.splits() if split.threshold is None}
 
-    def encoded(feature: str) -> Column:
-        value = F.col(quoted(feature))
-        return (F.array_position(text_array(vocabulary), value) if feature in text_features else value).cast("double")
-
-    def plain(node: Leaf | Split):
-        if isinstance(node, Leaf):
-            return float(node.value)
-        codes = [vocabulary.index(value) + 1 for value in node.categories]
-        children = [(plain(child), child.cover / node.cover) for child in (node.left, node.right)]
-        return features.index(node.feature), node.threshold, codes, node.missing_left, children
-
-    members = [[features.index(name) for name in names if name in features] for names in groups.values()]
-    explain = F.arrow_udf(_batch_explainer([plain(tree) for tree in model.trees], len(features), members), "array<double>")
-    return explain(F.array(*map(encoded, features)))
-
-
-def _batch_explainer(trees: list, n_features: int, groups: list[list[int]]):
-    """The task of :func:`contributions`. It is a closure over plain values so that executors needn't import this package."""
+def _batch_explainer(trees: list, n_features: int, groups: list[list[int]]) -> Callable[[pa.Array], pa.Array]:
+    """The task of :func:`contributions`. It is a closure so that executors needn't import this package."""
     quadratures = {}
 
     def shapley_of_product(failed: np.ndarray, shares: np.ndarray) -> np.ndarray:

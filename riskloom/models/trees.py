@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import name_at, quoted, ratio, sql_text
-from riskloom.functions.metrics import REFUSAL_THRESHOLD, score_of
+from riskloom.functions.columns import quoted, sql_array, sql_sum, sql_texts
 
 MAX_NODES = 500_000
 
 # Leaf values have nine decimals, so they add up exactly as whole numbers of this unit.
-_LEAF_UNIT = Decimal("1e-9")
+LEAF_UNIT = Decimal("1e-9")
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class Leaf:
     cover: float
     value: Decimal | float
 
+    @property
+    def units(self) -> int:
+        return round(Decimal(self.value) / LEAF_UNIT)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -49,7 +53,7 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, table: DataFrame) -> TreeEnsemble:
         """Load rows ``(tree_id, nodes)``, where node 1 is the root and node n has the children 2n and 2n + 1."""
-        rows = _take_nodes(table.select("tree_id", F.inline("nodes")))
+        rows = _take_nodes(table.selectExpr("tree_id", "inline(nodes)"))
         nodes = {(row.tree_id, row.node_no): row for row in rows}
 
         def build(tree_id: int, number: int) -> Leaf | Split:
@@ -104,15 +108,41 @@ class TreeEnsemble:
                 pending += [node.left, node.right]
                 yield node
 
-    @property
+    @cached_property
     def features(self) -> list[str]:
         """The columns that any split uses, by name."""
         return sorted({split.feature for split in self.splits()})
 
     def margin(self) -> Column:
         """The exact sum of the leaf values that a row reaches, as ``decimal(22,9)``."""
-        units = _balanced_sum([_tree_sql(tree) for tree in self.trees] or ["0L"])
-        return F.expr(f"CAST(({units}) * {_LEAF_UNIT:f}BD AS DECIMAL(22,9))")
+        # Whole-stage code generation would put all trees into one method, too long for the JVM to compile.
+        # A lambda, here one that yields 0, makes Spark generate a small method per branch instead.
+        units = sql_sum(["transform(array(0L), zero -> zero)[0]", *map(_tree_sql, self.trees)])
+        return F.expr(f"CAST({units} * {LEAF_UNIT:f}BD AS DECIMAL(22,9))")
+
+    def for_numpy(self, worth: Callable[[Leaf], float]) -> tuple[Column, list]:
+        """A row's :attr:`features` as an array of doubles, and the trees as plain values over that array.
+
+        Categories become numbers, a leaf its ``worth``, and a split the tuple ``(position, threshold, category
+        numbers, missing_left, children)``, where each child comes with its share of the cover. Tasks can
+        use these without importing this package.
+        """
+        vocabulary = sorted({value for split in self.splits() for value in split.categories})
+        texts = {split.feature for split in self.splits() if split.threshold is None}
+        values = [
+            f"array_position({sql_texts(vocabulary)}, {quoted(name)})" if name in texts else quoted(name)
+            for name in self.features
+        ]
+
+        def plain(node: Leaf | Split) -> float | tuple:
+            if isinstance(node, Leaf):
+                return worth(node)
+            codes = [vocabulary.index(value) + 1 for value in node.categories]
+            children = [(plain(child), child.cover / node.cover) for child in (node.left, node.right)]
+            return self.features.index(node.feature), node.threshold, codes, node.missing_left, children
+
+        array = sql_array(f"double({value})" for value in values)
+        return F.expr(f"CAST({array} AS ARRAY<DOUBLE>)"), [plain(tree) for tree in self.trees]
 
 
 def _take_nodes(nodes: DataFrame) -> list[Row]:
@@ -124,57 +154,12 @@ def _take_nodes(nodes: DataFrame) -> list[Row]:
 
 def _tree_sql(node: Leaf | Split) -> str:
     if isinstance(node, Leaf):
-        return f"{round(Decimal(node.value) / _LEAF_UNIT)}L"
+        return f"{node.units}L"
     column, left, right = quoted(node.feature), _tree_sql(node.left), _tree_sql(node.right)
     if node.threshold is not None:
         # Doubles tell apart any two decimals of up to 15 digits, so this comparison is exact.
-        goes_left = f"double({column}) <= {node.threshold!r}D"
+        goes_left = f"CAST({column} AS DOUBLE) <= {node.threshold!r}D"
     else:
-        goes_left = f"array_contains(CAST(array({', '.join(map(sql_text, node.categories))}) AS ARRAY<STRING>), {column})"
+        goes_left = f"array_contains({sql_texts(node.categories)}, {column})"
     # A null fails either condition, so the side that takes nulls is the else branch.
     return f"if(NOT {goes_left}, {right}, {left})" if node.missing_left else f"if({goes_left}, {left}, {right})"
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum whose depth grows with the logarithm of its length, so that many trees don't overflow the stack."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
-
-
-def partial_dependence(
-    model: TreeEnsemble,
-    applicants: DataFrame,
-    grids: Mapping[str, Sequence[Decimal]],
-    threshold: Decimal = REFUSAL_THRESHOLD,
-) -> DataFrame:
-    """The mean score and the refusals if one feature had one of its grid values for every applicant.
-
-    The table is read once; each row is scored in all scenarios inside its task, and only sums are shuffled.
-    """
-    features = list(grids)
-    scenarios = F.expr(
-        "array({})".format(
-            ", ".join(
-                f"struct({position} AS position, {value:f}BD AS grid_value)"
-                for position, feature in enumerate(features)
-                for value in grids[feature]
-            )
-        )
-    )
-    supposed = applicants.select("*", F.inline(scenarios)).withColumns(
-        {
-            feature: F.when(F.col("position") == position, F.col("grid_value")).otherwise(F.col(feature))
-            for position, feature in enumerate(features)
-        }
-    )
-    scored = supposed.select("position", "grid_value", score_of(model.margin()).alias("score"))
-    every_scenario = applicants.sparkSession.range(1, numPartitions=1).select(F.inline(scenarios), F.lit(None))
-    responses = (
-        scored.union(every_scenario)
-        .groupBy("position", "grid_value")
-        .agg(
-            ratio(F.sum("score"), F.count("score")).alias("mean_score"),
-            F.count_if(F.col("score") >= F.lit(threshold)).alias("n_refused"),
-        )
-    )
-    return responses.select(name_at(features).alias("feature"), "grid_value", "mean_score", "n_refused")

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, text_array
+from riskloom.functions.columns import quoted, sql_texts
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
+from riskloom.operators.validation import VERDICT, invalid_rows, judge_keys, type_rows, valid_rows
 from riskloom.schemas import TableSpec
 from riskloom.sources.storage import materialize
 
@@ -20,8 +20,10 @@ EXACT_COPY = "exact_copy"
 
 
 class Cleaned(NamedTuple):
-    """``clean`` has the row ids and the typed columns. ``verdicts`` has the ids of the other rows, with
-    ``reason``, ``bad_columns`` and ``n_records``, the number of input rows that each verdict stands for.
+    """The clean rows of a table and the verdicts on the others.
+
+    ``clean`` has the typed columns and the row ids. ``verdicts`` has the ids, ``reason``, ``bad_columns``
+    and ``n_records``, the number of input rows that each verdict stands for.
     """
 
     clean: DataFrame
@@ -35,31 +37,35 @@ def clean_table(text_rows: DataFrame, spec: TableSpec, ids: Sequence[str]) -> Cl
     doesn't spoil its key. Where the table merges copies, the first of equal typed rows goes on before
     keys are compared, and one ``exact_copy`` verdict stands for the others. The clean rows and the
     ``n_records`` of the verdicts add up to the input.
+
+    Unless copies are merged, only keys and verdicts are stored and shuffled, never whole rows.
     """
     typed = type_rows(text_rows, spec, ids)
-    typed = materialize(_merge_copies(typed, spec, ids) if spec.merge_copies else typed)
-    valid = valid_rows(typed)
-    one_record = F.lit(1).cast("bigint").alias("n_records")
-    verdicts = [invalid_rows(typed).select(*ids, *VERDICT, one_record)]
+    if spec.merge_copies:
+        judged = typed = materialize(_merge_copies(typed, spec, ids))
+    else:
+        judged = materialize(judge_keys(text_rows, spec, ids))
 
+    clean, passed = valid_rows(typed), valid_rows(judged)
+    verdicts = [invalid_rows(judged).selectExpr(*ids, *VERDICT, "1L AS n_records")]
     if spec.merge_copies:
-        copies = valid.where(F.col("_n_copies") > 1)
-        verdicts.append(copies.select(*ids, F.lit(EXACT_COPY).alias("reason"), (F.col("_n_copies") - 1).alias("n_records")))
+        surplus = [f"'{EXACT_COPY}' AS reason", "_n_copies - 1 AS n_records"]
+        verdicts.append(passed.where("_n_copies > 1").selectExpr(*ids, *surplus))
     if spec.unique_key:
-        shared = Lookup.of(repeated_keys(valid, spec.key), spec.key)
-        conflict = F.lit(REPEATED_KEY).alias("reason"), text_array(spec.key).alias("bad_columns")
-        verdicts.append(shared.join(valid, "left_semi").select(*ids, *conflict, one_record))
-        valid = shared.join(valid, "left_anti")
-    return Cleaned(valid.selectExpr(*map(quoted, spec.columns), *ids), union_all(verdicts))
+        shared = Lookup.of(repeated_keys(passed, spec.key), spec.key)
+        conflict = [f"'{REPEATED_KEY}' AS reason", f"{sql_texts(spec.key)} AS bad_columns", "1L AS n_records"]
+        verdicts.append(shared.join(passed, "left_semi").selectExpr(*ids, *conflict))
+        clean = shared.join(clean, "left_anti")
+    return Cleaned(clean.selectExpr(*map(quoted, spec.columns), *ids), union_all(verdicts))
 
 
 def _merge_copies(typed: DataFrame, spec: TableSpec, ids: Sequence[str]) -> DataFrame:
     """Collapse equal valid rows into the one with the lowest ids, counting them in ``_n_copies``."""
-    if_invalid = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(f"_if_invalid{name}") for name in ids]
-    merged = typed.groupBy(*map(quoted, spec.columns), *VERDICT, *if_invalid).agg(
+    own_group_if_invalid = [F.expr(f"if(reason IS NULL, NULL, {name})") for name in ids]
+    merged = typed.groupBy(*map(quoted, spec.columns), *VERDICT, *own_group_if_invalid).agg(
         F.min(F.struct(*ids)).alias("_first"), F.count("*").alias("_n_copies")
     )
-    return merged.select("_first.*", *map(quoted, spec.columns), *VERDICT, "_n_copies")
+    return merged.selectExpr("_first.*", *map(quoted, spec.columns), *VERDICT, "_n_copies")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,6 +86,6 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     others = [quoted(name) for name in rows.columns if name not in (*keys, "n_versions")]
     n_versions = F.sum("n_versions") if "n_versions" in rows.columns else F.count("*")
-    latest = F.max_by(F.expr(f"struct({', '.join(others)})"), F.struct(*order))
-    merged = rows.groupBy(*keys).agg(latest.alias("_latest"), n_versions.alias("n_versions"))
-    return merged.select(*keys, "_latest.*", "n_versions")
+    packed = rows.selectExpr("*", f"struct({', '.join(others)}) AS _row")
+    merged = packed.groupBy(*keys).agg(F.max_by("_row", F.struct(*order)).alias("_row"), n_versions.alias("n_versions"))
+    return merged.select(*keys, "_row.*", "n_versions")

@@ -15,10 +15,8 @@ from pyspark.sql.types import NumericType
 from riskloom.functions.columns import name_at, outcome_counts, sum_or_zero
 from riskloom.functions.metrics import auc
 from riskloom.operators.frames import cells_by_type, every_position, union_all
-from riskloom.operators.projections import names_of_type
 from riskloom.operators.running import running_totals
 from riskloom.schemas import TARGET
-from riskloom.sources.storage import materialize
 
 N_BINS = 10
 
@@ -26,48 +24,51 @@ N_BINS = 10
 SMOOTHING = 0.5
 
 
-def _value_counts(rows: DataFrame, names: Sequence[str], counts: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(position, value, *counts)`` per column and distinct value, null included."""
-    return union_all(part.groupBy("position", "value").agg(*counts) for part in cells_by_type(rows, names, keep))
+def _value_counts(
+    rows: DataFrame, names: Sequence[str], counts: Sequence[Column], keep: Sequence[str] = ()
+) -> list[DataFrame]:
+    """One row ``(position, value, *counts)`` per column and distinct value, null included, in one frame per type."""
+    return [part.groupBy("position", "value").agg(*counts) for part in cells_by_type(rows, names, keep)]
 
 
-def _midrank_bin(count: str) -> Column:
-    """The bin, from 0, in which the middle one of the rows with this value falls; null without rows."""
-    return F.expr(f"{N_BINS} * (2 * {count}_below + {count}) DIV nullif(2 * {count}_total, 0)").cast("int")
+def _binned_by_rank(counts: DataFrame, weight: str) -> DataFrame:
+    """Add the ``rank_bin``, from 0, that holds the middle one of the ``weight`` rows of each non-null value.
+
+    It is null in a column without any such rows.
+    """
+    weighted = counts.selectExpr("*", f"if(value IS NULL, 0, {weight}) AS n")
+    ranked = running_totals(weighted, "value", ["n"], by=["position"])
+    return ranked.selectExpr("*", f"int({N_BINS} * (2 * n_below + n) DIV nullif(2 * n_total, 0)) AS rank_bin")
 
 
-def _smoothed_share(count: str) -> Column:
-    adjusted = F.col(count) + SMOOTHING
-    return adjusted / F.sum(adjusted).over(Window.partitionBy("position"))
+def _quartile_times_four(quarter: int) -> Column:
+    """Interpolates between the two values around a quartile without dividing, so exact types stay exact."""
+    place = f"{quarter} * (n_total - 1)"
+    holds_lower, holds_upper = (f"int({place} DIV 4 + {step} - n_below BETWEEN 0 AND n - 1)" for step in (0, 1))
+    weight = f"((4 - {place} % 4) * {holds_lower} + {place} % 4 * {holds_upper})"
+    return F.expr(f"sum(if({weight} > 0, value * CAST({weight} AS DECIMAL(1)), NULL)) AS q{quarter}")
 
 
 def column_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Interpolated quartiles of each column, and how many values lie over 1.5 spreads outside them."""
-    counts = _value_counts(rows, names, [F.count("*").alias("n")]).dropna(subset="value")
-    ranked = materialize(running_totals(counts, "value", ["n"], by=["position"]))
-
-    def quartile(quarter: int) -> Column:
-        """Four times the quartile, which takes no division and so stays exact for exact types."""
-        place = f"{quarter} * (n_total - 1)"
-        lower, upper = (f"int({place} DIV 4 + {step} BETWEEN n_below AND n_below + n - 1)" for step in (0, 1))
-        weight = F.expr(f"(4 - {place} % 4) * {lower} + {place} % 4 * {upper}").cast("decimal(1)")
-        return F.sum(F.when(weight > 0, F.col("value") * weight)).alias(f"q{quarter}")
+    counts = union_all(_value_counts(rows, names, [F.count("*").alias("n")])).dropna(subset="value")
+    ranked = running_totals(counts, "value", ["n"], by=["position"])
+    quartiles = ranked.groupBy("position").agg(*map(_quartile_times_four, (1, 2, 3)))
 
-    quartiles = ranked.groupBy("position").agg(F.sum("n").alias("n_values"), *map(quartile, (1, 2, 3)))
     # With q = 4 p, the fence p25 - 1.5 (p75 - p25) is (5 q1 - 3 q3) / 8, and likewise above.
-    outliers = (
-        ranked.join(F.broadcast(quartiles), "position")
-        .where("8BD * value < 5BD * q1 - 3BD * q3 OR 8BD * value > 5BD * q3 - 3BD * q1")
-        .groupBy("position")
-        .agg(F.sum("n").alias("n_outliers"))
+    fences = quartiles.selectExpr(
+        "position",
+        "5BD * q1 - 3BD * q3 AS low",
+        "5BD * q3 - 3BD * q1 AS high",
+        *[f"double(q{quarter}) / 4 AS p{25 * quarter}" for quarter in (1, 2, 3)],
     )
-    complete = every_position(quartiles, names).join(outliers, "position", "left").fillna(0, ["n_values", "n_outliers"])
-    return complete.select(
-        name_at(names).alias("column_name"),
-        "n_values",
-        *[(F.col(f"q{quarter}").cast("double") / 4).alias(f"p{25 * quarter}") for quarter in (1, 2, 3)],
-        "n_outliers",
+    described = (
+        ranked.join(F.broadcast(fences), "position")
+        .groupBy("position", "p25", "p50", "p75")
+        .agg(F.sum("n").alias("n_values"), F.expr("sum(if(8BD * value BETWEEN low AND high, 0, n)) AS n_outliers"))
     )
+    complete = every_position(described, len(names)).fillna(0, ["n_values", "n_outliers"])
+    return complete.select(name_at(names).alias("column_name"), "n_values", "p25", "p50", "p75", "n_outliers")
 
 
 def information_value(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -75,24 +76,23 @@ def information_value(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Values fall into the bins 1 to 10 by rank, equal values together, and nulls into bin 0.
     """
-    present = F.col("value").isNotNull()
-    counts = _value_counts(applicants, names, outcome_counts(), [TARGET])
-    counts = counts.withColumn("n", F.when(present, F.col("n_defaults") + F.col("n_others")).otherwise(0))
+    counts = union_all(_value_counts(applicants, names, outcome_counts(), [TARGET]))
     bins = (
-        running_totals(counts, "value", ["n"], by=["position"])
-        .groupBy("position", F.when(present, _midrank_bin("n") + 1).otherwise(0).alias("bin"))
+        _binned_by_rank(counts, "n_defaults + n_others")
+        .groupBy("position", F.expr("if(value IS NULL, 0, rank_bin + 1) AS bin"))
         .agg(
             F.sum("n_defaults").alias("n_defaults"),
             F.sum("n_others").alias("n_others"),
-            F.min("value").cast("double").alias("min_value"),
-            F.max("value").cast("double").alias("max_value"),
+            F.min(F.col("value").cast("double")).alias("min_value"),
+            F.max(F.col("value").cast("double")).alias("max_value"),
         )
     )
-    defaults, others = _smoothed_share("n_defaults"), _smoothed_share("n_others")
+    column = Window.partitionBy("position")
+    adjusted = [F.col(name) + SMOOTHING for name in ("n_defaults", "n_others")]
+    defaults, others = (count / F.sum(count).over(column) for count in adjusted)
     weighed = bins.withColumns({"woe": F.log(others / defaults), "gap": others - defaults})
-    total = F.sum(F.col("gap") * F.col("woe")).over(Window.partitionBy("position"))
-    named = weighed.select(name_at(names).alias("column_name"), "*", total.alias("information_value"))
-    return named.drop("position", "gap")
+    total = F.sum(F.col("gap") * F.col("woe")).over(column).alias("information_value")
+    return weighed.select(name_at(names).alias("column_name"), "*", total).drop("position", "gap")
 
 
 def population_drift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -103,39 +103,38 @@ def population_drift(train: DataFrame, test: DataFrame, names: Sequence[str]) ->
     """
     both = train.select(F.lit(True).alias("_is_train"), *names).union(test.select(F.lit(False), *names))
     counts = [F.count_if("_is_train").alias("n_train"), F.count_if(~F.col("_is_train")).alias("n_test")]
-    parts = [part.groupBy("position", "value").agg(*counts) for part in cells_by_type(both, names, ["_is_train"])]
-    numbers = [part for part in parts if "value" in names_of_type(part, NumericType)]
-    bins = [part.drop("value") for part in parts if "value" not in names_of_type(part, NumericType)]
+    parts = _value_counts(both, names, counts, ["_is_train"])
+    numbers = [part for part in parts if isinstance(part.schema["value"].dataType, NumericType)]
+    bins = [part.drop("value") for part in parts if part not in numbers]
     if numbers:
-        bins.append(_bin_by_training_rank(union_all(numbers)))
+        bin_no = F.expr(f"if(value IS NULL, NULL, least(coalesce(rank_bin, 0), {N_BINS - 1})) AS bin")
+        by_bin = _binned_by_rank(union_all(numbers), "n_train").groupBy("position", bin_no)
+        bins.append(by_bin.agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test")).drop("bin"))
 
     # A text column may have any number of bins, so the index is built from plain sums and not a window:
     # with l = ln(a / b), the sum of (p - q) ln(p / q) is that of (p - q) l, as p and q both add up to 1.
     a, b = F.col("n_train") + SMOOTHING, F.col("n_test") + SMOOTHING
     psi = F.sum(a * F.log(a / b)) / F.sum(a) - F.sum(b * F.log(a / b)) / F.sum(b)
-    drift = union_all(bins).groupBy("position").agg(
-        F.count("*").alias("n_bins"),
-        F.when(F.min(a / b) < F.max(a / b), F.greatest(psi, F.lit(0.0))).otherwise(0.0).alias("psi"),
-        sum_or_zero(F.when(F.col("n_train") == 0, F.col("n_test"))).alias("n_unseen"),
+    drift = (
+        union_all(bins)
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("n_bins"),
+            F.when(F.min(a / b) < F.max(a / b), F.greatest(psi, F.lit(0.0))).otherwise(0.0).alias("psi"),
+            sum_or_zero(F.when(F.col("n_train") == 0, F.col("n_test"))).alias("n_unseen"),
+        )
     )
-    return every_position(drift, names).fillna(0).select(name_at(names).alias("column_name"), "n_bins", "psi", "n_unseen")
-
-
-def _bin_by_training_rank(counts: DataFrame) -> DataFrame:
-    present = F.col("value").isNotNull()
-    counts = counts.withColumn("n", F.when(present, F.col("n_train")).otherwise(0))
-    bin_no = F.when(present, F.least(F.coalesce(_midrank_bin("n"), F.lit(0)), F.lit(N_BINS - 1)))
-    bins = running_totals(counts, "value", ["n"], by=["position"]).groupBy("position", bin_no.alias("bin"))
-    return bins.agg(F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test")).drop("bin")
+    complete = every_position(drift, len(names)).fillna(0)
+    return complete.select(name_at(names).alias("column_name"), "n_bins", "psi", "n_unseen")
 
 
 def feature_auc(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ROC-AUC of each column taken as a score, over the applicants who have a value in it."""
-    counts = _value_counts(applicants, names, outcome_counts(), [TARGET]).dropna(subset="value")
+    counts = union_all(_value_counts(applicants, names, outcome_counts(), [TARGET])).dropna(subset="value")
     areas = (
         running_totals(counts, "value", ["n_others"], by=["position"])
         .groupBy("position")
         .agg(F.sum("n_defaults").alias("n_defaults"), F.sum("n_others").alias("n_others"), auc().alias("auc"))
     )
-    complete = every_position(areas, names).fillna(0, ["n_defaults", "n_others"])
+    complete = every_position(areas, len(names)).fillna(0, ["n_defaults", "n_others"])
     return complete.select(name_at(names).alias("column_name"), "n_defaults", "n_others", "auc")

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from riskloom.functions.columns import quoted, ratio, sum_or_zero, text_array
+from riskloom.functions.columns import ratio, sql_text, sql_texts, sum_or_zero
 from riskloom.functions.csv_lines import split_fields
 from riskloom.functions.values import is_integer_literal, is_missing, is_number
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.projections import cast_columns
+from riskloom.operators.validation import parse_columns
 from riskloom.schemas import APPLICANT, BIGINT, DECIMAL, MAX_TEXT_LENGTH, SMALLINT, TARGET, TEXT, TableSpec
-from riskloom.sources.deliveries import Delivery
+from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.storage import materialize
 
 # Inferred types, under their pandas names, and the Spark types that they are read as.
@@ -28,36 +28,42 @@ STORED_TYPES = {"BIGINT": BIGINT, "SMALLINT": SMALLINT, NUMERIC: DECIMAL, VARCHA
 # Kinds of value, ordered so that a column's kind is the greatest among its values.
 _MISSING, _INTEGER, _NUMBER, _OTHER = range(4)
 
+# Gaps and one-digit flags are most of the values, so they are told apart before any pattern is tried.
+_KIND = f"""
+    CASE WHEN value = '' THEN {_MISSING}
+         WHEN octet_length(value) = 1 AND value >= '0' AND value <= '9' THEN {_INTEGER}
+         WHEN NOT contains(value, '.') AND {is_integer_literal("value")} THEN {_INTEGER}
+         WHEN {is_number("value")} THEN {_NUMBER}
+         WHEN {is_missing("value")} THEN {_MISSING}
+         ELSE {_OTHER} END
+"""
+
+# Integers need every value: as in pandas, one gap makes the column floating.
+_DTYPE = f"""
+    CASE WHEN kind = {_OTHER} THEN 'object'
+         WHEN kind = {_INTEGER} AND n_present = n_rows THEN 'int64'
+         ELSE 'float64' END
+"""
+
 
 def _file_statistics(delivery: Delivery) -> DataFrame:
     """Per file and column, over its well-formed records: ``n_rows, n_present, kind, max_present_length``.
 
-    This is one pass over the lines. The statistics of a file without such records are null.
+    This is one pass over the lines, which shuffles only the statistics.
     """
-    value = F.col("value")
-    kind = (
-        F.when(is_missing(value), _MISSING)
-        .when(is_integer_literal(value), _INTEGER)
-        .when(is_number(value), _NUMBER)
-        .otherwise(_OTHER)
-    )
-    records = delivery.records().where("well_formed")
-    values = records.select("file_name", F.posexplode(split_fields(F.col("line_text"))).alias("position", "value"))
+    records = delivery.records().where("well_formed").selectExpr("file_name", f"{split_fields('line_text')} AS fields")
+    fields = records.selectExpr("file_name", "posexplode(fields) AS (position, value)")
+    values = fields.withColumn("kind", F.expr(_KIND))
+    is_present = F.col("kind") != _MISSING
     statistics = values.groupBy("file_name", "position").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~is_missing(value)).alias("n_present"),
-        F.max(kind).alias("kind"),
-        F.max(F.when(~is_missing(value), F.length(value))).alias("max_present_length"),
+        F.count_if(is_present).alias("n_present"),
+        F.max("kind").alias("kind"),
+        F.max(F.when(is_present, F.length("value"))).alias("max_present_length"),
     )
     return delivery.file_columns().join(statistics, ["file_name", "position"], "left")
 
 
-def _dtype() -> Column:
-    """Integers need every value: as in pandas, one gap makes the column floating."""
-    all_integers = (F.col("kind") == _INTEGER) & (F.col("n_present") == F.col("n_rows"))
-    return F.when(F.col("kind") == _OTHER, "object").when(all_integers, "int64").otherwise("float64")
-
-
 def profile_sources(delivery: Delivery) -> DataFrame:
     """One row per source and column, taking the well-formed records of a source's files as one table.
 
@@ -86,21 +92,21 @@ def profile_sources(delivery: Delivery) -> DataFrame:
         }
     )
     null_fraction = ratio(F.col("n_rows") - F.col("n_present"), "n_rows")
-    return shaped.withColumns({"dtype": _dtype(), "null_fraction": null_fraction}).drop("appearance", "kind")
+    return shaped.withColumns({"dtype": F.expr(_DTYPE), "null_fraction": null_fraction}).drop("appearance", "kind")
 
 
 def infer_column_types(delivery: Delivery) -> DataFrame:
     """Each column's type in each file alone, and whether the files of its source disagree about it."""
-    typed = _file_statistics(delivery).where(F.col("n_rows") > 0).withColumn("dtype", _dtype())
-    types = materialize(typed.selectExpr("file_name", "column_name", "source_name", "position + 1 AS ordinal", "dtype"))
-    column = ["source_name", "column_name"]
+    column = ["column_name", "source_name"]
+    statistics = _file_statistics(delivery).where("n_rows > 0")
+    types = materialize(statistics.selectExpr("file_name", *column, "position + 1 AS ordinal", f"{_DTYPE} AS dtype"))
     agreement = types.groupBy(*column).agg((F.min("dtype") != F.max("dtype")).alias("files_disagree"))
     return Lookup.of(agreement, column).join(types).select(*types.columns, "files_disagree")
 
 
 def dtype_histogram(delivery: Delivery) -> DataFrame:
     """The number and the names of each source's columns of each inferred type."""
-    columns = profile_sources(delivery).where(F.col("n_rows") > 0)
+    columns = profile_sources(delivery).where("n_rows > 0")
     return columns.groupBy("source_name", "dtype").agg(
         F.count("*").alias("n_columns"), F.sort_array(F.collect_list("column_name")).alias("column_names")
     )
@@ -110,7 +116,7 @@ def max_string_length(delivery: Delivery, null_as: str = "nan") -> DataFrame:
     """The longest value of each text column. ``max_length`` measures missing values as the text ``null_as``."""
     gap_length = F.when(F.col("n_present") < F.col("n_rows"), len(null_as))
     max_length = F.greatest("max_present_length", gap_length).alias("max_length")
-    text_columns = profile_sources(delivery).where(F.col("dtype") == "object")
+    text_columns = profile_sources(delivery).where("dtype = 'object'")
     return text_columns.select("source_name", "column_name", max_length, "max_present_length")
 
 
@@ -131,18 +137,16 @@ def derive_definitions(delivery: Delivery, key: str = APPLICANT, label: str = TA
 
 def header_drift(delivery: Delivery, specs: Mapping[str, TableSpec]) -> DataFrame:
     """Per file, the columns that its header lacks or adds, whether they are reordered, and its records."""
-    expected = F.coalesce(
-        *[F.when(F.col("source_name") == name, text_array(spec.columns)) for name, spec in specs.items()], text_array([])
-    )
+    cases = " ".join(f"WHEN {sql_text(name)} THEN {sql_texts(spec.columns)}" for name, spec in specs.items())
+    files = delivery.files.rows.selectExpr("*", f"CASE source_name {cases} ELSE array() END AS expected")
     n_lines = delivery.lines.groupBy("file_name").agg(F.count_if(F.col("line_text") != "").alias("n_lines"))
-    files = delivery.files.rows.join(n_lines, "file_name").withColumn("expected", expected)
-    return files.select(
+    return files.join(n_lines, "file_name").selectExpr(
         "file_name",
         "source_name",
-        F.array_except("expected", "names").alias("absent_columns"),
-        F.array_except("names", "expected").alias("unknown_columns"),
-        (F.array_intersect("names", "expected") != F.array_intersect("expected", "names")).alias("reordered"),
-        (F.col("n_lines") - (F.col("header") != "").cast("int")).alias("n_records"),
+        "array_except(expected, names) AS absent_columns",
+        "array_except(names, expected) AS unknown_columns",
+        "array_intersect(names, expected) != array_intersect(expected, names) AS reordered",
+        "n_lines - int(header != '') AS n_records",
     )
 
 
@@ -162,10 +166,9 @@ def csv_scan(delivery: Delivery, source: str, columns: Sequence[str] | None = No
     Names are lower-cased and missing-value tokens become null. ``columns`` keeps only the named
     columns, in the order of the files. To read only the start of each file, see :func:`first_records`.
     """
-    delivery = delivery.of_sources([source])
-    inferred = sorted(profile_sources(delivery).select("ordinal", "column_name", "dtype").collect())
-    types = {name: SCAN_TYPES[dtype] for _, name, dtype in inferred}
+    files = delivery.of_source(source)
+    inferred = sorted(profile_sources(files).select("ordinal", "column_name", "dtype").collect())
+    spec = TableSpec(source, {name: SCAN_TYPES[dtype] for _, name, dtype in inferred})
     if columns is not None:
-        types = TableSpec(source, types, key=(), required=()).only(name.lower() for name in columns).types
-    text = delivery.text_table(source, list(types))
-    return cast_columns(text.selectExpr(*map(quoted, types)), types)
+        spec = spec.only(name.lower() for name in columns)
+    return parse_columns(files.text_table(spec.columns).drop(*ORIGIN), spec)

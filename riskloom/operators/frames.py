@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, columns_by_type
+from riskloom.functions.columns import columns_by_type, quoted, sql_array
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    first, *others = frames
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -21,34 +23,52 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that a later filter on them doesn't compute them a second time.
+def tally(parts: Iterable[DataFrame], by: str, measures: Sequence[str]) -> DataFrame:
+    """The sum of each of the ``measures`` per value of ``by``, over frames that each have only some of them."""
+    padded = [
+        part.selectExpr(by, *[f"bigint({name if name in part.columns else 0}) AS {name}" for name in measures])
+        for part in parts
+    ]
+    return union_all(padded).groupBy(by).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add costly columns, given as ``name: SQL``, so that a later filter doesn't compute them a second time.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it. It
     doesn't do so below a generator, here one that yields exactly one row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def cells(rows: DataFrame, names: Sequence[str], among: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def cells(
+    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), positions: Sequence[int] | None = None
+) -> DataFrame:
     """One row ``(*keep, position, value)`` per cell of the columns ``names``, which share a type.
 
-    ``position`` is the column's index in ``among``.
+    ``position`` is the column's index in ``names``, or its entry in ``positions``.
     """
-    positions = F.expr(f"array({', '.join(str(among.index(name)) for name in names)})")
-    exploded = rows.select(*keep, F.posexplode(array_of(names)).alias("slot", "value"))
-    return exploded.select(*keep, F.get(positions, "slot").alias("position"), "value")
+    exploded = rows.selectExpr(*keep, f"posexplode({sql_array(map(quoted, names))}) AS (position, value)")
+    if positions is None:
+        return exploded
+    return exploded.selectExpr(*keep, f"{sql_array(map(str, positions))}[position] AS position", "value")
 
 
-def cells_by_type(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> list[DataFrame]:
-    """The :func:`cells` of the named columns, as one frame per type so that no value is converted.
+def cells_by_type(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> list[DataFrame]:
+    """The :func:`cells` of the named columns, numbered from ``first``, as one frame per type.
 
-    The frames read disjoint columns, so together they still scan a columnar table once.
+    No value is converted. The frames read disjoint columns, so together they scan a columnar table once.
     """
-    return [cells(rows, group, names, keep) for group in columns_by_type(rows.schema, names).values()]
+    groups = columns_by_type(rows.schema, names).values()
+    return [cells(rows, group, keep, [first + names.index(name) for name in group]) for group in groups]
+
+
+def all_positions(spark: SparkSession, n_columns: int) -> DataFrame:
+    """One row ``(position)`` per column, for reports that must list the columns without any value too."""
+    return spark.range(n_columns, numPartitions=1).selectExpr("int(id) AS position")
 
 
-def every_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per-column results with a row of nulls added for each column of ``names`` that has none."""
-    positions = rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    return positions.join(rows, "position", "left")
+def every_position(rows: DataFrame, n_columns: int) -> DataFrame:
+    """Results of at most one row per column, with a row of nulls added for each column that has none."""
+    return all_positions(rows.sparkSession, n_columns).join(F.broadcast(rows), "position", "left")

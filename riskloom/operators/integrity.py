@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from riskloom.functions.columns import columns_by_type, name_at, ratio, sum_or_zero
+from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_texts
 from riskloom.functions.values import has_digits_beyond, is_missing, is_number, parse_value
-from riskloom.operators.frames import cells, every_position, union_all
+from riskloom.operators.frames import cells, every_position, tally, union_all
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
-from riskloom.operators.validation import type_cells, type_rows
+from riskloom.operators.validation import judge_keys, with_unfit_values
 from riskloom.schemas import APPLICANT, DECIMAL, TableSpec
 from riskloom.sources.storage import materialize
 
@@ -30,12 +30,13 @@ FOREIGN_KEYS = {
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says whether ``keys`` identify the rows. Null counts as one value."""
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    return per_key.agg(
-        sum_or_zero("n_rows").alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-        F.count_if(F.col("n_rows") > 1).alias("n_repeated_keys"),
-    ).withColumn("is_unique", F.col("n_rows") == F.col("n_distinct"))
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("n_copies"))
+    return per_key.selectExpr(
+        "coalesce(sum(n_copies), 0) AS n_rows",
+        "count(*) AS n_distinct",
+        "count_if(n_copies > 1) AS n_repeated_keys",
+        "count_if(n_copies > 1) = 0 AS is_unique",
+    )
 
 
 def check_primary_key(text_rows: DataFrame, stored: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -43,96 +44,98 @@ def check_primary_key(text_rows: DataFrame, stored: DataFrame, key: str, row_id:
 
     Keys compare once typed, so ``7``, ``007`` and ``7.0`` are the same.
     """
-    keyed = text_rows.select(
-        row_id, F.col(key).alias("raw_key"), parse_value(F.col(key), stored.schema[key].dataType).alias(key)
-    )
-    uses = keyed.select(key, F.lit(False).alias("is_stored")).union(stored.select(key, F.lit(True)))
-    per_key = uses.groupBy(key).agg(F.count_if(~F.col("is_stored")).alias("n_new"), F.max("is_stored").alias("is_stored"))
-    clash = F.when(F.col("is_stored") & (F.col("n_new") > 0), "stored").when(F.col("n_new") > 1, "repeated")
-    clashes = Lookup.of(per_key.select(key, clash.alias("clash")).dropna(), [key])
+    typed_key = parse_value(key, stored.schema[key].dataType)
+    keyed = text_rows.selectExpr(row_id, f"{key} AS raw_key", f"{typed_key} AS {key}")
+    uses = keyed.selectExpr(key, "true AS is_new").union(stored.selectExpr(key, "false"))
+    clash = "CASE WHEN min(is_new) < max(is_new) THEN 'stored' WHEN count_if(is_new) > 1 THEN 'repeated' END AS clash"
+    clashes = Lookup.of(uses.groupBy(key).agg(F.expr(clash)).dropna(), [key])
 
-    reason = F.when(is_missing(F.col("raw_key")), "missing").when(F.col(key).isNull(), "unfit").otherwise(F.col("clash"))
-    return clashes.join(keyed, "left").select(row_id, "raw_key", key, reason.alias("reason")).dropna(subset="reason")
+    reason = f"CASE WHEN {is_missing('raw_key')} THEN 'missing' WHEN {key} IS NULL THEN 'unfit' ELSE clash END"
+    return clashes.join(keyed, "left").selectExpr(row_id, "raw_key", key, f"{reason} AS reason").dropna(subset="reason")
 
 
 def check_not_null(text_rows: DataFrame, required: Sequence[str], row_id: str) -> DataFrame:
     """One row per missing value in a required column."""
-    missing = cells(text_rows, required, required, [row_id]).where(is_missing(F.col("value")))
+    incomplete = text_rows.where(" OR ".join(is_missing(quoted(name)) for name in required))
+    missing = cells(incomplete, required, [row_id]).where(is_missing("value"))
     return missing.select(row_id, name_at(required).alias("column_name"), F.col("value").alias("raw_value"))
 
 
 def check_max_length(text_rows: DataFrame, columns: Sequence[str], limit: int, row_id: str) -> DataFrame:
     """One row per value with more than ``limit`` characters, trailing spaces aside."""
-    n_chars = F.length(F.rtrim("value")).alias("n_chars")
-    lengths = cells(text_rows, columns, columns, [row_id]).select(row_id, name_at(columns).alias("column_name"), n_chars)
-    return lengths.where(F.col("n_chars") > limit)
+    n_chars = F.length(F.rtrim("value"))
+    too_long = cells(text_rows, columns, [row_id]).where((F.octet_length("value") > limit) & (n_chars > limit))
+    return too_long.select(row_id, name_at(columns).alias("column_name"), n_chars.alias("n_chars"))
 
 
 def check_casts(text_rows: DataFrame, spec: TableSpec, row_id: str) -> DataFrame:
     """One row per value that its numeric column can't hold: ``not_number``, ``fraction`` or ``out_of_range``."""
-    raw = F.col("raw_value")
-
-    def failures(data_type: NumericType) -> DataFrame:
-        reason = F.when(~is_number(raw), "not_number")
-        if isinstance(data_type, IntegralType):
-            reason = reason.when(has_digits_beyond(raw, 0), "fraction")
-        unfit = type_cells(text_rows, spec, data_type, [row_id]).where("unfit")
-        return unfit.select(row_id, "column_name", raw, reason.otherwise("out_of_range").alias("reason"))
-
-    return union_all(failures(kind) for kind in columns_by_type(spec.schema) if isinstance(kind, NumericType))
+    numbers = spec.only(name for name, data_type in spec.types.items() if isinstance(data_type, NumericType))
+    integers = [name for name, data_type in spec.types.items() if isinstance(data_type, IntegralType)]
+    is_fraction = f"array_contains({sql_texts(integers)}, column_name) AND {has_digits_beyond('raw_value', 0)}"
+    reason = f"""
+        CASE WHEN NOT {is_number("raw_value")} THEN 'not_number'
+             WHEN {is_fraction} THEN 'fraction'
+             ELSE 'out_of_range' END
+    """
+    unfit = with_unfit_values(text_rows, numbers, [row_id]).selectExpr(row_id, "inline(unfit)")
+    return unfit.withColumn("reason", F.expr(reason))
 
 
 def value_quality(text_rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column, the rows and how many of them are missing or unfit there; in a batch or a stream."""
-    values = union_all(type_cells(text_rows, spec, kind, by).drop("value") for kind in columns_by_type(spec.schema))
+    checked = with_unfit_values(text_rows, spec, [*by, f"{sql_array(map(quoted, spec.columns))} AS texts"])
+    values = checked.selectExpr(*by, "unfit.column_name AS unfit", "posexplode(texts) AS (position, value)")
+    n_missing = F.count_if(F.expr(is_missing("value")))
     counts = values.groupBy(*by, "position").agg(
         F.count("*").alias("n_rows"),
-        F.count_if("missing").alias("n_missing"),
-        F.count_if("unfit").alias("n_unfit"),
-        ratio(F.count_if("missing"), F.count("*")).alias("null_fraction"),
+        n_missing.alias("n_missing"),
+        F.count_if(F.array_contains("unfit", name_at(spec.columns))).alias("n_unfit"),
+        ratio(n_missing, F.count("*")).alias("null_fraction"),
     )
     return counts.withColumn("position", name_at(spec.columns)).withColumnRenamed("position", "column_name")
 
 
-def decimal_rounding_loss(text_rows: DataFrame, spec: TableSpec, data_type: DecimalType = DECIMAL) -> DataFrame:
-    """Per column of ``data_type``, how many values change or vanish when stored, and by how much at most."""
-    raw, stored = F.col("raw_value"), F.col("value")
-    widest = DecimalType(37, 37 - data_type.precision + data_type.scale)
-    difference = F.when(stored == 0, raw.cast("double")).otherwise((raw.cast(widest) - stored).cast("double"))
-    values = type_cells(text_rows, spec, data_type).withColumn(
-        "changed", stored.isNotNull() & has_digits_beyond(raw, data_type.scale)
+def decimal_rounding_loss(text_rows: DataFrame, columns: Sequence[str], data_type: DecimalType = DECIMAL) -> DataFrame:
+    """Per column, how many values change or vanish when stored as ``data_type``, and by how much at most."""
+    widest = DecimalType(37, 37 - data_type.precision + data_type.scale).simpleString()
+    loss = f"abs(if(stored = 0, double(value), double(CAST(value AS {widest}) - stored)))"
+    values = (
+        cells(text_rows, columns)
+        .dropna(subset="value")
+        .selectExpr("*", f"{parse_value('value', data_type)} AS stored")
+        .selectExpr("*", f"stored IS NOT NULL AND {has_digits_beyond('value', data_type.scale)} AS changed")
     )
     losses = values.groupBy("position").agg(
-        F.count(stored).alias("n_values"),
+        F.count("stored").alias("n_values"),
         F.count_if("changed").alias("n_changed"),
-        F.count_if(F.col("changed") & (stored == 0)).alias("n_zeroed"),
-        F.max(F.when(F.col("changed"), F.abs(difference)).when(stored.isNotNull(), 0.0)).alias("max_loss"),
-        F.sum(stored).alias("stored_sum"),
+        F.expr("count_if(changed AND stored = 0)").alias("n_zeroed"),
+        F.expr(f"max(CASE WHEN changed THEN {loss} WHEN stored IS NOT NULL THEN 0 END)").alias("max_loss"),
+        F.sum("stored").alias("stored_sum"),
     )
-    named = every_position(losses, spec.columns).select(name_at(spec.columns).alias("column_name"), "*")
-    reported = named.where(F.col("column_name").isin(spec.columns_of(data_type))).drop("position")
-    return reported.fillna(0, ["n_values", "n_changed", "n_zeroed"])
+    complete = every_position(losses, len(columns)).fillna(0, ["n_values", "n_changed", "n_zeroed"])
+    return complete.select(name_at(columns).alias("column_name"), "*").drop("position")
 
 
 def orphan_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The values of each of the :data:`FOREIGN_KEYS` that have no parent, with their number of rows.
 
-    Both sides are reduced to one row per value before they meet, so no value is hot in the join.
+    Parents and children are counted per value in one aggregation, so there is no join for a hot value to skew.
     """
-    orphans = []
-    for column, (parents, children) in FOREIGN_KEYS.items():
-        known = union_all(tables[name].select(F.col(column).alias("orphan_id")) for name in parents).distinct()
-        used = union_all(
-            tables[name].select(F.lit(position).alias("position"), F.col(column).alias("orphan_id"))
-            for position, name in enumerate(children)
-        )
-        counts = used.groupBy("position", "orphan_id").agg(F.count("*").alias("n_rows"))
-        orphans.append(
-            counts.join(known, "orphan_id", "left_anti").select(
-                name_at(children).alias("table_name"), F.lit(column).alias("column_name"), "orphan_id", "n_rows"
-            )
+
+    def orphans(column: str, parents: Sequence[str], children: Sequence[str]) -> DataFrame:
+        uses = union_all(
+            tables[name].selectExpr(f"{column} AS orphan_id", f"{position} AS position")
+            for position, name in enumerate([*children, *parents])
         )
-    return union_all(orphans)
+        counts = sql_array(f"count_if(position = {position})" for position in range(len(children)))
+        values = uses.groupBy("orphan_id").agg(F.expr(counts).alias("counts"), F.max("position").alias("last_table"))
+        unknown = values.where(F.col("last_table") < len(children))
+        per_table = unknown.selectExpr("orphan_id", "posexplode(counts) AS (position, n_rows)").where("n_rows > 0")
+        place = name_at(children).alias("table_name"), F.lit(column).alias("column_name")
+        return per_table.select(*place, "orphan_id", "n_rows")
+
+    return union_all(orphans(column, *linked) for column, linked in FOREIGN_KEYS.items())
 
 
 def load_audit(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -140,20 +143,19 @@ def load_audit(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
     A row is late if its ``extracted_at`` is older than that of some row of an earlier batch.
     """
-    typed = type_rows(staged, spec, ["batch_no", "extracted_at"])
-    rows = materialize(typed.select("batch_no", "extracted_at", *spec.key, F.col("reason").isNull().alias("is_valid")))
+    rows = materialize(judge_keys(staged, spec, ["batch_no", "extracted_at"]).drop("bad_columns"))
+    is_valid = F.col("reason").isNull()
 
     sizes = rows.groupBy("batch_no").agg(
-        F.count("*").alias("n_rows"), F.count_if("is_valid").alias("n_valid"), F.max("extracted_at").alias("newest")
+        F.count("*").alias("n_rows"), F.count_if(is_valid).alias("n_valid"), F.max("extracted_at").alias("newest")
     )
     running = running_totals(sizes, "batch_no", ["n_rows"], maxima=["newest"], range_of=F.shiftright("batch_no", 16))
     batches = Lookup.of(running, ["batch_no"])
-    late_rows = batches.select("newest_below").join(rows).where(F.col("extracted_at") < F.col("newest_below"))
-    first_seen = rows.where("is_valid").groupBy(*spec.key).agg(F.min("batch_no").alias("batch_no"))
-    return (
-        batches.rows.join(first_seen.groupBy("batch_no").agg(F.count("*").alias("n_new_keys")), "batch_no", "left")
-        .join(late_rows.groupBy("batch_no").agg(F.count("*").alias("n_late")), "batch_no", "left")
-        .withColumn("n_rows_so_far", F.col("n_rows_below") + F.col("n_rows"))
-        .select("batch_no", "n_rows", "n_rows_so_far", "n_valid", "n_new_keys", "n_late")
-        .fillna(0, ["n_new_keys", "n_late"])
-    )
+    late_rows = batches.select("newest_below").join(rows).where("extracted_at < newest_below")
+    first_seen = rows.where(is_valid).groupBy(*spec.key).agg(F.min("batch_no").alias("batch_no"))
+    parts = [
+        batches.rows.selectExpr("batch_no", "n_rows", "n_rows_below + n_rows AS n_rows_so_far", "n_valid"),
+        first_seen.selectExpr("batch_no", "1 AS n_new_keys"),
+        late_rows.selectExpr("batch_no", "1 AS n_late"),
+    ]
+    return tally(parts, "batch_no", ["n_rows", "n_rows_so_far", "n_valid", "n_new_keys", "n_late"])

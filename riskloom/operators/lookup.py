@@ -8,11 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import sum_or_zero
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
 
 # A key is hot from this share of the rows on, which bounds the number of hot keys by its inverse.
 HOT_KEY_SHARE = 0.001
@@ -33,13 +32,15 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        stored = materialize(rows)
-        n_bytes = stored.select(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        stored, n_bytes = materialize_and_measure(rows)
         return cls(stored, list(keys), n_bytes <= limit)
 
-    def select(self, *columns: Column | str) -> Lookup:
-        """The keys with other columns, which shouldn't be much wider than the measured ones."""
-        return replace(self, rows=self.rows.select(*self.keys, *columns))
+    def select(self, *expressions: str) -> Lookup:
+        """The keys with other SQL expressions, which shouldn't be much wider than the measured columns."""
+        return replace(self, rows=self.rows.selectExpr(*self.keys, *expressions))
+
+    def where(self, condition: Column | str) -> Lookup:
+        return replace(self, rows=self.rows.where(condition))
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the side table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""

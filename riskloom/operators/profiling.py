@@ -2,43 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from riskloom.functions.columns import name_at, quoted, ratio
+from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_doubles, sql_texts
 from riskloom.operators.frames import cells_by_type, every_position, union_all
 from riskloom.operators.projections import nan_as_null
 
 
 def row_count(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count("*").alias("n_rows"))
+    return rows.selectExpr("count(*) AS n_rows")
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
-    return row_count(rows).withColumn("n_columns", F.lit(len(rows.columns)).cast("bigint"))
-
-
-def _per_column(rows: DataFrame, names: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row ``(position, n_rows, *aggregates)`` per column; ``{0}`` in an aggregate's SQL is the column."""
-    fields = ", ".join(f"{sql} AS {alias}" for alias, sql in aggregates.items())
-    structs = ", ".join(f"struct({position} AS position, {fields.format(quoted(name))})" for position, name in enumerate(names))
-    return rows.selectExpr("count(*) AS n_rows", f"array({structs}) AS columns").selectExpr("inline(columns)", "n_rows")
+    return rows.selectExpr("count(*) AS n_rows", f"{len(rows.columns)}L AS n_columns")
 
 
 def column_info(rows: DataFrame) -> DataFrame:
     """Each column's position, type, non-null count and missing share, with the table's shape."""
     dtypes = ["timestamp" if dtype.startswith("timestamp") else dtype for _, dtype in rows.dtypes]
-    return _per_column(nan_as_null(rows), rows.columns, n_non_null="count({0})").select(
-        name_at(rows.columns).alias("column_name"),
-        (F.col("position") + 1).alias("ordinal"),
-        name_at(dtypes).alias("dtype"),
+    counts = sql_array(f"count({quoted(name)})" for name in rows.columns)
+    totals = nan_as_null(rows).selectExpr("count(*) AS n_rows", f"{counts} AS counts")
+    return totals.selectExpr("n_rows", "posexplode(counts) AS (position, n_non_null)").selectExpr(
+        f"{sql_texts(rows.columns)}[position] AS column_name",
+        "position + 1 AS ordinal",
+        f"{sql_texts(dtypes)}[position] AS dtype",
         "n_rows",
-        F.lit(len(dtypes)).cast("bigint").alias("n_columns"),
+        f"{len(dtypes)}L AS n_columns",
         "n_non_null",
-        ratio(F.col("n_rows") - F.col("n_non_null"), "n_rows").alias("null_fraction"),
+        "try_divide(n_rows - n_non_null, n_rows) AS null_fraction",
     )
 
 
@@ -49,7 +44,7 @@ def null_fraction(rows: DataFrame) -> DataFrame:
 
 def top_missing(rows: DataFrame, k: int | None = 15) -> DataFrame:
     """The ``k`` most incomplete columns, or all of them ranked. Ties go to the earlier column."""
-    columns = column_info(rows).where(F.col("n_rows") > 0).withColumn("n_null", F.col("n_rows") - F.col("n_non_null"))
+    columns = column_info(rows).where("n_rows > 0").selectExpr("*", "n_rows - n_non_null AS n_null")
     order = [F.desc("n_null"), F.col("ordinal")]
     top = columns.orderBy(*order).limit(len(rows.columns) if k is None else k)
     rank = F.row_number().over(Window.orderBy(*order))
@@ -72,20 +67,37 @@ def null_fraction_summary(rows: DataFrame) -> DataFrame:
 
 def class_balance(rows: DataFrame, label: str) -> DataFrame:
     """The number and share of rows with each label. Rows without one are left out of both."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("n_rows"))
+    counts = rows.dropna(subset=label).groupBy(label).agg(F.count("*").alias("n_rows"))
     return counts.withColumn("share", ratio("n_rows", counts.select(F.sum("n_rows")).scalar()))
 
 
-def profile_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Null count, range, mean and sample standard deviation of each named numeric column."""
+def _per_column(tables: Mapping[str, DataFrame], value: str, *aggregates: Column) -> DataFrame:
+    """One row ``(table_name, column_name, *aggregates)`` per column of all the tables, from one aggregation.
+
+    The aggregates run over ``value``, which is SQL with ``{0}`` for the column. They are null for an empty table.
+    """
+    places, values = [], []
+    for table, rows in tables.items():
+        array = sql_array(value.format(quoted(name)) for name in rows.columns)
+        exploded = nan_as_null(rows).selectExpr(f"{array} AS cells").selectExpr("posexplode(cells) AS (slot, value)")
+        values.append(exploded.selectExpr(f"{len(places)} + slot AS position", "value"))
+        places += [(table, name) for name in rows.columns]
+    results = every_position(union_all(values).groupBy("position").agg(*aggregates), len(places))
+    table_name, column_name = map(name_at, zip(*places))
+    return results.select(table_name.alias("table_name"), column_name.alias("column_name"), "*").drop("position")
+
+
+def profile_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Null count, range, mean and sample standard deviation of every column of tables that hold only numbers."""
     value = F.col("value")
-    values = union_all(part.withColumn("value", value.cast("double")) for part in cells_by_type(nan_as_null(rows), names))
     # Counted in its smallest unit a fixed-point value is whole, and whole doubles add up without rounding.
-    types = [rows.schema[name].dataType for name in names]
+    types = [field.dataType for rows in tables.values() for field in rows.schema]
     unit = 10.0 ** max(getattr(data_type, "scale", 0) for data_type in types)
     is_fixed_point = all(isinstance(data_type, (IntegralType, DecimalType)) for data_type in types)
     mean = F.avg(F.rint(value * unit)) / unit if is_fixed_point else F.avg(value)
-    profile = values.groupBy("position").agg(
+    return _per_column(
+        tables,
+        "double({0})",
         F.count_if(value.isNull()).alias("n_null"),
         F.count(value).alias("n_values"),
         F.min(value).alias("min_value"),
@@ -93,9 +105,7 @@ def profile_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         mean.alias("mean_value"),
         # Merging partial moments can leave a constant column with a rounding error instead of 0.
         (F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")).alias("std_value"),
-    )
-    named = every_position(profile, names).select(name_at(names).alias("column_name"), "*")
-    return named.drop("position").fillna(0, ["n_null", "n_values"])
+    ).fillna(0, ["n_null", "n_values"])
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
@@ -105,25 +115,32 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
         for part in cells_by_type(rows, rows.columns)
     )
     counts = frequencies.groupBy("position").agg(F.count("*").alias("n_distinct"), F.max("count").alias("top_count"))
-    complete = every_position(counts, rows.columns).fillna(0)
+    complete = every_position(counts, len(rows.columns)).fillna(0)
     return complete.select(name_at(rows.columns).alias("column_name"), "n_distinct", "top_count")
 
 
-def column_cardinality_approx(rows: DataFrame, log2_registers: int = 14) -> DataFrame:
+def column_cardinality_approx(tables: Mapping[str, DataFrame], log2_registers: int = 14) -> DataFrame:
     """Distinct values per column from a HyperLogLog sketch; the default has a standard error of 0.8%."""
-    sketch = f"hll_sketch_agg(xxhash64({{0}}), {log2_registers}) FILTER (WHERE {{0}} IS NOT NULL)"
-    estimates = _per_column(rows, rows.columns, n_non_null="count({0})", estimate=f"hll_sketch_estimate({sketch})")
-    return estimates.select(
-        name_at(rows.columns).alias("column_name"), "n_non_null", F.least("estimate", "n_non_null").alias("n_distinct")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", log2_registers))
+    return _per_column(
+        tables,
+        "if({0} IS NULL, NULL, xxhash64({0}))",
+        F.count("value").alias("n_non_null"),
+        F.least(estimate, F.count("value")).alias("n_distinct"),
+    ).fillna(0)
 
 
-def quantiles_approx(rows: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 5000) -> DataFrame:
+def quantiles_approx(rows: DataFrame, percents: Sequence[int], accuracy: int = 5000) -> DataFrame:
     """Percentiles of columns that share a type. Each is off by at most 1 / ``accuracy`` of the rows in rank."""
-    fractions = ", ".join(f"{pct / 100}D" for pct in percents)
-    sketches = _per_column(
-        rows, names, n_values="count({0})", estimates=f"percentile_approx({{0}}, array({fractions}), {accuracy})"
+    fractions = sql_doubles(pct / 100 for pct in percents)
+    sketches = sql_array(
+        f"struct(count({name}) AS n_values, percentile_approx({name}, {fractions}, {accuracy}) AS estimates)"
+        for name in map(quoted, rows.columns)
     )
-    return sketches.select("*", F.posexplode(F.lit(list(percents))).alias("slot", "pct")).select(
-        name_at(names).alias("column_name"), "pct", "n_values", F.get("estimates", "slot").alias("estimate")
+    return (
+        rows.selectExpr(f"{sketches} AS sketches")
+        .selectExpr("posexplode(sketches) AS (position, sketch)")
+        .selectExpr("*", f"posexplode({sql_array(map(str, percents))}) AS (slot, pct)")
+        .withColumn("column_name", name_at(rows.columns))
+        .selectExpr("column_name", "pct", "sketch.n_values", "get(sketch.estimates, slot) AS estimate")
     )

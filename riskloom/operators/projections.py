@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, Stri
 
 from riskloom.functions.columns import quoted
 from riskloom.functions.values import parse_value, round_half_even
-from riskloom.operators.validation import VERDICT, type_rows
+from riskloom.operators.validation import parse_columns
 from riskloom.schemas import BIGINT, SMALLINT, TableSpec
 
 
@@ -25,12 +25,9 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Cast columns in place by the loaders' rules: a value that is missing or doesn't fit becomes null."""
-    if not types:
-        return rows
-    others = [quoted(name) for name in rows.columns if name not in types]
-    text = rows.selectExpr(*others, *[f"string({quoted(name)}) AS {quoted(name)}" for name in types])
-    typed = type_rows(text, TableSpec("cast", types, key=(), required=()), others)
-    return typed.drop(*VERDICT).selectExpr(*map(quoted, rows.columns))
+    as_text = {name: f"string({quoted(name)}) AS {quoted(name)}" for name in types}
+    text_rows = rows.selectExpr(*[as_text.get(name, quoted(name)) for name in rows.columns])
+    return parse_columns(text_rows, TableSpec("cast", types))
 
 
 def cast_bigint(rows: DataFrame, *columns: str) -> DataFrame:
@@ -55,16 +52,17 @@ def cast_string(rows: DataFrame, *columns: str) -> DataFrame:
 
 def round_amount(rows: DataFrame, column: str, places: int = 2) -> DataFrame:
     """Round a numeric or text column half to even, as a double; what isn't a number becomes null."""
-    amount = F.col(quoted(column))
+    amount = quoted(column)
     if isinstance(rows.schema[column].dataType, StringType):
         amount = parse_value(amount, DoubleType())
-    return rows.withColumn(column, round_half_even(amount, places))
+    return rows.withColumn(column, F.expr(round_half_even(amount, places)))
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in all floating columns, so that both count as missing."""
-    floating = [field.name for field in rows.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-    return rows.withColumns({name: F.when(~F.isnan(quoted(name)), F.col(quoted(name))) for name in floating})
+    floating = names_of_type(rows, FloatType, DoubleType)
+    numbers = {name: F.expr(f"if(isnan({quoted(name)}), NULL, {quoted(name)})") for name in floating}
+    return rows.withColumns(numbers) if floating else rows
 
 
 def names_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
@@ -73,7 +71,7 @@ def names_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
 
 def select_by_type(rows: DataFrame, *kinds: type[DataType]) -> DataFrame:
     """Keep the columns whose type is one of ``kinds``, such as ``StringType`` or ``NumericType``."""
-    return rows.select(*map(quoted, names_of_type(rows, *kinds)))
+    return rows.selectExpr(*map(quoted, names_of_type(rows, *kinds)))
 
 
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:

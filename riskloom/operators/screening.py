@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_default, name_at, quoted, ratio
-from riskloom.operators.frames import cells, cells_by_type, every_position, union_all
+from riskloom.functions.columns import is_default, name_at, quoted, ratio, sql_array
+from riskloom.operators.frames import cells, every_position
 from riskloom.schemas import TARGET
 
 # Correlations smaller than this are rounding noise.
 _NOISE = 1e-12
 
 
+def _as_doubles(names: Sequence[str]) -> str:
+    return sql_array(f"double({quoted(name)})" for name in names)
+
+
 def default_rate_by_category(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
     """Size, default rate and lift over the overall rate for each value of the text columns, null included."""
     overall_rate = applicants.select(F.avg(is_default().cast("int"))).scalar()
     categories = (
-        cells(applicants, names, names, [TARGET])
+        cells(applicants, names, [TARGET])
         .groupBy("position", F.col("value").alias("category"))
         .agg(F.count("*").alias("n_applicants"), F.count_if(is_default()).alias("n_defaults"))
     )
@@ -39,7 +43,8 @@ def default_rate_by_category(applicants: DataFrame, names: Sequence[str]) -> Dat
 def target_association(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each numeric column's correlation with default, and the default rates with and without a value."""
     value, outcome = F.col("value"), is_default().cast("double")
-    values = union_all(part.withColumn("value", value.cast("double")) for part in cells_by_type(applicants, names, [TARGET]))
+    numbers = applicants.selectExpr(f"{_as_doubles(names)} AS numbers", TARGET)
+    values = numbers.selectExpr("posexplode(numbers) AS (position, value)", TARGET)
     moments = values.groupBy("position").agg(
         F.count(value).alias("n_present"),
         F.covar_pop(value, outcome).alias("covariance"),
@@ -49,7 +54,7 @@ def target_association(applicants: DataFrame, names: Sequence[str]) -> DataFrame
     )
     rate = F.col("default_rate_present")
     correlation = ratio("covariance", F.sqrt(F.col("variance") * rate * (1 - rate)))
-    return every_position(moments, names).select(
+    return every_position(moments, len(names)).select(
         name_at(names).alias("column_name"),
         F.coalesce("n_present", F.lit(0)).alias("n_present"),
         F.when(F.abs(correlation) < _NOISE, 0.0).otherwise(correlation).alias("correlation"),
@@ -64,14 +69,14 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     It is null where either column is constant among those rows. Each task reduces its rows to centred
     moments per pair with a few matrix products, so only those moments are shuffled and pooled.
     """
-    numbers = rows.selectExpr(*[f"double({quoted(name)}) AS c{position}" for position, name in enumerate(names)])
     schema = "a int, b int, n long, mean_a double, mean_b double, squares_a double, squares_b double, products double"
-    moments = numbers.mapInPandas(_moments_of_partition(len(names)), schema)
+    moments = rows.selectExpr(f"{_as_doubles(names)} AS numbers").mapInArrow(_moments_of_partition(len(names)), schema)
 
     pair, n = Window.partitionBy("a", "b"), F.col("n")
-    offsets = {f"offset_{c}": F.col(f"mean_{c}") - F.sum(n * F.col(f"mean_{c}")).over(pair) / F.sum(n).over(pair) for c in "ab"}
+    pooled_means = {c: F.sum(n * F.col(f"mean_{c}")).over(pair) / F.sum(n).over(pair) for c in "ab"}
+    offsets = {f"offset_{c}": F.col(f"mean_{c}") - pooled_means[c] for c in "ab"}
 
-    def squares(c: str):
+    def squares(c: str) -> Column:
         varies = (F.max(f"squares_{c}") > 0) | (F.min(f"mean_{c}") < F.max(f"mean_{c}"))
         return F.when(varies, F.sum(F.col(f"squares_{c}") + n * F.col(f"offset_{c}") ** 2))
 
@@ -81,7 +86,7 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.sum(n).alias("n_rows"), ratio(products, F.sqrt(squares("a") * squares("b"))).alias("correlation"))
     )
-    return pooled.select(name_at(names, "a").alias("column_a"), name_at(names, "b").alias("column_b"), "n_rows", "correlation")
+    return pooled.select(*[name_at(names, c).alias(f"column_{c}") for c in "ab"], "n_rows", "correlation")
 
 
 def redundant_pairs(rows: DataFrame, names: Sequence[str], min_correlation: float = 0.9) -> DataFrame:
@@ -89,14 +94,14 @@ def redundant_pairs(rows: DataFrame, names: Sequence[str], min_correlation: floa
     return pairwise_correlations(rows, names).where((F.col("n_rows") >= 3) & (F.abs("correlation") >= min_correlation))
 
 
-def _moments_of_partition(width: int):
+def _moments_of_partition(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task of :func:`pairwise_correlations`. It is a closure so that executors needn't import this package.
 
     In each matrix, cell ``[a, b]`` describes column ``a`` over the rows that have both ``a`` and ``b``.
     """
 
-    def batch_moments(batch: pd.DataFrame):
-        values = batch.to_numpy(dtype=float)
+    def batch_moments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        values = batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
         present = ~np.isnan(values)
         weights = present.astype(float)
         origin = values[present.argmax(axis=0), np.arange(width)]
@@ -119,7 +124,7 @@ def _moments_of_partition(width: int):
             (squares[a, b], products[a, b]), (_, squares[b, a]) = (both - centre).T @ (both - centre)
         return n, means, squares, products
 
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, means, squares, products = np.zeros((4, width, width))
         for batch_n, batch_means, batch_squares, batch_products in map(batch_moments, filter(len, batches)):
             share = batch_n / np.maximum(n + batch_n, 1)
@@ -129,7 +134,7 @@ def _moments_of_partition(width: int):
             means += gap * share
             n += batch_n
         a, b = np.nonzero(np.triu(n, 1))
-        yield pd.DataFrame(
+        yield pa.record_batch(
             {
                 "a": a.astype("int32"),
                 "b": b.astype("int32"),

@@ -1,92 +1,140 @@
-"""Turning text rows into typed rows, with a verdict on each row or each value."""
+"""Turning text rows into typed rows, with a verdict on each row or each value.
+
+The columns of each type are handled as one array, so plans stay small however wide the table is, and an
+array of ordinary numbers is checked and cast as a whole.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from riskloom.functions.columns import array_of, columns_by_type, name_at, quoted, text_array
-from riskloom.functions.values import is_missing, parse_value
-from riskloom.operators.frames import cells, evaluate_once
+from riskloom.functions.columns import columns_by_type, quoted, sql_array, sql_text, sql_texts
+from riskloom.functions.values import are_plain_numbers, is_missing, is_unfit, parse_value
+from riskloom.operators.frames import evaluate_once
 from riskloom.schemas import TEXT, TIMESTAMP, TableSpec
 
 VERDICT = ["reason", "bad_columns"]
 
 
-def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, the typed columns of ``spec``, and the verdict ``reason`` and ``bad_columns``.
+@dataclass(frozen=True)
+class _Group:
+    """SQL over the columns of one type, whose text is in the array ``_text_<number>``."""
 
-    Missing and unfit values become null. ``reason`` is null for a valid row, and otherwise the first
-    that applies of ``missing_required``, ``bad_number``, ``bad_timestamp`` and ``too_long``.
-    ``bad_columns`` names every column at fault, in table order.
+    number: int
+    data_type: DataType
+    names: Sequence[str]
+    max_text_length: int | None
 
-    The columns of each type are parsed as one array, so the plan stays small however wide the table is.
-    """
-    groups = columns_by_type(spec.schema)
-    packed = text_rows.select(*keep, *[array_of(names).alias(f"_text_{i}") for i, names in enumerate(groups.values())])
-    parsed = evaluate_once(
-        packed, {f"_typed_{i}": _parse_all(f"_text_{i}", data_type, spec) for i, data_type in enumerate(groups)}
-    )
+    @property
+    def texts(self) -> str:
+        return f"_text_{self.number}"
+
+    @property
+    def is_plain(self) -> str:
+        return f"_plain_{self.number}"
+
+    @property
+    def values(self) -> str:
+        return f"_typed_{self.number}"
 
-    slots = {name: (i, slot) for i, names in enumerate(groups.values()) for slot, name in enumerate(names)}
-    unfit = F.concat(*[_unfit_names(names, f"_text_{i}", f"_typed_{i}") for i, names in enumerate(groups.values())])
-    absent = [F.when(is_missing(F.expr("_text_{}[{}]".format(*slots[name]))), name) for name in spec.required]
-    checked = evaluate_once(parsed, {"_unfit": unfit, "_absent": F.array_compact(F.array(*absent)).cast("array<string>")})
+    def parse(self) -> str:
+        at_once = f"try_cast({self.texts} AS ARRAY<{self.data_type.simpleString()}>)"
+        one_by_one = f"transform({self.texts}, raw -> {parse_value('raw', self.data_type, self.max_text_length)})"
+        return f"if({self.is_plain}, {at_once}, {one_by_one})"
 
-    def any_unfit(names: Sequence[str]) -> Column:
-        return F.arrays_overlap("_unfit", text_array(names))
+    def unfit_values(self) -> str:
+        fields = "struct(column_name, raw_value)"
+        named = f"zip_with({sql_texts(self.names)}, {self.texts}, (column_name, raw_value) -> {fields})"
+        unfit = is_unfit("cell.raw_value", self.data_type, self.max_text_length)
+        return f"if({self.is_plain}, array(), filter({named}, cell -> {unfit}))"
 
-    numbers = [name for name, data_type in spec.types.items() if data_type not in (TEXT, TIMESTAMP)]
-    at_fault = F.concat("_absent", "_unfit")
-    reason = (
-        F.when(F.size("_absent") > 0, "missing_required")
-        .when(F.size("_unfit") == 0, None)
-        .when(any_unfit(numbers), "bad_number")
-        .when(any_unfit(spec.columns_of(TIMESTAMP)), "bad_timestamp")
-        .otherwise("too_long")
-    )
-    bad_columns = F.when(F.size(at_fault) > 0, F.array_intersect(text_array(spec.columns), at_fault))
-    typed = ["_typed_{}[{}] AS {}".format(*slots[name], quoted(name)) for name in spec.columns]
-    return checked.withColumns({"reason": reason, "bad_columns": bad_columns}).selectExpr(*keep, *typed, *VERDICT)
 
+def _pack(text_rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[_Group]]:
+    by_type = columns_by_type(spec.schema).items()
+    groups = [_Group(number, kind, names, spec.max_text_length) for number, (kind, names) in enumerate(by_type)]
+    arrays = [f"{sql_array(map(quoted, group.names))} AS {group.texts}" for group in groups]
+    flags = [f"{are_plain_numbers(g.texts, len(g.names), g.data_type)} AS {g.is_plain}" for g in groups]
+    return text_rows.selectExpr("*", *arrays).selectExpr("*", *flags), groups
 
-def _parse_all(texts: str, data_type: DataType, spec: TableSpec) -> Column:
-    return F.transform(texts, lambda text: parse_value(text, data_type, spec.max_text_length))
 
+def _unpack(groups: Sequence[_Group]) -> dict[str, str]:
+    return {name: f"{g.values}[{slot}] AS {quoted(name)}" for g in groups for slot, name in enumerate(g.names)}
 
-def _unfit_names(names: Sequence[str], texts: str, values: str) -> Column:
-    return F.filter(text_array(names), lambda _, i: F.get(values, i).isNull() & ~is_missing(F.get(texts, i)))
 
+def _all_unfit_values(groups: Sequence[_Group]) -> str:
+    return f"concat({', '.join(group.unfit_values() for group in groups)})"
 
-def valid_rows(typed: DataFrame) -> DataFrame:
-    """The rows of :func:`type_rows` that passed, without their verdict."""
-    return typed.where(F.col("reason").isNull()).drop(*VERDICT)
 
+def _faults(spec: TableSpec, groups: Sequence[_Group]) -> dict[str, str]:
+    """The names of a row's required columns that are ``_absent``, and of those whose value is ``_unfit``."""
+    absent = [f"if({is_missing(quoted(name))}, array({sql_text(name)}), array())" for name in spec.required]
+    return {
+        "_absent": f"concat({', '.join([sql_texts([]), *absent])})",
+        "_unfit": f"{_all_unfit_values(groups)}.column_name",
+    }
 
-def invalid_rows(typed: DataFrame) -> DataFrame:
-    """The rows of :func:`type_rows` that failed."""
-    return typed.where(F.col("reason").isNotNull())
+
+def _verdict(spec: TableSpec) -> list[str]:
+    texts, times = spec.columns_of(TEXT), spec.columns_of(TIMESTAMP)
+    reason = f"""
+        CASE WHEN size(_absent) > 0 THEN 'missing_required'
+             WHEN size(_unfit) = 0 THEN NULL
+             WHEN size(array_except(_unfit, {sql_texts(texts + times)})) > 0 THEN 'bad_number'
+             WHEN arrays_overlap(_unfit, {sql_texts(times)}) THEN 'bad_timestamp'
+             ELSE 'too_long' END
+    """
+    in_table_order = f"array_intersect({sql_texts(spec.columns)}, _absent || _unfit)"
+    return [f"{reason} AS reason", f"if(size(_absent) + size(_unfit) > 0, {in_table_order}, NULL) AS bad_columns"]
 
 
-def type_cells(text_rows: DataFrame, spec: TableSpec, data_type: DataType, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per value in the columns that ``spec`` gives ``data_type``.
+def judge_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+    """The columns or SQL expressions ``keep``, and the verdict ``reason`` and ``bad_columns`` on each row.
 
-    Besides ``keep`` it has the column's ``position`` and ``column_name``, the ``raw_value``, the typed
-    ``value``, and whether it is ``missing`` or present but ``unfit``.
+    ``reason`` is null for a valid row, and otherwise the first that applies of ``missing_required``,
+    ``bad_number``, ``bad_timestamp`` and ``too_long``. ``bad_columns`` names every column at fault, in
+    table order.
     """
-    raw = F.col("raw_value")
-    return (
-        cells(text_rows, spec.columns_of(data_type), spec.columns, keep)
-        .withColumnRenamed("value", "raw_value")
-        .withColumns(
-            {
-                "column_name": name_at(spec.columns),
-                "value": parse_value(raw, data_type, spec.max_text_length),
-                "missing": is_missing(raw),
-            }
-        )
-        .withColumn("unfit", ~F.col("missing") & F.col("value").isNull())
-    )
+    packed, groups = _pack(text_rows, spec)
+    return evaluate_once(packed, _faults(spec, groups)).selectExpr(*keep, *_verdict(spec))
+
+
+def judge_keys(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+    """:func:`judge_rows` with each row's typed key: all it takes to decide which rows may be loaded."""
+    keys = [f"{parse_value(quoted(key), spec.types[key], spec.max_text_length)} AS {quoted(key)}" for key in spec.key]
+    return judge_rows(text_rows, spec, [*keep, *keys])
+
+
+def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`judge_rows` with all the typed columns of ``spec``. Missing and unfit values become null."""
+    packed, groups = _pack(text_rows, spec)
+    parsed = evaluate_once(packed, {group.values: group.parse() for group in groups} | _faults(spec, groups))
+    return parsed.selectExpr(*keep, *map(_unpack(groups).get, spec.columns), *_verdict(spec))
+
+
+def parse_columns(text_rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows with the columns of ``spec`` typed in place, and no verdict."""
+    if not spec.columns:
+        return text_rows
+    packed, groups = _pack(text_rows, spec)
+    parsed, typed = evaluate_once(packed, {group.values: group.parse() for group in groups}), _unpack(groups)
+    return parsed.selectExpr(*[typed.get(name, quoted(name)) for name in text_rows.columns])
+
+
+def with_unfit_values(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` and ``unfit``, an array of the ``(column_name, raw_value)`` that don't fit their type."""
+    packed, groups = _pack(text_rows, spec)
+    return evaluate_once(packed, {"unfit": _all_unfit_values(groups)}).selectExpr(*keep, "unfit")
+
+
+def valid_rows(judged: DataFrame) -> DataFrame:
+    """The rows that passed, without their verdict."""
+    return judged.where("reason IS NULL").drop(*VERDICT)
+
+
+def invalid_rows(judged: DataFrame) -> DataFrame:
+    """The rows that failed."""
+    return judged.where("reason IS NOT NULL")

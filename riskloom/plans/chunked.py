@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
-from riskloom.plans.staging import MALFORMED, staging_table
+from riskloom.plans.staging import MALFORMED
 from riskloom.session import run_concurrently
 from riskloom.sources.deliveries import FILE_NAME, LINE_NO, Delivery
 from riskloom.sources.warehouse import Step, Warehouse
@@ -19,6 +20,11 @@ BATCH_NO = "_batch_no"
 BATCH_SIZE = 50_000
 LEDGER = "staging.load_batches"
 
+_LEDGER_SCHEMA = """
+    file_name string, batch_no bigint, source_name string,
+    first_line bigint, last_line bigint, n_rows bigint, n_malformed bigint
+"""
+
 
 def chunked_load(
     delivery: Delivery, warehouse: Warehouse, load_id: str, batch_size: int = BATCH_SIZE, max_commits: int = 8
@@ -32,71 +38,80 @@ def chunked_load(
     and so on. Each commit is a Spark job of its own, so where the longest file has more than
     ``max_commits`` batches, consecutive ones share a commit. A batch is never split between commits.
     """
-    batched, n_batches = _number_batches(delivery, batch_size)
-    loads = {}
-    for source, columns in delivery.column_names.items():
-        table = staging_table(warehouse, source)
-        loads[table.name] = batched.text_table(source, columns, keep=[BATCH_NO])
-        loads[table.sibling(MALFORMED).name] = batched.malformed(source)
+    blocks = _batch_starts(delivery, batch_size)
+    batch_no = f"first_batch + if(line_no >= next_batch_line, 1, 0) AS {BATCH_NO}"
+    lines = blocks.join(delivery.lines.select("*", _block(batch_size))).selectExpr(*delivery.lines.columns, batch_no)
+    batched = delivery.with_lines(lines)
+    loads = {
+        f"staging.{source}": batched.of_source(source).text_table(columns, keep=[BATCH_NO])
+        for source, columns in delivery.column_names.items()
+    }
+    loads[MALFORMED] = batched.malformed()
 
     ledger = warehouse[LEDGER]
-    ledger.truncate(_ledger(batched.records()).schema, Step(load_id))
-    for name, rows in loads.items():
-        warehouse[name].truncate(rows.schema, Step(load_id))
-
-    def commit(in_commit, step: Step, name: str) -> None:
-        warehouse[name].append(loads[name].where(in_commit), step)
-
-    batches_per_commit = max(1, math.ceil(n_batches / max_commits))
-    for first_batch in range(1, n_batches + 1, batches_per_commit):
-        step = Step(load_id, first_batch)
-        in_commit = F.col(BATCH_NO).between(first_batch, first_batch + batches_per_commit - 1)
-        run_concurrently(warehouse.spark, partial(commit, in_commit, step), loads)
-        stored = union_all(_stored_records(warehouse, source) for source in delivery.column_names)
-        ledger.append(_ledger(stored.where(in_commit)), step)
+    ledger.truncate(StructType.fromDDL(_LEDGER_SCHEMA), Step(load_id))
+    run_concurrently(warehouse.spark, lambda name: warehouse[name].truncate(loads[name].schema, Step(load_id)), loads)
+
+    for batches, line_numbers in _commits(blocks.rows, max_commits):
+        step = Step(load_id, batches[0])
+        if not ledger.has_taken(step):
+            in_commit = F.col(BATCH_NO).between(*batches)
+            parts = {name: _near(rows, line_numbers).where(in_commit) for name, rows in loads.items()}
+            warehouse.append_all(parts, step)
+            ledger.append(_ledger(warehouse, list(delivery.column_names), in_commit), step)
     return ledger.read()
 
 
-def _number_batches(delivery: Delivery, batch_size: int) -> tuple[Delivery, int]:
-    """The delivery with each line's batch number, and the greatest such number.
+def _block(batch_size: int) -> Column:
+    return F.expr(f"line_no - pmod(line_no, {batch_size}) AS block")
+
 
-    Empty lines aren't records, so batches don't follow from line numbers alone. Lines are counted in
-    blocks of ``batch_size`` numbers, inside each of which at most one new batch can begin. Only the line
-    numbers are shuffled for this, not the text.
+def _batch_starts(delivery: Delivery, batch_size: int) -> Lookup:
+    """Per file and block of ``batch_size`` line numbers: its ``first_batch``, and the line where the next begins.
+
+    Empty lines aren't records, so batches don't follow from line numbers alone. But at most one new batch
+    can begin inside a block. Only line numbers are shuffled, and only block sizes pass through the window.
     """
-    block = F.expr(f"(line_no - pmod(line_no, {batch_size})) DIV {batch_size}").alias("block")
+    block = ["file_name", "block"]
     line_numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
-    blocks = delivery.records().groupBy("file_name", block).agg(line_numbers)
-    sizes = delivery.records().groupBy("file_name", block).agg(F.count("*").alias("size"))
+    blocks = delivery.records().groupBy("file_name", _block(batch_size)).agg(line_numbers)
+    sizes = blocks.select(*block, F.size("line_numbers").alias("size"))
     n_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
-    starts = sizes.withColumn("n_before", n_before).join(blocks, ["file_name", "block"])
-    boundaries = Lookup.of(
-        starts.selectExpr(
-            "file_name",
-            "block",
-            f"n_before DIV {batch_size} + 1 AS first_batch",
-            f"get(line_numbers, int({batch_size} - n_before % {batch_size})) AS next_batch_line",
-        ),
-        ["file_name", "block"],
+    starts = blocks.join(sizes.withColumn("n_before", n_before), block).selectExpr(
+        *block,
+        f"n_before DIV {batch_size} + 1 AS first_batch",
+        f"(n_before + size - 1) DIV {batch_size} + 1 AS last_batch",
+        f"get(line_numbers, int({batch_size} - n_before % {batch_size})) AS next_batch_line",
+        "element_at(line_numbers, -1) AS last_line",
     )
+    return Lookup.of(starts, block)
+
 
-    batch_no = F.col("first_batch") + F.when(F.col("line_no") >= F.col("next_batch_line"), 1).otherwise(0)
-    lines = boundaries.join(delivery.lines.select("*", block)).select(*delivery.lines.columns, batch_no.alias(BATCH_NO))
-    n_batches = boundaries.rows.selectExpr("max(first_batch + int(next_batch_line IS NOT NULL))").first()[0]
-    return delivery.with_lines(lines), n_batches or 0
+def _commits(blocks: DataFrame, max_commits: int) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+    """The first and last batch of each commit, and bounds on its line numbers."""
+    n_batches = blocks.agg(F.max("last_batch")).first()[0] or 0
+    per_commit = max(1, math.ceil(n_batches / max_commits))
+    for first in range(1, n_batches + 1, per_commit):
+        last = first + per_commit - 1
+        touched = blocks.where(f"last_batch >= {first} AND first_batch <= {last}")
+        yield (first, last), tuple(touched.agg(F.min("block"), F.max("last_line")).first())
 
 
-def _stored_records(warehouse: Warehouse, source: str) -> DataFrame:
-    table = staging_table(warehouse, source)
-    staged = table.read().selectExpr(f"{FILE_NAME} AS file_name", f"{LINE_NO} AS line_no", BATCH_NO, "true AS well_formed")
-    malformed = table.sibling(MALFORMED).read().selectExpr("file_name", "line_no", BATCH_NO, "false AS well_formed")
-    return staged.union(malformed).withColumn("source_name", F.lit(source))
+def _near(rows: DataFrame, line_numbers: tuple[int, int]) -> DataFrame:
+    """Unlike a filter on the batch, this one reaches the scan, so a commit reads little but its own lines."""
+    return rows.where(F.col(LINE_NO if LINE_NO in rows.columns else "line_no").between(*line_numbers))
 
 
-def _ledger(records: DataFrame) -> DataFrame:
-    return records.groupBy("file_name", F.col(BATCH_NO).alias("batch_no"), "source_name").agg(
+def _ledger(warehouse: Warehouse, sources: list[str], in_commit: Column) -> DataFrame:
+    """What the staging tables really hold of each batch in a commit."""
+    stored = [warehouse[MALFORMED].read()]
+    for source in sources:
+        origins = warehouse[f"staging.{source}"].read().select(FILE_NAME, LINE_NO, BATCH_NO, F.lit(source))
+        stored.append(origins.toDF("file_name", "line_no", BATCH_NO, "source_name"))
+    batches = union_all(stored).where(in_commit).groupBy("file_name", F.col(BATCH_NO).alias("batch_no"), "source_name")
+    return batches.agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
-        F.count_if("well_formed").alias("n_rows"),
-        F.count_if(~F.col("well_formed")).alias("n_malformed"),
+        F.count_if(F.col("reason").isNull()).alias("n_rows"),
+        F.count("reason").alias("n_malformed"),
     )

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, sum_or_zero
+from riskloom.functions.columns import quoted, sql_text
 from riskloom.operators.cleaning import EXACT_COPY, REPEATED_KEY, clean_table, latest_versions, rejected_rows
-from riskloom.operators.frames import union_all, union_labelled
-from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
-from riskloom.plans.loads import REJECTS
-from riskloom.plans.staging import MALFORMED, stage_as_text, staging_table
+from riskloom.operators.frames import tally
+from riskloom.operators.validation import invalid_rows, judge_keys, judge_rows, type_rows, valid_rows
+from riskloom.plans.staging import MALFORMED, stage_sources
 from riskloom.schemas import APPLICATION_TRAIN, HISTORIES, TableSpec
 from riskloom.session import run_concurrently
 from riskloom.sources.deliveries import ORIGIN, Delivery
-from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Step, Table, Warehouse
 
 # Of two staged versions of an application, the later one in this order is the newer.
 VERSION_ORDER = ["extracted_at", "row_id"]
 
+# What can become of a delivered record.
 OUTCOMES = ["n_malformed", "n_invalid", "n_repeats", "n_conflicting", "n_clean"]
 
 
@@ -30,15 +29,14 @@ def write_clean_table(
 ) -> None:
     """Replace ``table`` by the clean rows of a text table, and ``<table>_rejects`` by the others, unchanged."""
     clean, verdicts = clean_table(staged, spec, ids)
-    table.sibling(REJECTS).replace(rejected_rows(staged, verdicts, ids), step)
-    table.replace(clean, step)
+    table.warehouse.replace_all({table.rejects.name: rejected_rows(staged, verdicts, ids), table.name: clean}, step)
 
 
 def clean_source(warehouse: Warehouse, spec: TableSpec, step: Step | None = None) -> None:
     """Build ``clean.<source>`` from ``staging.<source>``, ignoring staged columns that the table doesn't have."""
     table = warehouse[f"clean.{spec.name}"]
-    if step is None or not table.has_taken(step):
-        staged = staging_table(warehouse, spec.name).read()
+    if not table.has_taken(step):
+        staged = warehouse[f"staging.{spec.name}"].read()
         delivered = set(staged.columns)
         columns = [quoted(name) if name in delivered else f"string(NULL) AS {quoted(name)}" for name in spec.columns]
         write_clean_table(staged.selectExpr(*ORIGIN, *columns), spec, ORIGIN, table, step)
@@ -48,12 +46,8 @@ def clean_history_tables(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Stage and clean each history source that has a file, and return :func:`account_for_records`."""
     warehouse.create_layers(["staging", "clean"])
     delivered = [source for source in HISTORIES if source in delivery.column_names]
-
-    def stage_and_clean(source: str) -> None:
-        stage_as_text(delivery, warehouse, source)
-        clean_source(warehouse, HISTORIES[source])
-
-    run_concurrently(warehouse.spark, stage_and_clean, delivered)
+    stage_sources(delivery, warehouse, delivered)
+    run_concurrently(warehouse.spark, lambda source: clean_source(warehouse, HISTORIES[source]), delivered)
     return account_for_records(count_records(delivery), warehouse, delivered)
 
 
@@ -61,30 +55,25 @@ def count_records(delivery: Delivery) -> DataFrame:
     return delivery.records().groupBy("source_name").agg(F.count("*").alias("n_records"))
 
 
-def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Iterable[str]) -> DataFrame:
-    """Per source, the ``delivered`` count of records beside the counts of what the stored tables hold of them."""
-    sources = list(sources)
-    reason = F.col("reason")
-    rejected = F.when(reason == EXACT_COPY, "n_repeats").when(reason == REPEATED_KEY, "n_conflicting").otherwise("n_invalid")
-    delivered = delivered.where(F.col("source_name").isin(sources))
-    tallies = [delivered.selectExpr("source_name", "'n_records' AS outcome", "n_records")]
+def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:
+    """Per source, the ``delivered`` count of records beside the :data:`OUTCOMES` that the stored tables show."""
+    rejections = [
+        f"if(reason NOT IN ('{EXACT_COPY}', '{REPEATED_KEY}'), n_records, 0) AS n_invalid",
+        f"if(reason = '{EXACT_COPY}', n_records, 0) AS n_repeats",
+        f"if(reason = '{REPEATED_KEY}', n_records, 0) AS n_conflicting",
+    ]
+    parts = [delivered, warehouse[MALFORMED].read().selectExpr("source_name", "1 AS n_malformed")]
     for source in sources:
-        clean, malformed = warehouse[f"clean.{source}"], staging_table(warehouse, source).sibling(MALFORMED)
-        outcomes = [
-            malformed.read().selectExpr("'n_malformed' AS outcome", "1L AS n_records"),
-            clean.sibling(REJECTS).read().select(rejected.alias("outcome"), "n_records"),
-            clean.read().selectExpr("'n_clean' AS outcome", "1L AS n_records"),
-        ]
-        tallies.append(union_labelled({source: union_all(outcomes)}, "source_name"))
-    totals = [sum_or_zero(F.when(F.col("outcome") == name, F.col("n_records"))).alias(name) for name in ["n_records", *OUTCOMES]]
-    return union_all(tallies).groupBy("source_name").agg(*totals)
+        table, source_name = warehouse[f"clean.{source}"], f"{sql_text(source)} AS source_name"
+        parts.append(table.rejects.read().selectExpr(source_name, *rejections))
+        parts.append(table.read().selectExpr(source_name, "1 AS n_clean"))
+    return tally(parts, "source_name", ["n_records", *OUTCOMES]).where(F.col("source_name").isin(list(sources)))
 
 
 def split_versions(staged: DataFrame, spec: TableSpec = APPLICATION_TRAIN) -> tuple[DataFrame, DataFrame]:
     """The valid staged rows, typed, and the invalid ones, unchanged and with a reason."""
-    typed = materialize(type_rows(staged, spec, VERSION_ORDER))
-    rejects = rejected_rows(staged, invalid_rows(typed).select("row_id", *VERDICT), ["row_id"])
-    return valid_rows(typed), rejects
+    rejects = invalid_rows(judge_rows(staged, spec, list(map(quoted, staged.columns))))
+    return valid_rows(type_rows(staged, spec, VERSION_ORDER)), rejects
 
 
 def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION_TRAIN) -> DataFrame:
@@ -95,9 +84,11 @@ def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION
     """
     table.create(spec.schema)
     keys = list(spec.key)
-    stored_keys = table.read().select(*keys, F.lit("updated").alias("merge_action"))
+    stored_keys = table.read().selectExpr(*keys, "'updated' AS merge_action")
     valid, rejects = split_versions(staged, spec)
-    newest = materialize(latest_versions(valid, keys, VERSION_ORDER))
-    table.sibling(REJECTS).replace(rejects)
-    table.upsert(newest.drop(*VERSION_ORDER, "n_versions"), keys)
-    return newest.join(stored_keys, keys, "left").select(*keys, "merge_action", "row_id").fillna("inserted", "merge_action")
+    table.rejects.replace(rejects)
+    table.upsert(latest_versions(valid, keys, VERSION_ORDER).drop(*VERSION_ORDER, "n_versions"), keys)
+
+    winners = latest_versions(valid_rows(judge_keys(staged, spec, VERSION_ORDER)), keys, VERSION_ORDER)
+    actions = winners.join(stored_keys, keys, "left").fillna("inserted", "merge_action")
+    return actions.select(*keys, "merge_action", "row_id")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.plans.clean_layer import OUTCOMES, account_for_records, clean_source, count_records
-from riskloom.plans.feature_layer import MODELING_TABLE, build_feature_layer
-from riskloom.plans.staging import stage_as_text
+from riskloom.plans.feature_layer import MODELING_TABLE, build_feature_layer, clean_tables
+from riskloom.plans.staging import stage_sources
 from riskloom.schemas import SOURCES
 from riskloom.session import run_concurrently
-from riskloom.sources.deliveries import ORIGIN, Delivery
+from riskloom.sources.deliveries import Delivery
 from riskloom.sources.warehouse import Step, Table, Warehouse
 
 DELIVERED_RECORDS = "staging.delivered_records"
@@ -20,29 +19,29 @@ def files_to_modeling_table(folder: str, warehouse: Warehouse) -> Table:
     """Stage, clean and roll up the eight sources' files, and return the modelling table.
 
     Every table remembers the state of the folder that it was built from. So a run after a stop skips
-    the finished tables, and a run after the files have changed rebuilds all of them.
+    the finished layers, and a run after the files have changed rebuilds all of them.
     """
     spark = warehouse.spark
     warehouse.create_layers()
     step = Step(_fingerprint(spark, folder))
 
     delivered = warehouse[DELIVERED_RECORDS]
-    if not delivered.has_taken(step):
+    if not all(table.has_taken(step) for table in [delivered, *(warehouse[f"staging.{name}"] for name in SOURCES)]):
         delivery = Delivery.from_folder(spark, folder)
-        run_concurrently(spark, lambda source: stage_as_text(delivery, warehouse, source, step), SOURCES)
+        stage_sources(delivery, warehouse, list(SOURCES), step)
         delivered.replace(count_records(delivery), step)
 
     run_concurrently(spark, lambda spec: clean_source(warehouse, spec, step), SOURCES.values())
     if not warehouse[MODELING_TABLE].has_taken(step):
-        accounts = account_for_records(delivered.read(), warehouse, SOURCES)
-        if unbalanced := accounts.where(F.col("n_records") != sum(map(F.col, OUTCOMES))).collect():
+        accounts = account_for_records(delivered.read(), warehouse, list(SOURCES))
+        if unbalanced := accounts.where(f"n_records != {' + '.join(OUTCOMES)}").collect():
             raise RuntimeError(f"records were lost or repeated between the layers: {unbalanced}")
-        build_feature_layer({name: warehouse[f"clean.{name}"].read().drop(*ORIGIN) for name in SOURCES}, warehouse, step)
+        build_feature_layer(clean_tables(warehouse), warehouse, step)
     return warehouse[MODELING_TABLE]
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
     """A name for the folder's state, from the paths, sizes and times of its files; none of them is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    n_files, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    n_files, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{n_files} files {digest}"

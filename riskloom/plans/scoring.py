@@ -15,6 +15,8 @@ from riskloom.models.trees import TreeEnsemble
 from riskloom.schemas import APPLICANT, TARGET
 from riskloom.sources.warehouse import Table, Warehouse
 
+SCORES = "scores.applicants"
+REASONS = "scores.reasons"
 MEANS = "features.fitted_means"
 CODES = "features.fitted_codes"
 
@@ -37,17 +39,17 @@ def score_with_each(models: Mapping[str, Scorecard | TreeEnsemble], applicants:
 
 
 def publish_scores(model: Scorecard | TreeEnsemble, applicants: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace ``scores.applicants`` by this run's scores and decisions."""
-    table = warehouse["scores.applicants"]
+    """Replace :data:`SCORES` by this run's scores and decisions."""
+    table = warehouse[SCORES]
     table.replace(score_applicants(model, applicants))
     return table
 
 
 def publish_reasons(card: Scorecard, applicants: DataFrame, population: DataFrame, warehouse: Warehouse) -> Table:
-    """Publish the scores, and beside them ``scores.applicants_reasons`` with the reasons for each."""
-    table = publish_scores(card, applicants, warehouse).sibling("reasons")
-    table.replace(reason_codes(card, applicants, population))
-    return table
+    """Publish the scores, and beside them :data:`REASONS` with the reasons for each."""
+    scores, reasons = score_applicants(card, applicants), reason_codes(card, applicants, population)
+    warehouse.replace_all({SCORES: scores, REASONS: reasons})
+    return warehouse[REASONS]
 
 
 def fit_encoding(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], warehouse: Warehouse) -> None:

@@ -7,52 +7,58 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, sum_or_zero
-from riskloom.operators.frames import union_all, union_labelled
+from riskloom.functions.columns import quoted, sql_array, sql_text
+from riskloom.operators.frames import tally, union_all
 from riskloom.schemas import SOURCES
-from riskloom.session import run_concurrently
 from riskloom.sources.deliveries import Delivery
 from riskloom.sources.warehouse import Step, Table, Warehouse
 
-MALFORMED = "malformed"
+MALFORMED = "staging.malformed_records"
 
 
-def staging_table(warehouse: Warehouse, source: str) -> Table:
-    return warehouse[f"staging.{source}"]
+def stage_sources(delivery: Delivery, warehouse: Warehouse, sources: Sequence[str], step: Step | None = None) -> None:
+    """Replace each ``staging.<source>`` by its records, and its part of :data:`MALFORMED` by its other lines.
 
+    A staging table has every column that any of the source's files names.
+    """
+    is_restaged = F.col("source_name").isin(list(sources))
+    malformed = [delivery.malformed().where(is_restaged)]
+    if warehouse[MALFORMED].exists():
+        malformed.append(warehouse[MALFORMED].read().where(~is_restaged))
+    tables = {
+        f"staging.{source}": delivery.of_source(source).text_table(delivery.column_names.get(source, []))
+        for source in sources
+    }
+    warehouse.replace_all({**tables, MALFORMED: union_all(malformed)}, step)
 
-def stage_as_text(delivery: Delivery, warehouse: Warehouse, source: str, step: Step | None = None) -> Table:
-    """Replace ``staging.<source>`` by the source's records, and ``staging.<source>_malformed`` by the rest.
 
-    The table has every column that any of the files names. It is written last, so ``step`` is taken
-    there only when both are complete.
-    """
-    table = staging_table(warehouse, source)
-    table.sibling(MALFORMED).replace(delivery.malformed(source), step)
-    table.replace(delivery.text_table(source), step)
-    return table
+def stage_as_text(delivery: Delivery, warehouse: Warehouse, source: str) -> Table:
+    """Land one source's files, whatever their headers, as a single table of unaltered text."""
+    stage_sources(delivery, warehouse, [source])
+    return warehouse[f"staging.{source}"]
 
 
 def stage_all_tables(delivery: Delivery, warehouse: Warehouse, sources: Iterable[str] = SOURCES) -> DataFrame:
     """Stage each listed source that has a file, and report per source what staging then holds."""
     warehouse.create_layers(["staging"])
     delivered = [source for source in sources if source in delivery.column_names]
-    tables = run_concurrently(warehouse.spark, lambda source: stage_as_text(delivery, warehouse, source), delivered)
-
-    measures = ["n_files", "n_columns", "n_rows", "n_malformed", "n_values", "n_chars"]
-    files = delivery.files.rows.where(F.col("source_name").isin(delivered))
-    tallies = [files.select("source_name", *[F.lit(int(name == "n_files")).alias(name) for name in measures])]
-    for source, table in zip(delivered, tables):
-        tallies.append(union_labelled({source: _tally(table, delivery.column_names[source])}, "source_name"))
-    return union_all(tallies).groupBy("source_name").agg(*[F.sum(name).alias(name) for name in measures])
-
-
-def _tally(table: Table, columns: Sequence[str]) -> DataFrame:
-    staged = table.read().select(F.posexplode(array_of(columns)).alias("position", "value"))
-    content = staged.agg(
-        F.lit(len(columns)).alias("n_columns"),
-        F.count_if(F.col("position") == 0).alias("n_rows"),
-        F.count("value").alias("n_values"),
-        sum_or_zero(F.length("value")).alias("n_chars"),
+    stage_sources(delivery, warehouse, delivered)
+
+    parts = [
+        delivery.files.rows.selectExpr("source_name", "1 AS n_files"),
+        delivery.file_columns().select("source_name", "column_name").distinct().withColumn("n_columns", F.lit(1)),
+        warehouse[MALFORMED].read().selectExpr("source_name", "1 AS n_malformed"),
+        *[_row_sizes(warehouse, source, delivery.column_names[source]) for source in delivered],
+    ]
+    report = tally(parts, "source_name", ["n_files", "n_columns", "n_rows", "n_malformed", "n_values", "n_chars"])
+    return report.where(F.col("source_name").isin(delivered))
+
+
+def _row_sizes(warehouse: Warehouse, source: str, columns: Sequence[str]) -> DataFrame:
+    staged = warehouse[f"staging.{source}"].read()
+    return staged.selectExpr(f"array_compact({sql_array(map(quoted, columns))}) AS present").selectExpr(
+        f"{sql_text(source)} AS source_name",
+        "1 AS n_rows",
+        "size(present) AS n_values",
+        "length(array_join(present, '')) AS n_chars",
     )
-    return union_all([content, table.sibling(MALFORMED).read().select(F.lit(1).alias("n_malformed"))])

@@ -19,7 +19,11 @@ APPLICANTS = APPLICATION_TRAIN.name
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery(read_table(spark, data_dir, "landing_lines"))
+    return Delivery.from_lines(read_table(spark, data_dir, "landing_lines"))
+
+
+def _applicant_files(spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery.from_lines(read_table(spark, data_dir, "landing_lines").where(F.col("source_name") == APPLICANTS))
 
 
 def _stored_applicants(spark: SparkSession, data_dir: str, layer: str) -> Table:
@@ -51,23 +55,23 @@ def dtype_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value in each text column of the applicant files, for choosing column sizes."""
-    return file_profiles.max_string_length(_delivery(spark, data_dir).of_sources([APPLICANTS])).drop("source_name")
+    return file_profiles.max_string_length(_applicant_files(spark, data_dir)).drop("source_name")
 
 
 def csv_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, label, contract type, gender and income of all delivered applicant records, with inferred types."""
-    return file_profiles.csv_scan(_delivery(spark, data_dir), APPLICANTS, loads.FIRST_BATCH_COLUMNS)
+    return file_profiles.csv_scan(_applicant_files(spark, data_dir), APPLICANTS, loads.FIRST_BATCH_COLUMNS)
 
 
 def csv_scan_limit(spark: SparkSession, data_dir: str, n_records: int = 100) -> DataFrame:
     """A first look at the applicant files: the opening records of each, with types inferred from these alone."""
-    opening = file_profiles.first_records(_delivery(spark, data_dir).of_sources([APPLICANTS]), n_records)
+    opening = file_profiles.first_records(_applicant_files(spark, data_dir), n_records)
     return file_profiles.csv_scan(opening, APPLICANTS)
 
 
 def smoke_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the first 100 records of each applicant file load into the typed table, and if not, why."""
-    return loads.smoke_load(_delivery(spark, data_dir))
+    return loads.smoke_load(_applicant_files(spark, data_dir))
 
 
 def chunked_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +84,14 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.temporary(spark)[f"clean.{APPLICANTS}"]
     table.create(APPLICATION_TRAIN.schema.add("file_name", "string"))
     table.append(read_table(spark, data_dir, APPLICANTS))
-    loads.append_files(_delivery(spark, data_dir).of_sources([APPLICANTS]), table)
+    loads.append_files(_applicant_files(spark, data_dir), table)
     return table.read().select(*listed_applicant(), "file_name")
 
 
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed clean table made from the staged applications, without rows that break a type or constraint."""
     table = Warehouse.temporary(spark)[f"clean.{APPLICANTS}"]
-    staged = read_table(spark, data_dir, "application_staged", spread=True)
+    staged = read_table(spark, data_dir, "application_staged")
     clean_layer.write_clean_table(staged, APPLICATION_TRAIN, ["row_id"], table)
     return table.read().select(*listed_applicant(), "row_id")
 
@@ -95,7 +99,7 @@ def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicant table after the newest valid staged version of each application has been merged into it."""
     table = _stored_applicants(spark, data_dir, "clean")
-    actions = clean_layer.upsert_staged(read_table(spark, data_dir, "application_staged", spread=True), table)
+    actions = clean_layer.upsert_staged(read_table(spark, data_dir, "application_staged"), table)
     return table.read().select(*listed_applicant()).join(actions, APPLICANT, "left").fillna("kept", "merge_action")
 
 

@@ -9,21 +9,23 @@ from pyspark.sql.types import DecimalType, NumericType, StringType
 
 from riskloom.operators import distributions, profiling, projections, screening
 from riskloom.operators.frames import union_labelled
-from riskloom.schemas import APPLICANT, ATTRIBUTES, DECIMAL, HISTORIES, NUMERIC_ATTRIBUTES, SOURCES, TARGET, TEXT_ATTRIBUTES
+from riskloom.schemas import APPLICANT, ATTRIBUTES, NUMERIC_ATTRIBUTES, SOURCES, TARGET, TEXT_ATTRIBUTES
 from riskloom.sources.tables import read_table, read_tables
 
 IDENTIFIERS = (APPLICANT, "credit_id", "loan_id", "payment_id")
+MONEY_HISTORIES = ("bureau", "previous_application", "installments_payments", "credit_card_balance")
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def _applicants(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "application_train", spread)
+def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "application_train")
 
 
 def _for_each_table(
     spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame], names: Iterable[str] = SOURCES
 ) -> DataFrame:
-    return union_labelled({name: profile(rows) for name, rows in read_tables(spark, data_dir, names).items()}, "table_name")
+    tables = read_tables(spark, data_dir, names)
+    return union_labelled({name: profile(rows) for name, rows in tables.items()}, "table_name")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +75,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, range, mean and spread of every numeric column of the stored tables, identifiers aside."""
-
-    def profile(rows: DataFrame) -> DataFrame:
-        numeric = projections.names_of_type(rows, NumericType)
-        return profiling.profile_numbers(rows, [name for name in numeric if name not in IDENTIFIERS])
-
-    return _for_each_table(spark, data_dir, profile)
+    tables = read_tables(spark, data_dir, SOURCES)
+    numbers = {name: projections.select_by_type(rows, NumericType).drop(*IDENTIFIERS) for name, rows in tables.items()}
+    return profiling.profile_numbers(numbers)
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +87,16 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every column of the stored tables, in bounded memory."""
-    return _for_each_table(spark, data_dir, profiling.column_cardinality_approx)
+    return profiling.column_cardinality_approx(read_tables(spark, data_dir, SOURCES))
 
 
 def history_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every money column in the history tables."""
 
     def quantiles(rows: DataFrame) -> DataFrame:
-        return profiling.quantiles_approx(rows, projections.names_of_type(rows, DecimalType), PERCENTS)
+        return profiling.quantiles_approx(projections.select_by_type(rows, DecimalType), PERCENTS)
 
-    return _for_each_table(spark, data_dir, quantiles, [name for name, spec in HISTORIES.items() if spec.columns_of(DECIMAL)])
+    return _for_each_table(spark, data_dir, quantiles, MONEY_HISTORIES)
 
 
 def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

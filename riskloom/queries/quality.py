@@ -38,23 +38,23 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged values that their numeric column can't hold, with the cause."""
-    return integrity.check_casts(read_table(spark, data_dir, STAGED, spread=True), APPLICATION_TRAIN, "row_id")
+    return integrity.check_casts(read_table(spark, data_dir, STAGED), APPLICATION_TRAIN, "row_id")
 
 
 def decimal_rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each decimal column loses by being stored with three places."""
-    return integrity.decimal_rounding_loss(read_table(spark, data_dir, STAGED, spread=True), APPLICATION_TRAIN)
+    return integrity.decimal_rounding_loss(read_table(spark, data_dir, STAGED), APPLICATION_TRAIN.columns_of(DECIMAL))
 
 
 def rejected_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged application that the clean layer sets aside, why, and the columns at fault."""
-    staged = read_table(spark, data_dir, STAGED, spread=True)
+    staged = read_table(spark, data_dir, STAGED)
     return clean_table(staged, APPLICATION_TRAIN, ["row_id", "batch_no"]).verdicts.drop("n_records")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, valid rows, new applicants and late rows that each load batch brought into staging."""
-    return integrity.load_audit(read_table(spark, data_dir, STAGED, spread=True), APPLICATION_TRAIN)
+    return integrity.load_audit(read_table(spark, data_dir, STAGED), APPLICATION_TRAIN)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

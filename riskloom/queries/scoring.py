@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.application import OUTSIDE_SCORES
 from riskloom.functions.columns import text_array
 from riskloom.functions.metrics import decision_for, score_of
-from riskloom.models import evaluation, scorecard, tree_shap, trees
+from riskloom.models import dependence, evaluation, scorecard, tree_shap, trees
 from riskloom.plans import scoring
 from riskloom.schemas import TARGET
 from riskloom.sources.tables import read_table, read_tables
@@ -114,5 +114,6 @@ def global_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tree model's mean risk and refusals respond to each outside score, from 0.0 to 1.0."""
     tenths = [Decimal(tenth).scaleb(-1) for tenth in range(11)]
-    population = read_table(spark, data_dir, "application_train", spread=True)
-    return trees.partial_dependence(stored_trees(spark, data_dir), population, dict.fromkeys(OUTSIDE_SCORES, tenths))
+    population = read_table(spark, data_dir, "application_train")
+    grids = dict.fromkeys(OUTSIDE_SCORES, tenths)
+    return dependence.partial_dependence(stored_trees(spark, data_dir), population, grids)

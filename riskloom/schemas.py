@@ -1,4 +1,4 @@
-"""Definitions of the eight lending tables: columns, types and the rules their rows must meet."""
+"""Definitions of the lending tables: columns, types and the rules their rows must meet."""
 
 from __future__ import annotations
 
@@ -39,8 +39,8 @@ class TableSpec:
 
     name: str
     types: Mapping[str, DataType]
-    key: tuple[str, ...]
-    required: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     max_text_length: int | None = None
     unique_key: bool = True
     merge_copies: bool = False
@@ -208,3 +208,17 @@ SOURCES = {APPLICATION_TRAIN.name: APPLICATION_TRAIN, APPLICATION_TEST.name: APP
 ATTRIBUTES = APPLICATION_TEST.only(name for name in APPLICATION_TEST.columns if name != APPLICANT)
 TEXT_ATTRIBUTES = ATTRIBUTES.columns_of(TEXT)
 NUMERIC_ATTRIBUTES = ATTRIBUTES.columns_of(BIGINT, DECIMAL)
+
+# Every table that a data folder may hold: the eight sources, two forms of delivered text, and two models.
+SCHEMAS: dict[str, StructType | str] = {
+    **{name: spec.schema for name, spec in SOURCES.items()},
+    "landing_lines": "file_name string, line_no bigint, source_name string, line_text string",
+    "application_staged": "row_id bigint, batch_no bigint, extracted_at timestamp_ntz, "
+    + ", ".join(f"{name} string" for name in APPLICATION_TRAIN.columns),
+    "scorecard": "feature string, fill_value decimal(14,3), weight decimal(12,9)",
+    "model_trees": """
+        tree_id bigint,
+        nodes array<struct<node_no int, feature string, threshold decimal(14,3), categories array<string>,
+                           missing_left boolean, cover bigint, leaf_value decimal(12,9)>>
+    """,
+}

@@ -40,6 +40,9 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
     Results keep the order of the items. The first failure is raised once the running jobs have ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

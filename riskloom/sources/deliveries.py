@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, text_array
+from riskloom.functions.columns import quoted, sql_texts
 from riskloom.functions.csv_lines import is_well_formed, malformed_reason, split_fields
+from riskloom.operators.frames import evaluate_once
 from riskloom.operators.lookup import Lookup
 from riskloom.schemas import SOURCES
 from riskloom.sources import storage
@@ -20,147 +22,143 @@ FILE_NAME = "_file_name"
 LINE_NO = "_line_no"
 ORIGIN = [FILE_NAME, LINE_NO]
 
+_LINE_AND_HEADER = ("line_text", "header", "n_columns")
 
+
+@dataclass(frozen=True)
 class Delivery:
     """CSV files given as lines ``(file_name, line_no, source_name, line_text)``.
 
     A file's first line is its header, and each later line that isn't empty is a record. Files of one
     source may differ in their columns, in column order and in header case. No step handles a file as
-    a unit, so a file may be of any size.
+    a unit, so a file may be of any size. ``files`` has one row per file: ``file_name, source_name,
+    header_line_no, header`` and the header's lower-cased ``names``.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
+    lines: DataFrame
+    files: Lookup
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> Delivery:
+        """Files that have been landed in a table already."""
+        return cls(lines, _describe_files(_first_lines(lines)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
-        """Read the files of the given sources from a folder; :func:`number_lines` describes its layout."""
-        text = spark.read.option("recursiveFileLookup", True).text(folder)
-        return cls(number_lines(text, folder, sources))
+        """Read the files of the given sources from a folder, or read a single file.
 
-    @cached_property
-    def files(self) -> Lookup:
-        """One row per file: ``file_name, source_name, header_line_no, header`` and its lower-cased ``names``."""
-        first = F.min(F.struct("line_no", "line_text", "source_name")).alias("first")
-        headers = self.lines.groupBy("file_name").agg(first)
-        return Lookup.of(
-            headers.select(
-                "file_name",
-                "first.source_name",
-                F.col("first.line_no").alias("header_line_no"),
-                F.col("first.line_text").alias("header"),
-                split_fields(F.lower("first.line_text")).alias("names"),
-            ),
-            ["file_name"],
-        )
+        A file is named by its path within the folder, and belongs to the source that this path starts with,
+        ignoring case: ``bureau.csv``, ``BUREAU_2024.csv`` and ``bureau/march.csv`` all belong to ``bureau``.
+        The longest source name wins, and files of other sources aren't opened. A folder ``x.csv`` of part
+        files that each start with the header, as Spark exports them, counts as the one file ``x.csv``.
+        """
+        return cls.from_text_scan(spark.read.option("recursiveFileLookup", True).text(folder), folder, sources)
+
+    @classmethod
+    def from_text_scan(cls, text: DataFrame, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
+        """:meth:`from_folder` for a scan that is given, such as a micro-batch of newly arrived files."""
+        lines = _number_lines(text, folder, list(sources))
+        return cls(lines, _describe_files(lines.where("line_no = 1").hint("rebalance")))
+
+    def with_lines(self, lines: DataFrame) -> Delivery:
+        """The same files with fewer lines or more columns; the headers aren't looked up again."""
+        return Delivery(lines, self.files)
+
+    def of_source(self, source: str) -> Delivery:
+        """The files of one source only."""
+        belongs = F.col("source_name") == source
+        return Delivery(self.lines.where(belongs), self.files.where(belongs))
 
     def file_columns(self) -> DataFrame:
         """One row ``(file_name, source_name, position, column_name)`` per name in a header."""
-        return self.files.rows.select("file_name", "source_name", F.posexplode("names").alias("position", "column_name"))
-
-    def source_columns(self) -> DataFrame:
-        """One row ``(source_name, column_name, ordinal)`` per column of a source, by first appearance."""
-        appearance = F.min(F.struct("file_name", "position")).alias("appearance")
-        ordinal = F.row_number().over(Window.partitionBy("source_name").orderBy("appearance"))
-        columns = self.file_columns().groupBy("source_name", "column_name").agg(appearance)
-        return columns.select("source_name", "column_name", ordinal.alias("ordinal"))
+        return self.files.rows.selectExpr("file_name", "source_name", "posexplode(names) AS (position, column_name)")
 
     @cached_property
     def column_names(self) -> dict[str, list[str]]:
-        """The columns of each source that has a file. This grows with table width, not with the data."""
+        """Each delivered source's columns, by first appearance. This grows with table width, not with the data."""
+        appearance = F.min(F.struct("file_name", "position")).alias("appearance")
+        columns = self.file_columns().groupBy("source_name", "column_name").agg(appearance).collect()
         names: dict[str, list[str]] = {}
-        for column in sorted(self.source_columns().collect(), key=lambda column: column.ordinal):
+        for column in sorted(columns, key=lambda column: column.appearance):
             names.setdefault(column.source_name, []).append(column.column_name)
         return names
 
-    def records(self, source: str | None = None, *per_file: Column) -> DataFrame:
-        """The records of a source, or of all, with ``well_formed`` and, if they aren't, the ``reason``.
+    def records(self, *per_file: str) -> DataFrame:
+        """The records, with whether they are ``well_formed`` and, if they aren't, the ``reason``.
 
-        ``per_file`` adds columns that are computed from :attr:`files`, once for each file.
+        ``per_file`` adds SQL expressions over the header's lower-cased ``names``, computed once for each file.
         """
-        lines = self.lines if source is None else self.lines.where(F.col("source_name") == source)
-        headers = self.files.select("header_line_no", "header", F.size("names").alias("n_columns"), *per_file)
-        shape = F.col("line_text"), F.col("header"), F.col("n_columns")
-        return (
-            headers.join(lines.where(F.col("line_text") != ""))
-            .where(F.col("line_no") > F.col("header_line_no"))
-            .withColumns({"well_formed": is_well_formed(*shape), "reason": malformed_reason(*shape)})
-            .drop("header_line_no", "header", "n_columns")
-        )
-
-    def malformed(self, source: str | None = None) -> DataFrame:
+        headers = self.files.select("header_line_no", "header", "size(names) AS n_columns", *per_file)
+        records = headers.join(self.lines).where("line_no > header_line_no AND line_text != ''")
+        well_formed = is_well_formed(*_LINE_AND_HEADER)
+        reason = f"if({well_formed}, NULL, {malformed_reason(*_LINE_AND_HEADER)})"
+        judged = records.selectExpr("*", f"{well_formed} AS well_formed", f"{reason} AS reason")
+        return judged.drop("header_line_no", "header", "n_columns")
+
+    def malformed(self) -> DataFrame:
         """The lines that can't be read as records, unchanged and with a ``reason``."""
-        return self.records(source).where(~F.col("well_formed")).drop("well_formed")
+        return self.records().where("NOT well_formed").drop("well_formed")
 
-    def text_table(self, source: str, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """The well-formed records of a source as text columns, led by their origin and ``keep``.
+    def text_table(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+        """The well-formed records as the named text columns, led by their :data:`ORIGIN` and ``keep``.
 
-        ``columns`` defaults to all that the source's headers name. Empty fields and columns that a file
-        lacks are null; every other value stays as it was written.
+        Empty fields and columns that a file lacks are null; every other value stays as it was written.
         """
-        columns = self.column_names.get(source, []) if columns is None else columns
-        places = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
-        records = self.records(source, places.alias("places")).where("well_formed")
-        return records.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
+        places = f"transform({sql_texts(columns)}, name -> int(array_position(names, name)) - 1) AS places"
+        split = evaluate_once(self.records(places).where("well_formed"), {"fields": split_fields("line_text")})
+        ordered = "transform(places, place -> if(get(fields, place) != '', fields[place], NULL)) AS ordered"
+        return split.selectExpr("*", ordered).selectExpr(
             f"file_name AS {FILE_NAME}",
             f"line_no AS {LINE_NO}",
             *keep,
-            *[f"nullif(get(fields, places[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns)],
+            *[f"ordered[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)],
         )
 
-    def of_sources(self, sources: Iterable[str]) -> Delivery:
-        """The files of some sources only."""
-        return Delivery(self.lines.where(F.col("source_name").isin(list(sources))))
 
-    def with_lines(self, lines: DataFrame) -> Delivery:
-        """The same files with fewer lines or more columns; the headers aren't looked up again."""
-        derived = Delivery(lines)
-        derived.files = self.files
-        return derived
+def _describe_files(first_lines: DataFrame) -> Lookup:
+    header = ["line_no AS header_line_no", "line_text AS header", f"{split_fields('lower(line_text)')} AS names"]
+    return Lookup.of(first_lines.selectExpr("file_name", "source_name", *header), ["file_name"])
 
 
-def number_lines(text: DataFrame, folder: str, sources: Iterable[str] = SOURCES) -> DataFrame:
-    """Turn a text scan of ``folder`` into the lines of a :class:`Delivery`.
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line. Line numbers alone show how late a file can start; the text after that is skipped."""
+    latest_start = lines.groupBy("file_name").agg(F.min("line_no").alias("start")).select(F.max("start")).scalar()
+    first = F.min(F.struct("line_no", "source_name", "line_text")).alias("first")
+    return lines.where(F.col("line_no") <= latest_start).groupBy("file_name").agg(first).select("file_name", "first.*")
 
-    A file is named by its path within the folder, and belongs to the source that this path starts with,
-    ignoring case: ``bureau.csv``, ``BUREAU_2024.csv`` and ``bureau/march.csv`` all belong to ``bureau``.
-    The longest source name wins, and files of other sources aren't opened. A folder ``x.csv`` of part
-    files that each start with the header, as Spark exports them, counts as the one file ``x.csv``.
+
+def _number_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame:
+    """Turn a text scan of ``folder`` into the lines of a :class:`Delivery`.
 
     Splits of a file are read in parallel, so a line's number is its place in its split plus the lines of
     the splits before. The scan is stored first, because a second one might split the files differently.
+    Every later pass reads that compressed copy, and sees the same lines even if the folder changes.
     """
-    sources = list(sources)
-    file_name = _name_within(storage.absolute_path(text.sparkSession, folder), F.col("file_path"))
-    any_source = "|".join(map(re.escape, sorted({*SOURCES, *sources}, key=lambda name: (-len(name), name))))
-    source_name = F.regexp_extract(F.lower(file_name), rf"\A(?:{any_source})", 0)
-
-    scan = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
-    landed = storage.materialize(
-        scan.where(source_name.isin(sources)).withColumn("place", F.monotonically_increasing_id())
-    )
+    file_name, source_name = _file_and_source(text.sparkSession, folder, {*SOURCES, *sources})
+    scan = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    wanted = scan.withColumn("source_name", source_name).where(F.col("source_name").isin(sources))
+    landed = storage.materialize(wanted.withColumn("place", F.monotonically_increasing_id()))
 
     split = ["file_path", "file_block_start"]
     in_file_order = Window.partitionBy("file_name").orderBy(*split)
     repeats_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_file_order) > 1)
-    n_kept = F.col("n_lines") - F.col("n_skipped")
     splits = (
         landed.groupBy(*split)
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("n_lines"))
-        .withColumns({"file_name": file_name, "source_name": source_name})
-        .withColumn("n_skipped", repeats_header.cast("int"))
-        .withColumn("first_place", F.col("first_place") + F.col("n_skipped"))
-        .withColumn("first_line_no", F.sum(n_kept).over(in_file_order) - n_kept + 1)
+        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"), file_name.alias("file_name"))
+        .withColumn("first_place", F.col("first_place") + repeats_header.cast("int"))
+        .withColumn("last_line_no", F.sum(F.expr("last_place - first_place + 1")).over(in_file_order))
     )
-    line_no = F.col("first_line_no") + F.col("place") - F.col("first_place")
-    kept = Lookup.of(splits, split).join(landed).where(F.col("place") >= F.col("first_place"))
-    return kept.select("file_name", line_no.alias("line_no"), "source_name", "line_text")
-
-
-def _name_within(root: str, file_uri: Column) -> Column:
-    """A file's path below ``root``, or its own name if ``root`` is the file itself."""
-    encoded = F.regexp_replace(file_uri, r"\A[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    whole_file = F.regexp_replace(path, r"(?i)(?<=\.csv)/part-[^/]*\z", "")
-    below = F.substr(whole_file, F.lit(len(root.rstrip("/")) + 2))
-    return F.coalesce(F.nullif(below, F.lit("")), F.lit(root.rpartition("/")[2]))
+    kept = Lookup.of(splits, split).join(landed).where("place >= first_place")
+    return kept.selectExpr("file_name", "last_line_no - (last_place - place) AS line_no", "source_name", "line_text")
+
+
+def _file_and_source(spark: SparkSession, folder: str, sources: Iterable[str]) -> tuple[Column, Column]:
+    """A file's name within ``folder`` and its source, from its URI in the column ``file_path``."""
+    root = storage.uri_path(spark, folder).rstrip("/")
+    if not storage.is_folder(spark, folder):
+        root = root.rpartition("/")[0]
+    below_root = rf"^[^/]*+(?://[^/]*+)?+{re.escape(root)}/"
+    any_source = "|".join(map(re.escape, sorted(sources, key=lambda name: (-len(name), name))))
+    escaped = F.regexp_replace("file_path", rf"{below_root}|(?i:(?<=\.csv)/part-[^/]*\z)", "")
+    file_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return file_name, F.lower(F.regexp_extract("file_path", f"{below_root}((?i){any_source})", 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location's full path, without scheme or host."""
+def uri_path(spark: SparkSession, location: str) -> str:
+    """The location's full path as it stands in a URI: escaped, and without scheme or host."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
+    return file_system.makeQualified(path).toUri().getRawPath()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -49,6 +50,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
@@ -99,7 +105,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy lets each later step read only the columns it needs.
     """
+    return _store(rows)[0]
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the bytes that the values take. They are stored unpacked for that purpose."""
+    stored, folder = _store(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return stored, size_in_bytes(rows.sparkSession, folder)
+
+
+def _store(rows: DataFrame, options: Mapping[str, str] | None = None) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.options(**options or {}).mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder

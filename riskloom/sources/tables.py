@@ -1,4 +1,7 @@
-"""Reading the Parquet tables of a data folder, where table ``t`` is the file or folder ``t.parquet``."""
+"""Reading the Parquet tables of a data folder, where table ``t`` is the file or folder ``t.parquet``.
+
+Tables are read with their declared schemas, so no job runs before the query itself.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +9,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_concurrently
-from riskloom.sources import storage
-
-# Spark doesn't split a scan into pieces smaller than about this.
-_MIN_SPLIT_BYTES = 4 * 1024**2
+from riskloom.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table.
-
-    ``spread`` is for jobs that do much work per row: a table too small to give every core a split is
-    dealt out to all of them. Larger tables are never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and storage.size_in_bytes(spark, path) < cores * _MIN_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Scan several tables, by name."""
-    names = list(names)
-    return dict(zip(names, run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)))
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream, in which each of its files arrives once."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream can't be opened on a single file, but it can on a pattern that matches only that file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

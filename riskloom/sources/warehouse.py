@@ -1,6 +1,6 @@
 """A layered warehouse of Parquet tables whose writes take effect wholly or not at all.
 
-Overwriting a plain Parquet table loses its rows if the job fails. So every write here goes to a new
+Overwriting a plain Parquet table loses its rows if the job fails. So Spark writes every change to a new
 folder, and only afterwards a small version file names the folders that make up the table. Nothing is
 ever deleted or overwritten. Each table is meant to have one writer at a time.
 """
@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import quoted
 from riskloom.operators.frames import union_all
+from riskloom.session import run_concurrently
 from riskloom.sources import storage
 
 LAYERS = ("staging", "clean", "features")
@@ -28,7 +29,7 @@ MAX_PENDING_UPSERTS = 8
 
 
 class Step(NamedTuple):
-    """A numbered write of a restartable job. A table skips a step that it has taken already."""
+    """A numbered write of a restartable job. A table skips the steps up to the last one that it took."""
 
     job: str
     number: int = 0
@@ -40,7 +41,7 @@ class _Version:
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     upsert_keys: Sequence[str] = ()
-    last_steps: dict[str, int] = field(default_factory=dict)
+    last_step: Sequence | None = None
 
 
 class Warehouse:
@@ -73,6 +74,23 @@ class Warehouse:
         found = [self[f"{layer}.{name}"] for name in storage.list_names(self.spark, f"{self.root}/{layer}")]
         return [table for table in found if table.exists()]
 
+    def replace_all(self, tables: Mapping[str, DataFrame], step: Step | None = None) -> None:
+        """:meth:`Table.replace` for several tables, which change in the given order once all rows are written."""
+        self._change_all(Table._replaced_by, tables, step)
+
+    def append_all(self, tables: Mapping[str, DataFrame], step: Step | None = None) -> None:
+        """:meth:`Table.append` for several tables, which change in the given order once all rows are written."""
+        self._change_all(Table._extended_by, tables, step)
+
+    def _change_all(
+        self, change: Callable[[Table, DataFrame], _Version], tables: Mapping[str, DataFrame], step: Step | None
+    ) -> None:
+        pending = [self[name] for name in tables if not self[name].has_taken(step)]
+        numbers = [table._version_number() for table in pending]
+        versions = run_concurrently(self.spark, lambda table: change(table, tables[table.name]), pending)
+        for table, number, version in zip(pending, numbers, versions):
+            table._publish(number + 1, replace(version, last_step=step))
+
 
 class Table:
     """One table of a :class:`Warehouse`."""
@@ -87,143 +105,145 @@ class Table:
         self.sql_name = f"{quoted(warehouse.catalog_prefix + self.layer)}.{quoted(self.short_name)}"
         self._versions = f"{warehouse.root}/{self.layer}/{self.short_name}/_versions"
 
-    def sibling(self, suffix: str) -> Table:
-        """A companion table in the same layer, such as the one for rejected rows."""
-        return self.warehouse[f"{self.name}_{suffix}"]
+    @property
+    def rejects(self) -> Table:
+        """The table beside this one for the rows that were set aside."""
+        return self.warehouse[f"{self.name}_rejects"]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._existing().schema)
 
     def exists(self) -> bool:
-        return self._latest()[1] is not None
+        return self._current() is not None
 
-    def has_taken(self, step: Step) -> bool:
-        return _has_taken(self._latest()[1], step)
+    def has_taken(self, step: Step | None) -> bool:
+        version = self._current() if step else None
+        if version is None or version.last_step is None:
+            return False
+        job, number = version.last_step
+        return job == step.job and number >= step.number
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the result."""
-        return self._rows(self._existing()[1])
+        version = self._existing()
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        stored = reader.parquet(*map(self._path, version.folders))
+        if not version.upserts:
+            return stored
+        changed = _newest([reader.parquet(self._path(folder)) for folder in version.upserts], version.upsert_keys)
+        return changed.unionByName(stored.join(changed, list(version.upsert_keys), "left_anti"))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        number, version = self._latest()
-        if version is None:
-            self._commit(number, _Version(schema.toNullable().jsonValue()))
+        if not self.exists():
+            self.truncate(schema)
 
     def truncate(self, schema: StructType | None = None, step: Step | None = None) -> None:
         """Remove all rows. The definition stays, unless another ``schema`` is given."""
-        number, version = self._existing() if schema is None else self._latest()
-        if not _has_taken(version, step):
-            self._commit(number, _Version(version.schema if schema is None else schema.toNullable().jsonValue()), step)
+        if not self.has_taken(step):
+            empty = _empty(self.schema if schema is None else schema)
+            self._publish(self._version_number() + 1, replace(empty, last_step=step))
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the table's content and definition."""
-        number, version = self._latest()
-        if not _has_taken(version, step):
-            self._commit(number, _Version(rows.schema.toNullable().jsonValue(), [self._write(rows)]), step)
+        self.warehouse.replace_all({self.name: rows}, step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows by column name, without touching the stored ones. An absent table is created."""
-        self.create(rows.schema)
-        number, version = self._existing()
-        if not _has_taken(version, step):
-            version = self._folded(version) if version.upserts else version
-            folder = self._write(conform(rows, StructType.fromJson(version.schema)))
-            self._commit(number, replace(version, folders=[*version.folders, folder]), step)
+        self.warehouse.append_all({self.name: rows}, step)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
         """Insert rows, or replace the stored ones with the same keys, writing only the changed rows.
 
         The keys must be unique and not null in ``rows``. An absent table is created.
         """
-        self.create(rows.schema)
-        number, version = self._existing()
-        if not version.folders:
-            self.append(rows, step)
-        elif not _has_taken(version, step):
-            if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != list(keys)):
-                version = self._folded(version)
-            folder = self._write(conform(rows, StructType.fromJson(version.schema)))
-            self._commit(number, replace(version, upserts=[*version.upserts, folder], upsert_keys=list(keys)), step)
-
-    def compact(self) -> None:
-        """Rewrite the table into one folder, which speeds up reading after many small writes."""
-        number, version = self._existing()
-        self._commit(number, self._folded(version))
+        self.warehouse._change_all(lambda table, new: table._merged_with(new, list(keys)), {self.name: rows}, step)
 
     def move_to(self, layer: str) -> Table:
         """Give the table to another layer without copying a row. The old name goes last."""
-        number, version = self._existing()
-        moved = self.warehouse[f"{layer}.{self.short_name}"]
-        moved_number, taken = moved._latest()
-        if layer == self.layer or taken not in (None, version):
+        version, moved = self._existing(), self.warehouse[f"{layer}.{self.short_name}"]
+        if layer == self.layer or moved._current() not in (None, version):
             raise FileExistsError(f"table {moved.name} exists already")
-        moved._commit(moved_number, version)
+        moved._publish(moved._version_number() + 1, version)
         moved.register()
-        self._commit(number, None)
+        self._publish(self._version_number() + 1, None)
         self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
         return moved
 
     def register(self) -> None:
-        """Make the current rows available to SQL under :attr:`sql_name`."""
-        _, version = self._existing()
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.read().schema]
-        scans = {name: f"parquet.{quoted(self._path(name))}" for name in [*version.folders, *version.upserts]}
-        query = " UNION ALL ".join(f"SELECT * FROM {scans[name]}" for name in version.folders)
+        """Make the rows as they are now available to SQL, as a view named :attr:`sql_name`."""
+        version = self._existing()
+        scans = {folder: f"parquet.{quoted(self._path(folder))}" for folder in [*version.folders, *version.upserts]}
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema]
+        query = " UNION ALL ".join(f"SELECT * FROM {scans[folder]}" for folder in version.folders)
         query = query or f"SELECT {', '.join(nulls)} LIMIT 0"
         keys = ", ".join(map(quoted, version.upsert_keys))
-        for name in version.upserts:
-            unchanged = f"SELECT stored.* FROM ({query}) stored ANTI JOIN {scans[name]} USING ({keys})"
-            query = f"{unchanged} UNION ALL SELECT * FROM {scans[name]}"
+        for folder in version.upserts:
+            unchanged = f"SELECT stored.* FROM ({query}) stored ANTI JOIN {scans[folder]} USING ({keys})"
+            query = f"{unchanged} UNION ALL SELECT * FROM {scans[folder]}"
         self.warehouse.create_layers([self.layer])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
+    def _replaced_by(self, rows: DataFrame) -> _Version:
+        return replace(_empty(rows.schema), folders=[self._write(rows)])
+
+    def _extended_by(self, rows: DataFrame) -> _Version:
+        version = self._current() or _empty(rows.schema)
+        if version.upserts:
+            version = self._replaced_by(self.read())
+        folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+        return replace(version, folders=[*version.folders, folder])
+
+    def _merged_with(self, rows: DataFrame, keys: list[str]) -> _Version:
+        version = self._current()
+        if version is None or not version.folders:
+            return self._extended_by(rows)
+        if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != keys):
+            version = self._replaced_by(self.read())
+        folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+        return replace(version, upserts=[*version.upserts, folder], upsert_keys=keys)
+
     def _path(self, folder: str) -> str:
         return f"{self.warehouse.root}/{folder}"
 
-    def _latest(self) -> tuple[int, _Version | None]:
-        """The number and content of the newest version; no content if the table doesn't exist."""
-        names = [name for name in storage.list_names(self.spark, self._versions) if name.endswith(".json")]
-        if not names:
-            return 0, None
-        content = json.loads(storage.read_text(self.spark, f"{self._versions}/{names[-1]}"))
-        return int(names[-1].removesuffix(".json")), content and _Version(**content)
-
-    def _existing(self) -> tuple[int, _Version]:
-        number, version = self._latest()
-        if version is None:
-            raise LookupError(f"table {self.name} doesn't exist")
-        return number, version
-
-    def _commit(self, based_on: int, version: _Version | None, step: Step | None = None) -> None:
-        """Write the version after ``based_on``; this fails if another writer got there first."""
-        if step is not None:
-            version = replace(version, last_steps={**version.last_steps, step.job: step.number})
-        content = json.dumps(version and asdict(version))
-        storage.write_text(self.spark, f"{self._versions}/{based_on + 1:012d}.json", content)
-
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self.layer}/{self.short_name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._path(folder))
         return folder
 
-    def _folded(self, version: _Version) -> _Version:
-        return replace(version, folders=[self._write(self._rows(version))], upserts=[], upsert_keys=[])
+    def _version_number(self) -> int:
+        names = storage.list_names(self.spark, self._versions)
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        stored = reader.parquet(*map(self._path, version.folders))
-        if not version.upserts:
-            return stored
-        upserts = [reader.parquet(self._path(folder)) for folder in version.upserts]
-        changed = upserts[0]
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*version.upsert_keys).orderBy(F.desc("_upsert"))
-            changed = union_all(rows.withColumn("_upsert", F.lit(i)) for i, rows in enumerate(upserts))
-            changed = changed.withColumn("_upsert", F.row_number().over(newest_first)).where("_upsert = 1")
-        unchanged = stored.join(changed, list(version.upsert_keys), "left_anti")
-        return changed.drop("_upsert").unionByName(unchanged)
-
-
-def _has_taken(version: _Version | None, step: Step | None) -> bool:
-    return version is not None and step is not None and version.last_steps.get(step.job, -1) >= step.number
+    def _current(self) -> _Version | None:
+        """The newest version; none if the table was never created or has moved away."""
+        if number := self._version_number():
+            content = json.loads(storage.read_text(self.spark, f"{self._versions}/{number:012d}.json"))
+            return content and _Version(**content)
+        return None
+
+    def _existing(self) -> _Version:
+        if version := self._current():
+            return version
+        raise LookupError(f"table {self.name} doesn't exist")
+
+    def _publish(self, number: int, version: _Version | None) -> None:
+        """Write a version file; this fails if another writer took the number first."""
+        storage.write_text(self.spark, f"{self._versions}/{number:012d}.json", json.dumps(version and asdict(version)))
+
+
+def _empty(schema: StructType) -> _Version:
+    return _Version(schema.toNullable().jsonValue())
+
+
+def _newest(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last upsert that has it. The window sees a key once per upsert at most."""
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = union_all(rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_upsert")))
+    return numbered.withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -15,10 +15,9 @@ from riskloom.operators.integrity import value_quality
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.validation import type_rows
 from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
-from riskloom.plans.loads import REJECTS
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN
 from riskloom.sources.warehouse import Step, Table
-from riskloom.streaming.runner import start_stream
+from riskloom.streaming.runner import start_stream, start_upserts
 
 
 def keep_latest_applications(staged: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -30,7 +29,7 @@ def keep_latest_applications(staged: DataFrame, table: Table, every: str | None
 
     def merge(batch: DataFrame, step: Step) -> None:
         valid, rejects = split_versions(batch)
-        table.sibling(REJECTS).append(rejects, step)
+        table.rejects.append(rejects, step)
         versions = valid.withColumn("n_versions", F.lit(1).cast("bigint"))
         if table.exists():
             concerned = Lookup.of(valid.select(APPLICANT).distinct(), [APPLICANT])
@@ -43,7 +42,7 @@ def keep_latest_applications(staged: DataFrame, table: Table, every: str | None
 def monitor_batch_quality(staged: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep the counts of missing and unfit values per load batch and column current in ``table``."""
     counts = value_quality(staged, APPLICATION_TRAIN, by=["batch_no"])
-    return start_stream(counts, table, lambda changed, step: table.upsert(changed, ["batch_no", "column_name"], step), every)
+    return start_upserts(counts, table, ["batch_no", "column_name"], every)
 
 
 def decide_staged(staged: DataFrame, card: Scorecard, threshold: Decimal = REFUSAL_THRESHOLD) -> DataFrame:

@@ -8,28 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features.payments import INSTALLMENT, merge_postings
 from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
-from riskloom.plans.loads import REJECTS, quarantine
+from riskloom.plans.loads import quarantine
 from riskloom.schemas import INSTALLMENTS_PAYMENTS as PAYMENTS
-from riskloom.sources.deliveries import ORIGIN, Delivery, number_lines
+from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Step, Table
-from riskloom.streaming.runner import start_stream
+from riskloom.streaming.runner import start_stream, start_upserts
 
 
-def load_payment_files(folder: str, table: Table, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+def load_payment_files(
+    folder: str, table: Table, every: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Watch a folder for payment CSV files and append each distinct typed row to ``table`` once.
 
     Malformed and invalid records are added to ``<table>_rejects``. Files must appear whole, by being moved
     into the folder, and are named as for :meth:`Delivery.from_folder`.
     """
     table.create(PAYMENTS.schema)
-    ids = [*ORIGIN, "line_text"]
 
-    def load(lines: DataFrame, step: Step) -> None:
-        delivery = Delivery(number_lines(lines, folder, [PAYMENTS.name]))
-        typed = materialize(type_rows(delivery.text_table(PAYMENTS.name, PAYMENTS.columns, keep=["line_text"]), PAYMENTS, ids))
-        table.sibling(REJECTS).append(quarantine(delivery, PAYMENTS.name, invalid_rows(typed).select(*ids, *VERDICT)), step)
-        table.append(_not_stored_yet(valid_rows(typed).drop(*ids), table.read()), step)
+    def load(text: DataFrame, step: Step) -> None:
+        files = Delivery.from_text_scan(text, folder, [PAYMENTS.name])
+        typed = materialize(type_rows(files.text_table(PAYMENTS.columns), PAYMENTS, ORIGIN))
+        rejects = quarantine(files, invalid_rows(typed).select(*ORIGIN, *VERDICT))
+        new_rows = _not_stored_yet(valid_rows(typed).drop(*ORIGIN), table.read())
+        table.warehouse.append_all({table.rejects.name: rejects, table.name: new_rows}, step)
 
     reader = table.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return start_stream(reader.text(folder).select("value", "_metadata"), table, load, every)
@@ -41,11 +43,10 @@ def _not_stored_yet(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     A copy has its original's id and time, so only stored rows within the arrivals' ranges of both are
     compared. Parquet statistics let the scan skip the rest of the table.
     """
-    lowest, highest = arrived.selectExpr(
-        "struct(min(payment_id), string(min(posted_at)))", "struct(max(payment_id), string(max(posted_at)))"
-    ).first()
-    for column, low, high in zip(("payment_id", "posted_at"), lowest, highest):
-        stored = stored.where(F.col(column).between(*(F.lit(bound).cast(PAYMENTS.types[column]) for bound in (low, high))))
+    names = ["payment_id", "posted_at"]
+    ranges = arrived.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in names]).first()
+    for name, bounds in zip(names, ranges):
+        stored = stored.where(F.col(name).between(*(F.lit(bound).cast(PAYMENTS.types[name]) for bound in bounds)))
     equal = [arrived[name].eqNullSafe(stored[name]) for name in PAYMENTS.columns]
     return arrived.distinct().join(stored, equal, "left_anti")
 
@@ -63,4 +64,4 @@ def installment_status(postings: DataFrame) -> DataFrame:
 
 def track_installments(postings: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Upsert the installments that each micro-batch of postings changes into ``table``."""
-    return start_stream(installment_status(postings), table, lambda changed, step: table.upsert(changed, INSTALLMENT, step), every)
+    return start_upserts(installment_status(postings), table, INSTALLMENT, every)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -44,3 +44,8 @@ def start_stream(
             return writer.start()
         finally:
             settings.unset(_STATE_STORE_SETTING)
+
+
+def start_upserts(totals: DataFrame, table: Table, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregation by ``keys``, writing only the groups that a batch changes."""
+    return start_stream(totals, table, lambda changed, step: table.upsert(changed, keys, step), every)
