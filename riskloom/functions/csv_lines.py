@@ -21,18 +21,18 @@ def count_fields(line: str) -> str:
     return rf"""(find_in_set('\n', substring_index(concat({emptied}, ',\n'), '"', 1)) - 1)"""
 
 
-def split_fields(line: str) -> str:
-    """The values of a well-quoted line: enclosing quotes removed, doubled ones made single.
+def padded_fields(line: str) -> str:
+    """The unquoted values of a well-quoted line between two empty texts, so that field n has the index n.
 
     Cut at its quotes, a line alternates between stretches outside and inside them. Only commas outside
-    separate fields, and an empty stretch outside is the middle of a doubled quote.
+    separate fields, and thanks to the padding an empty stretch outside is always a doubled quote.
     """
+    padded = f"concat(',', {line}, ',')"
     marked = rf"""
-        array_join(transform(split(concat(',', {line}, ','), '"'), (stretch, i) ->
+        array_join(transform(split({padded}, '"'), (stretch, i) ->
             CASE WHEN i % 2 = 1 THEN stretch WHEN stretch = '' THEN '"' ELSE replace(stretch, ',', '\n') END), '')
     """
-    unquoted = rf"transform(array(split({marked}, '\n')), padded -> slice(padded, 2, size(padded) - 2))[0]"
-    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    return rf"""if(contains({line}, '"'), split({marked}, '\n'), split({padded}, ','))"""
 
 
 def is_well_formed(line: str, header: str, n_columns: str) -> str:

@@ -37,26 +37,33 @@ def clean_table(text_rows: DataFrame, spec: TableSpec, ids: Sequence[str]) -> Cl
     doesn't spoil its key. Where the table merges copies, the first of equal typed rows goes on before
     keys are compared, and one ``exact_copy`` verdict stands for the others. The clean rows and the
     ``n_records`` of the verdicts add up to the input.
-
-    Unless copies are merged, only keys and verdicts are stored and shuffled, never whole rows.
     """
     typed = type_rows(text_rows, spec, ids)
+    clean, verdicts = _separate(_merge_copies(typed, spec, ids) if spec.merge_copies else typed, spec, ids)
+    return Cleaned(clean.selectExpr(*map(quoted, spec.columns), *ids), verdicts)
+
+
+def find_rejects(text_rows: DataFrame, spec: TableSpec, ids: Sequence[str]) -> DataFrame:
+    """The verdicts of :func:`clean_table` alone. Unless copies are merged, they need no typed column but the key."""
     if spec.merge_copies:
-        judged = typed = materialize(_merge_copies(typed, spec, ids))
-    else:
-        judged = materialize(judge_keys(text_rows, spec, ids))
+        return clean_table(text_rows, spec, ids).verdicts
+    return _separate(judge_keys(text_rows, spec, ids), spec, ids).verdicts
+
 
-    clean, passed = valid_rows(typed), valid_rows(judged)
+def _separate(judged: DataFrame, spec: TableSpec, ids: Sequence[str]) -> Cleaned:
+    """Parsing is the costly part, so its result is stored. The key check then reads and shuffles only keys."""
+    judged = materialize(judged)
+    valid = valid_rows(judged)
     verdicts = [invalid_rows(judged).selectExpr(*ids, *VERDICT, "1L AS n_records")]
     if spec.merge_copies:
         surplus = [f"'{EXACT_COPY}' AS reason", "_n_copies - 1 AS n_records"]
-        verdicts.append(passed.where("_n_copies > 1").selectExpr(*ids, *surplus))
+        verdicts.append(valid.where("_n_copies > 1").selectExpr(*ids, *surplus))
     if spec.unique_key:
-        shared = Lookup.of(repeated_keys(passed, spec.key), spec.key)
+        shared = Lookup.of(repeated_keys(valid, spec.key), spec.key)
         conflict = [f"'{REPEATED_KEY}' AS reason", f"{sql_texts(spec.key)} AS bad_columns", "1L AS n_records"]
-        verdicts.append(shared.join(passed, "left_semi").selectExpr(*ids, *conflict))
-        clean = shared.join(clean, "left_anti")
-    return Cleaned(clean.selectExpr(*map(quoted, spec.columns), *ids), union_all(verdicts))
+        verdicts.append(shared.join(valid, "left_semi").selectExpr(*ids, *conflict))
+        valid = shared.join(valid, "left_anti")
+    return Cleaned(valid, union_all(verdicts))
 
 
 def _merge_copies(typed: DataFrame, spec: TableSpec, ids: Sequence[str]) -> DataFrame:

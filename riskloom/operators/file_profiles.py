@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from riskloom.functions.columns import ratio, sql_text, sql_texts, sum_or_zero
-from riskloom.functions.csv_lines import split_fields
+from riskloom.functions.csv_lines import padded_fields
 from riskloom.functions.values import is_integer_literal, is_missing, is_number
+from riskloom.operators.frames import elements
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.validation import parse_columns
+from riskloom.operators.validation import array_layout, parse_columns
 from riskloom.schemas import APPLICANT, BIGINT, DECIMAL, MAX_TEXT_LENGTH, SMALLINT, TARGET, TEXT, TableSpec
-from riskloom.sources.deliveries import ORIGIN, Delivery
+from riskloom.sources.deliveries import Delivery
 from riskloom.sources.storage import materialize
 
 # Inferred types, under their pandas names, and the Spark types that they are read as.
@@ -51,9 +52,8 @@ def _file_statistics(delivery: Delivery) -> DataFrame:
 
     This is one pass over the lines, which shuffles only the statistics.
     """
-    records = delivery.records().where("well_formed").selectExpr("file_name", f"{split_fields('line_text')} AS fields")
-    fields = records.selectExpr("file_name", "posexplode(fields) AS (position, value)")
-    values = fields.withColumn("kind", F.expr(_KIND))
+    records = delivery.records().where("well_formed")
+    values = elements(records, padded_fields("line_text"), ["file_name"], first=-1).withColumn("kind", F.expr(_KIND))
     is_present = F.col("kind") != _MISSING
     statistics = values.groupBy("file_name", "position").agg(
         F.count("*").alias("n_rows"),
@@ -171,4 +171,4 @@ def csv_scan(delivery: Delivery, source: str, columns: Sequence[str] | None = No
     spec = TableSpec(source, {name: SCAN_TYPES[dtype] for _, name, dtype in inferred})
     if columns is not None:
         spec = spec.only(name.lower() for name in columns)
-    return parse_columns(files.text_table(spec.columns).drop(*ORIGIN), spec)
+    return parse_columns(files.text_arrays(array_layout(spec)), spec)

@@ -42,6 +42,13 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def elements(rows: DataFrame, array: str, keep: Sequence[str] = (), first: int = 0) -> DataFrame:
+    """One row ``(*keep, position, value)`` per element of a non-empty SQL array, numbered from ``first``."""
+    # With a plain explode Catalyst would build the array twice, the first time to test its size.
+    exploded = rows.selectExpr(*keep, f"{array} AS _array").selectExpr(*keep, "posexplode_outer(_array)")
+    return exploded.selectExpr(*keep, f"pos + {first} AS position", "col AS value")
+
+
 def cells(
     rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), positions: Sequence[int] | None = None
 ) -> DataFrame:
@@ -55,13 +62,13 @@ def cells(
     return exploded.selectExpr(*keep, f"{sql_array(map(str, positions))}[position] AS position", "value")
 
 
-def cells_by_type(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), first: int = 0) -> list[DataFrame]:
-    """The :func:`cells` of the named columns, numbered from ``first``, as one frame per type.
+def cells_by_type(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> list[DataFrame]:
+    """The :func:`cells` of the named columns, as one frame per type.
 
     No value is converted. The frames read disjoint columns, so together they scan a columnar table once.
     """
     groups = columns_by_type(rows.schema, names).values()
-    return [cells(rows, group, keep, [first + names.index(name) for name in group]) for group in groups]
+    return [cells(rows, group, keep, [names.index(name) for name in group]) for group in groups]
 
 
 def all_positions(spark: SparkSession, n_columns: int) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
 from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_texts
 from riskloom.functions.values import has_digits_beyond, is_missing, is_number, parse_value
-from riskloom.operators.frames import cells, every_position, tally, union_all
+from riskloom.operators.frames import cells, elements, every_position, tally, union_all
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
-from riskloom.operators.validation import judge_keys, with_unfit_values
+from riskloom.operators.validation import array_layout, judge_keys, with_unfit_values
 from riskloom.schemas import APPLICANT, DECIMAL, TableSpec
 from riskloom.sources.storage import materialize
 
@@ -84,16 +84,18 @@ def check_casts(text_rows: DataFrame, spec: TableSpec, row_id: str) -> DataFrame
 
 def value_quality(text_rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column, the rows and how many of them are missing or unfit there; in a batch or a stream."""
-    checked = with_unfit_values(text_rows, spec, [*by, f"{sql_array(map(quoted, spec.columns))} AS texts"])
-    values = checked.selectExpr(*by, "unfit.column_name AS unfit", "posexplode(texts) AS (position, value)")
+    layout = array_layout(spec)
+    names = [name for columns in layout.values() for name in columns]
+    checked = with_unfit_values(text_rows, spec, [*by, *layout]).withColumn("unfit", F.col("unfit.column_name"))
+    values = elements(checked, f"concat({', '.join(layout)})", [*by, "unfit"])
     n_missing = F.count_if(F.expr(is_missing("value")))
     counts = values.groupBy(*by, "position").agg(
         F.count("*").alias("n_rows"),
         n_missing.alias("n_missing"),
-        F.count_if(F.array_contains("unfit", name_at(spec.columns))).alias("n_unfit"),
+        F.count_if(F.array_contains("unfit", name_at(names))).alias("n_unfit"),
         ratio(n_missing, F.count("*")).alias("null_fraction"),
     )
-    return counts.withColumn("position", name_at(spec.columns)).withColumnRenamed("position", "column_name")
+    return counts.withColumn("position", name_at(names)).withColumnRenamed("position", "column_name")
 
 
 def decimal_rounding_loss(text_rows: DataFrame, columns: Sequence[str], data_type: DecimalType = DECIMAL) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_doubles, sql_texts
-from riskloom.operators.frames import cells_by_type, every_position, union_all
+from riskloom.operators.frames import cells_by_type, elements, every_position, union_all
 from riskloom.operators.projections import nan_as_null
 
 
@@ -79,8 +79,7 @@ def _per_column(tables: Mapping[str, DataFrame], value: str, *aggregates: Column
     places, values = [], []
     for table, rows in tables.items():
         array = sql_array(value.format(quoted(name)) for name in rows.columns)
-        exploded = nan_as_null(rows).selectExpr(f"{array} AS cells").selectExpr("posexplode(cells) AS (slot, value)")
-        values.append(exploded.selectExpr(f"{len(places)} + slot AS position", "value"))
+        values.append(elements(nan_as_null(rows), array, first=len(places)))
         places += [(table, name) for name in rows.columns]
     results = every_position(union_all(values).groupBy("position").agg(*aggregates), len(places))
     table_name, column_name = map(name_at, zip(*places))

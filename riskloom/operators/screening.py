@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_default, name_at, quoted, ratio, sql_array
-from riskloom.operators.frames import cells, every_position
+from riskloom.operators.frames import cells, elements, every_position
 from riskloom.schemas import TARGET
 
 # Correlations smaller than this are rounding noise.
@@ -43,8 +43,7 @@ def default_rate_by_category(applicants: DataFrame, names: Sequence[str]) -> Dat
 def target_association(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each numeric column's correlation with default, and the default rates with and without a value."""
     value, outcome = F.col("value"), is_default().cast("double")
-    numbers = applicants.selectExpr(f"{_as_doubles(names)} AS numbers", TARGET)
-    values = numbers.selectExpr("posexplode(numbers) AS (position, value)", TARGET)
+    values = elements(applicants, _as_doubles(names), [TARGET])
     moments = values.groupBy("position").agg(
         F.count(value).alias("n_present"),
         F.covar_pop(value, outcome).alias("covariance"),

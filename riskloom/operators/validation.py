@@ -1,7 +1,8 @@
 """Turning text rows into typed rows, with a verdict on each row or each value.
 
 The columns of each type are handled as one array, so plans stay small however wide the table is, and an
-array of ordinary numbers is checked and cast as a whole.
+array of ordinary numbers is checked and cast as a whole. Text rows may have a column per name, or come
+packed already as :func:`array_layout` says.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from riskloom.schemas import TEXT, TIMESTAMP, TableSpec
 VERDICT = ["reason", "bad_columns"]
 
 
+def array_layout(spec: TableSpec) -> dict[str, list[str]]:
+    """The arrays into which the columns of ``spec`` are packed, one per type."""
+    return {group.texts: group.names for group in _groups(spec)}
+
+
 @dataclass(frozen=True)
 class _Group:
-    """SQL over the columns of one type, whose text is in the array ``_text_<number>``."""
+    """SQL over the columns of one type."""
 
     number: int
     data_type: DataType
-    names: Sequence[str]
+    names: list[str]
     max_text_length: int | None
 
     @property
@@ -47,35 +53,45 @@ class _Group:
         return f"if({self.is_plain}, {at_once}, {one_by_one})"
 
     def unfit_values(self) -> str:
-        fields = "struct(column_name, raw_value)"
-        named = f"zip_with({sql_texts(self.names)}, {self.texts}, (column_name, raw_value) -> {fields})"
-        unfit = is_unfit("cell.raw_value", self.data_type, self.max_text_length)
-        return f"if({self.is_plain}, array(), filter({named}, cell -> {unfit}))"
+        unfit = is_unfit("raw", self.data_type, self.max_text_length)
+        cell = f"struct({sql_texts(self.names)}[slot] AS column_name, raw AS raw_value)"
+        listed = f"array_compact(transform({self.texts}, (raw, slot) -> if({unfit}, {cell}, NULL)))"
+        return f"if({self.is_plain}, array(), {listed})"
 
 
-def _pack(text_rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[_Group]]:
+def _groups(spec: TableSpec) -> list[_Group]:
     by_type = columns_by_type(spec.schema).items()
-    groups = [_Group(number, kind, names, spec.max_text_length) for number, (kind, names) in enumerate(by_type)]
-    arrays = [f"{sql_array(map(quoted, group.names))} AS {group.texts}" for group in groups]
+    return [_Group(number, kind, names, spec.max_text_length) for number, (kind, names) in enumerate(by_type)]
+
+
+def _pack(text_rows: DataFrame, spec: TableSpec) -> DataFrame:
+    groups, given = _groups(spec), text_rows.columns
+    arrays = [f"{sql_array(map(quoted, g.names))} AS {g.texts}" for g in groups if g.texts not in given]
     flags = [f"{are_plain_numbers(g.texts, len(g.names), g.data_type)} AS {g.is_plain}" for g in groups]
-    return text_rows.selectExpr("*", *arrays).selectExpr("*", *flags), groups
+    return text_rows.selectExpr("*", *arrays).selectExpr("*", *flags)
+
+
+def _text_of(spec: TableSpec, name: str) -> str:
+    return next(f"{g.texts}[{g.names.index(name)}]" for g in _groups(spec) if name in g.names)
 
 
-def _unpack(groups: Sequence[_Group]) -> dict[str, str]:
-    return {name: f"{g.values}[{slot}] AS {quoted(name)}" for g in groups for slot, name in enumerate(g.names)}
+def _typed_arrays(spec: TableSpec) -> dict[str, str]:
+    return {group.values: group.parse() for group in _groups(spec)}
 
 
-def _all_unfit_values(groups: Sequence[_Group]) -> str:
-    return f"concat({', '.join(group.unfit_values() for group in groups)})"
+def _typed_columns(spec: TableSpec) -> list[str]:
+    values = {name: f"{g.values}[{slot}]" for g in _groups(spec) for slot, name in enumerate(g.names)}
+    return [f"{values[name]} AS {quoted(name)}" for name in spec.columns]
 
 
-def _faults(spec: TableSpec, groups: Sequence[_Group]) -> dict[str, str]:
+def _unfit_values(spec: TableSpec) -> str:
+    return f"concat({', '.join(group.unfit_values() for group in _groups(spec))})"
+
+
+def _faults(spec: TableSpec) -> dict[str, str]:
     """The names of a row's required columns that are ``_absent``, and of those whose value is ``_unfit``."""
-    absent = [f"if({is_missing(quoted(name))}, array({sql_text(name)}), array())" for name in spec.required]
-    return {
-        "_absent": f"concat({', '.join([sql_texts([]), *absent])})",
-        "_unfit": f"{_all_unfit_values(groups)}.column_name",
-    }
+    absent = [f"if({is_missing(_text_of(spec, name))}, array({sql_text(name)}), array())" for name in spec.required]
+    return {"_absent": f"concat({', '.join([sql_texts([]), *absent])})", "_unfit": f"{_unfit_values(spec)}.column_name"}
 
 
 def _verdict(spec: TableSpec) -> list[str]:
@@ -91,43 +107,33 @@ def _verdict(spec: TableSpec) -> list[str]:
     return [f"{reason} AS reason", f"if(size(_absent) + size(_unfit) > 0, {in_table_order}, NULL) AS bad_columns"]
 
 
-def judge_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
-    """The columns or SQL expressions ``keep``, and the verdict ``reason`` and ``bad_columns`` on each row.
+def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, the typed columns of ``spec``, and the verdict ``reason`` and ``bad_columns``.
 
-    ``reason`` is null for a valid row, and otherwise the first that applies of ``missing_required``,
-    ``bad_number``, ``bad_timestamp`` and ``too_long``. ``bad_columns`` names every column at fault, in
-    table order.
+    Missing and unfit values become null. ``reason`` is null for a valid row, and otherwise the first
+    that applies of ``missing_required``, ``bad_number``, ``bad_timestamp`` and ``too_long``.
+    ``bad_columns`` names every column at fault, in table order.
     """
-    packed, groups = _pack(text_rows, spec)
-    return evaluate_once(packed, _faults(spec, groups)).selectExpr(*keep, *_verdict(spec))
+    parsed = evaluate_once(_pack(text_rows, spec), _typed_arrays(spec) | _faults(spec))
+    return parsed.selectExpr(*keep, *_typed_columns(spec), *_verdict(spec))
 
 
-def judge_keys(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
-    """:func:`judge_rows` with each row's typed key: all it takes to decide which rows may be loaded."""
-    keys = [f"{parse_value(quoted(key), spec.types[key], spec.max_text_length)} AS {quoted(key)}" for key in spec.key]
-    return judge_rows(text_rows, spec, [*keep, *keys])
-
-
-def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """:func:`judge_rows` with all the typed columns of ``spec``. Missing and unfit values become null."""
-    packed, groups = _pack(text_rows, spec)
-    parsed = evaluate_once(packed, {group.values: group.parse() for group in groups} | _faults(spec, groups))
-    return parsed.selectExpr(*keep, *map(_unpack(groups).get, spec.columns), *_verdict(spec))
+def judge_keys(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`type_rows` with no typed columns but the key: all it takes to tell which rows may be loaded."""
+    keys = [f"{parse_value(_text_of(spec, key), spec.types[key], spec.max_text_length)} AS {key}" for key in spec.key]
+    return evaluate_once(_pack(text_rows, spec), _faults(spec)).selectExpr(*keep, *keys, *_verdict(spec))
 
 
-def parse_columns(text_rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows with the columns of ``spec`` typed in place, and no verdict."""
+def parse_columns(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`type_rows` without the verdict."""
     if not spec.columns:
-        return text_rows
-    packed, groups = _pack(text_rows, spec)
-    parsed, typed = evaluate_once(packed, {group.values: group.parse() for group in groups}), _unpack(groups)
-    return parsed.selectExpr(*[typed.get(name, quoted(name)) for name in text_rows.columns])
+        return text_rows.selectExpr(*keep)
+    return evaluate_once(_pack(text_rows, spec), _typed_arrays(spec)).selectExpr(*keep, *_typed_columns(spec))
 
 
-def with_unfit_values(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+def with_unfit_values(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and ``unfit``, an array of the ``(column_name, raw_value)`` that don't fit their type."""
-    packed, groups = _pack(text_rows, spec)
-    return evaluate_once(packed, {"unfit": _all_unfit_values(groups)}).selectExpr(*keep, "unfit")
+    return evaluate_once(_pack(text_rows, spec), {"unfit": _unfit_values(spec)}).selectExpr(*keep, "unfit")
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quoted, sql_text
 from riskloom.operators.cleaning import EXACT_COPY, REPEATED_KEY, clean_table, latest_versions, rejected_rows
 from riskloom.operators.frames import tally
-from riskloom.operators.validation import invalid_rows, judge_keys, judge_rows, type_rows, valid_rows
+from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
 from riskloom.plans.staging import MALFORMED, stage_sources
 from riskloom.schemas import APPLICATION_TRAIN, HISTORIES, TableSpec
 from riskloom.session import run_concurrently
 from riskloom.sources.deliveries import ORIGIN, Delivery
+from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Step, Table, Warehouse
 
 # Of two staged versions of an application, the later one in this order is the newer.
@@ -72,8 +73,8 @@ def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Seq
 
 def split_versions(staged: DataFrame, spec: TableSpec = APPLICATION_TRAIN) -> tuple[DataFrame, DataFrame]:
     """The valid staged rows, typed, and the invalid ones, unchanged and with a reason."""
-    rejects = invalid_rows(judge_rows(staged, spec, list(map(quoted, staged.columns))))
-    return valid_rows(type_rows(staged, spec, VERSION_ORDER)), rejects
+    typed = materialize(type_rows(staged, spec, VERSION_ORDER))
+    return valid_rows(typed), rejected_rows(staged, invalid_rows(typed).select("row_id", *VERDICT), ["row_id"])
 
 
 def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION_TRAIN) -> DataFrame:
@@ -89,6 +90,6 @@ def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION
     table.rejects.replace(rejects)
     table.upsert(latest_versions(valid, keys, VERSION_ORDER).drop(*VERSION_ORDER, "n_versions"), keys)
 
-    winners = latest_versions(valid_rows(judge_keys(staged, spec, VERSION_ORDER)), keys, VERSION_ORDER)
+    winners = latest_versions(valid.select(*keys, *VERSION_ORDER), keys, VERSION_ORDER)
     actions = winners.join(stored_keys, keys, "left").fillna("inserted", "merge_action")
     return actions.select(*keys, "merge_action", "row_id")

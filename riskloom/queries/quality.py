@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import coverage, integrity, projections
-from riskloom.operators.cleaning import clean_table
+from riskloom.operators.cleaning import find_rejects
 from riskloom.operators.frames import union_labelled
 from riskloom.schemas import APPLICANT, APPLICATION_TRAIN, DECIMAL, MAX_TEXT_LENGTH, SOURCES, TARGET, TEXT_ATTRIBUTES
 from riskloom.sources.tables import read_table, read_tables
@@ -49,7 +49,7 @@ def decimal_rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged application that the clean layer sets aside, why, and the columns at fault."""
     staged = read_table(spark, data_dir, STAGED)
-    return clean_table(staged, APPLICATION_TRAIN, ["row_id", "batch_no"]).verdicts.drop("n_records")
+    return find_rejects(staged, APPLICATION_TRAIN, ["row_id", "batch_no"]).drop("n_records")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

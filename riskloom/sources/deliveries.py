@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted, sql_texts
-from riskloom.functions.csv_lines import is_well_formed, malformed_reason, split_fields
+from riskloom.functions.csv_lines import is_well_formed, malformed_reason, padded_fields
 from riskloom.operators.frames import evaluate_once
 from riskloom.operators.lookup import Lookup
 from riskloom.schemas import SOURCES
@@ -58,7 +58,7 @@ class Delivery:
     def from_text_scan(cls, text: DataFrame, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
         """:meth:`from_folder` for a scan that is given, such as a micro-batch of newly arrived files."""
         lines = _number_lines(text, folder, list(sources))
-        return cls(lines, _describe_files(lines.where("line_no = 1").hint("rebalance")))
+        return cls(lines, _describe_files(lines.where("line_no = 1")))
 
     def with_lines(self, lines: DataFrame) -> Delivery:
         """The same files with fewer lines or more columns; the headers aren't looked up again."""
@@ -99,25 +99,28 @@ class Delivery:
         """The lines that can't be read as records, unchanged and with a ``reason``."""
         return self.records().where("NOT well_formed").drop("well_formed")
 
-    def text_table(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """The well-formed records as the named text columns, led by their :data:`ORIGIN` and ``keep``.
+    def text_arrays(self, arrays: Mapping[str, Sequence[str]], keep: Sequence[str] = ()) -> DataFrame:
+        """The well-formed records, led by their :data:`ORIGIN` and ``keep``, with an array per list of columns.
 
         Empty fields and columns that a file lacks are null; every other value stays as it was written.
         """
-        places = f"transform({sql_texts(columns)}, name -> int(array_position(names, name)) - 1) AS places"
-        split = evaluate_once(self.records(places).where("well_formed"), {"fields": split_fields("line_text")})
-        ordered = "transform(places, place -> if(get(fields, place) != '', fields[place], NULL)) AS ordered"
-        return split.selectExpr("*", ordered).selectExpr(
-            f"file_name AS {FILE_NAME}",
-            f"line_no AS {LINE_NO}",
-            *keep,
-            *[f"ordered[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)],
-        )
+        places, values = [], []
+        for array, columns in arrays.items():
+            places.append(f"transform({sql_texts(columns)}, name -> int(array_position(names, name))) AS {array}_at")
+            values.append(f"transform({array}_at, n -> if(fields[n] = '', NULL, fields[n])) AS {array}")
+        split = evaluate_once(self.records(*places).where("well_formed"), {"fields": padded_fields("line_text")})
+        return split.selectExpr(f"file_name AS {FILE_NAME}", f"line_no AS {LINE_NO}", *keep, *values)
+
+    def text_table(self, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+        """:meth:`text_arrays` with a text column per name."""
+        named = [f"_texts[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)]
+        return self.text_arrays({"_texts": columns}, keep).selectExpr(*ORIGIN, *keep, *named)
 
 
 def _describe_files(first_lines: DataFrame) -> Lookup:
-    header = ["line_no AS header_line_no", "line_text AS header", f"{split_fields('lower(line_text)')} AS names"]
-    return Lookup.of(first_lines.selectExpr("file_name", "source_name", *header), ["file_name"])
+    header = ["file_name", "source_name", "line_no AS header_line_no", "line_text AS header"]
+    padded = first_lines.selectExpr("*", f"{padded_fields('lower(line_text)')} AS fields")
+    return Lookup.of(padded.selectExpr(*header, "slice(fields, 2, size(fields) - 2) AS names"), ["file_name"])
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

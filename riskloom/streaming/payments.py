@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features.payments import INSTALLMENT, merge_postings
-from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
-from riskloom.plans.loads import quarantine
+from riskloom.operators.validation import VERDICT, invalid_rows, valid_rows
+from riskloom.plans.loads import quarantine, type_records
 from riskloom.schemas import INSTALLMENTS_PAYMENTS as PAYMENTS
 from riskloom.sources.deliveries import ORIGIN, Delivery
-from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Step, Table
 from riskloom.streaming.runner import start_stream, start_upserts
 
@@ -28,7 +27,7 @@ def load_payment_files(
 
     def load(text: DataFrame, step: Step) -> None:
         files = Delivery.from_text_scan(text, folder, [PAYMENTS.name])
-        typed = materialize(type_rows(files.text_table(PAYMENTS.columns), PAYMENTS, ORIGIN))
+        typed = type_records(files, PAYMENTS)
         rejects = quarantine(files, invalid_rows(typed).select(*ORIGIN, *VERDICT))
         new_rows = _not_stored_yet(valid_rows(typed).drop(*ORIGIN), table.read())
         table.warehouse.append_all({table.rejects.name: rejects, table.name: new_rows}, step)
