@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,13 @@ def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column
     )
 
 
+def explain(model: TrainedModel, applicants: DataFrame, population: DataFrame) -> DataFrame:
+    """Split the predictions of any saved model into contributions. Only a logistic one needs the ``population``."""
+    if isinstance(model.classifier, LogisticRegressionModel):
+        return explain_logistic(model, applicants, population)
+    return explain_trees(model, applicants)
+
+
 def explain_trees(model: TrainedModel, applicants: DataFrame) -> DataFrame:
     """Exact Shapley values of a saved forest or boosted model, per applicant and input.
 

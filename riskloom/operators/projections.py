@@ -25,9 +25,9 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Cast columns in place by the loaders' rules: a value that is missing or doesn't fit becomes null."""
-    as_text = {name: f"string({quoted(name)}) AS {quoted(name)}" for name in types}
-    text_rows = rows.selectExpr(*[as_text.get(name, quoted(name)) for name in rows.columns])
-    return parse_columns(text_rows, TableSpec("cast", types))
+    others = [quoted(name) for name in rows.columns if name not in types]
+    text_rows = rows.selectExpr(*others, *[f"string({name}) AS {name}" for name in map(quoted, types)])
+    return parse_columns(text_rows, TableSpec("cast", types), others).selectExpr(*map(quoted, rows.columns))
 
 
 def cast_bigint(rows: DataFrame, *columns: str) -> DataFrame:

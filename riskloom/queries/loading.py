@@ -130,7 +130,7 @@ def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The applicant table as read back from a relational database that it was appended to."""
-    database = database or Database.from_session(spark)
+    database = database or Database.from_session(spark, or_in_memory=True)
     applicants = read_table(spark, data_dir, APPLICANTS)
     database.append(applicants, APPLICANTS)
     lowest, highest = applicants.agg(F.min(APPLICANT), F.max(APPLICANT)).first()

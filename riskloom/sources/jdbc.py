@@ -23,10 +23,10 @@ class Database:
     batch_size: int = 5000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
+    def from_session(cls, spark: SparkSession, or_in_memory: bool = False) -> Database:
         """The database that ``spark.riskloom.jdbc.url`` names; other settings there become options.
 
-        Without one, a local session gets an empty in-memory database inside its own process.
+        With ``or_in_memory``, a local session that names none gets an empty one inside its own process.
         """
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -35,9 +35,9 @@ class Database:
         }
         if "url" in options:
             return cls(options.pop("url"), options)
-        if not is_local(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        if or_in_memory and is_local(spark):
+            return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Append by column name, creating the table if it is absent, and return the number of rows.

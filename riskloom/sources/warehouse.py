@@ -70,8 +70,13 @@ class Warehouse:
             schema = quoted(self.catalog_prefix + layer)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": f"{self.root}/{layer}"})
 
-    def tables(self, layer: str) -> list[Table]:
-        found = [self[f"{layer}.{name}"] for name in storage.list_names(self.spark, f"{self.root}/{layer}")]
+    def tables(self) -> list[Table]:
+        """The tables of all layers."""
+
+        def names_in(folder: str) -> list[str]:
+            return [name for name in storage.list_names(self.spark, folder) if name.isidentifier()]
+
+        found = [self[f"{layer}.{name}"] for layer in names_in(self.root) for name in names_in(f"{self.root}/{layer}")]
         return [table for table in found if table.exists()]
 
     def replace_all(self, tables: Mapping[str, DataFrame], step: Step | None = None) -> None:
@@ -178,9 +183,9 @@ class Table:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema]
         query = " UNION ALL ".join(f"SELECT * FROM {scans[folder]}" for folder in version.folders)
         query = query or f"SELECT {', '.join(nulls)} LIMIT 0"
-        keys = ", ".join(map(quoted, version.upsert_keys))
+        columns, keys = (", ".join(map(quoted, names)) for names in (self.schema.names, version.upsert_keys))
         for folder in version.upserts:
-            unchanged = f"SELECT stored.* FROM ({query}) stored ANTI JOIN {scans[folder]} USING ({keys})"
+            unchanged = f"SELECT {columns} FROM ({query}) ANTI JOIN {scans[folder]} USING ({keys})"
             query = f"{unchanged} UNION ALL SELECT * FROM {scans[folder]}"
         self.warehouse.create_layers([self.layer])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
