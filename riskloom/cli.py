@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.explanation import explain
 from riskloom.models.training import TrainedModel
 from riskloom.operators import file_profiles
-from riskloom.operators.frames import union_labelled
-from riskloom.operators.profiling import row_count
+from riskloom.operators.profiling import row_counts
 from riskloom.plans import chunked, clean_layer, definitions, end_to_end, loads, staging
 from riskloom.plans.feature_layer import MODELING_TABLE, clean_tables
 from riskloom.plans.training import model_home, train_and_compare
@@ -36,7 +35,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _sizes(*tables: Table) -> DataFrame:
-    return union_labelled({table.name: row_count(table.read()) for table in tables}, "table_name")
+    return row_counts({table.name: table.read() for table in tables})
 
 
 def _files(spark: SparkSession, args: Namespace) -> Delivery:

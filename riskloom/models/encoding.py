@@ -41,7 +41,8 @@ def encode(rows: DataFrame, means: DataFrame, codes: DataFrame, keep: Sequence[s
     """
     numbers = [f"coalesce(double({quoted(name)}), {mean!r}D)" for _, name, mean in sorted(means.collect())]
     fallbacks = sorted(codes.where(F.col("category").isNull()).select("position", "column_name", "code").collect())
-    known = Lookup.of(codes.selectExpr("position AS _position", "category AS _category", "code"), ["_position", "_category"])
+    keys = ["_position", "_category"]
+    known = Lookup.of(codes.select("position", "category", "code").toDF(*keys, "code"), keys)
 
     encoded = rows.selectExpr(
         *keep,

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_default, quoted
+from riskloom.functions.columns import is_default, quoted, sql_array, sql_doubles
 
 _SCHEMA = "feature string, coefficient double, odds_ratio double"
 _MAX_PASSES = 100
@@ -29,8 +29,8 @@ def logistic_coefficients(applicants: DataFrame, names: Sequence[str], penalty:
     numbers = [F.col(quoted(name)).cast("double").alias(column) for name, column in zip(names, columns)]
     rows = applicants.select(is_default().cast("double").alias("y"), *numbers)
 
-    spreads = [f"struct(avg({x}), if(min({x}) < max({x}), sqrt(var_pop({x}) * count({x}) / count(*)), 0))" for x in columns]
-    default_rate, *scales = rows.selectExpr("avg(y)", *spreads).first()
+    mean_and_deviation = "struct(avg({0}), if(min({0}) < max({0}), sqrt(var_pop({0}) * count({0}) / count(*)), 0))"
+    default_rate, *scales = rows.selectExpr("avg(y)", *map(mean_and_deviation.format, columns)).first()
     if default_rate in (None, 0.0, 1.0):
         return spark.createDataFrame([], _SCHEMA)
     standardised = [
@@ -68,13 +68,12 @@ def _derivatives(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndar
     xs = design.columns[1:]
     upper = np.triu_indices(len(xs))
     # One array constant, rather than a constant per weight, lets every pass reuse the generated code.
-    constants = f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})"
-    margin = f"aggregate(zip_with({constants}, array({', '.join(xs)}), (w, x) -> w * x), 0D, (a, b) -> a + b)"
+    margin = f"aggregate(zip_with({sql_doubles(weights)}, {sql_array(xs)}, (w, x) -> w * x), 0D, (a, b) -> a + b)"
     predicted = design.selectExpr("*", f"{margin} AS margin").selectExpr("*", "1 / (1 + exp(-margin)) AS p")
     loss, gradient, curvature = predicted.selectExpr(
         "sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - y * margin)",
-        f"array({', '.join(f'sum((p - y) * {x})' for x in xs)})",
-        f"array({', '.join(f'sum(p * (1 - p) * {xs[i]} * {xs[j]})' for i, j in zip(*upper))})",
+        sql_array(f"sum((p - y) * {x})" for x in xs),
+        sql_array(f"sum(p * (1 - p) * {xs[i]} * {xs[j]})" for i, j in zip(*upper)),
     ).first()
     hessian = np.zeros((len(xs), len(xs)))
     hessian[upper] = hessian.T[upper] = curvature

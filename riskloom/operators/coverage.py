@@ -27,7 +27,7 @@ def history_coverage(datasets: Mapping[str, DataFrame], histories: Mapping[str,
     sizes, which has fewer than the square root of twice the table's rows as entries.
     """
     names = list(HISTORIES)
-    sizes = union_all(_rows_per_applicant(histories, name).withColumn("position", F.lit(i)) for i, name in enumerate(names))
+    sizes = union_labelled({i: _rows_per_applicant(histories, name) for i, name in enumerate(names)}, "position")
     applicants = union_labelled({name: rows.select(APPLICANT) for name, rows in datasets.items()}, "dataset")
     covered = sizes.join(applicants, APPLICANT).groupBy("dataset", "position", "size").agg(F.count("*").alias("n"))
     totals = union_labelled({name: rows.agg(F.count("*").alias("total")) for name, rows in datasets.items()}, "dataset")

@@ -150,6 +150,13 @@ def header_drift(delivery: Delivery, specs: Mapping[str, TableSpec]) -> DataFram
     )
 
 
+def renamed_columns(delivery: Delivery) -> DataFrame:
+    """Each name in each file's header as it was delivered, and the lower-case name that it is loaded under."""
+    delivered = f"{padded_fields('header')} AS fields"
+    names = delivery.files.rows.selectExpr("file_name", "names", delivered).selectExpr("*", "posexplode(names)")
+    return names.selectExpr("file_name", "pos + 1 AS ordinal", "fields[pos + 1] AS header_name", "col AS column_name")
+
+
 def first_records(delivery: Delivery, n: int) -> Delivery:
     """The delivery cut down to the first ``n`` records of each file, malformed ones included.
 

@@ -18,8 +18,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return first
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of the frames, led by a column ``label`` that holds each frame's name."""
+def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
+    """All rows of the frames, led by a column ``label`` that holds each frame's name or number."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 

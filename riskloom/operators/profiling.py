@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_doubles, sql_texts
-from riskloom.operators.frames import cells_by_type, elements, every_position, union_all
+from riskloom.operators.frames import cells_by_type, elements, every_position, union_all, union_labelled
 from riskloom.operators.projections import nan_as_null
 
 
@@ -17,6 +17,10 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows")
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_labelled({name: row_count(rows) for name, rows in tables.items()}, "table_name")
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows", f"{len(rows.columns)}L AS n_columns")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import file_profiles, projections
-from riskloom.operators.profiling import row_count
+from riskloom.features.application import application_features
+from riskloom.operators import cleaning, file_profiles, projections
+from riskloom.operators.profiling import row_count, row_counts
 from riskloom.plans import chunked, clean_layer, loads
-from riskloom.queries.layout import listed_applicant
-from riskloom.schemas import APPLICANT, APPLICATION_TRAIN, SOURCES
-from riskloom.sources.deliveries import Delivery
+from riskloom.queries.layout import listed_applicant, listed_attributes
+from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN, BUREAU, SOURCES
+from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.jdbc import Database
 from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Table, Warehouse
@@ -22,8 +23,8 @@ def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery.from_lines(read_table(spark, data_dir, "landing_lines"))
 
 
-def _applicant_files(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery.from_lines(read_table(spark, data_dir, "landing_lines").where(F.col("source_name") == APPLICANTS))
+def _files(spark: SparkSession, data_dir: str, source: str = APPLICANTS) -> Delivery:
+    return Delivery.from_lines(read_table(spark, data_dir, "landing_lines").where(F.col("source_name") == source))
 
 
 def _stored_applicants(spark: SparkSession, data_dir: str, layer: str) -> Table:
@@ -38,6 +39,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_profiles.header_drift(_delivery(spark, data_dir), SOURCES)
 
 
+def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lower-case column name under which each name in a delivered header is loaded."""
+    return file_profiles.renamed_columns(_delivery(spark, data_dir))
+
+
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that aren't readable records, with place and cause, for the sender to repair."""
     return _delivery(spark, data_dir).malformed().select("file_name", "line_no", "reason", "line_text")
@@ -55,23 +61,23 @@ def dtype_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value in each text column of the applicant files, for choosing column sizes."""
-    return file_profiles.max_string_length(_applicant_files(spark, data_dir)).drop("source_name")
+    return file_profiles.max_string_length(_files(spark, data_dir)).drop("source_name")
 
 
 def csv_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, label, contract type, gender and income of all delivered applicant records, with inferred types."""
-    return file_profiles.csv_scan(_applicant_files(spark, data_dir), APPLICANTS, loads.FIRST_BATCH_COLUMNS)
+    return file_profiles.csv_scan(_files(spark, data_dir), APPLICANTS, loads.FIRST_BATCH_COLUMNS)
 
 
 def csv_scan_limit(spark: SparkSession, data_dir: str, n_records: int = 100) -> DataFrame:
     """A first look at the applicant files: the opening records of each, with types inferred from these alone."""
-    opening = file_profiles.first_records(_applicant_files(spark, data_dir), n_records)
+    opening = file_profiles.first_records(_files(spark, data_dir), n_records)
     return file_profiles.csv_scan(opening, APPLICANTS)
 
 
 def smoke_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the first 100 records of each applicant file load into the typed table, and if not, why."""
-    return loads.smoke_load(_applicant_files(spark, data_dir))
+    return loads.smoke_load(_files(spark, data_dir))
 
 
 def chunked_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +90,34 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.temporary(spark)[f"clean.{APPLICANTS}"]
     table.create(APPLICATION_TRAIN.schema.add("file_name", "string"))
     table.append(read_table(spark, data_dir, APPLICANTS))
-    loads.append_files(_applicant_files(spark, data_dir), table)
+    loads.append_files(_files(spark, data_dir), table)
     return table.read().select(*listed_applicant(), "file_name")
 
 
+def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table of new applicants, created from its definition and filled from their delivered files."""
+    table = Warehouse.temporary(spark)[f"clean.{APPLICATION_TEST.name}"]
+    loads.full_refresh(_files(spark, data_dir, APPLICATION_TEST.name), table, APPLICATION_TEST)
+    return table.read().select(APPLICANT, *listed_attributes())
+
+
+def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each table once the staged applications have passed through three newly created layers."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.create_layers()
+    staged, clean = warehouse[f"staging.{APPLICANTS}"], warehouse[f"clean.{APPLICANTS}"]
+    staged.replace(read_table(spark, data_dir, "application_staged"))
+    clean_layer.write_clean_table(staged.read(), APPLICATION_TRAIN, ["row_id"], clean)
+    warehouse["features.application"].replace(application_features(clean.read().withColumn("dataset", F.lit("train"))))
+    return row_counts({table.name: table.read() for table in warehouse.tables()})
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credits in the delivered bureau files, typed, once each, and without invalid or conflicting records."""
+    text = _files(spark, data_dir, BUREAU.name).text_table(BUREAU.columns)
+    return cleaning.clean_table(text, BUREAU, ORIGIN).clean.drop(*ORIGIN)
+
+
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed clean table made from the staged applications, without rows that break a type or constraint."""
     table = Warehouse.temporary(spark)[f"clean.{APPLICANTS}"]

@@ -16,8 +16,8 @@ STAGED = "application_staged"
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's natural key identifies its rows."""
     keys = {name: spec.key for name, spec in SOURCES.items()} | {STAGED: APPLICATION_TRAIN.key}
-    tables = read_tables(spark, data_dir, keys)
-    return union_labelled({name: integrity.check_unique(rows, keys[name]) for name, rows in tables.items()}, "table_name")
+    checks = {name: integrity.check_unique(read_table(spark, data_dir, name), key) for name, key in keys.items()}
+    return union_labelled(checks, "table_name")
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

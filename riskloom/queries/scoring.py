@@ -78,7 +78,8 @@ def decision_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "scorecard_decision": decision_for(score_of(stored_scorecard(spark, data_dir).margin())),
         "trees_decision": decision_for(score_of(stored_trees(spark, data_dir).margin())),
     }
-    return evaluation.swap_sets(read_table(spark, data_dir, "application_train").withColumns(decisions), list(decisions))
+    decided = read_table(spark, data_dir, "application_train").withColumns(decisions)
+    return evaluation.swap_sets(decided, list(decisions))
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ WITH per_key AS (
     UNION ALL SELECT 'credit_card_balance', count(*) FROM credit_card_balance GROUP BY loan_id, month_offset
 ),
 $table_columns
-SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows, count(n) AS n_distinct, count(*) FILTER (n > 1) AS n_repeated_keys,
+SELECT table_name,
+       coalesce(sum(n), 0)::BIGINT AS n_rows,
+       count(n) AS n_distinct,
+       count(*) FILTER (n > 1) AS n_repeated_keys,
        n_rows = n_distinct AS is_unique
-FROM (SELECT source_name AS table_name FROM table_columns UNION SELECT 'application_staged') LEFT JOIN per_key USING (table_name)
+FROM (SELECT source_name AS table_name FROM table_columns UNION SELECT 'application_staged')
+LEFT JOIN per_key USING (table_name)
 GROUP BY table_name

@@ -15,4 +15,7 @@ parents(column_name, orphan_id) AS (
     UNION SELECT 'credit_id', credit_id FROM bureau
     UNION SELECT 'loan_id', loan_id FROM previous_application
 )
-SELECT table_name, column_name, orphan_id, count(*) AS n_rows FROM uses ANTI JOIN parents USING (column_name, orphan_id) GROUP BY ALL
+SELECT table_name, column_name, orphan_id, count(*) AS n_rows
+FROM uses
+ANTI JOIN parents USING (column_name, orphan_id)
+GROUP BY ALL

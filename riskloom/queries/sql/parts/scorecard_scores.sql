@@ -1,6 +1,13 @@
 terms AS (
-    SELECT a.dataset, a.sk_id_curr, a.target, feature, weight, n.value IS NULL AS was_missing, coalesce(n.value, fill_value) AS filled
-    FROM applicants a CROSS JOIN scorecard
+    SELECT a.dataset,
+           a.sk_id_curr,
+           a.target,
+           feature,
+           weight,
+           n.value IS NULL AS was_missing,
+           coalesce(n.value, fill_value) AS filled
+    FROM applicants a
+    CROSS JOIN scorecard
     LEFT JOIN all_numbers n ON n.dataset = a.dataset AND n.sk_id_curr = a.sk_id_curr AND n.column_name = feature
 ),
 scorecard_scores AS (

@@ -51,7 +51,7 @@ def _not_stored_yet(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def installment_status(postings: DataFrame) -> DataFrame:
-    """Each installment's totals and its status, ``unpaid``, ``underpaid``, ``late`` or ``paid``, in a batch or a stream."""
+    """Each installment's totals and status (unpaid, underpaid, late or paid), in a batch or a stream."""
     status = (
         F.when(F.col("paid_amount").isNull(), "unpaid")
         .when(F.col("paid_amount") < F.col("due_amount"), "underpaid")

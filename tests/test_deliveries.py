@@ -66,7 +66,11 @@ def test_scan_infers_each_type_from_all_values(spark):
     assert table.schema.simpleString() == (
         "struct<whole:bigint,gapped:double,pointed:double,empty:double,mixed:string,day:string>"
     )
-    expected = [(1, 1.0, 1.0, None, "1", "2020-01-01"), (2, None, 2.0, None, "x", None), (3, 3.0, 3.0, None, None, None)]
+    expected = [
+        (1, 1.0, 1.0, None, "1", "2020-01-01"),
+        (2, None, 2.0, None, "x", None),
+        (3, 3.0, 3.0, None, None, None),
+    ]
     assert_same_rows(table, expected)
     assert file_profiles.csv_scan(files, "s", ["MIXED", "WHOLE"]).columns == ["whole", "mixed"]
 

@@ -20,7 +20,8 @@ from tests.comparing import assert_same_rows
 
 def skewed_facts(spark):
     """Key 0 holds half of the rows."""
-    return spark.range(4000, numPartitions=4).selectExpr("CASE id % 4 WHEN 1 THEN id WHEN 2 THEN NULL ELSE 0 END AS key")
+    key = "CASE id % 4 WHEN 1 THEN id WHEN 2 THEN NULL ELSE 0 END AS key"
+    return spark.range(4000, numPartitions=4).selectExpr(key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -16,7 +16,7 @@ pytestmark = pytest.mark.slow
 RESTATED = {
     loading: """
         header_drift malformed_records infer_column_types dtype_histogram max_string_length chunked_load table_append
-        clean_applications upsert_applications move_table table_scan table_truncate jdbc_append
+        clean_applications upsert_applications move_table table_scan table_truncate jdbc_append lowercase_columns
     """,
     quality: """
         check_unique check_primary_key check_not_null check_max_length check_casts decimal_rounding_loss
@@ -42,6 +42,9 @@ RESTATED = {
 
 BY_STATEMENT = {
     **{name: getattr(module, name) for module, names in RESTATED.items() for name in names.split()},
+    "typed_new_applicants": loading.create_typed_table,
+    "layer_sizes": loading.create_layers,
+    "clean_credits": loading.clean_table,
     "latest_applications": streams.stream_latest_applications,
     "batch_quality": streams.stream_batch_quality,
     "staged_decisions": streams.stream_score_applicants,
