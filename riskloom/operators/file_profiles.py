@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 from riskloom.functions.columns import ratio, sql_text, sql_texts, sum_or_zero
 from riskloom.functions.csv_lines import padded_fields
 from riskloom.functions.values import is_integer_literal, is_missing, is_number
-from riskloom.operators.frames import elements
+from riskloom.operators.frames import elements, union_all
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.validation import array_layout, parse_columns
 from riskloom.schemas import APPLICANT, BIGINT, DECIMAL, MAX_TEXT_LENGTH, SMALLINT, TARGET, TEXT, TableSpec
@@ -160,11 +160,21 @@ def renamed_columns(delivery: Delivery) -> DataFrame:
 def first_records(delivery: Delivery, n: int) -> Delivery:
     """The delivery cut down to the first ``n`` records of each file, malformed ones included.
 
-    Spark keeps only ``n`` lines per file in each task before it shuffles, so long files aren't gathered.
+    The scan skips the text of later lines, and each task keeps only ``n`` lines per file before the shuffle.
     """
-    records = delivery.records().select(*delivery.lines.columns)
+    records = delivery.records().where(F.col("line_no") <= _last_line_needed(delivery, n))
     ranked = records.withColumn("rank", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")))
-    return delivery.with_lines(materialize(ranked.where(F.col("rank") <= n).drop("rank")))
+    return delivery.with_lines(materialize(ranked.where(F.col("rank") <= n).select(*delivery.lines.columns)))
+
+
+def _last_line_needed(delivery: Delivery, n: int) -> int:
+    """A line number by which every file has had ``n`` records or has ended."""
+    [guess] = delivery.files.rows.selectExpr(f"coalesce(max(header_line_no), 0) + {2 * n}").first()
+    early = delivery.lines.where(f"line_no <= {guess} AND line_text != ''").selectExpr("file_name", "true AS is_early")
+    late = delivery.lines.where(f"line_no > {guess}").select("file_name", "line_no")
+    still_needed = F.when(F.count("is_early") <= n, F.max("line_no")).alias("line_no")
+    per_file = union_all([early, late]).groupBy("file_name").agg(still_needed)
+    return per_file.selectExpr(f"coalesce(max(line_no), {guess})").first()[0]
 
 
 def csv_scan(delivery: Delivery, source: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -53,7 +53,9 @@ def clean_history_tables(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 
 
 def count_records(delivery: Delivery) -> DataFrame:
-    return delivery.records().groupBy("source_name").agg(F.count("*").alias("n_records"))
+    """The ``n_records`` of each source that has a file, even if the file has only a header."""
+    parts = [delivery.files.rows, delivery.records().withColumn("n_records", F.lit(1))]
+    return tally(parts, "source_name", ["n_records"])
 
 
 def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:

@@ -20,10 +20,8 @@ shapley_values AS (
     SELECT sk_id_curr,
            feature,
            sum(
-               worth
-                   / factorial(n) * CASE WHEN is_member THEN factorial(size - 1) * factorial(n - size) ELSE -factorial(size) * factorial(
-                       n - size - 1
-                   ) END
+               CASE WHEN is_member THEN factorial(size - 1) * factorial(n - size)
+                    ELSE -factorial(size) * factorial(n - size - 1) END * worth / factorial(n)
            ) AS contribution
     FROM coalitions
     GROUP BY ALL

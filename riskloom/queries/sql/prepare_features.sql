@@ -13,7 +13,8 @@ imputed AS (
     FROM (
         SELECT *,
                list_position(
-                   ['amt_income_total', 'amt_credit', 'amt_annuity', 'days_birth', 'own_car_age', 'ext_source_1', 'ext_source_2', 'ext_source_3'],
+                   ['amt_income_total', 'amt_credit', 'amt_annuity', 'days_birth', 'own_car_age',
+                    'ext_source_1', 'ext_source_2', 'ext_source_3'],
                    column_name
                ) AS place
         FROM all_numbers

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,4 +67,18 @@ def installment_status(postings: DataFrame) -> DataFrame:
 
 def track_installments(postings: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Upsert the installments that each micro-batch of postings changes into ``table``."""
-    return start_upserts(installment_status(postings), table, INSTALLMENT, every)
+    return start_upserts(installment_status(_thin_out_copies(postings)), table, INSTALLMENT, every)
+
+
+def _thin_out_copies(postings: DataFrame) -> DataFrame:
+    """Keep one copy of each posting per Arrow batch.
+
+    A stream drops duplicates only after its shuffle, so all copies of a posting would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["payment_id"].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first_rows)
+
+    return postings.mapInArrow(thin, postings.schema)

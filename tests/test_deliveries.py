@@ -76,10 +76,11 @@ def test_scan_infers_each_type_from_all_values(spark):
 
 
 def test_scan_of_the_first_records_infers_from_these_alone(spark):
-    files = delivery(spark, {"s_1": ["a", "", "1", "2", "x"], "s_2": ["a", "3"]})
+    sparse, short, long = ["a", "1", *[""] * 9, "2", "x"], ["a", "3"], ["a", "4", "5", *["x"] * 20]
+    files = delivery(spark, {"s_1": sparse, "s_2": short, "s_3": long})
     table = file_profiles.csv_scan(file_profiles.first_records(files, 2), "s")
     assert table.dtypes == [("a", "bigint")]
-    assert_same_rows(table, [(1,), (2,), (3,)])
+    assert_same_rows(table, [(1,), (2,), (3,), (4,), (5,)])
 
 
 def test_derived_definition_is_written_out_and_creates_an_empty_table(spark, warehouse):

@@ -141,10 +141,12 @@ def test_history_records_fall_into_exactly_one_class(spark, warehouse):
     files = {
         "credit_card_balance_1": [*cards, "3,1,,5", "3,1,,5", "4,1"],
         "bureau_balance_1": ["credit_id,month_offset,days_past_due", "1,0,5", "1,0,6", "1,0,", "1,0,NA"],
+        "bureau_1": ["credit_id"],
     }
     accounts = clean_layer.clean_history_tables(delivery(spark, files), warehouse)
 
-    assert_same_rows(accounts, [("credit_card_balance", 8, 1, 2, 2, 2, 1), ("bureau_balance", 4, 0, 0, 1, 0, 3)])
+    expected = [("credit_card_balance", 8, 1, 2, 2, 2, 1), ("bureau_balance", 4, 0, 0, 1, 0, 3), ("bureau", *[0] * 6)]
+    assert_same_rows(accounts, expected)
     assert_same_rows(warehouse["clean.credit_card_balance"].read().select("loan_id", "_line_no"), [(1, 2)])
 
 
