@@ -133,6 +133,13 @@ def move(spark: SparkSession, args: Namespace) -> DataFrame:
     return _sizes(_table(spark, args).move_to(args.layer))
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite a table that has had many small writes into one folder."""
+    table = _table(spark, args)
+    table.compact()
+    return _sizes(table)
+
+
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append a table to the one of the same name in the database that spark.riskloom.jdbc.url names."""
     table = _table(spark, args)
@@ -186,6 +193,7 @@ COMMANDS = {
     predict: "warehouse model --explain",
     watch_payments: "folder warehouse table --every",
     move: "warehouse table layer",
+    compact: "warehouse table",
     export: "warehouse table",
     sql: "warehouse statement",
     query: "name data_dir",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.stat import Summarizer
@@ -31,17 +30,16 @@ def trees_of(spark: SparkSession, model: TrainedModel) -> TreeEnsemble:
     """
     if model.folder is None:
         raise ValueError("save the model before explaining it")
-    weights = None
-    if isinstance(model.classifier, GBTClassificationModel):
-        # MLlib's boosted margin is half the log-odds.
-        weights = [2 * weight for weight in model.classifier.treeWeights]
-    slots = list(map(_slot_name, range(model.classifier.numFeatures)))
-    return TreeEnsemble.from_saved_nodes(spark.read.parquet(f"{model.folder}/classifier/data"), slots, weights)
+    # MLlib's boosted margin is half the log-odds, and a forest averages its trees.
+    scale = 2 if isinstance(model.predictor, GBTClassificationModel) else 1 / model.predictor.getNumTrees
+    weights = [scale * weight for weight in model.predictor.treeWeights]
+    slots = list(map(_slot_name, range(model.predictor.numFeatures)))
+    return TreeEnsemble.from_saved_nodes(spark.read.parquet(f"{model.folder}/predictor/data"), slots, weights)
 
 
 def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column, base_value: float) -> DataFrame:
     """One row per applicant and input. ``contributions`` is an array over the prepared slots, by name."""
-    slots = [f"_prepared[{slot}] AS {_slot_name(slot)}" for slot in range(model.classifier.numFeatures)]
+    slots = [f"_prepared[{slot}] AS {_slot_name(slot)}" for slot in range(model.predictor.numFeatures)]
     predicted = model.predict(applicants.withColumn("_prepared", model.preparation.array()), [APPLICANT, "_prepared"])
     parts = F.posexplode_outer(contributions).alias("position", "contribution")
     return (
@@ -54,7 +52,7 @@ def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column
 
 def explain(model: TrainedModel, applicants: DataFrame, population: DataFrame) -> DataFrame:
     """Split the predictions of any saved model into contributions. Only a logistic one needs the ``population``."""
-    if isinstance(model.classifier, LogisticRegressionModel):
+    if isinstance(model.predictor, LogisticRegressionModel):
         return explain_logistic(model, applicants, population)
     return explain_trees(model, applicants)
 
@@ -74,21 +72,21 @@ def explain_logistic(model: TrainedModel, applicants: DataFrame, population: Dat
     """Shapley values of a trained logistic model against a population, in log-odds, per applicant and input."""
     prepared = population.select(model.preparation.vector())
     means = prepared.select(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
-    weights = model.classifier.coefficients.toArray().tolist()
+    weights = model.predictor.coefficients.toArray().tolist()
 
     def contribution(slots: Sequence[int]) -> str:
         terms = [f"{weights[slot]!r}D * ({_slot_name(slot)} - {means[slot]!r}D)" for slot in slots if weights[slot]]
         return " + ".join(["0D", *terms])
 
     contributions = F.expr(sql_array(map(contribution, model.preparation.slots.values())))
-    base_value = math.fsum([model.classifier.intercept, *(weight * mean for weight, mean in zip(weights, means))])
+    base_value = math.fsum([model.predictor.intercept, *(weight * mean for weight, mean in zip(weights, means))])
     return _explained(model, applicants, contributions, base_value)
 
 
 def importance_stability(
     applicants: DataFrame,
     names: Sequence[str],
-    learner: Learner = partial(forest, n_trees=20),
+    learner: Learner = forest,
     n_folds: int = 5,
     top_k: int = 10,
 ) -> DataFrame:
@@ -97,7 +95,7 @@ def importance_stability(
 
     def importances_without(fold: int) -> list[float]:
         [model] = fit_models(applicants.where(fold_of(n_folds) != fold), ModelInputs(names), [learner])
-        return model.classifier.featureImportances.toArray().tolist()
+        return model.predictor.featureImportances.toArray().tolist()
 
     by_fold = sql_array(map(sql_doubles, run_concurrently(spark, importances_without, range(n_folds))))
     ranked = (

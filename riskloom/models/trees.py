@@ -73,33 +73,20 @@ class TreeEnsemble:
         return cls(tuple(build(tree_id, 1) for tree_id in sorted({row.tree_id for row in rows})))
 
     @classmethod
-    def from_saved_nodes(
-        cls, saved: DataFrame, features: Sequence[str], tree_weights: Sequence[float] | None = None
-    ) -> TreeEnsemble:
-        """Load the ``data`` table of a saved MLlib model: boosted trees with their weights, or else a forest.
-
-        A boosted leaf is worth its weighted prediction. A forest averages its leaves' shares of defaults,
-        over the trees whose sample wasn't empty.
-        """
+    def from_saved_nodes(cls, saved: DataFrame, features: Sequence[str], weights: Sequence[float]) -> TreeEnsemble:
+        """Load the ``data`` table of saved MLlib regression trees. A leaf is worth its weighted prediction."""
         nodes = {(row.treeID, row.id): row for row in _take_nodes(saved.select("treeID", "nodeData.*"))}
 
-        def cover(node: Row) -> float:
-            """Forest nodes keep the weights of both classes, boosted ones a weight and two moments."""
-            return sum(node.impurityStats) if tree_weights is None else node.impurityStats[0]
-
-        grown = sorted(tree_id for (tree_id, number), node in nodes.items() if number == 0 and cover(node) > 0)
-
         def build(tree_id: int, number: int) -> Leaf | Split:
             node = nodes[tree_id, number]
-            if node.leftChild >= 0:
-                left, right = build(tree_id, node.leftChild), build(tree_id, node.rightChild)
-                [threshold] = node.split.leftCategoriesOrThreshold
-                return Split(cover(node), features[node.split.featureIndex], left, right, threshold)
-            if tree_weights is None:
-                return Leaf(cover(node), node.impurityStats[1] / cover(node) / len(grown))
-            return Leaf(cover(node), tree_weights[tree_id] * node.prediction)
-
-        return cls(tuple(build(tree_id, 0) for tree_id in grown))
+            cover = node.impurityStats[0]
+            if node.leftChild < 0:
+                return Leaf(cover, weights[tree_id] * node.prediction)
+            left, right = build(tree_id, node.leftChild), build(tree_id, node.rightChild)
+            [threshold] = node.split.leftCategoriesOrThreshold
+            return Split(cover, features[node.split.featureIndex], left, right, threshold)
+
+        return cls(tuple(build(tree_id, 0) for tree_id in range(len(weights))))
 
     def splits(self) -> Iterator[Split]:
         pending = list(self.trees)

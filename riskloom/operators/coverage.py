@@ -15,7 +15,7 @@ from riskloom.schemas import APPLICANT, HISTORIES
 def _rows_per_applicant(histories: Mapping[str, DataFrame], name: str) -> DataFrame:
     if name != "bureau_balance":
         return histories[name].groupBy(APPLICANT).agg(F.count("*").alias("size"))
-    owners = histories["bureau"].select("credit_id", APPLICANT).distinct()
+    owners = histories["bureau"].select("credit_id", APPLICANT).dropDuplicates(["credit_id"])
     per_credit = histories[name].groupBy("credit_id").count()
     return per_credit.join(owners, "credit_id").groupBy(APPLICANT).agg(F.sum("count").alias("size"))
 

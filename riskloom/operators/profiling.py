@@ -1,4 +1,4 @@
-"""Profiles of stored tables. Each reads its table once, however many columns it has."""
+"""Profiles of stored tables. Each reads every column once, however many there are."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from riskloom.functions.columns import name_at, quoted, ratio, sql_array, sql_do
 from riskloom.operators.frames import cells_by_type, elements, every_position, union_all, union_labelled
 from riskloom.operators.projections import nan_as_null
 
+# Spark generates whole-stage code only for scans of up to 100 columns, so wider tables are counted in slices.
+_COLUMNS_PER_SCAN = 64
+
 
 def row_count(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows")
@@ -28,9 +31,13 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def column_info(rows: DataFrame) -> DataFrame:
     """Each column's position, type, non-null count and missing share, with the table's shape."""
     dtypes = ["timestamp" if dtype.startswith("timestamp") else dtype for _, dtype in rows.dtypes]
-    counts = sql_array(f"count({quoted(name)})" for name in rows.columns)
-    totals = nan_as_null(rows).selectExpr("count(*) AS n_rows", f"{counts} AS counts")
-    return totals.selectExpr("n_rows", "posexplode(counts) AS (position, n_non_null)").selectExpr(
+
+    def count_values(first: int) -> DataFrame:
+        counts = sql_array(f"count({quoted(name)})" for name in rows.columns[first : first + _COLUMNS_PER_SCAN])
+        totals = nan_as_null(rows).selectExpr("count(*) AS n_rows", f"{counts} AS counts")
+        return elements(totals, "counts", ["n_rows"], first).withColumnRenamed("value", "n_non_null")
+
+    return union_all(map(count_values, range(0, len(dtypes), _COLUMNS_PER_SCAN))).selectExpr(
         f"{sql_texts(rows.columns)}[position] AS column_name",
         "position + 1 AS ordinal",
         f"{sql_texts(dtypes)}[position] AS dtype",

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import quoted
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
 from riskloom.plans.staging import MALFORMED
-from riskloom.session import run_concurrently
+from riskloom.schemas import SCHEMAS
 from riskloom.sources.deliveries import FILE_NAME, LINE_NO, Delivery
 from riskloom.sources.warehouse import Step, Warehouse
 
@@ -20,6 +20,8 @@ BATCH_NO = "_batch_no"
 BATCH_SIZE = 50_000
 LEDGER = "staging.load_batches"
 
+_ORIGIN_SCHEMA = f"{FILE_NAME} string, {LINE_NO} bigint, {BATCH_NO} bigint"
+_MALFORMED_SCHEMA = f"{SCHEMAS['landing_lines']}, {BATCH_NO} bigint, reason string"
 _LEDGER_SCHEMA = """
     file_name string, batch_no bigint, source_name string,
     first_line bigint, last_line bigint, n_rows bigint, n_malformed bigint
@@ -41,24 +43,28 @@ def chunked_load(
     blocks = _batch_starts(delivery, batch_size)
     batch_no = f"first_batch + if(line_no >= next_batch_line, 1, 0) AS {BATCH_NO}"
     lines = blocks.join(delivery.lines.select("*", _block(batch_size))).selectExpr(*delivery.lines.columns, batch_no)
-    batched = delivery.with_lines(lines)
-    loads = {
-        f"staging.{source}": batched.of_source(source).text_table(columns, keep=[BATCH_NO])
-        for source, columns in delivery.column_names.items()
-    }
-    loads[MALFORMED] = batched.malformed()
 
     ledger = warehouse[LEDGER]
-    ledger.truncate(StructType.fromDDL(_LEDGER_SCHEMA), Step(load_id))
-    run_concurrently(warehouse.spark, lambda name: warehouse[name].truncate(loads[name].schema, Step(load_id)), loads)
+    schemas = {LEDGER: _LEDGER_SCHEMA, MALFORMED: _MALFORMED_SCHEMA}
+    for source, columns in delivery.column_names.items():
+        schemas[f"staging.{source}"] = ", ".join([_ORIGIN_SCHEMA, *(f"{quoted(name)} string" for name in columns)])
+    for name, schema in schemas.items():
+        warehouse[name].truncate(StructType.fromDDL(schema), Step(load_id))
 
-    for batches, line_numbers in _commits(blocks.rows, max_commits):
+    for batches in _commits(blocks.rows, max_commits):
         step = Step(load_id, batches[0])
-        if not ledger.has_taken(step):
-            in_commit = F.col(BATCH_NO).between(*batches)
-            parts = {name: _near(rows, line_numbers).where(in_commit) for name, rows in loads.items()}
-            warehouse.append_all(parts, step)
-            ledger.append(_ledger(warehouse, list(delivery.column_names), in_commit), step)
+        if ledger.has_taken(step):
+            continue
+        sources, *line_numbers = _extent(blocks.rows, batches)
+        # Unlike the filter on batches, the one on line numbers reaches the scan.
+        in_commit = F.col(BATCH_NO).between(*batches)
+        part = delivery.with_lines(lines.where(in_commit & F.col("line_no").between(*line_numbers)))
+        tables = {
+            f"staging.{source}": part.of_source(source).text_table(delivery.column_names[source], keep=[BATCH_NO])
+            for source in sources
+        }
+        warehouse.append_all({**tables, MALFORMED: part.malformed()}, step)
+        ledger.append(_ledger(warehouse, sources, in_commit), step)
     return ledger.read()
 
 
@@ -72,9 +78,9 @@ def _batch_starts(delivery: Delivery, batch_size: int) -> Lookup:
     Empty lines aren't records, so batches don't follow from line numbers alone. But at most one new batch
     can begin inside a block. Only line numbers are shuffled, and only block sizes pass through the window.
     """
-    block = ["file_name", "block"]
+    block = ["source_name", "file_name", "block"]
     line_numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
-    blocks = delivery.records().groupBy("file_name", _block(batch_size)).agg(line_numbers)
+    blocks = delivery.records().groupBy("source_name", "file_name", _block(batch_size)).agg(line_numbers)
     sizes = blocks.select(*block, F.size("line_numbers").alias("size"))
     n_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
     starts = blocks.join(sizes.withColumn("n_before", n_before), block).selectExpr(
@@ -87,19 +93,17 @@ def _batch_starts(delivery: Delivery, batch_size: int) -> Lookup:
     return Lookup.of(starts, block)
 
 
-def _commits(blocks: DataFrame, max_commits: int) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
-    """The first and last batch of each commit, and bounds on its line numbers."""
+def _commits(blocks: DataFrame, max_commits: int) -> list[tuple[int, int]]:
+    """The first and the last batch of each commit."""
     n_batches = blocks.agg(F.max("last_batch")).first()[0] or 0
     per_commit = max(1, math.ceil(n_batches / max_commits))
-    for first in range(1, n_batches + 1, per_commit):
-        last = first + per_commit - 1
-        touched = blocks.where(f"last_batch >= {first} AND first_batch <= {last}")
-        yield (first, last), tuple(touched.agg(F.min("block"), F.max("last_line")).first())
+    return [(first, first + per_commit - 1) for first in range(1, n_batches + 1, per_commit)]
 
 
-def _near(rows: DataFrame, line_numbers: tuple[int, int]) -> DataFrame:
-    """Unlike a filter on the batch, this one reaches the scan, so a commit reads little but its own lines."""
-    return rows.where(F.col(LINE_NO if LINE_NO in rows.columns else "line_no").between(*line_numbers))
+def _extent(blocks: DataFrame, batches: tuple[int, int]) -> Row:
+    """The sources that have any of the batches, and bounds on the batches' line numbers."""
+    touched = blocks.where(f"last_batch >= {batches[0]} AND first_batch <= {batches[1]}")
+    return touched.selectExpr("sort_array(collect_set(source_name))", "min(block)", "max(last_line)").first()
 
 
 def _ledger(warehouse: Warehouse, sources: list[str], in_commit: Column) -> DataFrame:

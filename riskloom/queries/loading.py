@@ -13,7 +13,7 @@ from riskloom.queries.layout import listed_applicant, listed_attributes
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN, BUREAU, SOURCES
 from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.jdbc import Database
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_staged, read_table
 from riskloom.sources.warehouse import Table, Warehouse
 
 APPLICANTS = APPLICATION_TRAIN.name
@@ -106,7 +106,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     warehouse.create_layers()
     staged, clean = warehouse[f"staging.{APPLICANTS}"], warehouse[f"clean.{APPLICANTS}"]
-    staged.replace(read_table(spark, data_dir, "application_staged"))
+    staged.replace(read_staged(spark, data_dir))
     clean_layer.write_clean_table(staged.read(), APPLICATION_TRAIN, ["row_id"], clean)
     warehouse["features.application"].replace(application_features(clean.read().withColumn("dataset", F.lit("train"))))
     return row_counts({table.name: table.read() for table in warehouse.tables()})
@@ -121,7 +121,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed clean table made from the staged applications, without rows that break a type or constraint."""
     table = Warehouse.temporary(spark)[f"clean.{APPLICANTS}"]
-    staged = read_table(spark, data_dir, "application_staged")
+    staged = read_staged(spark, data_dir)
     clean_layer.write_clean_table(staged, APPLICATION_TRAIN, ["row_id"], table)
     return table.read().select(*listed_applicant(), "row_id")
 
@@ -129,7 +129,7 @@ def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicant table after the newest valid staged version of each application has been merged into it."""
     table = _stored_applicants(spark, data_dir, "clean")
-    actions = clean_layer.upsert_staged(read_table(spark, data_dir, "application_staged"), table)
+    actions = clean_layer.upsert_staged(read_staged(spark, data_dir), table)
     return table.read().select(*listed_applicant()).join(actions, APPLICANT, "left").fillna("kept", "merge_action")
 
 

@@ -7,11 +7,17 @@ tried AS (
     WHERE record_no <= 100
     GROUP BY ALL
 ),
-strangers AS (SELECT file_name FROM header_names ANTI JOIN table_columns USING (source_name, column_name))
+strangers AS (
+    SELECT file_name, count(*) AS n_unknown
+    FROM header_names
+    ANTI JOIN table_columns USING (source_name, column_name)
+    GROUP BY file_name
+)
 SELECT file_name,
-       coalesce(n_read = n_good, true) AND file_name NOT IN (FROM strangers) AS passed,
+       coalesce(n_read = n_good, true) AND n_unknown IS NULL AS passed,
        coalesce(n_read, 0) AS n_read,
        CASE WHEN passed THEN coalesce(n_read, 0) ELSE 0 END AS n_loaded
 FROM headers
 LEFT JOIN tried USING (file_name)
+LEFT JOIN strangers USING (file_name)
 WHERE source_name = 'application_train'

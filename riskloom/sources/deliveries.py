@@ -14,6 +14,7 @@ from riskloom.functions.columns import quoted, sql_texts
 from riskloom.functions.csv_lines import is_well_formed, malformed_reason, padded_fields
 from riskloom.operators.frames import evaluate_once
 from riskloom.operators.lookup import Lookup
+from riskloom.operators.partitioning import spread
 from riskloom.schemas import SOURCES
 from riskloom.sources import storage
 
@@ -41,7 +42,7 @@ class Delivery:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Delivery:
         """Files that have been landed in a table already."""
-        return cls(lines, _describe_files(_first_lines(lines)))
+        return cls(spread(lines, "line_no"), _describe_files(_first_lines(lines)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
@@ -151,7 +152,7 @@ def _number_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame
         .withColumn("first_place", F.col("first_place") + repeats_header.cast("int"))
         .withColumn("last_line_no", F.sum(F.expr("last_place - first_place + 1")).over(in_file_order))
     )
-    kept = Lookup.of(splits, split).join(landed).where("place >= first_place")
+    kept = Lookup.of(splits, split).join(spread(landed, "place")).where("place >= first_place")
     return kept.selectExpr("file_name", "last_line_no - (last_place - place) AS line_no", "source_name", "line_text")
 
 

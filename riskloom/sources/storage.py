@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from riskloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far inside a short_lived_scratch block.
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
@@ -82,24 +87,43 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder for intermediate results, which is removed when the application ends.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which outlives any executor.
 
-    It lies in the shared folder that ``spark.checkpoint.dir`` names, so that it outlives any executor.
     Only a local session may go without that setting.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    folder = f"{shared.rstrip('/')}/riskloom-{uuid.uuid4().hex}"
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared.rstrip("/")
+    if is_local(spark):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one for intermediate results. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _SHORT_LIVED.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this block makes as soon as it ends, for jobs that run without end."""
+    made: list[str] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch space and read them back, which cuts their lineage.
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,12 +39,20 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    schema: dict
+    types: dict
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     upsert_keys: Sequence[str] = ()
     last_step: Sequence | None = None
 
+    @classmethod
+    def empty(cls, schema: StructType) -> _Version:
+        return cls({field.name: field.dataType.jsonValue() for field in schema.toNullable()})
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": [{"name": name, "type": kind} for name, kind in self.types.items()]})
+
 
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
@@ -94,7 +104,7 @@ class Warehouse:
         numbers = [table._version_number() for table in pending]
         versions = run_concurrently(self.spark, lambda table: change(table, tables[table.name]), pending)
         for table, number, version in zip(pending, numbers, versions):
-            table._publish(number + 1, replace(version, last_step=step))
+            table._publish(number + 1, replace(version, last_step=step or version.last_step))
 
 
 class Table:
@@ -108,7 +118,6 @@ class Table:
         self.spark = warehouse.spark
         self.name = name
         self.sql_name = f"{quoted(warehouse.catalog_prefix + self.layer)}.{quoted(self.short_name)}"
-        self._versions = f"{warehouse.root}/{self.layer}/{self.short_name}/_versions"
 
     @property
     def rejects(self) -> Table:
@@ -117,7 +126,7 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._existing().schema)
+        return self._existing().schema
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -132,7 +141,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't change the result."""
         version = self._existing()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        reader = self.spark.read.schema(version.schema)
         stored = reader.parquet(*map(self._path, version.folders))
         if not version.upserts:
             return stored
@@ -147,7 +156,7 @@ class Table:
     def truncate(self, schema: StructType | None = None, step: Step | None = None) -> None:
         """Remove all rows. The definition stays, unless another ``schema`` is given."""
         if not self.has_taken(step):
-            empty = _empty(self.schema if schema is None else schema)
+            empty = _Version.empty(self.schema if schema is None else schema)
             self._publish(self._version_number() + 1, replace(empty, last_step=step))
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -165,6 +174,10 @@ class Table:
         """
         self.warehouse._change_all(lambda table, new: table._merged_with(new, list(keys)), {self.name: rows}, step)
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder, which speeds up reading after many small writes."""
+        self._publish(self._version_number() + 1, self._folded())
+
     def move_to(self, layer: str) -> Table:
         """Give the table to another layer without copying a row. The old name goes last."""
         version, moved = self._existing(), self.warehouse[f"{layer}.{self.short_name}"]
@@ -180,10 +193,10 @@ class Table:
         """Make the rows as they are now available to SQL, as a view named :attr:`sql_name`."""
         version = self._existing()
         scans = {folder: f"parquet.{quoted(self._path(folder))}" for folder in [*version.folders, *version.upserts]}
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema]
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in version.schema]
         query = " UNION ALL ".join(f"SELECT * FROM {scans[folder]}" for folder in version.folders)
         query = query or f"SELECT {', '.join(nulls)} LIMIT 0"
-        columns, keys = (", ".join(map(quoted, names)) for names in (self.schema.names, version.upsert_keys))
+        columns, keys = (", ".join(map(quoted, names)) for names in (version.schema.names, version.upsert_keys))
         for folder in version.upserts:
             unchanged = f"SELECT {columns} FROM ({query}) ANTI JOIN {scans[folder]} USING ({keys})"
             query = f"{unchanged} UNION ALL SELECT * FROM {scans[folder]}"
@@ -191,13 +204,16 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
     def _replaced_by(self, rows: DataFrame) -> _Version:
-        return replace(_empty(rows.schema), folders=[self._write(rows)])
+        return replace(_Version.empty(rows.schema), folders=[self._write(rows)])
+
+    def _folded(self) -> _Version:
+        return replace(self._replaced_by(self.read()), last_step=self._existing().last_step)
 
     def _extended_by(self, rows: DataFrame) -> _Version:
-        version = self._current() or _empty(rows.schema)
+        version = self._current() or _Version.empty(rows.schema)
         if version.upserts:
-            version = self._replaced_by(self.read())
-        folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+            version = self._folded()
+        folder = self._write(conform(rows, version.schema))
         return replace(version, folders=[*version.folders, folder])
 
     def _merged_with(self, rows: DataFrame, keys: list[str]) -> _Version:
@@ -205,8 +221,8 @@ class Table:
         if version is None or not version.folders:
             return self._extended_by(rows)
         if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != keys):
-            version = self._replaced_by(self.read())
-        folder = self._write(conform(rows, StructType.fromJson(version.schema)))
+            version = self._folded()
+        folder = self._write(conform(rows, version.schema))
         return replace(version, upserts=[*version.upserts, folder], upsert_keys=keys)
 
     def _path(self, folder: str) -> str:
@@ -217,14 +233,22 @@ class Table:
         rows.write.parquet(self._path(folder))
         return folder
 
+    def _version_file(self, number: int) -> str:
+        return self._path(f"{self.layer}/{self.short_name}/_versions/{number:012d}.json")
+
     def _version_number(self) -> int:
-        names = storage.list_names(self.spark, self._versions)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions count up from 1, so the newest is found without listing the many that a stream leaves."""
+
+        def is_unused(number: int) -> bool:
+            return not storage.exists(self.spark, self._version_file(number))
+
+        unused = next(filter(is_unused, (2**power for power in count())))
+        return bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
 
     def _current(self) -> _Version | None:
         """The newest version; none if the table was never created or has moved away."""
         if number := self._version_number():
-            content = json.loads(storage.read_text(self.spark, f"{self._versions}/{number:012d}.json"))
+            content = json.loads(storage.read_text(self.spark, self._version_file(number)))
             return content and _Version(**content)
         return None
 
@@ -235,11 +259,7 @@ class Table:
 
     def _publish(self, number: int, version: _Version | None) -> None:
         """Write a version file; this fails if another writer took the number first."""
-        storage.write_text(self.spark, f"{self._versions}/{number:012d}.json", json.dumps(version and asdict(version)))
-
-
-def _empty(schema: StructType) -> _Version:
-    return _Version(schema.toNullable().jsonValue())
+        storage.write_text(self.spark, self._version_file(number), json.dumps(version and asdict(version)))
 
 
 def _newest(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from riskloom.models.scorecard import Scorecard
 from riskloom.operators.cleaning import latest_versions
 from riskloom.operators.integrity import value_quality
 from riskloom.operators.lookup import Lookup
+from riskloom.operators.partitioning import spread
 from riskloom.operators.validation import type_rows
 from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN
@@ -28,7 +29,7 @@ def keep_latest_applications(staged: DataFrame, table: Table, every: str | None
     """
 
     def merge(batch: DataFrame, step: Step) -> None:
-        valid, rejects = split_versions(batch)
+        valid, rejects = split_versions(spread(batch, "row_id"))
         table.rejects.append(rejects, step)
         versions = valid.withColumn("n_versions", F.lit(1).cast("bigint"))
         if table.exists():

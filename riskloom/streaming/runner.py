@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.storage import short_lived_scratch
 from riskloom.sources.warehouse import Step, Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows for progress reports would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = threading.Lock()
 
 
@@ -28,24 +35,43 @@ def start_stream(
     Input may be arbitrarily late, so state is never evicted. It is kept in RocksDB, on disk rather than on
     the heap, unless the session has chosen a state store itself.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            write(batch, Step("stream", batch_id))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, Step("stream", batch_id)))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.name}")
         .trigger(**trigger)
     )
-    settings = rows.sparkSession.conf
-    with _STARTING:
-        if settings.get(_STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        settings.set(_STATE_STORE_SETTING, _ROCKS_DB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+    with _STARTING, _defaults(rows.sparkSession, STATE_SETTINGS):
+        return writer.start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it hasn't chosen itself. A stream copies them when it starts."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
 
 
 def start_upserts(totals: DataFrame, table: Table, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by ``keys``, writing only the groups that a batch changes."""
-    return start_stream(totals, table, lambda changed, step: table.upsert(changed, keys, step), every)
+
+    def upsert(changed: DataFrame, step: Step) -> None:
+        if table.has_taken(step):
+            # The table has this batch already, but Spark's state advances only if the rows are computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, keys, step)
+
+    return start_stream(totals, table, upsert, every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -56,16 +57,16 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
 
 
 @contextmanager
-def stopped_before_commit(table_name: str, number: int = 1) -> Iterator[None]:
-    """Makes the job fail just as it is about to commit to the table for the ``number``-th time."""
-    write_text, commits = storage.write_text, []
+def stopped_at_commit(table_name: str, number: int = 1, after: bool = False) -> Iterator[None]:
+    """Makes the job fail just before, or just ``after``, its ``number``-th commit to the table."""
+    write_text, commits = storage.write_text, count(1)
 
     def write_or_stop(spark: SparkSession, location: str, text: str) -> None:
-        if f"/{table_name.replace('.', '/')}/_versions/" in location:
-            commits.append(location)
-            if len(commits) == number:
-                raise OSError("stopped by the test")
-        write_text(spark, location, text)
+        stops = f"/{table_name.replace('.', '/')}/_versions/" in location and next(commits) == number
+        if after or not stops:
+            write_text(spark, location, text)
+        if stops:
+            raise OSError("stopped by the test")
 
     with mock.patch.object(storage, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -9,6 +9,7 @@ import pytest
 
 from riskloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from riskloom.session import build_session
+from riskloom.sources.storage import SHARED_FOLDER_SETTING
 from riskloom.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -20,7 +21,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[8]",
         {
-            "spark.checkpoint.dir": f"{scratch}/shared",
             # The tests' jobs are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
                 f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     return session
 
 

@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import QUERIES, main
 from riskloom.plans.feature_layer import MODELING_TABLE
 from riskloom.sources.warehouse import Warehouse
-from tests.building import stopped_before_commit, write_files
+from tests.building import stopped_at_commit, write_files
 from tests.comparing import assert_same_rows
 
 FILES = {
@@ -47,7 +47,7 @@ def test_a_ready_made_query_is_shown(spark, data_dir, capsys):
 def test_a_stopped_build_resumes_and_leads_to_explained_scores(spark, run, tmp_path):
     folder, root = write_files(tmp_path / "raw", FILES), tmp_path / "warehouse"
     warehouse = Warehouse(spark, str(root))
-    with stopped_before_commit("clean.bureau"):
+    with stopped_at_commit("clean.bureau"):
         run("build", folder, root)
     finished = {table.name: set(table.read().inputFiles()) for table in warehouse.tables()}
 

@@ -24,7 +24,8 @@ def test_files_belong_to_the_longest_source_that_their_path_starts_with(spark, t
         "BUREAU 2024+50%.csv": "bureau",
         "bureau/march.csv": "bureau",
         "bureau_balance.csv": "bureau_balance",
-        "application_test.csv": None,
+        # This one isn't really compressed, so opening it would fail.
+        "application_test.csv.gz": None,
         "readme.txt": None,
     }
     folder = write_files(tmp_path / "from the sender", dict.fromkeys(sources, ["a"]))

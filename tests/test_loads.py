@@ -10,7 +10,7 @@ import pytest
 
 from riskloom.plans import chunked, clean_layer, loads, staging
 from riskloom.schemas import APPLICATION_TRAIN
-from tests.building import delivery, frame, stopped_before_commit
+from tests.building import delivery, frame, stopped_at_commit
 from tests.comparing import assert_same_rows
 
 SPEC = APPLICATION_TRAIN.only(["sk_id_curr", "target", "code_gender", "amt_income_total"])
@@ -44,7 +44,7 @@ def test_full_refresh_accounts_for_every_record(spark, warehouse, no_broadcasts)
 def test_full_refresh_keeps_the_old_rows_unless_it_succeeds(spark, warehouse):
     table, files = warehouse["clean.applicants"], applicant_files(spark, a=[HEADER, "2,1"])
     table.append(frame(spark, SPEC.schema, [(1, 0, None, None)]))
-    with stopped_before_commit(table.name):
+    with stopped_at_commit(table.name):
         loads.full_refresh(files, table, SPEC)
     with pytest.raises(FileNotFoundError):
         loads.full_refresh(delivery(spark, {"bureau_1": ["credit_id"]}), table, SPEC)
@@ -128,7 +128,7 @@ def test_chunked_load_resumes_without_losing_or_repeating_a_batch(spark, warehou
 
     delivered = delivery(spark, files)
     warehouse["staging.a"].append(frame(spark, "stale string", [("from an earlier load",)]))
-    with stopped_before_commit(chunked.LEDGER, number=3):
+    with stopped_at_commit(chunked.LEDGER, number=3):
         chunked.chunked_load(delivered, warehouse, "march", batch_size=4, max_commits=3)
     assert 0 < warehouse[chunked.LEDGER].read().count() < len(ledger)
 
@@ -171,7 +171,7 @@ def test_the_newest_valid_version_wins_also_after_a_stopped_merge(spark, warehou
     table.append(frame(spark, SPEC.schema, stored))
     versions = [(1, 5, "1", "0", "M"), (2, 5, "1", "1", None), (3, 4, "1", "0", "M"), (4, 9, "1", "x", "M")]
     staged = staged_rows(spark, [*versions, (5, 0, "3", "0", "M")])
-    with stopped_before_commit(table.name):
+    with stopped_at_commit(table.name):
         clean_layer.upsert_staged(staged, table, SPEC)
     assert_same_rows(table.read(), stored)
 

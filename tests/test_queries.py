@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.queries import features, loading, profiles, quality, scoring, streams, training
 from riskloom.queries.sql import statement
+from riskloom.sources.tables import table_path
 from tests.comparing import assert_matches_sql, run_sql
 
 pytestmark = pytest.mark.slow
@@ -64,8 +66,7 @@ def test_smoke_load_matches_its_statement_and_explains_each_failure(spark, data_
 
 
 def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
-    counts = "SELECT source_name, column_name, count(value), count(DISTINCT value) FROM stored_cells GROUP BY ALL"
-    exact = map(dict.values, run_sql(f"WITH {statement('stored_cells')} {counts}", data_dir).to_pylist())
+    exact = map(dict.values, run_sql(statement("exact_cardinalities"), data_dir).to_pylist())
     estimates = {row[:2]: row for row in profiles.column_cardinality_approx(spark, data_dir).collect()}
     for table, column, n_values, n_distinct in exact:
         estimate = estimates.pop((table, column))
@@ -80,8 +81,7 @@ def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, data_root)
     estimates = profiles.history_quantiles_approx(spark, data_dir).collect()
     assert len(estimates) == 8 * len(profiles.PERCENTS)
     for table, column in {row[:2] for row in estimates}:
-        sql = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY 1"
-        values = run_sql(sql, data_dir)[column].to_pylist()
+        values = sorted(pq.read_table(table_path(data_dir, table))[column].drop_null().to_pylist())
         for row in (row for row in estimates if row[:2] == (table, column)):
             n_below, n_up_to = bisect_left(values, row.estimate), bisect_right(values, row.estimate)
             assert row.n_values == len(values) and n_below < n_up_to

@@ -12,9 +12,10 @@ from riskloom.operators.integrity import value_quality
 from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
 from riskloom.queries.scoring import stored_scorecard
 from riskloom.schemas import APPLICANT, APPLICATION_TRAIN
+from riskloom.sources.storage import list_names, shared_folder
 from riskloom.sources.tables import read_table, stream_table, table_path
 from riskloom.streaming import applications, payments
-from tests.building import stopped_before_commit, write_files
+from tests.building import stopped_at_commit, write_files
 from tests.comparing import assert_same_rows
 
 STAGED = "application_staged"
@@ -30,15 +31,17 @@ def shuffled_stream(spark, data_dir: str, name: str, folder: Path, n_batches: in
     return stream_table(spark, str(folder), name, files_per_batch=1)
 
 
-def run_with_a_stop(start, table) -> None:
-    with stopped_before_commit(table.name, number=2):
-        start().awaitTermination()
+def run_with_stops(start, table) -> None:
+    """The first stop makes Spark replay a batch that the table has, the second one a batch that it lacks."""
+    for after in (True, False):
+        with stopped_at_commit(table.name, after=after):
+            start().awaitTermination()
     start().awaitTermination()
 
 
 def test_latest_applications(spark, data_dir, tmp_path, warehouse):
     stream, table = shuffled_stream(spark, data_dir, STAGED, tmp_path), warehouse["clean.latest"]
-    run_with_a_stop(lambda: applications.keep_latest_applications(stream, table), table)
+    run_with_stops(lambda: applications.keep_latest_applications(stream, table), table)
 
     valid, rejects = split_versions(read_table(spark, data_dir, STAGED))
     assert_same_rows(table.read(), latest_versions(valid, [APPLICANT], VERSION_ORDER))
@@ -47,28 +50,21 @@ def test_latest_applications(spark, data_dir, tmp_path, warehouse):
 
 def test_batch_quality(spark, data_dir, tmp_path, warehouse):
     stream, table = shuffled_stream(spark, data_dir, STAGED, tmp_path), warehouse["staging.quality"]
-    run_with_a_stop(lambda: applications.monitor_batch_quality(stream, table), table)
+    run_with_stops(lambda: applications.monitor_batch_quality(stream, table), table)
     assert_same_rows(table.read(), value_quality(read_table(spark, data_dir, STAGED), APPLICATION_TRAIN, ["batch_no"]))
 
 
-def test_decisions_are_appended_once_even_if_a_written_batch_is_replayed(spark, data_dir, tmp_path, warehouse):
+def test_decisions(spark, data_dir, tmp_path, warehouse):
     stream, table = shuffled_stream(spark, data_dir, STAGED, tmp_path), warehouse["scores.decisions"]
     card = stored_scorecard(spark, data_dir)
-    append, witness = table.append, warehouse["scores.witness"]
-
-    def append_then_commit_elsewhere(rows, step) -> None:
-        append(rows, step)
-        witness.truncate(rows.schema)
-
-    table.append = append_then_commit_elsewhere
-    run_with_a_stop(lambda: applications.score_arrivals(stream, card, table), witness)
+    run_with_stops(lambda: applications.score_arrivals(stream, card, table), table)
     assert_same_rows(table.read(), applications.decide_staged(read_table(spark, data_dir, STAGED), card))
 
 
 def test_installment_status(spark, data_dir, tmp_path, warehouse):
     stream = shuffled_stream(spark, data_dir, "installments_payments", tmp_path, n_batches=3)
     table = warehouse["clean.installments"]
-    run_with_a_stop(lambda: payments.track_installments(stream, table), table)
+    run_with_stops(lambda: payments.track_installments(stream, table), table)
     assert_same_rows(table.read(), payments.installment_status(read_table(spark, data_dir, "installments_payments")))
 
 
@@ -80,10 +76,12 @@ def test_payment_files_are_loaded_once_however_far_apart_their_copies_arrive(spa
         "bureau.csv": ["credit_id", "1"],
     }
     folder, table = write_files(tmp_path, files), warehouse["clean.payments"]
+    scratch_before = list_names(spark, shared_folder(spark))
     payments.load_payment_files(folder, table, files_per_batch=1).awaitTermination()
+    assert list_names(spark, shared_folder(spark)) == scratch_before
 
     write_files(tmp_path, {"installments_payments_2.csv": [header, f"1.0,NA,{rest}", f"2,-6,{rest}", f"x,0,{rest}"]})
-    with stopped_before_commit(table.name):
+    with stopped_at_commit(table.name):
         payments.load_payment_files(folder, table).awaitTermination()
     for _ in range(2):
         payments.load_payment_files(folder, table).awaitTermination()

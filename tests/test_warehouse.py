@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from riskloom.sources import storage
 from riskloom.sources import warehouse as warehouse_module
 from riskloom.sources.jdbc import Database
 from riskloom.sources.warehouse import Step, Warehouse
-from tests.building import frame, stopped_before_commit
+from tests.building import frame, stopped_at_commit
 from tests.comparing import assert_same_rows
 
 PAIRS = "id bigint, name string"
@@ -56,10 +57,11 @@ def test_truncate_keeps_the_definition_and_create_keeps_the_rows(spark, warehous
         assert (rows.dtypes, rows.count()) == ([("id", "bigint"), ("name", "string")], 0)
 
 
-def test_a_step_is_taken_only_once(spark, warehouse):
+def test_a_step_is_taken_only_once_even_across_compactions(spark, warehouse):
     table = warehouse["clean.t"]
     for value, step in enumerate([Step("load", 0), Step("load", 1), Step("load", 1), Step("load", 0), Step("next")]):
         table.append(frame(spark, "value int", [(value,)]), step)
+        table.compact()
     assert_same_rows(table.read(), [(0,), (1,), (4,)])
 
 
@@ -78,7 +80,7 @@ def test_a_stopped_move_keeps_the_old_name_and_can_be_finished(spark, warehouse)
     table = warehouse["public.t"]
     table.append(frame(spark, PAIRS, [(1, "a")]))
     table.register()
-    with stopped_before_commit("public.t"):
+    with stopped_at_commit("public.t"):
         table.move_to("staging")
     assert_same_rows(table.read(), [(1, "a")])
 
@@ -101,11 +103,19 @@ def test_table_names_cannot_leave_their_layer(warehouse, name):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(storage.SHARED_FOLDER_SETTING)
+    shared = storage.uri_path(spark, storage.shared_folder(spark))
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(shared in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert storage.shared_folder(cluster) == "hdfs:///shared"
+
+
 @pytest.mark.parametrize("batch_size, max_connections", [(1, 3), (1000, 1)])
 def test_rows_come_back_from_a_database_unchanged(spark, batch_size, max_connections):
     in_memory = Database.from_session(spark, or_in_memory=True)
