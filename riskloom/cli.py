@@ -16,7 +16,7 @@ from riskloom.plans import chunked, clean_layer, definitions, end_to_end, loads,
 from riskloom.plans.feature_layer import MODELING_TABLE, clean_tables
 from riskloom.plans.training import model_home, train_and_compare
 from riskloom.queries import features, loading, profiles, quality, scoring, streams, training
-from riskloom.schemas import APPLICATION_TRAIN, HISTORIES, SOURCES
+from riskloom.schemas import APPLICATION_TEST, APPLICATION_TRAIN, HISTORIES, SOURCES
 from riskloom.session import build_session
 from riskloom.sources.deliveries import Delivery
 from riskloom.sources.jdbc import Database
@@ -169,7 +169,7 @@ ARGUMENTS = {
     "statement": {"help": "the query"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder in which table t is t.parquet"},
-    "--source": {"choices": list(SOURCES), "default": APPLICATION_TRAIN.name},
+    "--source": {"choices": [APPLICATION_TRAIN.name, APPLICATION_TEST.name], "default": APPLICATION_TRAIN.name},
     "--sources": {"choices": list(SOURCES), "nargs": "+", "default": list(SOURCES), "metavar": "SOURCE"},
     "--columns": {"nargs": "+", "default": loads.FIRST_BATCH_COLUMNS, "metavar": "COLUMN"},
     "--batch-size": {"type": int, "default": chunked.BATCH_SIZE},

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.metrics import REFUSAL_THRESHOLD, decision_for, score_of
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.cleaning import latest_versions
+from riskloom.operators.frames import within_ranges_of
 from riskloom.operators.integrity import value_quality
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.partitioning import spread
@@ -34,7 +35,8 @@ def keep_latest_applications(staged: DataFrame, table: Table, every: str | None
         versions = valid.withColumn("n_versions", F.lit(1).cast("bigint"))
         if table.exists():
             concerned = Lookup.of(valid.select(APPLICANT).distinct(), [APPLICANT])
-            versions = versions.unionByName(concerned.join(table.read(), "left_semi"))
+            stored = within_ranges_of(table.read(), concerned.rows, [APPLICANT])
+            versions = versions.unionByName(concerned.join(stored, "left_semi"))
         table.upsert(latest_versions(versions, [APPLICANT], VERSION_ORDER), [APPLICANT], step)
 
     return start_stream(staged, table, merge, every)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features.payments import INSTALLMENT, merge_postings
+from riskloom.operators.frames import within_ranges_of
 from riskloom.operators.validation import VERDICT, invalid_rows, valid_rows
 from riskloom.plans.loads import quarantine, type_records
 from riskloom.schemas import INSTALLMENTS_PAYMENTS as PAYMENTS
@@ -41,15 +42,8 @@ def load_payment_files(
 
 
 def _not_stored_yet(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrivals that the table lacks.
-
-    A copy has its original's id and time, so only stored rows within the arrivals' ranges of both are
-    compared. Parquet statistics let the scan skip the rest of the table.
-    """
-    names = ["payment_id", "posted_at"]
-    ranges = arrived.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in names]).first()
-    for name, bounds in zip(names, ranges):
-        stored = stored.where(F.col(name).between(*(F.lit(bound).cast(PAYMENTS.types[name]) for bound in bounds)))
+    """The distinct arrivals that the table lacks."""
+    stored = within_ranges_of(stored, arrived, ["payment_id", "posted_at"])
     equal = [arrived[name].eqNullSafe(stored[name]) for name in PAYMENTS.columns]
     return arrived.distinct().join(stored, equal, "left_anti")
 

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.cli import QUERIES, main
 from riskloom.plans.feature_layer import MODELING_TABLE
+from riskloom.sources.jdbc import Database
 from riskloom.sources.warehouse import Warehouse
 from tests.building import stopped_at_commit, write_files
 from tests.comparing import assert_same_rows
@@ -14,6 +15,10 @@ FILES = {
     "application_train.csv": ["SK_ID_CURR,TARGET,EXT_SOURCE_2", *(f"{n},{int(n < 20)},{n / 100}" for n in range(60))],
     "application_test.csv": ["SK_ID_CURR,EXT_SOURCE_2", "100,0.01", "101,0.9", "102,oops"],
     "bureau.csv": ["CREDIT_ID,SK_ID_CURR", "1,100", "1,100", "2,100", "3"],
+    "installments_payments.csv": [
+        "payment_id,loan_id,sk_id_curr,installment_no,posted_at",
+        "1,1,1,1,2024-01-01 00:00:00",
+    ],
 }
 
 
@@ -37,6 +42,36 @@ def test_refresh_move_and_query_a_table(run, tmp_path):
     assert_same_rows(run("sql", root, "SELECT sum(target) AS n FROM staging.applicants"), [(20,)])
 
 
+@pytest.mark.parametrize(
+    "command, measure, expected",
+    [
+        ("profile-files FOLDER --sources bureau", "sum(n_present)", 6),
+        ("check-headers FOLDER", "sum(n_records)", 68),
+        ("derive-tables FOLDER ROOT --sources bureau", "count_if(sql_type = 'BIGINT')", 2),
+        ("smoke-load FOLDER --source application_test", "max(error)", "line 4: bad_number in ext_source_2"),
+        ("load-columns FOLDER ROOT clean.t --columns ext_source_2", "max(n_rows)", 60),
+        ("append-files FOLDER ROOT clean.t --source application_test", "max(file_name)", "application_test.csv"),
+        ("stage FOLDER ROOT", "sum(n_rows)", 67),
+        ("chunked-load FOLDER ROOT march --batch-size 40", "max(batch_no)", 2),
+        ("clean-histories FOLDER ROOT", "sum(n_clean)", 3),
+        ("watch-payments FOLDER ROOT clean.t", "max(n_rows)", 1),
+    ],
+)
+def test_commands_over_a_folder(run, tmp_path, command, measure, expected):
+    places = {"FOLDER": write_files(tmp_path / "raw", FILES), "ROOT": tmp_path / "warehouse"}
+    assert run(*[places.get(word, word) for word in command.split()]).selectExpr(measure).first()[0] == expected
+
+
+def test_compact_and_export_a_table(spark, run, warehouse, set_conf):
+    for _ in range(2):
+        warehouse["clean.t"].append(spark.range(3))
+    assert_same_rows(run("compact", warehouse.root, "clean.t"), [("clean.t", 6)])
+
+    set_conf("spark.riskloom.jdbc.url", "jdbc:derby:memory:exported;create=true")
+    run("export", warehouse.root, "clean.t")
+    assert Database.from_session(spark).count(spark, "t") == 6
+
+
 def test_a_ready_made_query_is_shown(spark, data_dir, capsys):
     assert "stored_scorecard" not in QUERIES
     assert main(["query", "class_balance", data_dir]) == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,9 +55,22 @@ BY_STATEMENT = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, running several at a time, since each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(BY_STATEMENT[name](spark, data_dir), statement(name), data_dir)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BY_STATEMENT)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(BY_STATEMENT[name](spark, data_dir), statement(name), data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_smoke_load_matches_its_statement_and_explains_each_failure(spark, data_dir):
