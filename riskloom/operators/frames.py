@@ -50,8 +50,9 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it. It
     doesn't do so below a generator, here one that yields exactly one row.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    computed = rows.selectExpr("*", *[f"{sql} AS _once_{name}" for name, sql in columns.items()])
+    fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
+    return computed.selectExpr(*map(quoted, rows.columns), f"inline(array(struct({fields})))")
 
 
 def elements(rows: DataFrame, array: str, keep: Sequence[str] = (), first: int = 0) -> DataFrame:

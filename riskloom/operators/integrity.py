@@ -86,7 +86,7 @@ def value_quality(text_rows: DataFrame, spec: TableSpec, by: Sequence[str] = ())
     """Per group and column, the rows and how many of them are missing or unfit there; in a batch or a stream."""
     layout = array_layout(spec)
     names = [name for columns in layout.values() for name in columns]
-    checked = with_unfit_values(text_rows, spec, [*by, *layout]).withColumn("unfit", F.col("unfit.column_name"))
+    checked = with_unfit_values(text_rows, spec, by).withColumn("unfit", F.col("unfit.column_name"))
     values = elements(checked, f"concat({', '.join(layout)})", [*by, "unfit"])
     n_missing = F.count_if(F.expr(is_missing("value")))
     counts = values.groupBy(*by, "position").agg(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType
 
 from riskloom.functions.columns import columns_by_type, quoted, sql_array, sql_text, sql_texts
 from riskloom.functions.values import are_plain_numbers, is_missing, is_unfit, parse_value
@@ -52,6 +52,13 @@ class _Group:
         one_by_one = f"transform({self.texts}, raw -> {parse_value('raw', self.data_type, self.max_text_length)})"
         return f"if({self.is_plain}, {at_once}, {one_by_one})"
 
+    def surely_fits(self) -> str:
+        """A quick test that nearly all sound rows pass, which spares them :meth:`unfit_values`."""
+        if isinstance(self.data_type, NumericType):
+            return self.is_plain
+        slots = range(len(self.names))
+        return " AND ".join(f"({self.values}[{slot}] IS NOT NULL OR {self.texts}[{slot}] IS NULL)" for slot in slots)
+
     def unfit_values(self) -> str:
         unfit = is_unfit("raw", self.data_type, self.max_text_length)
         cell = f"struct({sql_texts(self.names)}[slot] AS column_name, raw AS raw_value)"
@@ -64,28 +71,27 @@ def _groups(spec: TableSpec) -> list[_Group]:
     return [_Group(number, kind, names, spec.max_text_length) for number, (kind, names) in enumerate(by_type)]
 
 
-def _pack(text_rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _parse(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, and for each group its texts, whether they are plain numbers, and their values."""
     groups, given = _groups(spec), text_rows.columns
-    arrays = [f"{sql_array(map(quoted, g.names))} AS {g.texts}" for g in groups if g.texts not in given]
+    arrays = [g.texts if g.texts in given else f"{sql_array(map(quoted, g.names))} AS {g.texts}" for g in groups]
     flags = [f"{are_plain_numbers(g.texts, len(g.names), g.data_type)} AS {g.is_plain}" for g in groups]
-    return text_rows.selectExpr("*", *arrays).selectExpr("*", *flags)
+    values = [f"{g.parse()} AS {g.values}" for g in groups]
+    return text_rows.selectExpr(*keep, *arrays).selectExpr("*", *flags).selectExpr("*", *values)
 
 
 def _text_of(spec: TableSpec, name: str) -> str:
     return next(f"{g.texts}[{g.names.index(name)}]" for g in _groups(spec) if name in g.names)
 
 
-def _typed_arrays(spec: TableSpec) -> dict[str, str]:
-    return {group.values: group.parse() for group in _groups(spec)}
-
-
 def _typed_columns(spec: TableSpec) -> list[str]:
     values = {name: f"{g.values}[{slot}]" for g in _groups(spec) for slot, name in enumerate(g.names)}
     return [f"{values[name]} AS {quoted(name)}" for name in spec.columns]
 
 
 def _unfit_values(spec: TableSpec) -> str:
-    return f"concat({', '.join(group.unfit_values() for group in _groups(spec))})"
+    all_fit = " AND ".join(group.surely_fits() for group in _groups(spec))
+    return f"if({all_fit}, array(), concat({', '.join(group.unfit_values() for group in _groups(spec))}))"
 
 
 def _faults(spec: TableSpec) -> dict[str, str]:
@@ -114,26 +120,25 @@ def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -
     that applies of ``missing_required``, ``bad_number``, ``bad_timestamp`` and ``too_long``.
     ``bad_columns`` names every column at fault, in table order.
     """
-    parsed = evaluate_once(_pack(text_rows, spec), _typed_arrays(spec) | _faults(spec))
+    parsed = evaluate_once(_parse(text_rows, spec, keep), _faults(spec))
     return parsed.selectExpr(*keep, *_typed_columns(spec), *_verdict(spec))
 
 
 def judge_keys(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`type_rows` with no typed columns but the key: all it takes to tell which rows may be loaded."""
     keys = [f"{parse_value(_text_of(spec, key), spec.types[key], spec.max_text_length)} AS {key}" for key in spec.key]
-    return evaluate_once(_pack(text_rows, spec), _faults(spec)).selectExpr(*keep, *keys, *_verdict(spec))
+    return evaluate_once(_parse(text_rows, spec, keep), _faults(spec)).selectExpr(*keep, *keys, *_verdict(spec))
 
 
 def parse_columns(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`type_rows` without the verdict."""
-    if not spec.columns:
-        return text_rows.selectExpr(*keep)
-    return evaluate_once(_pack(text_rows, spec), _typed_arrays(spec)).selectExpr(*keep, *_typed_columns(spec))
+    return _parse(text_rows, spec, keep).selectExpr(*keep, *_typed_columns(spec))
 
 
 def with_unfit_values(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep`` and ``unfit``, an array of the ``(column_name, raw_value)`` that don't fit their type."""
-    return evaluate_once(_pack(text_rows, spec), {"unfit": _unfit_values(spec)}).selectExpr(*keep, "unfit")
+    """The columns ``keep``, the packed texts, and in ``unfit`` each ``(column_name, raw_value)`` that doesn't fit."""
+    checked = evaluate_once(_parse(text_rows, spec, keep), {"unfit": _unfit_values(spec)})
+    return checked.selectExpr(*keep, *array_layout(spec), "unfit")
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

@@ -141,18 +141,23 @@ def _number_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame
     file_name, source_name = _file_and_source(text.sparkSession, folder, {*SOURCES, *sources})
     scan = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
     wanted = scan.withColumn("source_name", source_name).where(F.col("source_name").isin(sources))
-    landed = storage.materialize(wanted.withColumn("place", F.monotonically_increasing_id()))
-
     split = ["file_path", "file_block_start"]
+    placed = wanted.withColumns({"split_hash": F.xxhash64(*split), "place": F.monotonically_increasing_id()})
+    landed = storage.materialize(placed)
+
     in_file_order = Window.partitionBy("file_name").orderBy(*split)
     repeats_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_file_order) > 1)
     splits = (
         landed.groupBy(*split)
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"), file_name.alias("file_name"))
+        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+        .withColumns({"split_hash": F.xxhash64(*split), "file_name": file_name})
         .withColumn("first_place", F.col("first_place") + repeats_header.cast("int"))
         .withColumn("last_line_no", F.sum(F.expr("last_place - first_place + 1")).over(in_file_order))
+        .drop(*split)
     )
-    kept = Lookup.of(splits, split).join(spread(landed, "place")).where("place >= first_place")
+    # A hash is cheaper to join on than a path. Places are unique, so they settle any collision.
+    joined = Lookup.of(splits, ["split_hash"]).join(spread(landed, "place"))
+    kept = joined.where("place BETWEEN first_place AND last_place")
     return kept.selectExpr("file_name", "last_line_no - (last_place - place) AS line_no", "source_name", "line_text")
 
 

@@ -47,7 +47,11 @@ def start_stream(
         .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.name}")
         .trigger(**trigger)
     )
-    with _STARTING, _defaults(rows.sparkSession, STATE_SETTINGS):
+    spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store of its own and is never merged, so Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _defaults(spark, settings):
         return writer.start()
 
 
