@@ -29,14 +29,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that is too small to give every core a split, before much work per row.
+def spread(rows: DataFrame, *ids: str) -> DataFrame:
+    """Deal out a table that is too small to give every core a split, by its row ``ids``, before parsing it.
 
     A larger table is returned as it is, and so never shuffled for this.
     """
     n_bytes, n_cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_cores, n_bytes // _SMALLEST_TASK_BYTES)
-    return rows.repartition(n_tasks, key) if n_tasks > 1 and n_bytes < n_cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(n_tasks, *ids) if n_tasks > 1 and n_bytes < n_cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def roll_up(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:

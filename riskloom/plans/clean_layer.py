@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quoted, sql_text
 from riskloom.operators.cleaning import EXACT_COPY, REPEATED_KEY, clean_table, latest_versions, rejected_rows
 from riskloom.operators.frames import tally
+from riskloom.operators.partitioning import spread
 from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
 from riskloom.plans.staging import MALFORMED, stage_sources
 from riskloom.schemas import APPLICATION_TRAIN, HISTORIES, TableSpec
@@ -29,7 +30,7 @@ def write_clean_table(
     staged: DataFrame, spec: TableSpec, ids: Sequence[str], table: Table, step: Step | None = None
 ) -> None:
     """Replace ``table`` by the clean rows of a text table, and ``<table>_rejects`` by the others, unchanged."""
-    clean, verdicts = clean_table(staged, spec, ids)
+    clean, verdicts = clean_table(spread(staged, *ids), spec, ids)
     table.warehouse.replace_all({table.rejects.name: rejected_rows(staged, verdicts, ids), table.name: clean}, step)
 
 
@@ -75,7 +76,7 @@ def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Seq
 
 def split_versions(staged: DataFrame, spec: TableSpec = APPLICATION_TRAIN) -> tuple[DataFrame, DataFrame]:
     """The valid staged rows, typed, and the invalid ones, unchanged and with a reason."""
-    typed = materialize(type_rows(staged, spec, VERSION_ORDER))
+    typed = materialize(type_rows(spread(staged, "row_id"), spec, VERSION_ORDER))
     return valid_rows(typed), rejected_rows(staged, invalid_rows(typed).select("row_id", *VERDICT), ["row_id"])
 
 

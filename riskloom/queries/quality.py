@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import coverage, integrity, projections
 from riskloom.operators.cleaning import find_rejects
 from riskloom.operators.frames import union_labelled
+from riskloom.operators.partitioning import spread
 from riskloom.schemas import APPLICANT, APPLICATION_TRAIN, DECIMAL, MAX_TEXT_LENGTH, SOURCES, TARGET, TEXT_ATTRIBUTES
-from riskloom.sources.tables import read_staged, read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables
 
 STAGED = "application_staged"
 
 
+def _staged_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, STAGED), "row_id")
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's natural key identifies its rows."""
     keys = {name: spec.key for name, spec in SOURCES.items()} | {STAGED: APPLICATION_TRAIN.key}
@@ -38,23 +43,23 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged values that their numeric column can't hold, with the cause."""
-    return integrity.check_casts(read_staged(spark, data_dir), APPLICATION_TRAIN, "row_id")
+    return integrity.check_casts(_staged_for_parsing(spark, data_dir), APPLICATION_TRAIN, "row_id")
 
 
 def decimal_rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each decimal column loses by being stored with three places."""
-    return integrity.decimal_rounding_loss(read_staged(spark, data_dir), APPLICATION_TRAIN.columns_of(DECIMAL))
+    return integrity.decimal_rounding_loss(_staged_for_parsing(spark, data_dir), APPLICATION_TRAIN.columns_of(DECIMAL))
 
 
 def rejected_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged application that the clean layer sets aside, why, and the columns at fault."""
-    staged = read_staged(spark, data_dir)
+    staged = _staged_for_parsing(spark, data_dir)
     return find_rejects(staged, APPLICATION_TRAIN, ["row_id", "batch_no"]).drop("n_records")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, valid rows, new applicants and late rows that each load batch brought into staging."""
-    return integrity.load_audit(read_staged(spark, data_dir), APPLICATION_TRAIN)
+    return integrity.load_audit(_staged_for_parsing(spark, data_dir), APPLICATION_TRAIN)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.partitioning import spread
 from riskloom.schemas import SCHEMAS
 
 
@@ -25,11 +24,6 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text-staged applications, for jobs that parse all their columns."""
-    return spread(read_table(spark, data_dir, "application_staged"), "row_id")
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream, in which each of its files arrives once."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
