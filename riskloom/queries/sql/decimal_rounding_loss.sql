@@ -1,3 +1,4 @@
+-- Unlike the Spark job, this sees only 24 decimals, and so overlooks smaller losses.
 WITH $typed_staged,
 losses AS (
     SELECT source_name, column_name, as_decimal, abs(try_cast(raw AS DECIMAL(37, 24)) - as_decimal) AS loss
