@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import offsets_of
@@ -15,6 +15,15 @@ from riskloom.llm.arrays import offsets_of
 SLICE_BYTES = 512 * 1024
 SLICE_ROWS = 256
 
+BATCH_BYTES = 4 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Send Python small batches, unless the session has chosen their size. Each is held outside the heap twice."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -37,6 +46,7 @@ def map_texts(text: Column | str, function: Callable[[list[str]], pa.Array], res
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].to_pylist()) for part in slices(texts)])
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(apply, result_type)(or_empty(text))
 
 

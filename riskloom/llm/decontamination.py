@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, offsets_of
-from riskloom.llm.batches import or_empty, row_lists, slices
+from riskloom.llm.batches import limit_batch_bytes, or_empty, row_lists, slices
 from riskloom.llm.frames import document_key, store
 from riskloom.llm.words import split_words
 
@@ -108,6 +108,7 @@ def _seeds(texts: DataFrame, overlap: Overlap, choose: Callable[[np.ndarray], np
                     }
                 )
 
+    limit_batch_bytes(texts.sparkSession)
     columns = "seed bigint, for_short_items boolean, position bigint, n_words bigint, context array<int>"
     return texts.mapInArrow(seed, f"owner {texts.schema['owner'].dataType.simpleString()}, {columns}")
 

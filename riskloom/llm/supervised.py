@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import or_empty, slices
+from riskloom.llm.batches import limit_batch_bytes, or_empty, slices
 
 Weights = dict[str, np.ndarray]
 
@@ -72,6 +72,7 @@ def fit_on_sample(
         np.savez(packed, **fit(texts, np.array(targets, np.int64)))
         yield pa.record_batch({"weights": [packed.getvalue()]})
 
+    limit_batch_bytes(documents.sparkSession)
     drawn = _draw(
         documents.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text")),
         labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label")),

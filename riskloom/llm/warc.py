@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm import warc_records
-from riskloom.llm.batches import SLICE_BYTES, SLICE_ROWS, or_empty, slices
+from riskloom.llm.batches import SLICE_BYTES, SLICE_ROWS, limit_batch_bytes, or_empty, slices
 from riskloom.llm.frames import digest, per_key, store
 from riskloom.sources.storage import list_names, qualified
 
@@ -143,6 +143,7 @@ def write_archives(
             name = f"part-{TaskContext.get().partitionId():06d}-{file_no:04d}.warc{'.gz' if compress else ''}"
             yield pa.RecordBatch.from_pylist([_write_file(folder, name, chain([first], records), max_file_bytes)])
 
+    limit_batch_bytes(spark)
     # A fixed order makes every attempt of a task cut its files at the same records.
     ordered = linked.sortWithinPartitions("page", "content")
     return store(ordered.mapInArrow(write, "file string, n_records bigint, n_bytes bigint"))
