@@ -103,6 +103,11 @@ def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T])
 
 
+def _times(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The product with very few columns, which is fastest one by one and in the matrix's own precision."""
+    return np.column_stack([matrix @ column.astype(matrix.dtype) for column in columns.T])
+
+
 def probabilities(weights: Weights, texts: Sequence[str]) -> np.ndarray:
     """The probability of label 1 for each text.
 
@@ -132,20 +137,20 @@ def fit_weights(texts: Sequence[str], labels: np.ndarray, n_subwords: int, n_ste
         return {"subwords": subwords, **initial}
     row_of = np.full(2**_HASH_BITS, -1, np.int32)
     row_of[subwords] = np.arange(len(subwords))
-    text, subword, shares = map(np.concatenate, zip(*_shares(texts, row_of >= 0), strict=True))
     # Each embedding is learned in a unit of its own, so that weight decay holds back the less telling ones more.
     units = _GREATEST_UNIT * gains / gains.max(initial=1)
-    inputs = np.zeros((len(texts), len(subwords)), np.float32)
-    inputs[text, row_of[subword]] = shares * units[row_of[subword]]
+    bags = np.zeros((len(texts), len(subwords)), np.float32)
+    for text, subword, shares in _shares(texts, row_of >= 0):
+        bags[text, row_of[subword]] = shares * units[row_of[subword]]
     importance = 1 / (2 * np.bincount(labels)[labels, None])
 
     def gradients(weights: Weights) -> Weights:
-        averages = inputs @ weights["embeddings"].astype(np.float32)
-        errors = (_softmax(averages @ weights["output"] + weights["bias"]) - np.eye(2)[labels]) * importance
-        by_average = (errors @ weights["output"].T).astype(np.float32)
+        logits = _times(bags, weights["embeddings"] @ weights["output"]) + weights["bias"]
+        errors = (_softmax(logits) - np.eye(2)[labels]) * importance
+        by_subword = _times(bags.T, errors)
         return {
-            "embeddings": inputs.T @ by_average + _WEIGHT_DECAY * weights["embeddings"],
-            "output": averages.T @ errors + _WEIGHT_DECAY * weights["output"],
+            "embeddings": by_subword @ weights["output"].T + _WEIGHT_DECAY * weights["embeddings"],
+            "output": weights["embeddings"].T @ by_subword + _WEIGHT_DECAY * weights["output"],
             "bias": errors.sum(axis=0),
         }
 
