@@ -7,6 +7,8 @@ The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` for some of th
 from __future__ import annotations
 
 import os
+from dataclasses import astuple
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,23 @@ LISTED_RULES = (
     ListedRule(BLOCK, "net", "/fr/"),
 )
 
+# What the listed rules say about each page, restated for DuckDB as a second opinion.
+LISTED_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(url, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+        regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
+    FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)
+),
+rules (rule_verdict, rule_host, rule_path) AS (VALUES {", ".join(str(astuple(rule)) for rule in LISTED_RULES)})
+SELECT page_id, host, path,
+    arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+    arg_max(rule_verdict, length(rule_host || rule_path)) AS verdict
+FROM parts
+LEFT JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
+
 # The documents whose labels each classifier never sees, so that its accuracy can be measured on them.
 QUALITY_HOLDOUT = "crc32(string(doc_id)) % 4 <=> 2"
 TOXICITY_HOLDOUT = "crc32(string(doc_id)) % 5 <=> 0"
