@@ -78,19 +78,6 @@ def fit_on_sample(
         labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label")),
         sample,
     )
-    [fitted] = drawn.repartition(1).sortWithinPartitions("rank").mapInArrow(fit_in_task, "weights binary").collect()
-    return dict(np.load(io.BytesIO(fitted.weights)))
-
-
-def minimize(weights: Weights, gradients: Callable[[Weights], Weights], n_steps: int, rate: float) -> Weights:
-    """Take ``n_steps`` steps of Adam (Kingma and Ba, 2015), with a rate that falls evenly to nothing."""
-    weights = {name: values.copy() for name, values in weights.items()}
-    means = {name: np.zeros_like(values) for name, values in weights.items()}
-    squares = {name: np.zeros_like(values) for name, values in weights.items()}
-    for step in range(1, n_steps + 1):
-        size = rate * (1 - (step - 1) / n_steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients(weights).items():
-            means[name] += 0.1 * (gradient - means[name])
-            squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8)
-    return weights
+    fitted = drawn.repartition(1).sortWithinPartitions("rank").mapInArrow(fit_in_task, "weights binary").collect()
+    # Spark runs no task for an empty sample.
+    return dict(np.load(io.BytesIO(fitted[0].weights))) if fitted else fit([], np.zeros(0, np.int64))
