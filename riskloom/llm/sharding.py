@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import offsets_of, owners
+from riskloom.llm.arrays import owners
 from riskloom.llm.frames import shuffle_partitions, store
 
 # Blocks reach their tasks by hash, which evens out only if there are several for each task.
