@@ -12,7 +12,7 @@ from riskloom.models.explanation import explain
 from riskloom.models.training import TrainedModel
 from riskloom.operators import file_profiles
 from riskloom.operators.profiling import row_counts
-from riskloom.plans import chunked, clean_layer, definitions, end_to_end, loads, staging
+from riskloom.plans import chunked, clean_layer, decisions, definitions, end_to_end, loads, multiline, staging
 from riskloom.plans.feature_layer import MODELING_TABLE, clean_tables
 from riskloom.plans.training import model_home, train_and_compare
 from riskloom.queries import features, loading, profiles, quality, scoring, streams, training
@@ -48,7 +48,8 @@ def _table(spark: SparkSession, args: Namespace) -> Table:
 
 def profile_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each column's inferred type, missing share and longest value before loading."""
-    return file_profiles.profile_sources(_files(spark, args)).orderBy("source_name", "ordinal")
+    files = Delivery.in_place(spark, args.folder, args.sources)
+    return file_profiles.profile_sources(files).orderBy("source_name", "ordinal")
 
 
 def check_headers(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -58,7 +59,8 @@ def check_headers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def derive_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive table definitions from the files' values and create the tables."""
-    return definitions.create_derived_tables(_files(spark, args), Warehouse(spark, args.warehouse))
+    files = Delivery.in_place(spark, args.folder, args.sources)
+    return definitions.create_derived_tables(files, Warehouse(spark, args.warehouse))
 
 
 def smoke_load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,6 +75,21 @@ def full_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return _sizes(table, table.rejects)
 
 
+def refresh_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a table of the database that spark.riskloom.jdbc.url names by the clean records of its files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    loads.database_refresh(args.folder, Database.from_session(spark), warehouse, SOURCES[args.source])
+    accepted = warehouse[f"export.{args.source}"]
+    return _sizes(accepted, accepted.rejects)
+
+
+def load_multiline(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a typed table by the records of files whose quoted fields hold line breaks."""
+    table = _table(spark, args)
+    multiline.load_multiline_records(args.folder, table, SOURCES[args.source])
+    return _sizes(table, table.rejects)
+
+
 def load_columns(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append only some columns of the files to a typed table."""
     table = _table(spark, args)
@@ -121,6 +138,25 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return explain(model, new, labelled) if args.explain else model.predict(new)
 
 
+def train_to_decisions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit boosted trees from the clean layer, choose their cheapest cut-off and decide on the new applicants."""
+    warehouse = Warehouse(spark, args.warehouse)
+    decided = decisions.train_to_decisions(clean_tables(warehouse), warehouse, args.fp_cost, args.fn_cost)
+    return decided.where("dataset = 'test'").drop("dataset", "target", "contributions", "base_value")
+
+
+def decide(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the new applicants of the modelling table a decision and reasons, by the saved model and cut-off."""
+    warehouse = Warehouse(spark, args.warehouse)
+    policy = decisions.Policy.load(spark, model_home(warehouse, decisions.DECIDING_MODEL))
+    return policy.decide(warehouse[MODELING_TABLE].read().where("dataset = 'test'")).drop("contributions", "base_value")
+
+
+def score_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the applicants in a folder of raw files with a saved model."""
+    return decisions.score_delivery(args.folder, args.model_home, Warehouse(spark, args.warehouse))
+
+
 def watch_payments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load payment files into a typed table as they arrive, exactly once."""
     table = _table(spark, args)
@@ -166,6 +202,8 @@ ARGUMENTS = {
     "layer": {"help": "layer to move to"},
     "load_id": {"help": "name of this load; a new one empties the staging tables"},
     "model": {"help": "logistic, forest or boosted"},
+    "model_home": {"help": "folder of a saved model, such as warehouse/models/logistic"},
+    "source": {"choices": list(SOURCES), "metavar": "source", "help": "one of %(choices)s"},
     "statement": {"help": "the query"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder in which table t is t.parquet"},
@@ -173,6 +211,8 @@ ARGUMENTS = {
     "--sources": {"choices": list(SOURCES), "nargs": "+", "default": list(SOURCES), "metavar": "SOURCE"},
     "--columns": {"nargs": "+", "default": loads.FIRST_BATCH_COLUMNS, "metavar": "COLUMN"},
     "--batch-size": {"type": int, "default": chunked.BATCH_SIZE},
+    "--fp-cost": {"type": int, "default": 1, "help": "cost of refusing a good applicant"},
+    "--fn-cost": {"type": int, "default": 5, "help": "cost of approving a defaulter"},
     "--every": {"help": 'keep watching at this interval, such as "30 seconds"'},
     "--explain": {"action": "store_true", "help": "add each input's contribution"},
 }
@@ -183,6 +223,8 @@ COMMANDS = {
     derive_tables: "folder warehouse --sources",
     smoke_load: "folder --source",
     full_refresh: "folder warehouse table --source",
+    refresh_database: "folder warehouse --source",
+    load_multiline: "folder warehouse table source",
     load_columns: "folder warehouse table --source --columns",
     append_files: "folder warehouse table --source",
     stage: "folder warehouse --sources",
@@ -191,6 +233,9 @@ COMMANDS = {
     build: "folder warehouse",
     train: "warehouse",
     predict: "warehouse model --explain",
+    train_to_decisions: "warehouse --fp-cost --fn-cost",
+    decide: "warehouse",
+    score_delivery: "folder warehouse model_home",
     watch_payments: "folder warehouse table --every",
     move: "warehouse table layer",
     compact: "warehouse table",

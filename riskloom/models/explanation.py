@@ -37,13 +37,18 @@ def trees_of(spark: SparkSession, model: TrainedModel) -> TreeEnsemble:
     return TreeEnsemble.from_saved_nodes(spark.read.parquet(f"{model.folder}/predictor/data"), slots, weights)
 
 
+def _with_slots(model: TrainedModel, applicants: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, the ``probability``, and a column for each prepared slot."""
+    slots = [f"_prepared[{slot}] AS {_slot_name(slot)}" for slot in range(model.predictor.numFeatures)]
+    predicted = model.predict(applicants.withColumn("_prepared", model.preparation.array()), [*keep, "_prepared"])
+    return predicted.selectExpr("*", *slots)
+
+
 def _explained(model: TrainedModel, applicants: DataFrame, contributions: Column, base_value: float) -> DataFrame:
     """One row per applicant and input. ``contributions`` is an array over the prepared slots, by name."""
-    slots = [f"_prepared[{slot}] AS {_slot_name(slot)}" for slot in range(model.predictor.numFeatures)]
-    predicted = model.predict(applicants.withColumn("_prepared", model.preparation.array()), [APPLICANT, "_prepared"])
     parts = F.posexplode_outer(contributions).alias("position", "contribution")
     return (
-        predicted.selectExpr("*", *slots)
+        _with_slots(model, applicants, [APPLICANT])
         .select(APPLICANT, "probability", parts)
         .withColumns({"feature": name_at(list(model.preparation.slots)), "base_value": F.lit(base_value)})
         .select(APPLICANT, "feature", "contribution", "base_value", "probability")
@@ -68,6 +73,18 @@ def explain_trees(model: TrainedModel, applicants: DataFrame) -> DataFrame:
     return _explained(model, applicants, tree_shap.contributions(trees, groups), tree_shap.base_value(trees))
 
 
+def tree_contributions(model: TrainedModel, applicants: DataFrame, keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
+    """:func:`explain_trees` in one row per applicant, with the ``contributions`` in the order of the inputs' names."""
+    trees = trees_of(applicants.sparkSession, model)
+    groups = [list(map(_slot_name, slots)) for _, slots in sorted(model.preparation.slots.items())]
+    return _with_slots(model, applicants, keep).select(
+        *keep,
+        "probability",
+        tree_shap.contributions(trees, groups).alias("contributions"),
+        F.lit(tree_shap.base_value(trees)).alias("base_value"),
+    )
+
+
 def explain_logistic(model: TrainedModel, applicants: DataFrame, population: DataFrame) -> DataFrame:
     """Shapley values of a trained logistic model against a population, in log-odds, per applicant and input."""
     prepared = population.select(model.preparation.vector())

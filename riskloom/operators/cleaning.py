@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quoted, sql_texts
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.validation import VERDICT, invalid_rows, judge_keys, type_rows, valid_rows
+from riskloom.operators.validation import RAW, VERDICT, invalid_rows, judge_keys, type_rows, valid_rows
 from riskloom.schemas import TableSpec
 from riskloom.sources.storage import materialize
 
@@ -23,7 +23,8 @@ class Cleaned(NamedTuple):
     """The clean rows of a table and the verdicts on the others.
 
     ``clean`` has the typed columns and the row ids. ``verdicts`` has the ids, ``reason``, ``bad_columns``
-    and ``n_records``, the number of input rows that each verdict stands for.
+    and ``n_records``, the number of input rows that each verdict stands for. If the input has
+    :data:`RAW`, so have the verdicts on invalid rows.
     """
 
     clean: DataFrame
@@ -54,7 +55,7 @@ def _separate(judged: DataFrame, spec: TableSpec, ids: Sequence[str]) -> Cleaned
     """Parsing is the costly part, so its result is stored. The key check then reads and shuffles only keys."""
     judged = materialize(judged)
     valid = valid_rows(judged)
-    verdicts = [invalid_rows(judged).selectExpr(*ids, *VERDICT, "1L AS n_records")]
+    verdicts = [invalid_rows(judged).selectExpr(*ids, *_verdict_columns(judged), "1L AS n_records")]
     if spec.merge_copies:
         surplus = [f"'{EXACT_COPY}' AS reason", "_n_copies - 1 AS n_records"]
         verdicts.append(valid.where("_n_copies > 1").selectExpr(*ids, *surplus))
@@ -69,10 +70,15 @@ def _separate(judged: DataFrame, spec: TableSpec, ids: Sequence[str]) -> Cleaned
 def _merge_copies(typed: DataFrame, spec: TableSpec, ids: Sequence[str]) -> DataFrame:
     """Collapse equal valid rows into the one with the lowest ids, counting them in ``_n_copies``."""
     own_group_if_invalid = [F.expr(f"if(reason IS NULL, NULL, {name})") for name in ids]
-    merged = typed.groupBy(*map(quoted, spec.columns), *VERDICT, *own_group_if_invalid).agg(
+    columns = [*map(quoted, spec.columns), *_verdict_columns(typed)]
+    merged = typed.groupBy(*columns, *own_group_if_invalid).agg(
         F.min(F.struct(*ids)).alias("_first"), F.count("*").alias("_n_copies")
     )
-    return merged.selectExpr("_first.*", *map(quoted, spec.columns), *VERDICT, "_n_copies")
+    return merged.selectExpr("_first.*", *columns, "_n_copies")
+
+
+def _verdict_columns(judged: DataFrame) -> list[str]:
+    return [name for name in (*VERDICT, RAW) if name in judged.columns]
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,8 +87,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rejected_rows(text_rows: DataFrame, verdicts: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The rows that have a verdict, unchanged and followed by it."""
-    return Lookup.of(verdicts, ids).join(text_rows)
+    """The rows that have a verdict, unchanged and followed by it. Only those without :data:`RAW` are looked up."""
+    lacking = Lookup.of(verdicts.where(F.isnull(RAW)).drop(RAW), ids, is_unique=True)
+    return carried_rows(verdicts, ids).unionByName(lacking.join(text_rows))
+
+
+def carried_rows(verdicts: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The rows that the verdicts carry as :data:`RAW`, followed by their verdict."""
+    return verdicts.where(F.isnotnull(RAW)).select(f"{RAW}.*", *verdicts.drop(RAW, *ids).columns)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Exact rank statistics of many numeric columns at once: quartiles, binning, drift and single-column AUC.
+"""Rank statistics of many numeric columns at once: exact quartiles, binning and drift, and estimated AUCs.
 
-All of them count the rows per column and value first, which takes care of ties and hot values, and then
+The exact ones count the rows per column and value first, which takes care of ties and hot values, and then
 rank the distinct values with :func:`running_totals`. No column is ever sorted or held by one task.
 """
 
@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.columns import name_at, outcome_counts, sum_or_zero
+from riskloom.functions.columns import is_default, name_at, outcome_counts, quoted, sql_array, sql_doubles, sum_or_zero
 from riskloom.functions.metrics import auc
-from riskloom.operators.frames import cells_by_type, every_position, union_all
+from riskloom.operators.frames import cells_by_type, elements, every_position, union_all
 from riskloom.operators.running import running_totals
 from riskloom.schemas import TARGET
 
 N_BINS = 10
 
+# An AUC is estimated from 2 ** _AUC_HALVINGS - 1 cut points, each off by at most 1 / _AUC_ACCURACY in rank.
+_AUC_HALVINGS = 8
+_AUC_ACCURACY = 1000
+
 # Added to every count before shares are compared, so that an empty cell has a finite logarithm.
 SMOOTHING = 0.5
 
@@ -129,10 +133,25 @@ def population_drift(train: DataFrame, test: DataFrame, names: Sequence[str]) ->
 
 
 def feature_auc(applicants: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ROC-AUC of each column taken as a score, over the applicants who have a value in it."""
-    counts = union_all(_value_counts(applicants, names, outcome_counts(), [TARGET])).dropna(subset="value")
+    """The ROC-AUC of each column taken as a score, within 0.003, over the applicants who have a value in it.
+
+    A sketch of the defaults' values gives cut points. Each is a bin of its own, so heavy ties are counted exactly,
+    and the values between two of them form one. Only pairs within such a bin are misjudged, each by a half, and it
+    holds at most 0.6% of the defaults. Values are compared as doubles. The counts of applicants are exact.
+    """
+    numbers = sql_array(f"double({quoted(name)})" for name in names)
+    values = elements(applicants, numbers, [TARGET]).where("value IS NOT NULL")
+    shares = sql_doubles(cut / 2**_AUC_HALVINGS for cut in range(1, 2**_AUC_HALVINGS))
+    sketch = F.expr(f"array_distinct(percentile_approx(value, {shares}, {_AUC_ACCURACY})) AS cuts")
+    cuts = values.where(is_default()).groupBy("position").agg(sketch)
+
+    steps = sql_array(str(2**power) for power in reversed(range(_AUC_HALVINGS)))
+    search = f"aggregate({steps}, 0, (n, step) -> if(get(cuts, n + step - 1) < value, n + step, n)"
+    bin_no = F.expr(f"{search}, n -> 2 * n + int(get(cuts, n) <=> value)) AS bin")
+    bins = values.join(F.broadcast(cuts), "position", "left").groupBy("position", bin_no).agg(*outcome_counts())
+    n_below = F.sum("n_others").over(Window.partitionBy("position").orderBy("bin")) - F.col("n_others")
     areas = (
-        running_totals(counts, "value", ["n_others"], by=["position"])
+        bins.withColumn("n_others_below", n_below)
         .groupBy("position")
         .agg(F.sum("n_defaults").alias("n_defaults"), F.sum("n_others").alias("n_others"), auc().alias("auc"))
     )

@@ -180,12 +180,23 @@ def _last_line_needed(delivery: Delivery, n: int) -> int:
 def csv_scan(delivery: Delivery, source: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A source's well-formed records as one table, with each column's type inferred from all its values.
 
-    Names are lower-cased and missing-value tokens become null. ``columns`` keeps only the named
+    Names are lower-cased and missing-value tokens become null. ``columns`` infers and keeps only the named
     columns, in the order of the files. To read only the start of each file, see :func:`first_records`.
     """
     files = delivery.of_source(source)
-    inferred = sorted(profile_sources(files).select("ordinal", "column_name", "dtype").collect())
-    spec = TableSpec(source, {name: SCAN_TYPES[dtype] for _, name, dtype in inferred})
+    names = files.column_names.get(source, [])
     if columns is not None:
-        spec = spec.only(name.lower() for name in columns)
+        if unknown := {name.lower() for name in columns} - set(names):
+            raise ValueError(f"{source} has no column {sorted(unknown)}")
+        names = [name for name in names if name in map(str.lower, columns)]
+
+    values = elements(files.text_arrays({"_texts": names}), "_texts").fillna("", "value")
+    kinds = values.groupBy("position", F.expr(f"{_KIND} AS value_kind")).count()
+    statistics = kinds.groupBy("position").agg(
+        F.max("value_kind").alias("kind"),
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.col("value_kind") != _MISSING, F.col("count"))).alias("n_present"),
+    )
+    dtypes = dict(statistics.selectExpr("position", _DTYPE).collect())
+    spec = TableSpec(source, {name: SCAN_TYPES[dtypes.get(place, "float64")] for place, name in enumerate(names)})
     return parse_columns(files.text_arrays(array_layout(spec)), spec)

@@ -32,18 +32,6 @@ def tally(parts: Iterable[DataFrame], by: str, measures: Sequence[str]) -> DataF
     return union_all(padded).groupBy(by).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def within_ranges_of(stored: DataFrame, arrived: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The stored rows that lie between the least and the greatest arrived value in each named column.
-
-    Only these can match an arrival, and Parquet statistics let the scan skip the rest of the table.
-    """
-    ranges = arrived.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in names]).first()
-    for name, bounds in zip(names, ranges):
-        lowest, highest = (F.lit(bound).cast(stored.schema[name].dataType) for bound in bounds)
-        stored = stored.where(F.col(name).between(lowest, highest))
-    return stored
-
-
 def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add costly columns, given as ``name: SQL``, so that a later filter doesn't compute them a second time.
 

@@ -22,18 +22,20 @@ class Lookup:
     """A side table that has been computed once and measured.
 
     If it is small it is broadcast, and the large table isn't shuffled at all. Otherwise both sides are
-    shuffled, with the rows of each hot key spread over all partitions.
+    shuffled, with the rows of each hot key spread over all partitions. No key can be hot, and none is looked
+    for, if the key ``is_unique`` in the large table.
     """
 
     rows: DataFrame
     keys: list[str]
     is_small: bool
+    is_unique: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    def of(cls, rows: DataFrame, keys: Sequence[str], is_unique: bool = False) -> Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         stored, n_bytes = materialize_and_measure(rows)
-        return cls(stored, list(keys), n_bytes <= limit)
+        return cls(stored, list(keys), n_bytes <= limit, is_unique)
 
     def select(self, *expressions: str) -> Lookup:
         """The keys with other SQL expressions, which shouldn't be much wider than the measured columns."""
@@ -46,6 +48,8 @@ class Lookup:
         """Join ``facts`` to the side table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if self.is_unique:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
         hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]

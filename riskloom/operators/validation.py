@@ -20,6 +20,9 @@ from riskloom.schemas import TEXT, TIMESTAMP, TableSpec
 
 VERDICT = ["reason", "bad_columns"]
 
+# An optional column with a row as it was delivered. Typing keeps it on invalid rows, so that they needn't be fetched.
+RAW = "_raw"
+
 
 def array_layout(spec: TableSpec) -> dict[str, list[str]]:
     """The arrays into which the columns of ``spec`` are packed, one per type."""
@@ -118,10 +121,17 @@ def type_rows(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -
 
     Missing and unfit values become null. ``reason`` is null for a valid row, and otherwise the first
     that applies of ``missing_required``, ``bad_number``, ``bad_timestamp`` and ``too_long``.
-    ``bad_columns`` names every column at fault, in table order.
+    ``bad_columns`` names every column at fault, in table order. :data:`RAW`, if given, is null for a valid row.
     """
-    parsed = evaluate_once(_parse(text_rows, spec, keep), _faults(spec))
-    return parsed.selectExpr(*keep, *_typed_columns(spec), *_verdict(spec))
+    raw = [RAW] if RAW in text_rows.columns else []
+    parsed = evaluate_once(_parse(text_rows, spec, [*keep, *raw]), _faults(spec))
+    if_invalid = [f"if(size(_absent) + size(_unfit) > 0, {name}, NULL) AS {name}" for name in raw]
+    return parsed.selectExpr(*keep, *_typed_columns(spec), *_verdict(spec), *if_invalid)
+
+
+def with_raw_rows(text_rows: DataFrame) -> DataFrame:
+    """Add each row as a whole as :data:`RAW`."""
+    return text_rows.selectExpr("*", f"struct(*) AS {RAW}")
 
 
 def judge_keys(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -143,7 +153,7 @@ def with_unfit_values(text_rows: DataFrame, spec: TableSpec, keep: Sequence[str]
 
 def valid_rows(judged: DataFrame) -> DataFrame:
     """The rows that passed, without their verdict."""
-    return judged.where("reason IS NULL").drop(*VERDICT)
+    return judged.where("reason IS NULL").drop(*VERDICT, RAW)
 
 
 def invalid_rows(judged: DataFrame) -> DataFrame:

@@ -1,25 +1,35 @@
-"""Loading large files into staging in batches, so that a stopped load resumes where it left off."""
+"""Loading large files into staging in batches, so that a stopped load resumes where it left off.
+
+The unit of a load is one batch of one file, which counts as stored once the ledger has its row. A Spark job per
+batch would leave a cluster idle, so batches are written in waves of a fixed size, however large the delivery is.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import text_array
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
 from riskloom.plans.staging import MALFORMED
-from riskloom.schemas import SCHEMAS
+from riskloom.schemas import SCHEMAS, SOURCES, TEXT
 from riskloom.sources.deliveries import FILE_NAME, LINE_NO, Delivery
-from riskloom.sources.warehouse import Step, Warehouse
+from riskloom.sources.storage import materialize
+from riskloom.sources.warehouse import Step, Warehouse, conform
 
 BATCH_NO = "_batch_no"
 BATCH_SIZE = 50_000
+BATCHES_PER_WAVE = 2_000
 LEDGER = "staging.load_batches"
 
+# The batch size and the sources of the load that staging holds.
+CURRENT_LOAD = "staging.current_load"
+
+_BATCH = ["file_name", BATCH_NO]
 _ORIGIN_SCHEMA = f"{FILE_NAME} string, {LINE_NO} bigint, {BATCH_NO} bigint"
 _MALFORMED_SCHEMA = f"{SCHEMAS['landing_lines']}, {BATCH_NO} bigint, reason string"
 _LEDGER_SCHEMA = """
@@ -29,43 +39,67 @@ _LEDGER_SCHEMA = """
 
 
 def chunked_load(
-    delivery: Delivery, warehouse: Warehouse, load_id: str, batch_size: int = BATCH_SIZE, max_commits: int = 8
+    delivery: Delivery,
+    warehouse: Warehouse,
+    load_id: str,
+    batch_size: int = BATCH_SIZE,
+    batches_per_wave: int = BATCHES_PER_WAVE,
 ) -> DataFrame:
     """Stage all sources in batches of ``batch_size`` records per file, and return the ledger of batches.
 
-    A new ``load_id`` empties the staging tables first. Calling again with the same id, files and settings
-    skips what has been committed and finishes the rest.
-
-    All files advance together: the first commit holds every file's first batch, the next one the second,
-    and so on. Each commit is a Spark job of its own, so where the longest file has more than
-    ``max_commits`` batches, consecutive ones share a commit. A batch is never split between commits.
+    A new ``load_id`` first empties the staging tables of all sources, delivered or not. Calling again with the same
+    id loads the batches that the ledger lacks, also those of files that have been added. It is an error if the
+    batch size has changed, or if a stored batch now has another number of records.
     """
+    is_resumed = warehouse[CURRENT_LOAD].has_taken(Step(load_id))
+    _prepare_tables(warehouse, delivery.column_names, load_id, batch_size)
     blocks = _batch_starts(delivery, batch_size)
     batch_no = f"first_batch + if(line_no >= next_batch_line, 1, 0) AS {BATCH_NO}"
     lines = blocks.join(delivery.lines.select("*", _block(batch_size))).selectExpr(*delivery.lines.columns, batch_no)
 
-    ledger = warehouse[LEDGER]
-    schemas = {LEDGER: _LEDGER_SCHEMA, MALFORMED: _MALFORMED_SCHEMA}
-    for source, columns in delivery.column_names.items():
-        schemas[f"staging.{source}"] = ", ".join([_ORIGIN_SCHEMA, *(f"{quoted(name)} string" for name in columns)])
-    for name, schema in schemas.items():
-        warehouse[name].truncate(StructType.fromDDL(schema), Step(load_id))
-
-    for batches in _commits(blocks.rows, max_commits):
-        step = Step(load_id, batches[0])
-        if ledger.has_taken(step):
-            continue
-        sources, *line_numbers = _extent(blocks.rows, batches)
-        # Unlike the filter on batches, the one on line numbers reaches the scan.
-        in_commit = F.col(BATCH_NO).between(*batches)
-        part = delivery.with_lines(lines.where(in_commit & F.col("line_no").between(*line_numbers)))
-        tables = {
-            f"staging.{source}": part.of_source(source).text_table(delivery.column_names[source], keep=[BATCH_NO])
-            for source in sources
-        }
-        warehouse.append_all({**tables, MALFORMED: part.malformed()}, step)
-        ledger.append(_ledger(warehouse, sources, in_commit), step)
-    return ledger.read()
+    pending = _planned_batches(blocks.rows)
+    if is_resumed:
+        pending = _not_in_ledger(pending, warehouse[LEDGER].read())
+    for wave, extent in _waves(materialize(pending), batches_per_wave):
+        part = delivery.with_lines(_in_wave(lines, wave, extent))
+        tables = {MALFORMED: part.malformed()}
+        for source in extent.sources:
+            tables[f"staging.{source}"] = part.of_source(source).text_table(delivery.column_names[source], [BATCH_NO])
+        if is_resumed:
+            tables = {name: _not_stored(rows, warehouse[name].read(), wave, extent) for name, rows in tables.items()}
+        warehouse.append_all(tables)
+        warehouse[LEDGER].append(_ledger(warehouse, wave, extent))
+    return warehouse[LEDGER].read()
+
+
+def _prepare_tables(warehouse: Warehouse, columns: Mapping[str, Sequence[str]], load_id: str, batch_size: int) -> None:
+    """Empty staging if the load is new, note its settings, and give each source a table with its ``columns``."""
+    current = warehouse[CURRENT_LOAD]
+    earlier_size, sources = current.read().first() if current.exists() else (None, [])
+    if not current.has_taken(Step(load_id)):
+        if current.exists():
+            # From here on the earlier load can't be resumed, but its sources stay known until they are emptied.
+            current.replace(current.read())
+        for table in (warehouse[f"staging.{source}"] for source in {*SOURCES, *sources, *columns}):
+            if table.exists():
+                table.truncate(_with_columns(StructType.fromDDL(_ORIGIN_SCHEMA), columns.get(table.short_name, [])))
+        warehouse[MALFORMED].truncate(StructType.fromDDL(_MALFORMED_SCHEMA))
+        warehouse[LEDGER].truncate(StructType.fromDDL(_LEDGER_SCHEMA))
+        sources = []
+    elif earlier_size != batch_size:
+        raise ValueError(f"load {load_id!r} was begun with batches of {earlier_size} records, not {batch_size}")
+
+    settings = [F.lit(batch_size).alias("batch_size"), text_array(sorted({*sources, *columns})).alias("sources")]
+    current.replace(warehouse.spark.range(1, numPartitions=1).select(*settings), Step(load_id))
+    for source, names in columns.items():
+        table = warehouse[f"staging.{source}"]
+        table.create(_with_columns(StructType.fromDDL(_ORIGIN_SCHEMA), names))
+        if (wider := _with_columns(table.schema, names)) != table.schema:
+            table.replace(conform(table.read(), wider))
+
+
+def _with_columns(schema: StructType, names: Sequence[str]) -> StructType:
+    return StructType([*schema, *(StructField(name, TEXT) for name in names if name not in schema.names)])
 
 
 def _block(batch_size: int) -> Column:
@@ -85,35 +119,82 @@ def _batch_starts(delivery: Delivery, batch_size: int) -> Lookup:
     n_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
     starts = blocks.join(sizes.withColumn("n_before", n_before), block).selectExpr(
         *block,
+        "size",
         f"n_before DIV {batch_size} + 1 AS first_batch",
-        f"(n_before + size - 1) DIV {batch_size} + 1 AS last_batch",
-        f"get(line_numbers, int({batch_size} - n_before % {batch_size})) AS next_batch_line",
+        f"int(least(size, {batch_size} - n_before % {batch_size})) AS n_in_first",
+        "get(line_numbers, n_in_first) AS next_batch_line",
         "element_at(line_numbers, -1) AS last_line",
     )
     return Lookup.of(starts, block)
 
 
-def _commits(blocks: DataFrame, max_commits: int) -> list[tuple[int, int]]:
-    """The first and the last batch of each commit."""
-    n_batches = blocks.agg(F.max("last_batch")).first()[0] or 0
-    per_commit = max(1, math.ceil(n_batches / max_commits))
-    return [(first, first + per_commit - 1) for first in range(1, n_batches + 1, per_commit)]
-
-
-def _extent(blocks: DataFrame, batches: tuple[int, int]) -> Row:
-    """The sources that have any of the batches, and bounds on the batches' line numbers."""
-    touched = blocks.where(f"last_batch >= {batches[0]} AND first_batch <= {batches[1]}")
-    return touched.selectExpr("sort_array(collect_set(source_name))", "min(block)", "max(last_line)").first()
+def _planned_batches(blocks: DataFrame) -> DataFrame:
+    """Each batch with its ``n_records`` and bounds on its line numbers."""
+    shares = f"stack(2, first_batch, n_in_first, first_batch + 1, size - n_in_first) AS ({BATCH_NO}, n_records)"
+    return (
+        blocks.selectExpr("*", shares)
+        .where("n_records > 0")
+        .groupBy("source_name", *_BATCH)
+        .agg(F.sum("n_records").alias("n_records"), F.min("block").alias("low"), F.max("last_line").alias("high"))
+    )
 
 
-def _ledger(warehouse: Warehouse, sources: list[str], in_commit: Column) -> DataFrame:
-    """What the staging tables really hold of each batch in a commit."""
+def _not_in_ledger(planned: DataFrame, ledger: DataFrame) -> DataFrame:
+    stored = ledger.selectExpr("file_name", f"batch_no AS {BATCH_NO}", "n_rows + n_malformed AS n_stored")
+    compared = planned.join(stored, _BATCH, "left")
+    if changed := compared.where("n_stored != n_records").first():
+        raise ValueError(f"{changed.file_name} has changed since its batch {changed[BATCH_NO]} was stored")
+    return compared.where("n_stored IS NULL").drop("n_stored")
+
+
+def _waves(pending: DataFrame, batches_per_wave: int) -> Iterator[tuple[DataFrame, Row]]:
+    """The batches in file order, a wave at a time, with the wave's sources and its bounds on names and lines."""
+    remaining = pending
+    while True:
+        wave = remaining.orderBy(*_BATCH).limit(batches_per_wave)
+        extent = wave.selectExpr(
+            "sort_array(collect_set(source_name)) AS sources",
+            "array(min(file_name), max(file_name)) AS file_names",
+            "array(min(low), max(high)) AS line_numbers",
+            f"max(struct(file_name, {BATCH_NO})).{BATCH_NO} AS last_batch",
+            "count(*) AS n_batches",
+        ).first()
+        if extent.n_batches:
+            yield wave.select(*_BATCH), extent
+        if extent.n_batches < batches_per_wave:
+            return
+        file_name, last_file = F.col("file_name"), extent.file_names[1]
+        is_later_batch = (file_name == last_file) & (F.col(BATCH_NO) > extent.last_batch)
+        remaining = pending.where((file_name > last_file) | is_later_batch)
+
+
+def _in_wave(lines: DataFrame, wave: DataFrame, extent: Row) -> DataFrame:
+    """The lines of a wave's batches. Unlike the join, the bounds reach the scan."""
+    near = lines.where(F.col("file_name").between(*extent.file_names) & F.col("line_no").between(*extent.line_numbers))
+    return near.join(F.broadcast(wave), _BATCH, "left_semi")
+
+
+def _origins(stored: DataFrame) -> DataFrame:
+    """The file, line and batch of staged rows or malformed lines."""
+    place = [FILE_NAME, LINE_NO] if FILE_NAME in stored.columns else ["file_name", "line_no"]
+    return stored.select(*place, BATCH_NO)
+
+
+def _not_stored(rows: DataFrame, stored: DataFrame, wave: DataFrame, extent: Row) -> DataFrame:
+    """Leave out the batches that reached a table in a wave that stopped before its ledger rows."""
+    held = _in_wave(_origins(stored).toDF("file_name", "line_no", BATCH_NO), wave, extent).select(*_BATCH).distinct()
+    batch = [_origins(rows).columns[0], BATCH_NO]
+    return rows.join(F.broadcast(held.toDF(*batch)), batch, "left_anti")
+
+
+def _ledger(warehouse: Warehouse, wave: DataFrame, extent: Row) -> DataFrame:
+    """What the staging tables really hold of each batch in a wave."""
     stored = [warehouse[MALFORMED].read()]
-    for source in sources:
-        origins = warehouse[f"staging.{source}"].read().select(FILE_NAME, LINE_NO, BATCH_NO, F.lit(source))
-        stored.append(origins.toDF("file_name", "line_no", BATCH_NO, "source_name"))
-    batches = union_all(stored).where(in_commit).groupBy("file_name", F.col(BATCH_NO).alias("batch_no"), "source_name")
-    return batches.agg(
+    for source in extent.sources:
+        origins = _origins(warehouse[f"staging.{source}"].read()).toDF("file_name", "line_no", BATCH_NO)
+        stored.append(origins.withColumn("source_name", F.lit(source)))
+    lines = _in_wave(union_all(stored), wave, extent)
+    return lines.groupBy("file_name", F.col(BATCH_NO).alias("batch_no"), "source_name").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
         F.count_if(F.col("reason").isNull()).alias("n_rows"),

@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted, sql_text
-from riskloom.operators.cleaning import EXACT_COPY, REPEATED_KEY, clean_table, latest_versions, rejected_rows
-from riskloom.operators.frames import tally
+from riskloom.operators.cleaning import (
+    EXACT_COPY,
+    REPEATED_KEY,
+    carried_rows,
+    clean_table,
+    latest_versions,
+    rejected_rows,
+)
+from riskloom.operators.frames import tally, union_all
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.partitioning import spread
-from riskloom.operators.validation import VERDICT, invalid_rows, type_rows, valid_rows
+from riskloom.operators.validation import RAW, VERDICT, type_rows, valid_rows, with_raw_rows
 from riskloom.plans.staging import MALFORMED, stage_sources
 from riskloom.schemas import APPLICATION_TRAIN, HISTORIES, TableSpec
 from riskloom.session import run_concurrently
+from riskloom.sources.constraints import Constraints
 from riskloom.sources.deliveries import ORIGIN, Delivery
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import materialize, short_lived_scratch
 from riskloom.sources.warehouse import Step, Table, Warehouse
 
 # Of two staged versions of an application, the later one in this order is the newer.
@@ -30,8 +39,9 @@ def write_clean_table(
     staged: DataFrame, spec: TableSpec, ids: Sequence[str], table: Table, step: Step | None = None
 ) -> None:
     """Replace ``table`` by the clean rows of a text table, and ``<table>_rejects`` by the others, unchanged."""
-    clean, verdicts = clean_table(spread(staged, *ids), spec, ids)
-    table.warehouse.replace_all({table.rejects.name: rejected_rows(staged, verdicts, ids), table.name: clean}, step)
+    with short_lived_scratch(table.spark):
+        clean, verdicts = clean_table(with_raw_rows(spread(staged, *ids)), spec, ids)
+        table.warehouse.replace_all({table.rejects.name: rejected_rows(staged, verdicts, ids), table.name: clean}, step)
 
 
 def clean_source(warehouse: Warehouse, spec: TableSpec, step: Step | None = None) -> None:
@@ -76,8 +86,35 @@ def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Seq
 
 def split_versions(staged: DataFrame, spec: TableSpec = APPLICATION_TRAIN) -> tuple[DataFrame, DataFrame]:
     """The valid staged rows, typed, and the invalid ones, unchanged and with a reason."""
-    typed = materialize(type_rows(spread(staged, "row_id"), spec, VERSION_ORDER))
-    return valid_rows(typed), rejected_rows(staged, invalid_rows(typed).select("row_id", *VERDICT), ["row_id"])
+    typed = materialize(type_rows(with_raw_rows(spread(staged, "row_id")), spec, VERSION_ORDER))
+    return valid_rows(typed), carried_rows(typed.select(RAW, *VERDICT), [])
+
+
+def insert_staged(staged: DataFrame, table: Table) -> DataFrame:
+    """Offer text rows to a table, which accepts or refuses each by its own constraints, as if in ``row_id`` order.
+
+    Returns each ``row_id`` with its typed key and ``outcome``: ``inserted``, ``key_taken`` or why the row is
+    invalid. A refused row takes no key. The refusals are also added to ``<table>_refused_rows``.
+    """
+    spec = table.constraints.spec(table.short_name, table.schema)
+    keys = list(spec.key) or ["row_id"]
+    given = {name.lower() for name in staged.columns}
+    padded = staged.selectExpr("*", *[f"string(NULL) AS {quoted(name)}" for name in spec.columns if name not in given])
+    typed = materialize(type_rows(spread(padded, "row_id"), spec, ["row_id"]))
+
+    claims = valid_rows(typed).select(*keys, "row_id")
+    if spec.key:
+        claims = union_all([claims, table.read().select(*keys)])
+    # A stored row claims its key without a row id, and leaves no winner among the new ones.
+    winner = F.when(F.count("row_id") == F.count("*"), F.min("row_id")).alias("_winner")
+    contested = claims.groupBy(*keys).agg(winner, F.count("*").alias("_n_claims")).where("_n_claims > 1")
+    outcome = "coalesce(reason, if(_n_claims IS NULL OR row_id <=> _winner, 'inserted', 'key_taken'))"
+    judged = Lookup.of(contested, keys).join(typed, "left").withColumn("outcome", F.expr(outcome))
+
+    refused = judged.where("outcome != 'inserted'").select("row_id", *spec.key, "outcome", "bad_columns")
+    inserted = judged.where("outcome = 'inserted'").selectExpr(*map(quoted, spec.columns))
+    table.warehouse.append_all({f"{table.name}_refused_rows": refused, table.name: inserted})
+    return judged.select("row_id", *spec.key, "outcome")
 
 
 def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION_TRAIN) -> DataFrame:
@@ -86,7 +123,7 @@ def upsert_staged(staged: DataFrame, table: Table, spec: TableSpec = APPLICATION
     Invalid rows replace those in ``<table>_rejects``. Returns each merged key with its ``merge_action``,
     ``inserted`` or ``updated``, and the ``row_id`` of the version that won.
     """
-    table.create(spec.schema)
+    table.create(spec.schema, Constraints.of(spec))
     keys = list(spec.key)
     stored_keys = table.read().selectExpr(*keys, "'updated' AS merge_action")
     valid, rejects = split_versions(staged, spec)

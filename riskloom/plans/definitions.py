@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructField, StructType
 
 from riskloom.operators.file_profiles import STORED_TYPES, derive_definitions
+from riskloom.schemas import MAX_TEXT_LENGTH
 from riskloom.sources import storage
+from riskloom.sources.constraints import Constraints
 from riskloom.sources.deliveries import Delivery
 from riskloom.sources.warehouse import Warehouse
 
@@ -39,5 +41,7 @@ def create_derived_tables(delivery: Delivery, warehouse: Warehouse, layer: str =
         location = storage.next_numbered(warehouse.spark, f"{warehouse.root}/definitions/{source}")
         storage.write_text(warehouse.spark, f"{location}.sql", create_table_statement(source, columns))
         schema = StructType([StructField(column.column_name, STORED_TYPES[column.sql_type]) for column in columns])
-        warehouse[f"{layer}.{source}"].create(schema)
+        key = [column.column_name for column in columns if column.column_rule == "PRIMARY KEY"]
+        required = [column.column_name for column in columns if column.column_rule == "NOT NULL"]
+        warehouse[f"{layer}.{source}"].create(schema, Constraints(key, required, MAX_TEXT_LENGTH))
     return stored.read()

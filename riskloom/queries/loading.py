@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.features.application import application_features
 from riskloom.operators import cleaning, file_profiles, projections
+from riskloom.operators.frames import union_labelled
 from riskloom.operators.profiling import row_count, row_counts
 from riskloom.plans import chunked, clean_layer, loads
 from riskloom.queries.layout import listed_applicant, listed_attributes
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN, BUREAU, SOURCES
+from riskloom.sources.constraints import Constraints
 from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.jdbc import Database
 from riskloom.sources.tables import read_table
@@ -34,6 +36,14 @@ def _stored_applicants(spark: SparkSession, data_dir: str, layer: str) -> Table:
     return table
 
 
+def _constrained_applicants(spark: SparkSession, data_dir: str) -> Table:
+    """A table that keeps the applicants' key, required label and text limit, with the applicants who meet them."""
+    table, constraints = Warehouse.temporary(spark)[f"staging.{APPLICANTS}"], Constraints.of(APPLICATION_TRAIN)
+    table.create(APPLICATION_TRAIN.schema, constraints)
+    table.append(read_table(spark, data_dir, APPLICANTS).where(constraints.fault(table.schema).isNull()))
+    return table
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivered file's header differs from its table's definition."""
     return file_profiles.header_drift(_delivery(spark, data_dir), SOURCES)
@@ -151,13 +161,27 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applicant table after it has been emptied and refilled with the new applicants, who have no label."""
-    table = _stored_applicants(spark, data_dir, "staging")
+    """The applicant table after it has been emptied, keeping its rules, and refilled with the clean staged rows."""
+    table = _constrained_applicants(spark, data_dir)
     table.truncate()
-    table.append(read_table(spark, data_dir, "application_test"))
+    staged = read_table(spark, data_dir, "application_staged")
+    table.append(cleaning.clean_table(staged, APPLICATION_TRAIN, ["row_id"]).clean.drop("row_id"))
     return table.read().select(*listed_applicant())
 
 
+def enforce_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the applicant table's own rules make of each staged row, after a move and again after emptying it."""
+    table = _constrained_applicants(spark, data_dir).move_to("clean")
+
+    def offer_staged_rows() -> DataFrame:
+        outcomes = clean_layer.insert_staged(read_table(spark, data_dir, "application_staged"), table)
+        return outcomes.withColumn("n_stored", row_count(table.read()).scalar())
+
+    moved = offer_staged_rows()
+    table.truncate()
+    return union_labelled({"moved": moved, "emptied": offer_staged_rows()}, "phase")
+
+
 def jdbc_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The applicant table as read back from a relational database that it was appended to."""
     database = database or Database.from_session(spark, or_in_memory=True)

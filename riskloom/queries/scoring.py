@@ -67,6 +67,14 @@ def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_bands(_scorecard_scores(spark, data_dir))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored model's scores of new applicants have drifted from those of the training population."""
+    models = {"scorecard": stored_scorecard(spark, data_dir), "model_trees": stored_trees(spark, data_dir)}
+    train, test = read_tables(spark, data_dir, ["application_train", "application_test"]).values()
+    unlabelled = test.withColumn(TARGET, F.lit(None))
+    return evaluation.score_drift(scoring.score_with_each(models, train), scoring.score_with_each(models, unlabelled))
+
+
 def segment_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scorecard's errors and ranking quality differ between groups of applicants."""
     return evaluation.segment_error_rates(_scorecard_scores(spark, data_dir, *SEGMENTS), SEGMENTS)

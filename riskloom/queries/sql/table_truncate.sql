@@ -1 +1 @@
-SELECT sk_id_curr, NULL::SMALLINT AS target, $listed FROM application_test
+SELECT * EXCLUDE (row_id) FROM ($clean_applications)

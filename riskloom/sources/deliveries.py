@@ -58,9 +58,23 @@ class Delivery:
     @classmethod
     def from_text_scan(cls, text: DataFrame, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
         """:meth:`from_folder` for a scan that is given, such as a micro-batch of newly arrived files."""
-        lines = _number_lines(text, folder, list(sources))
+        lines = numbered_lines(text, folder, list(sources))
         return cls(lines, _describe_files(lines.where("line_no = 1")))
 
+    @classmethod
+    def in_place(cls, spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
+        """:meth:`from_folder` without copying the files, for jobs that look only at the well-formed records.
+
+        The lines have no numbers, so a header can't be told from a repeat of it, and counts as malformed.
+        """
+        scan, file_name = _scan(spark.read.option("recursiveFileLookup", True).text(folder), folder, list(sources))
+        starts = scan.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+        parts = starts.groupBy("file_path", "source_name").agg(F.min_by("line_text", "place").alias("line_text"))
+        headers = parts.groupBy(file_name, "source_name").agg(F.min_by("line_text", "file_path").alias("line_text"))
+        no_number = F.lit(None).cast("bigint").alias("line_no")
+        lines = spread(scan, "line_text").select(file_name, no_number, "source_name", "line_text")
+        return cls(lines, _describe_files(headers.withColumn("line_no", F.lit(1).cast("bigint"))))
+
     def with_lines(self, lines: DataFrame) -> Delivery:
         """The same files with fewer lines or more columns; the headers aren't looked up again."""
         return Delivery(lines, self.files)
@@ -89,13 +103,26 @@ class Delivery:
 
         ``per_file`` adds SQL expressions over the header's lower-cased ``names``, computed once for each file.
         """
-        headers = self.files.select("header_line_no", "header", "size(names) AS n_columns", *per_file)
-        records = headers.join(self.lines).where("line_no > header_line_no AND line_text != ''")
+        headed = self._with_headers("header_line_no", "header", "size(names) AS n_columns", *per_file)
+        records = headed.where("line_no IS DISTINCT FROM header_line_no AND line_text != ''")
         well_formed = is_well_formed(*_LINE_AND_HEADER)
         reason = f"if({well_formed}, NULL, {malformed_reason(*_LINE_AND_HEADER)})"
         judged = records.selectExpr("*", f"{well_formed} AS well_formed", f"{reason} AS reason")
         return judged.drop("header_line_no", "header", "n_columns")
 
+    def _with_headers(self, *described: str) -> DataFrame:
+        """The lines with facts about their headers. Many files share few headers, which are then sent apart."""
+        if self.files.is_small:
+            return self.files.select(*described).join(self.lines)
+        header_of_file, headers = self._shared_headers
+        return headers.select(*described).join(header_of_file.join(self.lines)).drop("header_key")
+
+    @cached_property
+    def _shared_headers(self) -> tuple[Lookup, Lookup]:
+        keyed = self.files.rows.selectExpr("*", "unhex(md5(header_line_no || ',' || header)) AS header_key")
+        headers = keyed.drop("file_name", "source_name").distinct()
+        return Lookup.of(keyed.select("file_name", "header_key"), ["file_name"]), Lookup.of(headers, ["header_key"])
+
     def malformed(self) -> DataFrame:
         """The lines that can't be read as records, unchanged and with a ``reason``."""
         return self.records().where("NOT well_formed").drop("well_formed")
@@ -131,16 +158,22 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") <= latest_start).groupBy("file_name").agg(first).select("file_name", "first.*")
 
 
-def _number_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame:
+def _scan(text: DataFrame, folder: str, sources: list[str]) -> tuple[DataFrame, Column]:
+    """The lines of the sources' files with their split and ``source_name``, and the expression of a ``file_name``."""
+    file_name, source_name = _file_and_source(text.sparkSession, folder, {*SOURCES, *sources})
+    scan = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    wanted = scan.withColumn("source_name", source_name).where(F.col("source_name").isin(sources))
+    return wanted, file_name.alias("file_name")
+
+
+def numbered_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame:
     """Turn a text scan of ``folder`` into the lines of a :class:`Delivery`.
 
     Splits of a file are read in parallel, so a line's number is its place in its split plus the lines of
     the splits before. The scan is stored first, because a second one might split the files differently.
     Every later pass reads that compressed copy, and sees the same lines even if the folder changes.
     """
-    file_name, source_name = _file_and_source(text.sparkSession, folder, {*SOURCES, *sources})
-    scan = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
-    wanted = scan.withColumn("source_name", source_name).where(F.col("source_name").isin(sources))
+    wanted, file_name = _scan(text, folder, sources)
     split = ["file_path", "file_block_start"]
     placed = wanted.withColumns({"split_hash": F.xxhash64(*split), "place": F.monotonically_increasing_id()})
     landed = storage.materialize(placed)

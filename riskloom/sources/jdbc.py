@@ -1,13 +1,17 @@
-"""Appending rows to a table in a relational database, and reading it back in parallel."""
+"""Appending to or refreshing a table in a relational database, and reading it back in parallel."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from riskloom.schemas import TEXT, TableSpec
 from riskloom.session import is_local
 
 SETTINGS_PREFIX = "spark.riskloom.jdbc."
@@ -54,6 +58,35 @@ class Database:
             raise RuntimeError(f"sent {n_rows} rows to {table}, but it grew by {n_added}")
         return n_rows
 
+    def refresh(self, rows: DataFrame, table: str, spec: TableSpec) -> int:
+        """Replace all rows of a table, wholly or not at all, and return their number.
+
+        The rows go to a side table first and are counted there. One transaction then puts them in the place of the
+        earlier ones, so the table keeps its definition. An absent table is created with the rules of ``spec``.
+        """
+        spark, side_table = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        quote = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier
+        types = {quote(name): self._sql_type(spec, name) for name in spec.columns}
+        required, key = set(map(quote, [*spec.key, *spec.required])), ", ".join(map(quote, spec.key))
+        columns = [f"{name} {sql_type}{' NOT NULL' * (name in required)}" for name, sql_type in types.items()]
+        values = ", ".join(f"CAST({name} AS {sql_type})" for name, sql_type in types.items())
+
+        self._write(rows.limit(0), side_table)
+        try:
+            n_rows = self.append(rows, side_table)
+            is_absent = not self._has_table(spark, table)
+            with self._transaction(spark) as statement:
+                if is_absent:
+                    statement.execute(f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+                statement.execute(f"DELETE FROM {table}")
+                copy = f"INSERT INTO {table} ({', '.join(types)}) SELECT {values} FROM {side_table}"
+                if (n_stored := statement.executeLargeUpdate(copy)) != n_rows:
+                    raise RuntimeError(f"sent {n_rows} rows to {table}, but it took {n_stored}")
+        finally:
+            with self._transaction(spark) as statement:
+                statement.execute(f"DROP TABLE {side_table}")
+        return n_rows
+
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, as the database itself reports it."""
         query = f"SELECT CAST(COUNT(*) AS DECIMAL(19)) AS n_rows FROM {table}"
@@ -64,6 +97,36 @@ class Database:
         split = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest}
         return self._reader(spark).options(dbtable=table, numPartitions=self.max_connections, **split).load()
 
+    def _sql_type(self, spec: TableSpec, name: str) -> str:
+        if spec.types[name] != TEXT:
+            return spec.types[name].simpleString().upper().removesuffix("_NTZ")
+        if spec.max_text_length is None:
+            raise ValueError(f"{spec.name} sets no limit for the text in {name}")
+        # Derby counts a character beyond the basic plane as two.
+        return f"VARCHAR({spec.max_text_length * (2 if self.url.startswith('jdbc:derby:') else 1)})"
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends well, and rolled back otherwise."""
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _has_table(self, spark: SparkSession, table: str) -> bool:
+        try:
+            with self._transaction(spark) as statement:
+                statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_size).options(**self.options)
 

@@ -11,8 +11,8 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import count
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,11 +23,13 @@ from riskloom.functions.columns import quoted
 from riskloom.operators.frames import union_all
 from riskloom.session import run_concurrently
 from riskloom.sources import storage
+from riskloom.sources.constraints import Constraints
 
 LAYERS = ("staging", "clean", "features")
 
-# Upserts are kept beside a table and applied on reading; at this many they are folded into it.
-MAX_PENDING_UPSERTS = 8
+# Upserts are kept beside a table and applied on reading. This many of one size are merged with each other, so
+# their number stays logarithmic, and only compacting ever rewrites the rows below them.
+UPSERTS_PER_MERGE = 8
 
 
 class Step(NamedTuple):
@@ -37,22 +39,32 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class _Part(NamedTuple):
+    """Consecutive writes: appends in numbered subfolders, or upserts by ``keys`` merged into a single one."""
+
+    folder: str
+    n_writes: int
+    keys: list[str]
+
+
 @dataclass(frozen=True)
 class _Version:
     types: dict
-    folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    upsert_keys: Sequence[str] = ()
-    last_step: Sequence | None = None
+    constraints: dict = field(default_factory=dict)
+    parts: list[_Part] = field(default_factory=list)
+    steps: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def empty(cls, schema: StructType) -> _Version:
-        return cls({field.name: field.dataType.jsonValue() for field in schema.toNullable()})
+    def empty(cls, schema: StructType, constraints: Constraints = Constraints()) -> _Version:
+        return cls({column.name: column.dataType.jsonValue() for column in schema.toNullable()}, asdict(constraints))
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson({"fields": [{"name": name, "type": kind} for name, kind in self.types.items()]})
 
+    def after(self, step: Step | None) -> _Version:
+        return replace(self, steps=self.steps | dict([step])) if step else self
+
 
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
@@ -104,7 +116,7 @@ class Warehouse:
         numbers = [table._version_number() for table in pending]
         versions = run_concurrently(self.spark, lambda table: change(table, tables[table.name]), pending)
         for table, number, version in zip(pending, numbers, versions):
-            table._publish(number + 1, replace(version, last_step=step or version.last_step))
+            table._publish(number + 1, version.after(step))
 
 
 class Table:
@@ -128,39 +140,51 @@ class Table:
     def schema(self) -> StructType:
         return self._existing().schema
 
+    @property
+    def constraints(self) -> Constraints:
+        """What every write is checked against. They stay with the table when it is moved, emptied or refilled."""
+        return Constraints(**version.constraints) if (version := self._current()) else Constraints()
+
+    @property
+    def steps(self) -> dict[str, int]:
+        """The last step of each job that has written since the table was last emptied or replaced."""
+        return version.steps if (version := self._current()) else {}
+
     def exists(self) -> bool:
         return self._current() is not None
 
     def has_taken(self, step: Step | None) -> bool:
-        version = self._current() if step else None
-        if version is None or version.last_step is None:
-            return False
-        job, number = version.last_step
-        return job == step.job and number >= step.number
-
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes don't change the result."""
+        return step is not None and self.steps.get(step.job, -1) >= step.number
+
+    def read(self, by_key: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they are now; later writes don't change the result.
+
+        ``by_key`` may filter rows by their key alone. It runs at the scans, so that only its rows meet the upserts.
+        """
         version = self._existing()
-        reader = self.spark.read.schema(version.schema)
-        stored = reader.parquet(*map(self._path, version.folders))
-        if not version.upserts:
-            return stored
-        changed = _newest([reader.parquet(self._path(folder)) for folder in version.upserts], version.upsert_keys)
-        return changed.unionByName(stored.join(changed, list(version.upsert_keys), "left_anti"))
-
-    def create(self, schema: StructType) -> None:
+        rows = None
+        for keys, parts in groupby(version.parts, key=lambda part: part.keys):
+            if keys:
+                changed = _newest([by_key(self._scan(version, [part])) for part in parts], keys)
+                rows = changed.unionByName(rows.join(changed, keys, "left_anti"))
+            else:
+                appended = by_key(self._scan(version, list(parts)))
+                rows = appended if rows is None else rows.union(appended)
+        return self._scan(version, []) if rows is None else rows
+
+    def create(self, schema: StructType, constraints: Constraints = Constraints()) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self.truncate(schema)
+            self._publish(self._version_number() + 1, _Version.empty(schema, constraints))
 
     def truncate(self, schema: StructType | None = None, step: Step | None = None) -> None:
-        """Remove all rows. The definition stays, unless another ``schema`` is given."""
+        """Remove all rows. The definition stays, unless another ``schema`` is given, which has no constraints."""
         if not self.has_taken(step):
-            empty = _Version.empty(self.schema if schema is None else schema)
-            self._publish(self._version_number() + 1, replace(empty, last_step=step))
+            empty = _Version.empty(self.schema, self.constraints) if schema is None else _Version.empty(schema)
+            self._publish(self._version_number() + 1, empty.after(step))
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Make ``rows`` the table's content and definition."""
+        """Make ``rows`` the table's content and columns."""
         self.warehouse.replace_all({self.name: rows}, step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -176,7 +200,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table into one folder, which speeds up reading after many small writes."""
-        self._publish(self._version_number() + 1, self._folded())
+        self._publish(self._version_number() + 1, replace(self._existing(), parts=[self._write(self.read())]))
 
     def move_to(self, layer: str) -> Table:
         """Give the table to another layer without copying a row. The old name goes last."""
@@ -192,46 +216,64 @@ class Table:
     def register(self) -> None:
         """Make the rows as they are now available to SQL, as a view named :attr:`sql_name`."""
         version = self._existing()
-        scans = {folder: f"parquet.{quoted(self._path(folder))}" for folder in [*version.folders, *version.upserts]}
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in version.schema]
-        query = " UNION ALL ".join(f"SELECT * FROM {scans[folder]}" for folder in version.folders)
-        query = query or f"SELECT {', '.join(nulls)} LIMIT 0"
-        columns, keys = (", ".join(map(quoted, names)) for names in (version.schema.names, version.upsert_keys))
-        for folder in version.upserts:
-            unchanged = f"SELECT {columns} FROM ({query}) ANTI JOIN {scans[folder]} USING ({keys})"
-            query = f"{unchanged} UNION ALL SELECT * FROM {scans[folder]}"
+        columns = ", ".join(map(quoted, version.schema.names))
+        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in version.schema]
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+        for part in version.parts:
+            subfolders = ",".join(map(str, _subfolders(part)))
+            scan = f"parquet.{quoted(self._path(part.folder + '/{' + subfolders + '}'))}"
+            if part.keys:
+                query = f"SELECT {columns} FROM ({query}) ANTI JOIN {scan} USING ({', '.join(map(quoted, part.keys))})"
+            query = f"{query} UNION ALL SELECT * FROM {scan}"
         self.warehouse.create_layers([self.layer])
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
     def _replaced_by(self, rows: DataFrame) -> _Version:
-        return replace(_Version.empty(rows.schema), folders=[self._write(rows)])
-
-    def _folded(self) -> _Version:
-        return replace(self._replaced_by(self.read()), last_step=self._existing().last_step)
+        version = replace(_Version.empty(rows.schema, self.constraints), parts=[self._write(rows)])
+        if constraints := self.constraints:
+            constraints.check(self._scan(version, version.parts))
+        return version
 
     def _extended_by(self, rows: DataFrame) -> _Version:
         version = self._current() or _Version.empty(rows.schema)
-        if version.upserts:
-            version = self._folded()
-        folder = self._write(conform(rows, version.schema))
-        return replace(version, folders=[*version.folders, folder])
+        part = self._write(conform(rows, version.schema), *version.parts[-1:])
+        if constraints := self.constraints:
+            constraints.check(self._last_write(version, part), self.read())
+        return replace(version, parts=[*(other for other in version.parts if other.folder != part.folder), part])
 
     def _merged_with(self, rows: DataFrame, keys: list[str]) -> _Version:
         version = self._current()
-        if version is None or not version.folders:
+        if version is None or not version.parts:
             return self._extended_by(rows)
-        if len(version.upserts) >= MAX_PENDING_UPSERTS or (version.upserts and version.upsert_keys != keys):
-            version = self._folded()
-        folder = self._write(conform(rows, version.schema))
-        return replace(version, upserts=[*version.upserts, folder], upsert_keys=keys)
+        earlier, part = version.parts, self._write(conform(rows, version.schema))._replace(keys=keys)
+        if constraints := self.constraints:
+            written = self._last_write(version, part)
+            unchanged = None if constraints.key == keys else self.read().join(written, keys, "left_anti")
+            constraints.check(written, unchanged)
+
+        n_alike = UPSERTS_PER_MERGE - 1
+        while [other[1:] for other in earlier[-n_alike:]] == [part[1:]] * n_alike:
+            merged = _newest([self._scan(version, [each]) for each in [*earlier[-n_alike:], part]], keys)
+            part = _Part(self._write(merged).folder, part.n_writes * UPSERTS_PER_MERGE, keys)
+            earlier = earlier[:-n_alike]
+        return replace(version, parts=[*earlier, part])
 
     def _path(self, folder: str) -> str:
         return f"{self.warehouse.root}/{folder}"
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.layer}/{self.short_name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(folder))
-        return folder
+    def _scan(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+        paths = [self._path(f"{part.folder}/{number}") for part in parts for number in _subfolders(part)]
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
+    def _last_write(self, version: _Version, part: _Part) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(self._path(f"{part.folder}/{_subfolders(part)[-1]}"))
+
+    def _write(self, rows: DataFrame, part: _Part | None = None) -> _Part:
+        """Write rows as the next append of ``part``, or as a new part if a failed write has spoiled that place."""
+        if part is None or part.keys or storage.exists(self.spark, self._path(f"{part.folder}/{part.n_writes}")):
+            part = _Part(f"{self.layer}/{self.short_name}/{uuid.uuid4().hex}", 0, [])
+        rows.write.parquet(self._path(f"{part.folder}/{part.n_writes}"))
+        return part._replace(n_writes=part.n_writes + 1)
 
     def _version_file(self, number: int) -> str:
         return self._path(f"{self.layer}/{self.short_name}/_versions/{number:012d}.json")
@@ -249,7 +291,7 @@ class Table:
         """The newest version; none if the table was never created or has moved away."""
         if number := self._version_number():
             content = json.loads(storage.read_text(self.spark, self._version_file(number)))
-            return content and _Version(**content)
+            return content and _Version(**content | {"parts": list(map(_Part._make, content["parts"]))})
         return None
 
     def _existing(self) -> _Version:
@@ -262,6 +304,10 @@ class Table:
         storage.write_text(self.spark, self._version_file(number), json.dumps(version and asdict(version)))
 
 
+def _subfolders(part: _Part) -> range:
+    return range(1 if part.keys else part.n_writes)
+
+
 def _newest(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Each key's row from the last upsert that has it. The window sees a key once per upsert at most."""
     if len(upserts) == 1:

@@ -11,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.metrics import REFUSAL_THRESHOLD, decision_for, score_of
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.cleaning import latest_versions
-from riskloom.operators.frames import within_ranges_of
 from riskloom.operators.integrity import value_quality
-from riskloom.operators.lookup import Lookup
 from riskloom.operators.validation import type_rows
 from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN
 from riskloom.sources.warehouse import Step, Table
-from riskloom.streaming.runner import start_stream, start_upserts
+from riskloom.streaming.runner import start_stream, start_upserts, stored_rows_for
 
 
 def keep_latest_applications(staged: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -33,9 +31,7 @@ def keep_latest_applications(staged: DataFrame, table: Table, every: str | None
         table.rejects.append(rejects, step)
         versions = valid.withColumn("n_versions", F.lit(1).cast("bigint"))
         if table.exists():
-            concerned = Lookup.of(valid.select(APPLICANT).distinct(), [APPLICANT])
-            stored = within_ranges_of(table.read(), concerned.rows, [APPLICANT])
-            versions = versions.unionByName(concerned.join(stored, "left_semi"))
+            versions = versions.unionByName(stored_rows_for(table, valid, APPLICANT))
         table.upsert(latest_versions(versions, [APPLICANT], VERSION_ORDER), [APPLICANT], step)
 
     return start_stream(staged, table, merge, every)

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features.payments import INSTALLMENT, merge_postings
-from riskloom.operators.frames import within_ranges_of
-from riskloom.operators.validation import VERDICT, invalid_rows, valid_rows
+from riskloom.operators.validation import RAW, VERDICT, invalid_rows, valid_rows
 from riskloom.plans.loads import quarantine, type_records
 from riskloom.schemas import INSTALLMENTS_PAYMENTS as PAYMENTS
 from riskloom.sources.deliveries import ORIGIN, Delivery
 from riskloom.sources.warehouse import Step, Table
-from riskloom.streaming.runner import start_stream, start_upserts
+from riskloom.streaming.runner import start_stream, start_upserts, stored_rows_for
 
 
 def load_payment_files(
@@ -33,17 +28,17 @@ def load_payment_files(
     def load(text: DataFrame, step: Step) -> None:
         files = Delivery.from_text_scan(text, folder, [PAYMENTS.name])
         typed = type_records(files, PAYMENTS)
-        rejects = quarantine(files, invalid_rows(typed).select(*ORIGIN, *VERDICT))
-        new_rows = _not_stored_yet(valid_rows(typed).drop(*ORIGIN), table.read())
+        rejects = quarantine(files, invalid_rows(typed).select(*ORIGIN, *VERDICT, RAW))
+        new_rows = _not_stored_yet(valid_rows(typed).drop(*ORIGIN), table)
         table.warehouse.append_all({table.rejects.name: rejects, table.name: new_rows}, step)
 
     reader = table.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return start_stream(reader.text(folder).select("value", "_metadata"), table, load, every)
 
 
-def _not_stored_yet(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _not_stored_yet(arrived: DataFrame, table: Table) -> DataFrame:
     """The distinct arrivals that the table lacks."""
-    stored = within_ranges_of(stored, arrived, ["payment_id", "posted_at"])
+    stored = stored_rows_for(table, arrived, "payment_id")
     equal = [arrived[name].eqNullSafe(stored[name]) for name in PAYMENTS.columns]
     return arrived.distinct().join(stored, equal, "left_anti")
 
@@ -61,18 +56,4 @@ def installment_status(postings: DataFrame) -> DataFrame:
 
 def track_installments(postings: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Upsert the installments that each micro-batch of postings changes into ``table``."""
-    return start_upserts(installment_status(_thin_out_copies(postings)), table, INSTALLMENT, every)
-
-
-def _thin_out_copies(postings: DataFrame) -> DataFrame:
-    """Keep one copy of each posting per Arrow batch.
-
-    A stream drops duplicates only after its shuffle, so all copies of a posting would meet in one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["payment_id"].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first_rows)
-
-    return postings.mapInArrow(thin, postings.schema)
+    return start_upserts(installment_status(postings), table, INSTALLMENT, every)

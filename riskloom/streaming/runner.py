@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.lookup import Lookup
 from riskloom.session import is_local
-from riskloom.sources.storage import short_lived_scratch
+from riskloom.sources import storage
 from riskloom.sources.warehouse import Step, Table
 
 STATE_SETTINGS = {
@@ -22,6 +25,32 @@ STATE_SETTINGS = {
 }
 _STARTING = threading.Lock()
 
+# A stream's steps are named after its checkpoint, which lies in this folder of the warehouse.
+_CHECKPOINTS = "checkpoints"
+
+
+def _last_batch(table: Table, checkpoint: str, log: str) -> int:
+    """The last batch that a checkpoint has begun (``offsets``) or finished (``commits``); -1 if there is none."""
+    names = storage.list_names(table.spark, f"{table.warehouse.root}/{checkpoint}/{log}")
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def checkpoint_of(table: Table) -> str:
+    """The folder within the warehouse of the checkpoint that a table's rows came through, or else a new one.
+
+    No two checkpoints share a name, and the table keeps that name through a move. A checkpoint that is missing, or
+    isn't at the table's batch, is an error, since going on with it would skip or repeat input.
+    """
+    for job, number in table.steps.items():
+        if job.startswith(f"{_CHECKPOINTS}/"):
+            if not _last_batch(table, job, "commits") <= number <= _last_batch(table, job, "offsets"):
+                raise RuntimeError(f"the checkpoint {job} is missing or doesn't match batch {number} of {table.name}")
+            return job
+    # A stream that was stopped within its first batch may have written rejects, and so has to be resumed.
+    home = f"{_CHECKPOINTS}/{table.name}"
+    earlier = [f"{home}/{name}" for name in storage.list_names(table.spark, f"{table.warehouse.root}/{home}")]
+    return next((each for each in earlier if _last_batch(table, each, "commits") < 0), f"{home}/{uuid.uuid4().hex}")
+
 
 def start_stream(
     rows: DataFrame, table: Table, write: Callable[[DataFrame, Step], object], every: str | None = None
@@ -29,23 +58,24 @@ def start_stream(
     """Hand each micro-batch of ``rows`` to ``write``, with the step under which it is to be committed.
 
     After a stop Spark replays the unfinished batch with the same input and number, and tables skip the
-    steps that they have taken, so nothing is lost or repeated. The checkpoint lies in the warehouse, under
-    the name of ``table``. ``every`` is an interval such as ``"30 seconds"``; without it the stream works
-    through the input that is there and ends.
+    steps that they have taken, so nothing is lost or repeated. A table that was emptied or replaced starts
+    anew; see :func:`checkpoint_of`. ``every`` is an interval such as ``"30 seconds"``; without it the stream
+    works through the input that is there and ends.
 
     Input may be arbitrarily late, so state is never evicted. It is kept in RocksDB, on disk rather than on
     the heap, unless the session has chosen a state store itself.
     """
+    checkpoint = checkpoint_of(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(batch.sparkSession):
-            write(batch, Step("stream", batch_id))
+        with storage.short_lived_scratch(batch.sparkSession):
+            write(batch, Step(checkpoint, batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.name}")
+        .option("checkpointLocation", f"{table.warehouse.root}/{checkpoint}")
         .trigger(**trigger)
     )
     spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
@@ -69,6 +99,16 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def stored_rows_for(table: Table, arrived: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose integer ``key`` is among the arrived ones, found without shuffling the others.
+
+    Parquet statistics let the scan skip the files outside the range of the arrived keys.
+    """
+    keys = Lookup.of(arrived.select(key).distinct(), [key])
+    in_range = F.col(key).between(*map(F.lit, keys.rows.agg(F.min(key), F.max(key)).first()))
+    return table.read(lambda rows: keys.join(rows.where(in_range), "left_semi").select(*rows.columns))
+
+
 def start_upserts(totals: DataFrame, table: Table, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by ``keys``, writing only the groups that a batch changes."""
 

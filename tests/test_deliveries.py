@@ -5,8 +5,10 @@ from __future__ import annotations
 import gzip
 
 from riskloom.operators import file_profiles
+from riskloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from riskloom.plans.definitions import create_derived_tables
 from riskloom.sources import storage
+from riskloom.sources.constraints import Constraints
 from riskloom.sources.deliveries import Delivery
 from tests.building import delivery, frame, write_files
 from tests.comparing import assert_same_rows
@@ -45,6 +47,25 @@ def test_part_files_count_as_one_file_with_one_header(spark, tmp_path):
     assert_same_rows(lines.drop("source_name"), [("bureau.csv", n, text) for n, text in enumerate("a12", start=1)])
 
 
+def test_profiling_in_place_equals_profiling_the_copy_and_copies_no_record(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 500)
+    files = {"bureau_1.csv": ["A,b", *(f"{n},{n % 3 or 'NA'}" for n in range(300)), "A,b", "cut"]}
+    folder = write_files(tmp_path, {**files, "bureau.csv/part-0.csv": ["c,a", "x,1"], "bureau.csv/part-1.csv": ["c,a"]})
+    in_place = Delivery.in_place(spark, folder)
+    assert all(folder in file for file in in_place.lines.inputFiles())
+    assert_same_rows(*map(file_profiles.profile_sources, (in_place, Delivery.from_folder(spark, folder))))
+
+
+def test_many_files_with_wide_headers_are_split_without_shuffling_their_text(spark, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, 100_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    header = ",".join(f"column_{number}" for number in range(100))
+    files = delivery(spark, {f"s_{number}": [header, "1" + "," * 99] for number in range(200)})
+    table = files.text_table(["column_0"])
+    assert not files.files.is_small and table.where("column_0 = '1'").count() == 200
+    assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_columns_are_matched_by_each_files_own_header(spark):
     files = delivery(spark, {"s_1": ["A,B", '1,"x ""y"", z"', '"", NA'], "s_2": ['"c.d",b', "3,4"]})
     assert files.column_names == {"s": ["a", "b", "c.d"]}
@@ -91,6 +112,7 @@ def test_derived_definition_is_written_out_and_creates_an_empty_table(spark, war
     table = warehouse["clean.loans"].read()
     assert [dtype for _, dtype in table.dtypes] == ["bigint", "smallint", "bigint", "decimal(14,3)", "string"]
     assert table.isEmpty()
+    assert warehouse["clean.loans"].constraints == Constraints(["sk_id_curr"], ["target"], 100)
     assert storage.read_text(spark, f"{warehouse.root}/definitions/loans/000001.sql").splitlines() == [
         "CREATE TABLE loans (",
         "    sk_id_curr BIGINT PRIMARY KEY,",

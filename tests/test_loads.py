@@ -8,8 +8,10 @@ from itertools import batched
 
 import pytest
 
-from riskloom.plans import chunked, clean_layer, loads, staging
+from riskloom.plans import chunked, clean_layer, loads, multiline, staging
 from riskloom.schemas import APPLICATION_TRAIN
+from riskloom.sources.constraints import Constraints
+from riskloom.sources.storage import list_names, shared_folder
 from tests.building import delivery, frame, stopped_at_commit
 from tests.comparing import assert_same_rows
 
@@ -129,13 +131,62 @@ def test_chunked_load_resumes_without_losing_or_repeating_a_batch(spark, warehou
     delivered = delivery(spark, files)
     warehouse["staging.a"].append(frame(spark, "stale string", [("from an earlier load",)]))
     with stopped_at_commit(chunked.LEDGER, number=3):
-        chunked.chunked_load(delivered, warehouse, "march", batch_size=4, max_commits=3)
+        chunked.chunked_load(delivered, warehouse, "march", batch_size=4, batches_per_wave=4)
     assert 0 < warehouse[chunked.LEDGER].read().count() < len(ledger)
 
-    assert_same_rows(chunked.chunked_load(delivered, warehouse, "march", batch_size=4, max_commits=3), ledger)
+    assert_same_rows(chunked.chunked_load(delivered, warehouse, "march", batch_size=4, batches_per_wave=4), ledger)
     assert_same_rows(warehouse["staging.a"].read().union(warehouse["staging.b"].read()), staged)
 
 
+def test_a_load_of_many_small_files_resumes_between_two_tables_and_takes_an_added_file(spark, warehouse):
+    files = {f"{source}_{number}": ["x", str(number), "1,2"] for source in "ab" for number in range(3)}
+    # The first commit creates staging.b. The second belongs to the first wave, which staging.a has taken by then.
+    with stopped_at_commit("staging.b", number=2):
+        chunked.chunked_load(delivery(spark, files), warehouse, "march", batches_per_wave=4)
+    assert (warehouse["staging.a"].read().count(), warehouse[chunked.LEDGER].read().count()) == (3, 0)
+
+    grown = delivery(spark, {**files, "a_": ["x,y", "9,new"]})
+    with pytest.raises(ValueError, match="begun with batches"):
+        chunked.chunked_load(grown, warehouse, "march", batch_size=7)
+    ledger = chunked.chunked_load(grown, warehouse, "march").select("file_name", "n_rows", "n_malformed")
+    assert_same_rows(ledger, [("a_", 1, 0), *((name, 1, 1) for name in files)])
+    assert_same_rows(warehouse["staging.a"].read().select("x", "y"), [("9", "new"), *((x, None) for x in "012")])
+
+    with pytest.raises(ValueError, match="has changed"):
+        chunked.chunked_load(delivery(spark, {"a_0": ["x", "0"]}), warehouse, "march")
+
+
+def test_a_fresh_load_empties_the_sources_that_it_lacks(spark, warehouse):
+    chunked.chunked_load(delivery(spark, {"a_1": ["x", "1"], "b_1": ["x", "2"]}), warehouse, "march")
+    assert chunked.chunked_load(delivery(spark, {"a_2": ["y"]}), warehouse, "april").isEmpty()
+    assert warehouse["staging.a"].read().isEmpty() and warehouse["staging.b"].read().isEmpty()
+
+
+def test_invalid_records_are_quarantined_without_reading_their_files_again(spark, warehouse, no_broadcasts):
+    files = applicant_files(spark, **{str(n): [HEADER, f"{n},0", f"{n},x"] for n in range(30)})
+    verdicts = loads.type_records(files, SPEC).where("reason IS NOT NULL")
+    rejects = loads.quarantine(files.with_lines(files.lines.limit(0)), verdicts)
+    assert_same_rows(rejects.select("line_text", "reason"), [(f"{n},x", "bad_number") for n in range(30)])
+
+    scratch_before = list_names(spark, shared_folder(spark))
+    loads.full_refresh(files, warehouse["clean.applicants"], SPEC)
+    assert list_names(spark, shared_folder(spark)) == scratch_before
+
+
+def test_quoted_line_breaks_stay_in_their_record_across_splits(spark, tmp_path, warehouse, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    notes = ["a\nb", "\n\n", 'say "hi",\r\nthen\rgo', "NA", "100%0A", f"{HEADER},CODE_GENDER\n" * 99, " padded "]
+    records = [f'{key},0,"{note.replace('"', '""')}"' for key, note in enumerate(notes)]
+    lines = [f"{HEADER},CODE_GENDER", *records, records[0], '7,0,""', '8,x,"a\nb"', '9,0,"never closed']
+    (tmp_path / "application_train.csv").write_bytes("\r\n".join(lines).encode())
+    table = warehouse["clean.applicants"]
+    multiline.load_multiline_records(str(tmp_path), table, SPEC)
+
+    assert_same_rows(table.read().select("sk_id_curr", "code_gender"), [*enumerate(notes), (0, "a\nb"), (7, None)])
+    rejects = [('8,x,"a\nb"', "bad_number"), ('9,0,"never closed', "bad_quoting")]
+    assert_same_rows(table.rejects.read().select("line_text", "reason"), rejects)
+
+
 def test_history_records_fall_into_exactly_one_class(spark, warehouse):
     cards = ["loan_id,sk_id_curr,month_offset,balance", "1,1,0,5", "1,1,0,5.0", "2,1,0,5", "2,1,0,6", "2,1,0,6"]
     files = {
@@ -165,6 +216,18 @@ def test_rejects_are_stored_unchanged_beside_the_clean_table(spark, warehouse):
     assert_same_rows(table.rejects.read().select("sk_id_curr", "target", "reason"), rejects)
 
 
+def test_rows_are_inserted_one_by_one_under_the_tables_own_rules(spark, warehouse):
+    table = warehouse["clean.applicants"]
+    table.create(SPEC.schema, Constraints.of(SPEC))
+    table.append(frame(spark, SPEC.schema, [(1, 0, None, None)]))
+    offered = [row.split(",") for row in ("1,0,F", "7,x,F", "7,0," + "x" * 101, "7.0,1,M", "7,0,F", ",0,F")]
+    outcomes = clean_layer.insert_staged(staged_rows(spark, [(n, 0, *row) for n, row in enumerate(offered)]), table)
+
+    expected = ["key_taken", "bad_number", "too_long", "inserted", "key_taken", "missing_required"]
+    assert_same_rows(outcomes, zip(range(6), [1, 7, 7, 7, 7, None], expected))
+    assert_same_rows(table.read(), [(1, 0, None, None), (7, 1, "M", None)])
+
+
 def test_the_newest_valid_version_wins_also_after_a_stopped_merge(spark, warehouse):
     stored = [(1, 0, "F", None), (2, 0, "F", None)]
     table = warehouse["clean.applicants"]

@@ -28,7 +28,7 @@ RESTATED = {
     """,
     profiles: """
         preview select_by_type row_count table_shape column_info null_fraction top_missing null_fraction_summary
-        class_balance profile_table column_cardinality column_quartiles information_value feature_auc train_test_drift
+        class_balance profile_table column_cardinality column_quartiles information_value train_test_drift
         default_rate_by_category target_association redundant_feature_pairs
     """,
     features: """
@@ -38,7 +38,7 @@ RESTATED = {
     """,
     scoring: """
         score_applicants score_with_trees roc_auc precision_recall threshold_cost score_bands segment_error_rates
-        decision_swap_sets linear_shap_values reason_codes tree_shap_values global_influence
+        decision_swap_sets linear_shap_values reason_codes tree_shap_values global_influence score_drift
     """,
     training: "prepare_features",
 }
@@ -46,6 +46,7 @@ RESTATED = {
 BY_STATEMENT = {
     **{name: getattr(module, name) for module, names in RESTATED.items() for name in names.split()},
     "typed_new_applicants": loading.create_typed_table,
+    "insert_outcomes": loading.enforce_table_constraints,
     "layer_sizes": loading.create_layers,
     "clean_credits": loading.clean_table,
     "latest_applications": streams.stream_latest_applications,
@@ -79,6 +80,44 @@ def test_smoke_load_matches_its_statement_and_explains_each_failure(spark, data_
     assert all(row.passed == (row.error is None) for row in report.collect())
 
 
+def test_estimated_aucs_are_within_their_bound_and_their_counts_exact(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    exact = run_sql(statement("feature_auc"), data_dir).to_pylist()
+    estimates = {row.column_name: row.asDict() for row in profiles.feature_auc(spark, data_dir).collect()}
+    assert estimates == {row["column_name"]: {**row, "auc": pytest.approx(row["auc"], abs=0.003)} for row in exact}
+
+
+def test_column_scans_and_first_looks_read_all_applicant_files(spark, data_dir):
+    sql = f"""
+        WITH {statement("file_fields")}
+        SELECT count(*) FILTER (reason IS NULL) AS n_all, count(*) FILTER (reason IS NULL AND place <= 100) AS n_first
+        FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place FROM records)
+        WHERE source_name = 'application_train'
+    """
+    [expected] = run_sql(sql, data_dir).to_pylist()
+    columns, opening = loading.csv_scan_columns(spark, data_dir), loading.csv_scan_limit(spark, data_dir)
+    assert set(columns.columns) == {"sk_id_curr", "target", "name_contract_type", "code_gender", "amt_income_total"}
+    assert (columns.count(), opening.count()) == (expected["n_all"], expected["n_first"])
+    assert len(opening.columns) >= 122
+
+
+def test_calibration_covers_all_applicants_and_keeps_their_default_rate(spark, data_dir):
+    labels = pq.read_table(table_path(data_dir, "application_train"))["target"].to_pylist()
+    points = scoring.calibrate_scores(spark, data_dir).toPandas().sort_values("score")
+    assert points.calibrated.is_monotonic_increasing and points.n_applicants.sum() == len(labels)
+    assert (points.calibrated * points.n_applicants).sum() == pytest.approx(labels.count(1))
+
+
+def test_risk_falls_as_each_outside_score_rises(spark, data_dir):
+    curves = sorted(scoring.partial_dependence(spark, data_dir).collect())
+    assert [row[0] for row in curves] == [f"ext_source_{number}" for number in (1, 2, 3) for _ in range(11)]
+    assert all(curves[start][2] > curves[start + 10][2] for start in (0, 11, 22))
+
+    coefficients = {row[0]: row.coefficient for row in training.logistic_coefficients(spark, data_dir).collect()}
+    assert coefficients.keys() == {"intercept", *training.AUDITED_INPUTS}
+    assert all(coefficients[f"ext_source_{number}"] < 0 for number in (1, 2, 3))
+
+
 def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
     exact = map(dict.values, run_sql(statement("exact_cardinalities"), data_dir).to_pylist())
     estimates = {row[:2]: row for row in profiles.column_cardinality_approx(spark, data_dir).collect()}

@@ -6,15 +6,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from riskloom.operators.cleaning import latest_versions
 from riskloom.operators.integrity import value_quality
 from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
 from riskloom.queries.scoring import stored_scorecard
 from riskloom.schemas import APPLICANT, APPLICATION_TRAIN
-from riskloom.sources.storage import list_names, shared_folder
+from riskloom.sources.storage import list_names, shared_folder, write_text
 from riskloom.sources.tables import read_table, stream_table, table_path
+from riskloom.sources.warehouse import Step
 from riskloom.streaming import applications, payments
+from riskloom.streaming.runner import checkpoint_of, start_stream, start_upserts, stored_rows_for
 from tests.building import stopped_at_commit, write_files
 from tests.comparing import assert_same_rows
 
@@ -87,3 +90,46 @@ def test_payment_files_are_loaded_once_however_far_apart_their_copies_arrive(spa
         payments.load_payment_files(folder, table).awaitTermination()
         assert_same_rows(table.read().select("payment_id", "paid_day"), [(1, None), (2, -5), (2, -6)])
         assert_same_rows(table.rejects.read().select("line_no", "reason"), [(5, "too_few_fields"), (4, "bad_number")])
+
+
+@pytest.mark.parametrize("is_upserting", [False, True])
+def test_a_stream_goes_on_after_its_table_has_moved(spark, tmp_path, warehouse, is_upserting):
+    def load(table) -> None:
+        lines = spark.readStream.text(str(tmp_path))
+        if is_upserting:
+            start_upserts(lines.groupBy("value").count(), table, ["value"]).awaitTermination()
+        else:
+            start_stream(lines, table, table.append).awaitTermination()
+
+    expected = [("a", 2), ("b", 1)] if is_upserting else [("a",), ("a",), ("b",)]
+    write_files(tmp_path, {"first": ["a"]})
+    load(warehouse["staging.t"])
+    moved = warehouse["staging.t"].move_to("clean")
+    write_files(tmp_path, {"second": ["a", "b"]})
+    for table in (moved, warehouse["staging.t"]):
+        load(table)
+        assert_same_rows(table.read(), expected)
+
+
+def test_a_missing_or_foreign_checkpoint_is_an_error(spark, warehouse):
+    table = warehouse["clean.t"]
+    checkpoint = checkpoint_of(table)
+    table.append(spark.range(1), Step(checkpoint, 0))
+    with pytest.raises(RuntimeError, match="missing"):
+        checkpoint_of(table)
+
+    # These log entries are made up: the checkpoint has gone on to a batch that the table never took.
+    for log in ("offsets", "commits"):
+        write_text(spark, f"{warehouse.root}/{checkpoint}/{log}/5", "")
+    with pytest.raises(RuntimeError, match="doesn't match"):
+        checkpoint_of(table)
+
+
+def test_looking_up_a_batchs_keys_shuffles_no_stored_row(spark, warehouse):
+    table = warehouse["clean.t"]
+    table.append(spark.range(1000).selectExpr("'old' AS name", "id"))
+    table.upsert(spark.range(3).selectExpr("'new' AS name", "id"), ["id"])
+    found = stored_rows_for(table, spark.range(2, 1000, 900), "id")
+    assert_same_rows(found, [("new", 2), ("old", 902)])
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert stored_rows_for(table, spark.range(0), "id").isEmpty()

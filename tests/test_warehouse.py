@@ -8,14 +8,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from riskloom.schemas import APPLICATION_TRAIN
 from riskloom.sources import storage
 from riskloom.sources import warehouse as warehouse_module
+from riskloom.sources.constraints import Constraints, ConstraintViolation
 from riskloom.sources.jdbc import Database
 from riskloom.sources.warehouse import Step, Warehouse
 from tests.building import frame, stopped_at_commit
 from tests.comparing import assert_same_rows
 
 PAIRS = "id bigint, name string"
+SPEC = APPLICATION_TRAIN.only(["sk_id_curr", "target", "code_gender"])
 
 
 def test_a_failed_write_changes_none_of_the_tables(spark, warehouse):
@@ -65,10 +68,10 @@ def test_a_step_is_taken_only_once_even_across_compactions(spark, warehouse):
     assert_same_rows(table.read(), [(0,), (1,), (4,)])
 
 
-def test_upserts_act_like_a_dictionary_before_and_after_they_are_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_act_like_a_dictionary_before_and_after_they_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "UPSERTS_PER_MERGE", 2)
     table, expected = warehouse["clean.t"], {}
-    for changes in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None, 4: "c"}, {1: "d"}]:
+    for changes in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None, 4: "c"}, {1: "d"}, {3: "e"}]:
         table.upsert(frame(spark, "name string, id bigint", [(name, key) for key, name in changes.items()]), ["id"])
         table.register()
         expected |= changes
@@ -76,6 +79,41 @@ def test_upserts_act_like_a_dictionary_before_and_after_they_are_folded(spark, w
             assert_same_rows(rows, [(name, key) for key, name in expected.items()])
 
 
+def test_many_upserts_and_later_appends_leave_the_stored_files_alone(spark, warehouse):
+    table = warehouse["clean.t"]
+    table.append(spark.range(1000).selectExpr("id", "'base' AS name"))
+    base_files = set(table.read().inputFiles())
+    for number in range(20):
+        table.upsert(frame(spark, PAIRS, [(number % 15, str(number))]), ["id"])
+    upserted_files = set(table.read().inputFiles())
+    table.append(frame(spark, PAIRS, [(3, "appended")]))
+
+    assert base_files < upserted_files < set(table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in upserted_files}) == 1 + 2 + 4
+    assert_same_rows(table.read().where("id IN (3, 9, 15)"), [(3, "18"), (3, "appended"), (9, "9"), (15, "base")])
+
+
+def test_constraints_hold_after_a_move_and_after_a_truncate(spark, warehouse):
+    def assert_refusals(table) -> None:
+        table.append(frame(spark, SPEC.schema, [(1, 0, "é" * 100)]))
+        faults = {"target is null": (2, None, "F"), "key 1 is taken": (1, 1, "F"), "more than 100": (2, 0, "x" * 101)}
+        for fault, row in faults.items():
+            with pytest.raises(ConstraintViolation, match=fault):
+                table.append(frame(spark, SPEC.schema, [(9, 0, "F"), row]))
+        assert_same_rows(table.read().select("sk_id_curr"), [(1,)])
+
+    warehouse["staging.t"].create(SPEC.schema, Constraints.of(SPEC))
+    assert_refusals(warehouse["staging.t"].move_to("clean"))
+    reopened = Warehouse(spark, warehouse.root)["clean.t"]
+    reopened.truncate()
+    assert_refusals(reopened)
+
+    reopened.upsert(frame(spark, SPEC.schema, [(1, 1, "M")]), ["sk_id_curr"])
+    with pytest.raises(ConstraintViolation):
+        reopened.replace(frame(spark, SPEC.schema, [(5, 0, "F")] * 2))
+    assert_same_rows(reopened.read(), [(1, 1, "M")])
+
+
 def test_a_stopped_move_keeps_the_old_name_and_can_be_finished(spark, warehouse):
     table = warehouse["public.t"]
     table.append(frame(spark, PAIRS, [(1, "a")]))
@@ -128,6 +166,17 @@ def test_rows_come_back_from_a_database_unchanged(spark, batch_size, max_connect
     assert_same_rows(database.read(spark, "applicants", "id", 2, 5), rows)
 
 
+def test_a_database_refresh_can_be_repeated_and_a_failed_one_keeps_the_old_rows(spark):
+    database = Database.from_session(spark, or_in_memory=True)
+    new = [(2, 1, "😀" * 100), (3, 0, None), (4, 0, " f ")]
+    for rows in ([(1, 0, "old")], new, new):
+        assert database.refresh(frame(spark, SPEC.schema, rows), "applicants", SPEC) == len(rows)
+    for refused in ([(7, 0, "F")] * 2, [(None, 0, "F")], [(7, None, "F")]):
+        with pytest.raises(Exception, match="duplicate key|NULL value"):
+            database.refresh(frame(spark, SPEC.schema, refused), "applicants", SPEC)
+    assert_same_rows(database.read(spark, "applicants", "sk_id_curr", 0, 9), new)
+
+
 def test_an_export_needs_a_named_database_and_never_shows_its_password(spark, set_conf):
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.from_session(spark)
