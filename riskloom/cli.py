@@ -65,7 +65,7 @@ def derive_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def smoke_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Try the first 100 records of each file against a scratch table."""
-    return loads.smoke_load(_files(spark, args), SOURCES[args.source])
+    return loads.smoke_load(Delivery.from_openings(spark, args.folder, [args.source]), SOURCES[args.source])
 
 
 def full_refresh(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +78,14 @@ class Delivery:
         lines = spread(scan, "line_text").select(file_name, no_number, "source_name", "line_text")
         return cls(lines, _describe_files(headers.withColumn("line_no", F.lit(1).cast("bigint"))))
 
+    @classmethod
+    def from_openings(
+        cls, spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES, n_records: int = 100
+    ) -> Delivery:
+        """:meth:`from_folder` with only the header and the first ``n_records`` of each file; the rest isn't read."""
+        sources = list(sources)
+        return cls.from_text_scan(_scan_openings(spark, folder, sources, n_records), folder, sources)
+
     def with_lines(self, lines: DataFrame) -> Delivery:
         """The same files with fewer lines or more columns; the headers aren't looked up again."""
         return Delivery(lines, self.files)
@@ -166,6 +177,27 @@ def _scan(text: DataFrame, folder: str, sources: list[str]) -> tuple[DataFrame,
     return wanted, file_name.alias("file_name")
 
 
+def _scan_openings(spark: SparkSession, folder: str, sources: list[str], n_records: int) -> DataFrame:
+    """The start of each file in the form of a text scan. Spark's own can't stop early, so tasks read through Arrow."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as text:
+                lines, n_read = [], 0
+                while n_read < n_records and (line := text.readline()):
+                    n_read += bool(lines) and line != "\n"
+                    lines.append(line.removesuffix("\n"))
+            if lines:
+                yield pa.record_batch({"value": lines, "file_path": [uri] * len(lines)})
+
+    _, source_name = _file_and_source(spark, folder, {*SOURCES, *sources})
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    wanted = listing.select("_metadata.file_path").where(source_name.isin(sources))
+    openings = wanted.mapInArrow(read, "value string, file_path string")
+    return openings.selectExpr("value", "struct(file_path, 0L AS file_block_start) AS _metadata")
+
+
 def numbered_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame:
     """Turn a text scan of ``folder`` into the lines of a :class:`Delivery`.
 

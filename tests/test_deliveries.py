@@ -56,6 +56,15 @@ def test_profiling_in_place_equals_profiling_the_copy_and_copies_no_record(spark
     assert_same_rows(*map(file_profiles.profile_sources, (in_place, Delivery.from_folder(spark, folder))))
 
 
+def test_only_the_openings_of_files_are_read_for_a_first_look(spark, tmp_path):
+    # The end of this file is cut off for the test, so reading all of it would fail.
+    content = gzip.compress("\n".join(["A", "", *map(str, range(500_000))]).encode())
+    (tmp_path / "bureau 1.csv.gz").write_bytes(content[:-100])
+    files = Delivery.from_openings(spark, write_files(tmp_path, {"bureau_2.csv": ["A", "short"]}), n_records=2)
+    expected = [("bureau 1.csv.gz", 3, "0"), ("bureau 1.csv.gz", 4, "1"), ("bureau_2.csv", 2, "short")]
+    assert_same_rows(files.text_table(["a"]), expected)
+
+
 def test_many_files_with_wide_headers_are_split_without_shuffling_their_text(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, 100_000)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
