@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import per_key, store
+from riskloom.llm.frames import NARROW_ROWS_PER_TASK, Narrow, per_key
 
 # A task contracts this many Arrow batches of links at a time.
 _BATCHES_AT_ONCE = 100
@@ -31,20 +31,26 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[is_child], "root": nodes[roots][is_child]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two roots, or is itself a root of another."""
+    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, n_roots)")
+    return ends.groupBy("node").agg(F.expr("max(n_roots) > 0 AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+
+
+def connected_components(links: Narrow) -> Narrow:
     """For two columns of linked integers, each ``node`` with the ``root`` of its component, which is its least node.
 
     Roots themselves have no row. Each task first contracts its own links. Then, in rounds, every node hooks onto
     its least neighbour and jumps on to that one's, and its other links move along (Liu and Tarjan, 2019). The links
     never grow in number, and a node with very many of them is aggregated before it is shuffled.
     """
-    links = store(links.mapInArrow(_contract, "node bigint, root bigint"))
-    while True:
-        parents = per_key(links, "node", F.min("root").alias("parent"))
-        joined = links.join(parents, "node").join(parents.toDF("root", "parent_of_root"), "root", "left")
+    gathered = links.rows.coalesce(links.n_rows // NARROW_ROWS_PER_TASK + 1)
+    links = Narrow.of(gathered.mapInArrow(_contract, "node bigint, root bigint"), links.n_rows)
+    while not _are_stars(links.rows):
+        parents = per_key(links.rows, "node", F.min("root").alias("parent"))
+        joined = links.rows.join(parents, "node").join(parents.toDF("root", "parent_of_root"), "root", "left")
         is_hook = F.col("root") == F.col("parent")
         near, far = F.when(is_hook, F.col("node")).otherwise(F.col("parent")), F.coalesce("parent_of_root", "root")
-        if joined.where(~is_hook | F.col("parent_of_root").isNotNull()).isEmpty():
-            return links
         moved = joined.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        links = store(moved.distinct())
+        links = Narrow.of(moved.distinct(), links.n_rows)
+    return links

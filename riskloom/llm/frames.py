@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import or_empty
 from riskloom.sources.storage import scratch_folder
 
+# For rows of a few numbers each: how many one task writes, and how many may be broadcast, which is under 16 MiB.
+NARROW_ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,6 +57,26 @@ def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return stored
 
 
+@dataclass(frozen=True)
+class Narrow:
+    """Stored and counted rows of a few numbers each, as iterative jobs pass them from step to step."""
+
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, n_expected: int) -> Narrow:
+        """Shuffle partitions are sized for texts. These rows are written by as many tasks as their number needs."""
+        n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_expected // NARROW_ROWS_PER_TASK)
+        stored = store(rows.coalesce(n_tasks))
+        return cls(stored, stored.count())
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows as the right side of a join: broadcast if they are few, and else shuffled."""
+        return F.broadcast(self.rows) if self.n_rows <= MAX_BROADCAST_ROWS else self.rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from riskloom.llm import darts
 from riskloom.llm.arrays import nth_hash, offsets_of, places
 from riskloom.llm.batches import list_array, map_texts, row_lists
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import digest, document_key, per_key, store
+from riskloom.llm.frames import Narrow, digest, document_key, per_key, store
 from riskloom.llm.words import SHINGLE_WORDS, Shingles, count_shingles
 
 _LEADER_GROWTH = 16
@@ -97,27 +98,31 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.col("size") - F.col("shareable")).alias("least_own"),
     ).where("is_mixed")
     at_best = similarity.is_reached(F.col("shareable"), F.expr("size + shareable + least_own"))
-    return store(members.join(buckets, "bucket").where(at_best).select(*members.columns))
+    return members.join(buckets, "bucket").where(at_best).select(*members.columns)
 
 
 def _leaders(members: DataFrame, n_leaders: int) -> DataFrame:
     """The members of each bucket with the fewest shingles of their own, which are the likeliest to be linked."""
     order = Window.partitionBy("bucket").orderBy(F.col("size") - F.col("shareable"), "size", "node")
-    return store(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_leaders))
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_leaders)
 
 
-def _links(members: DataFrame, leaders: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a leader and a member from another class that are linked, by their exact similarity."""
+def _pairs(members: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``leader`` with each ``node`` of another class that shares a bucket with it and might be linked to it."""
     most_common = F.least("member.shareable", "leader.shareable")
     at_best = similarity.is_reached(most_common, F.expr("member.size + leader.size"))
-    pairs = (
+    return (
         members.alias("member")
         .join(leaders.alias("leader"), "bucket")
         .where((F.col("member.root") != F.col("leader.root")) & at_best)
         .select("member.node", F.col("leader.node").alias("leader"))
         .distinct()
     )
-    both = pairs.join(shingles, "node").join(shingles.toDF("leader", "leader_shingles"), "leader")
+
+
+def _links(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are linked, by their exact similarity."""
+    both = shingles.join(pairs, "node").join(shingles.toDF("leader", "leader_shingles"), "leader")
     counted = both.select(
         "node",
         "leader",
@@ -128,37 +133,39 @@ def _links(members: DataFrame, leaders: DataFrame, shingles: DataFrame, similari
     return counted.where(similarity.is_reached(F.col("n_common"), F.col("n_in_both"))).select("node", "leader")
 
 
-def _recount_shareable(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _recount_shareable(members: Narrow, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each member's shingles that a member of another class has too, and drop those with too few."""
-    nodes = members.select("node", "root", "size").distinct()
-    uses = shingles.join(nodes, "node").select("node", "root", "size", F.explode("shingles").alias("shingle"))
+    nodes = Narrow.of(members.rows.select("node", "root", "size").distinct(), members.n_rows)
+    uses = shingles.join(nodes.side, "node").select("node", "root", "size", F.explode("shingles").alias("shingle"))
     mixed = per_key(uses, "shingle", (F.min("root") != F.max("root")).alias("is_mixed")).where("is_mixed")
     counts = uses.join(mixed, "shingle").groupBy("node", "size").agg(F.count("*").alias("shareable"))
     enough = counts.where(F.col("shareable") / F.col("size") >= similarity.threshold).drop("size")
-    return members.drop("shareable").join(store(enough), "node")
+    return members.rows.drop("shareable").join(Narrow.of(enough, nodes.n_rows).side, "node")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _settle(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _settle(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Narrow:
     """The ``root`` of the class of each ``node`` that isn't a root itself."""
     in_buckets = nodes.selectExpr("explode(buckets) AS bucket", "node", "node AS root", "size", "size AS shareable")
-    members = _unsettled(in_buckets, similarity)
-    candidates = store(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    candidate_texts = texts.dropDuplicates(["key"]).join(candidates, "key")
-    shingles = store(candidate_texts.select("node", _occurrences("text", similarity).alias("shingles")))
-
-    roots, n_leaders = members.select("node", "root").limit(0), 1
-    while not members.isEmpty():
-        leaders = _leaders(members, n_leaders)
-        links = store(_links(members, leaders, shingles, similarity))
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-        members = _unsettled(_with_roots(members.join(leaders, ["bucket", "node"], "left_anti"), roots), similarity)
-        if not members.isEmpty():
-            members = _unsettled(_recount_shareable(members, shingles, similarity), similarity)
+    members = Narrow.of(_unsettled(in_buckets, similarity), nodes.count() * similarity.n_bands)
+    keys = nodes.join(members.rows.select("node").distinct(), "node").select("key", "node")
+    candidates = texts.join(Narrow.of(keys, members.n_rows).side, "key").dropDuplicates(["key"])
+    shingles = store(candidates.select("node", _occurrences("text", similarity).alias("shingles")))
+
+    roots, n_leaders = Narrow(members.rows.select("node", "root").limit(0), 0), 1
+    while members.n_rows:
+        keep = partial(Narrow.of, n_expected=members.n_rows)
+        leaders = keep(_leaders(members.rows, n_leaders))
+        links = keep(_links(keep(_pairs(members.rows, leaders.side, similarity)).side, shingles, similarity))
+        if links.n_rows:
+            roots = connected_components(Narrow(links.rows.union(roots.rows), links.n_rows + roots.n_rows))
+        others = members.rows.join(leaders.side, ["bucket", "node"], "left_anti")
+        members = keep(_unsettled(_with_roots(others, roots.side), similarity))
+        if members.n_rows:
+            members = keep(_unsettled(_recount_shareable(members, shingles, similarity), similarity))
         n_leaders *= _LEADER_GROWTH
     return roots
 
@@ -177,7 +184,7 @@ def _classify(documents: DataFrame, similarity: Similarity, id_column: str, text
     nodes = store(rows.groupBy("digest").agg(F.min("row").alias("node"), *of_first_row))
     roots = _settle(nodes, documents.select(key, F.col(text_column).alias("text")), similarity)
 
-    rooted = rows.join(_with_roots(nodes.select("digest", "node"), roots), "digest")
+    rooted = rows.join(_with_roots(nodes.select("digest", "node"), roots.side), "digest")
     first = F.min(F.struct(F.isnull("id"), "id", "key", "row")).alias("first")
     classes = per_key(rooted, "root", first, F.count("*").alias("class_size"))
     return rooted.join(classes, "root").selectExpr(

@@ -12,6 +12,7 @@ import pytest
 from riskloom.llm import darts, queries
 from riskloom.llm.arrays import mix
 from riskloom.llm.components import connected_components
+from riskloom.llm.frames import Narrow
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -48,15 +49,16 @@ def test_a_signature_is_the_same_however_long_the_first_throw_is():
     assert np.array_equal(signatures_of(weights, 64, n_darts=1), signatures_of(weights, 64, n_darts=5000))
 
 
-def test_components_of_a_long_path_and_a_star_that_lie_across_partitions(spark, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_components_of_a_long_path_and_a_star_that_lie_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.components.NARROW_ROWS_PER_TASK", 1)
     path = random.Random(2).sample(range(60), 60)
     links = [*pairwise(path), *((999, leaf) for leaf in range(100, 200)), (5000, 5000)]
-    roots = connected_components(frame(spark, "a bigint, b bigint", links).repartition(4))
+    roots = connected_components(Narrow(frame(spark, "a bigint, b bigint", links).repartition(4), len(links))).rows
     assert_same_rows(roots, [*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 200), 999])])
 
 
-def test_no_link_is_lost_in_crowded_buckets(spark, no_broadcasts):
+def test_no_link_is_lost_in_crowded_buckets(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.frames.MAX_BROADCAST_ROWS", 0)
     draw = random.Random(3)
     original, passage, drifting = prose(150, 1), prose(80, 2), prose(200, 3)
     texts = [
