@@ -49,6 +49,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+_PAGE_CHARS = 1024
 _CONTROL_TAILS = "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS)
 
 
@@ -213,5 +214,15 @@ def parse_turns(text: Column | str) -> Column:
 
 
 def loss_texts(text: Column | str, loss_spans: Column | str) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(text, span["start"] + 1, span["length"])))
+    """The unescaped text under each span of the loss mask.
+
+    Finding a code point means scanning up to it, so the text is cut into pages once and only a span's own are read.
+    """
+
+    def read(pages: Column, span: Column) -> Column:
+        first, n_pages = F.floor(span["start"] / _PAGE_CHARS) + 1, F.floor(span["length"] / _PAGE_CHARS) + 2
+        around = F.array_join(F.slice(pages, first, n_pages), "")
+        return unescape(F.substring(around, span["start"] % _PAGE_CHARS + 1, span["length"]))
+
+    paged = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+    return F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: read(pages, span)))[0]
