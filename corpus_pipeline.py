@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, decontamination, near_duplicates, queries
-from riskloom.llm.frames import store
+from riskloom.sources.storage import scratch_folder, short_lived_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again, and frees the stage's own scratch space.
+    """
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{scratch_folder(spark)}/{name}"
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
