@@ -1,7 +1,8 @@
 """Near-duplicate documents, by banded DartMinHash signatures and an exact check.
 
-A text is the multiset of its word shingles. Two texts are linked if the weighted Jaccard similarity of these reaches
-the threshold, and a class is all texts that links connect. Equal texts are one node from the start. Nodes whose
+A text is the set of its word shingles, weighted by the logarithm of their counts, so that repeats matter but one
+repeated line can't outweigh the rest. Two texts are linked if their weighted Jaccard similarity reaches the
+threshold, and a class is all texts that links connect. Equal texts are one node from the start. Nodes whose
 signatures agree in a whole band share a bucket, and every link within a bucket ends up inside a class.
 
 Buckets are never expanded into all their pairs, nor capped. They are settled in rounds:
@@ -57,8 +58,11 @@ class Similarity:
         return n_common / (n_in_both - n_common) >= self.threshold
 
 
-def _sizes(shingles: Shingles) -> np.ndarray:
-    return np.add.reduceat(shingles.counts, offsets_of(shingles.per_text)[:-1])
+def _weighted_shingles(texts: list[str], similarity: Similarity) -> tuple[Shingles, np.ndarray]:
+    """The texts' shingles, of which one that occurs n times counts 1 + floor(log2 n) times, and each text's total."""
+    shingles = count_shingles(texts, similarity.shingle_words)
+    weights = np.log2(shingles.counts).astype(np.int64) + 1
+    return shingles._replace(counts=weights), np.add.reduceat(weights, offsets_of(shingles.per_text)[:-1])
 
 
 def _banded(text: str, similarity: Similarity) -> Column:
@@ -66,21 +70,21 @@ def _banded(text: str, similarity: Similarity) -> Column:
     n_bands, length = similarity.n_bands, similarity.n_bands * similarity.band_size
 
     def band(texts: list[str]) -> pa.Array:
-        shingles = count_shingles(texts, similarity.shingle_words)
+        shingles, sizes = _weighted_shingles(texts, similarity)
         signatures = darts.signatures(shingles.hashes, shingles.counts, shingles.per_text, length)
         buckets = signatures.reshape(len(texts), n_bands, -1).sum(axis=2).view(np.int64)
-        return pa.StructArray.from_arrays([_sizes(shingles), row_lists(buckets)], ["size", "buckets"])
+        return pa.StructArray.from_arrays([sizes, row_lists(buckets)], ["size", "buckets"])
 
     return map_texts(text, band, "size bigint, buckets array<bigint>")
 
 
 def _occurrences(text: str, similarity: Similarity) -> Column:
-    """A text's shingles with their repeats numbered, whose plain Jaccard similarity is the weighted one."""
+    """A text's shingles, once for each unit of their weight, whose plain Jaccard similarity is the weighted one."""
 
     def number(texts: list[str]) -> pa.Array:
-        shingles = count_shingles(texts, similarity.shingle_words)
+        shingles, sizes = _weighted_shingles(texts, similarity)
         numbered = nth_hash(np.repeat(shingles.hashes, shingles.counts), places(shingles.counts))
-        return list_array(numbered.view(np.int64), _sizes(shingles))
+        return list_array(numbered.view(np.int64), sizes)
 
     return map_texts(text, number, "array<bigint>")
 

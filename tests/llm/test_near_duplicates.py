@@ -25,7 +25,8 @@ def signatures_of(weights: np.ndarray, length: int, n_darts: float | None = None
 
 
 def classes_by_all_pairs(rows: list[tuple]) -> dict[int, int]:
-    shingles, having = {key: shingles_of(text) for key, text in rows}, defaultdict(list)
+    shingles = {key: Counter({one: n.bit_length() for one, n in shingles_of(text).items()}) for key, text in rows}
+    having = defaultdict(list)
     for key, counts in shingles.items():
         for shingle in counts:
             having[shingle].append(key)
@@ -65,7 +66,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, no_broadcasts, monkeypatch):
         *(replace_words(original, draw.sample(range(150), draw.randint(1, 5)), f"c{n}x") for n in range(60)),
         *(f"{passage} {prose(draw.randint(2, 60), 100 + n)}" for n in range(60)),
         *(replace_words(drifting, range(0, 20 * n, 5)) for n in range(10)),
-        *[prose(44, 4), prose(54, 4), prose(44, 5), prose(55, 5), "la " * 100, "la " * 110, "la " * 200],
+        *[prose(44, 4), prose(54, 4), prose(44, 5), prose(55, 5), "la " * 10, "la " * 110, "la " * 200],
+        *(f"{prose(40, n)} {'buy now ' * 500}" for n in (6, 7)),
     ]
     rows = list(enumerate(draw.sample(texts, len(texts))))
     expected = classes_by_all_pairs(rows)
