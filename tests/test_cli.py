@@ -54,6 +54,7 @@ def test_refresh_move_and_query_a_table(run, tmp_path):
         ("stage FOLDER ROOT", "sum(n_rows)", 67),
         ("chunked-load FOLDER ROOT march --batch-size 40", "max(batch_no)", 2),
         ("clean-histories FOLDER ROOT", "sum(n_clean)", 3),
+        ("load-multiline FOLDER ROOT clean.t bureau", "max(n_rows)", 3),
         ("watch-payments FOLDER ROOT clean.t", "max(n_rows)", 1),
     ],
 )
@@ -72,6 +73,14 @@ def test_compact_and_export_a_table(spark, run, warehouse, set_conf):
     assert Database.from_session(spark).count(spark, "t") == 6
 
 
+def test_refresh_a_database_from_files_unless_there_are_none(spark, run, tmp_path, set_conf):
+    set_conf("spark.riskloom.jdbc.url", "jdbc:derby:memory:refreshed;create=true")
+    run("refresh-database", write_files(tmp_path / "raw", FILES), tmp_path / "warehouse")
+    with pytest.raises(FileNotFoundError):
+        run("refresh-database", write_files(tmp_path / "other", {"bureau.csv": ["a"]}), tmp_path / "warehouse")
+    assert Database.from_session(spark).count(spark, "application_train") == 60
+
+
 def test_a_ready_made_query_is_shown(spark, data_dir, capsys):
     assert "stored_scorecard" not in QUERIES
     assert main(["query", "class_balance", data_dir]) == 0
@@ -95,3 +104,8 @@ def test_a_stopped_build_resumes_and_leads_to_explained_scores(spark, run, tmp_p
     assert run("train", root).where("is_best").first().auc == 1
     risky, safe = run("predict", root, "logistic", "--explain").where("feature = 'ext_source_2'").sort(1).collect()
     assert risky.probability > safe.probability and risky.contribution > 0 > safe.contribution
+
+    decisions = run("train-to-decisions", root, "--fn-cost", 10)
+    assert_same_rows(decisions.selectExpr("decision", "size(reasons) = 0"), [("refuse", False), ("approve", True)])
+    assert_same_rows(run("decide", root), decisions.drop("holdout_cost"))
+    assert run("score-delivery", folder, root, root / "models" / "logistic").where("auc = 1").count() == 62
