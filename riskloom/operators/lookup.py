@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 # A key is hot from this share of the rows on, which bounds the number of hot keys by its inverse.
 HOT_KEY_SHARE = 0.001
 
+# The size of a Bloom filter of the side table's keys in words of 64 bits, each of which is one broadcast row.
+FILTER_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -49,7 +53,8 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if self.is_unique:
-            return facts.join(self.rows.hint("merge"), self.keys, how)
+            wanted = self._may_match(facts) if how in ("inner", "left_semi") else facts
+            return wanted.join(self.rows.hint("merge"), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
         hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
@@ -59,3 +64,13 @@ class Lookup:
         last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
         replicated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(replicated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _may_match(self, facts: DataFrame) -> DataFrame:
+        """The facts that pass a Bloom filter of the keys, which spares most of the others the shuffle."""
+        key_hash = F.xxhash64(*self.keys)
+        word = F.pmod(F.shiftright(key_hash, 32), FILTER_WORDS)
+        places = [F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (0, 6, 12)]
+        mask = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.expr("1L"), n) for n in places])
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return facts.join(F.broadcast(words), passes, "left_semi")
