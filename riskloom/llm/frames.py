@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import or_empty
 from riskloom.sources.storage import scratch_folder
 
-# For rows of a few numbers each: how many one task writes, and how many may be broadcast, which is under 16 MiB.
+# For rows of a few numbers each: how many one task writes, and how many may be broadcast, which is some 20 MB.
 NARROW_ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_ROWS = 250_000
 
@@ -24,12 +24,13 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 def _writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """A Parquet writer whose shuffle files are freed when it ends, since nothing will read them again."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = settings.get(_SHUFFLE_CLEANUP_SETTING).lower() == "false"
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield rows.write.format("parquet").option("compression", "zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        if was_off:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def store(rows: DataFrame) -> DataFrame:
