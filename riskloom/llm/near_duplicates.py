@@ -12,7 +12,9 @@ Buckets are never expanded into all their pairs, nor capped. They are settled in
 3. Members leave if they share too few shingles with other classes for any further link, which ends buckets that
    only a common passage holds together.
 
-A bucket has one leader at first, and more in each round, so even one that neither rule ends takes few rounds.
+A bucket has one leader at first, and more in each round, so even one that neither rule ends takes few rounds. Before
+a pair is emitted, sizes and parity bitmaps bound its similarity from above (Sandes, Teodoro and Melo, 2020). That
+spares the exact check the many variants of one text that are all a little too far from each other.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.frames import Narrow, digest, document_key, per_key, store
 from riskloom.llm.words import SHINGLE_WORDS, Shingles, count_shingles
 
-_LEADER_GROWTH = 16
+# A member's bitmap. Each shingle that it may share flips one of these 256 bits.
+_BITMAP = [f"bits_{word}" for word in range(4)]
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,9 @@ def _leaders(members: DataFrame, n_leaders: int) -> DataFrame:
 
 def _pairs(members: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``leader`` with each ``node`` of another class that shares a bucket with it and might be linked to it."""
-    most_common = F.least("member.shareable", "leader.shareable")
+    n_flipped = " + ".join(f"bit_count(member.{bits} ^ leader.{bits})" for bits in _BITMAP)
+    fewest_apart = f"greatest({n_flipped}, abs(member.shareable - leader.shareable))"
+    most_common = F.expr(f"(member.shareable + leader.shareable - {fewest_apart}) DIV 2")
     at_best = similarity.is_reached(most_common, F.expr("member.size + leader.size"))
     return (
         members.alias("member")
@@ -142,9 +147,11 @@ def _recount_shareable(members: Narrow, shingles: DataFrame, similarity: Similar
     nodes = Narrow.of(members.rows.select("node", "root", "size").distinct(), members.n_rows)
     uses = shingles.join(nodes.side, "node").select("node", "root", "size", F.explode("shingles").alias("shingle"))
     mixed = per_key(uses, "shingle", (F.min("root") != F.max("root")).alias("is_mixed")).where("is_mixed")
-    counts = uses.join(mixed, "shingle").groupBy("node", "size").agg(F.count("*").alias("shareable"))
+    word_no, bit = f"pmod(shiftright(shingle, 6), {len(_BITMAP)})", "shiftleft(1L, int(shingle & 63))"
+    bitmap = [F.expr(f"bit_xor(if({word_no} = {word}, {bit}, 0)) AS {bits}") for word, bits in enumerate(_BITMAP)]
+    counts = uses.join(mixed, "shingle").groupBy("node", "size").agg(F.count("*").alias("shareable"), *bitmap)
     enough = counts.where(F.col("shareable") / F.col("size") >= similarity.threshold).drop("size")
-    return members.rows.drop("shareable").join(Narrow.of(enough, nodes.n_rows).side, "node")
+    return members.rows.drop("shareable", *_BITMAP).join(Narrow.of(enough, nodes.n_rows).side, "node")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -154,7 +161,8 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _settle(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Narrow:
     """The ``root`` of the class of each ``node`` that isn't a root itself."""
     in_buckets = nodes.selectExpr("explode(buckets) AS bucket", "node", "node AS root", "size", "size AS shareable")
-    members = Narrow.of(_unsettled(in_buckets, similarity), nodes.count() * similarity.n_bands)
+    in_company = _unsettled(in_buckets, similarity).withColumns(dict.fromkeys(_BITMAP, F.lit(0).cast("bigint")))
+    members = Narrow.of(in_company, nodes.count() * similarity.n_bands)
     keys = nodes.join(members.rows.select("node").distinct(), "node").select("key", "node")
     candidates = texts.join(Narrow.of(keys, members.n_rows).side, "key").dropDuplicates(["key"])
     shingles = store(candidates.select("node", _occurrences("text", similarity).alias("shingles")))
@@ -170,7 +178,7 @@ def _settle(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Narro
         members = keep(_unsettled(_with_roots(others, roots.side), similarity))
         if members.n_rows:
             members = keep(_unsettled(_recount_shareable(members, shingles, similarity), similarity))
-        n_leaders *= _LEADER_GROWTH
+        n_leaders *= 8 if n_leaders == 1 else 64
     return roots
 
 
