@@ -173,7 +173,7 @@ def encode(
     blocks = store_bucketed(_split_into_blocks(texts, vocabulary.pattern, block_bytes), "block")
 
     words = blocks.select("block", "first_new_slot", F.posexplode("new_words").alias("place", "word"))
-    encoded = store(_encode_distinct(words, vocabulary))
+    encoded = store_bucketed(_encode_distinct(words, vocabulary), "word")
     by_slot = store(words.join(encoded, "word").selectExpr("block", "first_new_slot + place AS slot", "token_ids"))
 
     together = blocks.select("block", "ids", "n_words", "slots").groupBy("block").cogroup(by_slot.groupBy("block"))
