@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import list_array, or_empty, slices
+from riskloom.llm.batches import limit_batch_bytes, list_array, or_empty, slices
 from riskloom.llm.frames import store, store_bucketed
 
 # Contractions, words, numbers and runs of symbols, each with a leading space, and runs of white space.
@@ -169,6 +169,7 @@ def encode(
     """
     if regex.compile(vocabulary.pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
     blocks = store_bucketed(_split_into_blocks(texts, vocabulary.pattern, block_bytes), "block")
 
@@ -201,4 +202,5 @@ def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary)
     def decode_all(packed: pa.Array) -> pa.Array:
         return pa.concat_arrays([join_bytes(packed[part]) for part in slices(packed)])
 
+    limit_batch_bytes(spark)
     return F.arrow_udf(decode_all, "binary")(F.coalesce(token_ids, F.lit(b"")))
