@@ -195,7 +195,9 @@ def _entries(candidates: DataFrame) -> DataFrame:
         .selectExpr("file", "offsets AS offset", "exits AS target")
     )
     reached = candidates.where("start = 0").select("file", F.col("start").alias("offset"))
-    hops = store(leaving.join(reached.union(leaving.select("file", "target")).distinct(), ["file", "offset"]))
+    possible_entries = reached.union(leaving.select("file", "target")).distinct()
+    # The planner knows only the packed size of the candidates, and would broadcast them unpacked.
+    hops = store(leaving.join(possible_entries.hint("merge"), ["file", "offset"]))
     while not hops.isEmpty():
         reached = store(reached.union(hops.join(reached, ["file", "offset"]).select("file", "target")))
         doubled = hops.join(hops.toDF("file", "target", "beyond"), ["file", "target"])
