@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, decontamination, near_duplicates, queries
+from riskloom.llm.frames import store
 from riskloom.sources.storage import scratch_folder, short_lived_scratch
 
 
@@ -36,8 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, the packed ``token_ids`` and the SHA-256 of the bytes that they decode to."""
     vocabulary = queries.vocabulary()
-    decoded = bpe.decode(spark, "token_ids", vocabulary)
-    return bpe.encode(docs, vocabulary).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    # Decoding the stored ids needs one Python worker per task, where decoding on the fly would keep two alive.
+    encoded = store(bpe.encode(docs, vocabulary))
+    return encoded.withColumn("decoded_sha256", F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256))
 
 
 STAGES = [
