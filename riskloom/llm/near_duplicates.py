@@ -177,7 +177,8 @@ def _settle(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Narro
         others = members.rows.join(leaders.side, ["bucket", "node"], "left_anti")
         members = keep(_unsettled(_with_roots(others, roots.side), similarity))
         if members.n_rows:
-            members = keep(_unsettled(_recount_shareable(members, shingles, similarity), similarity))
+            recounted = keep(_recount_shareable(members, shingles, similarity))
+            members = keep(_unsettled(recounted.rows, similarity))
         n_leaders *= 8 if n_leaders == 1 else 64
     return roots
 
