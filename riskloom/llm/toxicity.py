@@ -5,7 +5,8 @@ all these subwords are averaged and go through a linear softmax, and both layers
 that was never seen still shares most of its n-grams, and so their vectors, with the word that it disguises.
 
 Abuse is a few words in a long text, while most subwords are rare and would only let the model memorise its sample.
-So the subwords that go most with either label get vectors of their own, and all others the zero vector.
+So the subwords that go most with abuse get vectors of their own, and all others the zero vector. A subword that is
+merely missing from the few toxic texts of a sample is no evidence of innocence.
 """
 
 from __future__ import annotations
@@ -78,7 +79,11 @@ def _shares(texts: Sequence[str], is_wanted: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def _most_telling(texts: Sequence[str], labels: np.ndarray, n_subwords: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose presence in a text says most about its label, and how much: their information gain."""
+    """The subwords that say most for a text being toxic, and how much.
+
+    That is their information gain times their precision, the toxic share of the texts that have them if both labels
+    were equally common. Only subwords with a precision above a half qualify.
+    """
     n_having = np.zeros((2, 2**_HASH_BITS), np.int32)
     for text, subwords, _ in _shares(texts, np.ones(2**_HASH_BITS, bool)):
         np.add.at(n_having.ravel(), labels[text] << _HASH_BITS | subwords, np.int32(1))
@@ -88,7 +93,10 @@ def _most_telling(texts: Sequence[str], labels: np.ndarray, n_subwords: int) ->
     def entropy(counts: np.ndarray) -> np.ndarray:
         return -(counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
 
-    gains = entropy(everyone) - entropy(having) - entropy(everyone - having)
+    # Half a text is added to the clean ones, so that no subword is beyond doubt.
+    rates = (having + [[0.5], [0]]) / np.maximum(everyone, 1)
+    precision = rates[1] / rates.sum(axis=0)
+    gains = (entropy(everyone) - entropy(having) - entropy(everyone - having)) * precision * (precision > 0.5)
     best = np.argsort(-gains, kind="stable")[:n_subwords]
     best = best[gains[best] > 0]
     return repeated[best], gains[best]
@@ -138,7 +146,7 @@ def fit_weights(texts: Sequence[str], labels: np.ndarray, n_subwords: int, n_ste
     row_of = np.full(2**_HASH_BITS, -1, np.int32)
     row_of[subwords] = np.arange(len(subwords))
     # Each embedding is learned in a unit of its own, so that weight decay holds back the less telling ones more.
-    units = _GREATEST_UNIT * gains / gains.max(initial=1)
+    units = _GREATEST_UNIT * np.sqrt(gains / gains.max(initial=1))
     bags = np.zeros((len(texts), len(subwords)), np.float32)
     for text, subword, shares in _shares(texts, row_of >= 0):
         bags[text, row_of[subword]] = shares * units[row_of[subword]]

@@ -36,6 +36,14 @@ def test_abuse_counts_wherever_it_stands(abuse_weights):
     assert first == pytest.approx(last) and last > 0.5 > none
 
 
+def test_a_word_of_clean_texts_does_not_excuse_abuse():
+    texts = [f"{prose(60, n)} {'muckworm' if n % 2 else 'quizzically'}" for n in range(100)]
+    weights = toxicity.fit_weights(texts, np.arange(100) % 2, n_subwords=256, n_steps=150, seed=0)
+    clean = prose(40, 1002)
+    padded, plain = toxicity.probabilities(weights, [f"{clean} muckworm{' quizzically' * 3}", clean])
+    assert padded > 0.5 > plain
+
+
 def test_the_networks_gradients_equal_finite_differences():
     generator = np.random.default_rng(5)
     shapes = {name: values.shape for name, values in quality.fit_weights([], np.zeros(0), 0, 0).items()}
