@@ -22,14 +22,14 @@ from riskloom.llm.supervised import Sample, Weights, fit_on_sample, minimize
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 120
 FILTER_BYTES = 4
-N_FILTERS = 32
+N_FILTERS = 64
 N_HIDDEN = 32
 
 # Fills up a text that is shorter than a chunk. UTF-8 never uses this byte.
 _PADDING = b"\xff"
 
 # The responses of this many chunks fit a processor's cache.
-_CHUNKS_AT_ONCE = 24
+_CHUNKS_AT_ONCE = 16
 
 # A training step estimates the mean of each of its texts from a few chunks, drawn anew from anywhere in the text.
 _TEXTS_PER_STEP = 32
