@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import quoted, sql_text
 from riskloom.operators.frames import union_all
+from riskloom.operators.lookup import Lookup
 from riskloom.schemas import TEXT, TableSpec
 
 
@@ -49,12 +50,23 @@ class Constraints:
         faults = [f"if({condition}, {sql_text(fault)}, NULL)" for condition, fault in cases.items()]
         return F.expr(f"coalesce({', '.join([*faults, 'string(NULL)'])})")
 
+    def taken_keys(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The keys of ``rows`` that repeat among them or are ``stored`` already."""
+        key = list(map(quoted, self.key))
+        counts = rows.groupBy(*key).agg(F.count("*").alias("_n_rows"))
+        if stored is None:
+            return counts.where("_n_rows > 1").select(*key)
+        offered = Lookup.of(counts, self.key, is_unique=True)
+        return offered.rows.where("_n_rows > 1").select(*key).union(offered.join(stored.select(*key), "left_semi"))
+
     def check(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        """Raise unless ``rows`` may stand beside the ``stored`` ones. Only keys are shuffled."""
+        """Raise unless ``rows`` may stand beside the ``stored`` ones, whose keys are unique.
+
+        Only the new keys are shuffled. The stored ones are filtered by them as they are scanned.
+        """
         faults = [rows.select(self.fault(rows.schema).alias("fault")).dropna()]
         if key := list(map(quoted, self.key)):
-            keys = rows.select(*key) if stored is None else rows.select(*key).union(stored.select(*key))
-            repeated = keys.groupBy(*key).agg(F.count("*").alias("_n_rows")).where("_n_rows > 1")
-            faults.append(repeated.select(F.format_string("key %s is taken", F.concat_ws(", ", *key)).alias("fault")))
+            taken = self.taken_keys(rows, stored)
+            faults.append(taken.select(F.format_string("key %s is taken", F.concat_ws(", ", *key)).alias("fault")))
         if fault := union_all(faults).agg(F.min("fault")).first()[0]:
             raise ConstraintViolation(fault)

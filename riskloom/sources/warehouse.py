@@ -238,7 +238,7 @@ class Table:
         version = self._current() or _Version.empty(rows.schema)
         part = self._write(conform(rows, version.schema), *version.parts[-1:])
         if constraints := self.constraints:
-            constraints.check(self._last_write(version, part), self.read())
+            constraints.check(self._last_write(version, part), self.read() if version.parts else None)
         return replace(version, parts=[*(other for other in version.parts if other.folder != part.folder), part])
 
     def _merged_with(self, rows: DataFrame, keys: list[str]) -> _Version:

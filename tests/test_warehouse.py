@@ -114,6 +114,19 @@ def test_constraints_hold_after_a_move_and_after_a_truncate(spark, warehouse):
     assert_same_rows(reopened.read(), [(1, 1, "M")])
 
 
+def test_new_keys_are_checked_without_shuffling_the_stored_ones(spark, capsys):
+    rows, stored = frame(spark, "id bigint", [(5,), (-1,), (-1,), (-2,)]), spark.range(100_000)
+    taken = Constraints(["id"]).taken_keys(rows, stored)
+    taken.explain()
+    assert " Exchange " not in capsys.readouterr().out
+    assert_same_rows(taken, [(5,), (-1,)])
+
+
+def test_new_keys_are_checked_also_if_they_are_too_many_to_broadcast(spark, no_broadcasts):
+    taken = Constraints(["id"]).taken_keys(spark.range(998, 2000), spark.range(1000))
+    assert_same_rows(taken, [(998,), (999,)])
+
+
 def test_a_stopped_move_keeps_the_old_name_and_can_be_finished(spark, warehouse):
     table = warehouse["public.t"]
     table.append(frame(spark, PAIRS, [(1, "a")]))
