@@ -10,31 +10,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.metrics import REFUSAL_THRESHOLD, decision_for, score_of
 from riskloom.models.scorecard import Scorecard
-from riskloom.operators.cleaning import latest_versions
+from riskloom.operators.cleaning import carried_rows, latest_versions
+from riskloom.operators.frames import union_all
 from riskloom.operators.integrity import value_quality
-from riskloom.operators.validation import type_rows
-from riskloom.plans.clean_layer import VERSION_ORDER, split_versions
+from riskloom.operators.validation import RAW, VERDICT, type_rows, valid_rows, with_raw_rows
+from riskloom.plans.clean_layer import VERSION_ORDER
 from riskloom.schemas import APPLICANT, APPLICATION_TEST, APPLICATION_TRAIN
+from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Step, Table
-from riskloom.streaming.runner import start_stream, start_upserts, stored_rows_for
+from riskloom.streaming.runner import start_stream, start_upserts
 
 
 def keep_latest_applications(staged: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Upsert each applicant's newest valid application into ``table``, and count their valid versions.
 
-    Invalid rows are added to ``<table>_rejects``. The table itself is the state: an arriving version competes
-    with the stored row of its applicant, so an old one that comes late never wins.
+    Invalid rows are added to ``<table>_rejects``. An arriving version competes with its applicant's newest one in
+    Spark's state, so an old one that comes late never wins, and a micro-batch never reads the stored table.
     """
-
-    def merge(batch: DataFrame, step: Step) -> None:
-        valid, rejects = split_versions(batch)
-        table.rejects.append(rejects, step)
-        versions = valid.withColumn("n_versions", F.lit(1).cast("bigint"))
-        if table.exists():
-            versions = versions.unionByName(stored_rows_for(table, valid, APPLICANT))
-        table.upsert(latest_versions(versions, [APPLICANT], VERSION_ORDER), [APPLICANT], step)
-
-    return start_stream(staged, table, merge, every)
+    typed = type_rows(with_raw_rows(staged), APPLICATION_TRAIN, VERSION_ORDER)
+    latest = latest_versions(valid_rows(typed), [APPLICANT], VERSION_ORDER)
+    rejects = carried_rows(typed.select(RAW, *VERDICT), [])
+    # Both kinds of row travel in one stream, so that one checkpoint covers both tables.
+    outcomes = union_all([latest.selectExpr("struct(*) AS latest"), rejects.selectExpr("struct(*) AS reject")])
+
+    def write(batch: DataFrame, step: Step) -> None:
+        # This also advances Spark's state through a replayed batch, which the tables skip.
+        stored = materialize(batch)
+        table.rejects.append(stored.where("reject IS NOT NULL").select("reject.*"), step)
+        table.upsert(stored.where("latest IS NOT NULL").select("latest.*"), [APPLICANT], step)
+
+    return start_stream(outcomes, table, write, every)
 
 
 def monitor_batch_quality(staged: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

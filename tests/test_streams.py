@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from riskloom.queries.scoring import stored_scorecard
 from riskloom.schemas import APPLICANT, APPLICATION_TRAIN
 from riskloom.sources.storage import list_names, shared_folder, write_text
 from riskloom.sources.tables import read_table, stream_table, table_path
-from riskloom.sources.warehouse import Step
+from riskloom.sources.warehouse import Step, Table
 from riskloom.streaming import applications, payments
 from riskloom.streaming.runner import checkpoint_of, start_stream, start_upserts, stored_rows_for
 from tests.building import stopped_at_commit, write_files
@@ -42,9 +43,10 @@ def run_with_stops(start, table) -> None:
     start().awaitTermination()
 
 
-def test_latest_applications(spark, data_dir, tmp_path, warehouse):
+def test_latest_applications_are_kept_without_reading_the_table(spark, data_dir, tmp_path, warehouse):
     stream, table = shuffled_stream(spark, data_dir, STAGED, tmp_path), warehouse["clean.latest"]
-    run_with_stops(lambda: applications.keep_latest_applications(stream, table), table)
+    with mock.patch.object(Table, "read", side_effect=AssertionError("a micro-batch read the stored rows")):
+        run_with_stops(lambda: applications.keep_latest_applications(stream, table), table)
 
     valid, rejects = split_versions(read_table(spark, data_dir, STAGED))
     assert_same_rows(table.read(), latest_versions(valid, [APPLICANT], VERSION_ORDER))
