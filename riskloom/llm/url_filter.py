@@ -2,14 +2,15 @@
 
 A URL is a basket of tokens from its host, path and query. FP-growth finds the combinations of tokens that often
 come with the label "blocked". Those with enough support and confidence become rules, unless a part of them is a
-rule already. Rules are matched through an inverted index, in which each stands under its rarest token.
+rule already. Baskets too long for FP-growth are searched level by level instead, so no rule is lost. Rules are matched
+through an inverted index, in which each stands under its rarest token.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import or_empty
 from riskloom.llm.frames import digest, shuffle_partitions, store
+from riskloom.operators.frames import union_all
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -84,22 +86,92 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.size(F.array_except("tokens", "basket")) == 0)
 
 
-def _frequent_combinations(
-    examples: DataFrame, token_counts: DataFrame, min_share: float, min_confidence: float, max_tokens: int
-) -> DataFrame:
-    """The combinations of ``tokens`` that FP-growth finds to imply the label, each with its ``rarest_token``."""
-    uses = examples.select("example", "blocked", F.explode("basket").alias("token")).join(token_counts, "token")
-    by_strength = F.sort_array(F.collect_list(F.struct(F.expr("n_blocked / n_urls"), "token")), asc=False)
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
-    items = F.concat(F.slice(by_strength["token"], 1, max_tokens), label)
-    baskets = store(uses.groupBy("example", "blocked").agg(items.alias("items")))
-
-    n_partitions = shuffle_partitions(examples.sparkSession)
-    model = FPGrowth(minSupport=min_share, minConfidence=min_confidence, numPartitions=n_partitions).fit(baskets)
+def _confidence() -> Column:
+    return F.col("n_blocked") / F.col("n_urls")
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_urls", "n_blocked")]
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+
+
+def _indexed(combinations: DataFrame) -> DataFrame:
+    """Combinations of ``tokens``, rarest first, as rules for :func:`_matches`."""
+    return combinations.select("tokens", F.col("tokens")[0].alias("rarest_token"))
+
+
+def _rules_by_fp_growth(
+    baskets: DataFrame, groups: DataFrame, least_blocked: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Rules counted on all ``baskets``, among them every one that is in no long blocked basket.
+
+    Leaving out the long baskets takes no support from such a rule, and can only raise its confidence.
+    """
+    short = baskets.where(~F.col("is_long"))
+    if (n_short := short.count()) < least_blocked:
+        return
+    label = F.when(F.col("n_blocked") > 0, F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
+    model = FPGrowth(
+        minSupport=(least_blocked - 0.5) / n_short,
+        minConfidence=min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    ).fit(short.select(F.concat("basket", label).alias("items")))
+
     implying = model.associationRules.where(F.col("consequent")[0] == _BLOCKED_ITEM)
-    members = implying.select(F.sort_array("antecedent").alias("tokens"), F.explode("antecedent").alias("token"))
-    rarest = F.min_by("token", F.struct("n_urls", "token")).alias("rarest_token")
-    return store(members.join(token_counts, "token").groupBy("tokens").agg(rarest))
+    members = implying.select("antecedent", F.explode("antecedent").alias("token")).join(groups, "token")
+    proposed = store(members.groupBy("antecedent").agg(_rarest_first().alias("tokens")).select("tokens"))
+    measured = _matches(baskets, _indexed(proposed)).groupBy("tokens").agg(*_totals())
+    yield measured.where((F.col("n_blocked") >= least_blocked) & (_confidence() >= min_confidence))
+
+
+def _rules_by_levels(baskets: DataFrame, least_blocked: int, min_confidence: float) -> Iterator[DataFrame]:
+    """For each size in turn, the least rules that are in a long blocked basket, counted on all ``baskets``.
+
+    A combination stops growing only where no least rule can contain it: if it is rare or holds a rule, if none of its
+    baskets is blocked often enough, or if one of its tokens excludes no allowed URL and so adds no confidence.
+    """
+    is_wanted = F.col("is_long") & (F.col("n_blocked") > 0)
+    if baskets.where(is_wanted).isEmpty():
+        return
+    distinct = store(baskets.groupBy("basket", "is_long").agg(*_totals()))
+    spread = distinct.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    is_confident, n_allowed = _confidence() >= min_confidence, F.col("n_urls") - F.col("n_blocked")
+
+    def promising(matches: DataFrame) -> DataFrame:
+        can_grow = (F.bool_or(is_wanted) & F.bool_or(is_confident)).alias("can_grow")
+        counted = matches.groupBy("tokens").agg(can_grow, *_totals())
+        return counted.where(F.col("can_grow") & (F.col("n_blocked") >= least_blocked)).drop("can_grow")
+
+    later_tokens = F.expr("slice(basket, int(array_position(basket, element_at(tokens, -1))) + 1, size(basket))")
+    one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    level = store(promising(spread.withColumn("token", F.explode("basket")).withColumn("tokens", F.array("token"))))
+    while not (growing := level.where(~is_confident)).isEmpty():
+        extended = _matches(spread, _indexed(growing)).withColumn("token", F.explode(later_tokens))
+        longer = promising(extended.withColumn("tokens", F.array_append("tokens", F.col("token"))))
+        parts = growing.select(F.col("tokens").alias("part"), n_allowed.alias("part_allowed"))
+        narrowed = longer.withColumn("part", F.explode(one_less)).join(parts, "part")
+        n_parts = narrowed.where(n_allowed < F.col("part_allowed")).groupBy(*longer.columns).count()
+        level = store(n_parts.where(F.col("count") == F.size("tokens")).drop("count"))
+        yield level.where(is_confident)
+
+
+def _spelled_out(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each rule once for every choice of one of the ``members`` from each of its groups, with its ``rarest_token``."""
+    uses = rules.withColumn("token", F.explode("tokens")).join(groups.select("token", "members"), "token")
+    chosen = store(uses.groupBy(*rules.columns).agg(F.collect_list("members").alias("choices")))
+    names = [f"choice_{place}" for place in range(chosen.agg(F.max(F.size("choices"))).first()[0] or 1)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    members = F.array_compact(F.array(*names))
+    return chosen.select(
+        F.sort_array(members["token"]).alias("tokens"),
+        F.array_min(members)["token"].alias("rarest_token"),
+        "n_urls",
+        "n_blocked",
+    )
 
 
 def mine_rules(
@@ -115,28 +187,39 @@ def mine_rules(
     match it and are blocked, which must also be ``min_blocked`` rows) and its ``confidence`` (the blocked share of
     the rows that match it). Rows without a label are ignored, and repeated rows count each time.
 
-    One often repeated URL of n tokens has 2**n frequent combinations. So a URL proposes combinations of only its
-    ``max_tokens`` most telling frequent tokens. Support and confidence are then counted on whole URLs.
+    Every rule is found of which no part is a rule. One often repeated URL of n tokens has 2**n frequent combinations,
+    so tokens that always occur together are mined as one, and those that are rules by themselves leave the baskets.
+    A basket that still has more than ``max_tokens`` is searched level by level, which changes no result.
     """
     known = labelled.where(F.isnotnull("blocked")).select(tokens_of("url").alias("basket"), "blocked")
     examples = store(known.withColumn("example", F.monotonically_increasing_id()))
     n_examples = max(examples.count(), 1)
     least_blocked = max(min_blocked, math.ceil(min_support * n_examples), 1)
-    counts = [F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")]
-    is_frequent = F.col("n_blocked") >= least_blocked
-
-    uses = examples.select("blocked", F.explode("basket").alias("token"))
-    token_counts = store(uses.groupBy("token").agg(*counts).where(is_frequent))
-    min_share = min((least_blocked - 0.5) / n_examples, 1.0)
-    proposed = _frequent_combinations(examples, token_counts, min_share, min_confidence, max_tokens)
-
-    measured = _matches(examples, proposed).groupBy("tokens", "rarest_token").agg(*counts).where(is_frequent)
-    rated = measured.selectExpr(
-        "tokens", "rarest_token", f"n_blocked / {n_examples} AS support", "n_blocked / n_urls AS confidence"
-    )
-    rules = store(rated.where(F.col("confidence") >= min_confidence))
-    implied = _matches(rules.select(F.col("tokens").alias("basket")), rules).where("size(tokens) < size(basket)")
-    return store(rules.join(implied.select(F.col("basket").alias("tokens")), "tokens", "left_anti"))
+    is_confident = _confidence() >= min_confidence
+
+    uses = examples.select("example", "blocked", F.explode("basket").alias("token"))
+    # 16 bytes that stand for the set of examples that have a token.
+    cover = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "example")).alias(half) for half in ("low", "high")])
+    counts = [F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"), cover.alias("cover")]
+    frequent = uses.groupBy("token").agg(*counts).where(F.col("n_blocked") >= least_blocked)
+    members = F.collect_list(F.struct("n_urls", "token")).alias("members")
+    groups = store(frequent.groupBy("cover", "n_urls", "n_blocked").agg(F.min("token").alias("token"), members))
+
+    undecided = uses.join(groups.where(~is_confident).select("token", "n_urls"), "token")
+    gathered = undecided.groupBy("example", "blocked").agg(_rarest_first().alias("basket"))
+    is_long = f"size(basket) > {max_tokens} AS is_long"
+    baskets = store(gathered.selectExpr("basket", "1L AS n_urls", "bigint(blocked) AS n_blocked", is_long))
+
+    found = [
+        groups.where(is_confident).select(F.array("token").alias("tokens"), "n_urls", "n_blocked"),
+        *_rules_by_fp_growth(baskets, groups, least_blocked, min_confidence),
+        *_rules_by_levels(baskets, least_blocked, min_confidence),
+    ]
+    rules = store(union_all(found).distinct())
+    implied = _matches(rules.selectExpr("tokens AS basket"), _indexed(rules)).where("size(tokens) < size(basket)")
+    least = _spelled_out(rules.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti"), groups)
+    support = F.col("n_blocked") / n_examples
+    return store(least.select("tokens", "rarest_token", support.alias("support"), _confidence().alias("confidence")))
 
 
 def judge_urls(

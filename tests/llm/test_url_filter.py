@@ -40,7 +40,48 @@ def test_mined_rules_are_the_least_frequent_and_confident_combinations(spark):
 def test_an_often_repeated_url_of_many_tokens_stays_tractable(spark):
     rows = [("http://a/" + "/".join(map(str, range(60))), True)] * 30 + [("http://a/0", False), (None, True)] * 30
     mined = mine_rules(frame(spark, LABELLED, rows), max_tokens=6).collect()
-    assert len(mined) == 6 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
+    assert len(mined) == 59 and all(len(rule.tokens) == 1 and rule.confidence == 1 for rule in mined)
+    assert {rule.rarest_token for rule in mined} == {f"path:{n}" for n in range(1, 60)}
+
+
+def test_two_long_templates_that_are_blocked_together_give_every_pair_of_their_tokens(spark):
+    first, second = ("/".join(map(str, range(start, start + 20))) for start in (10, 30))
+    rows = [(f"http://a/{first}/{second}", True), (f"http://a/{first}", False), (f"http://a/{second}", False)] * 10
+    mined = mine_rules(frame(spark, LABELLED, rows))
+    pairs = [[f"path:{a}", f"path:{b}"] for a in range(10, 30) for b in range(30, 50)]
+    assert_same_rows(mined, [(pair, pair[0], 1 / 3, 1.0) for pair in pairs])
+
+    verdicts = [("http://b/10/30", "block"), ("http://b/10/11", "allow")]
+    judged = judge_urls(frame(spark, "url string", [row[:1] for row in verdicts]), mined)
+    assert_same_rows(judged.select("url", "verdict"), verdicts)
+
+
+def test_a_long_url_whose_tokens_are_each_harmless_gives_all_its_pairs(spark):
+    rows = [("http://a/" + "/".join(map(str, range(10, 70))), True), *((f"http://a/{n}", False) for n in range(10, 70))]
+    pairs = [([f"path:{a}", f"path:{b}"],) for a, b in combinations(range(10, 70), 2)]
+    assert_same_rows(mine_rules(frame(spark, LABELLED, rows * 5)).select("tokens"), pairs)
+
+
+@pytest.mark.parametrize("max_tokens", [0, 5, 12])
+def test_the_rules_are_the_same_whichever_baskets_count_as_long(spark, no_broadcasts, max_tokens):
+    draw, rows, n_urls, n_blocked = random.Random(3), [], Counter(), Counter()
+    paths = [("/".join(words), size == 4) for size in (3, 4) for words in combinations("wxyz", size)] * 5
+    while len(paths) < 300:
+        path = "/".join(word for word in ["a", "b/c", "d", "e", "f", "g", "h"] if draw.random() < 0.55)
+        paths.append((path, draw.random() < (0.9 if "a/b" in path or "e/f/g" in path else 0.45)))
+    for path, blocked in paths:
+        rows.append((f"http://site/{path}", blocked))
+        basket = ["host:site", *(f"path:{word}" for word in path.split("/") if word)]
+        for tokens in (tokens for size in range(len(basket)) for tokens in combinations(basket, size + 1)):
+            n_urls[tokens] += 1
+            n_blocked[tokens] += blocked
+    good = [tokens for tokens, n in n_blocked.items() if n >= 5 and n / n_urls[tokens] >= 0.8]
+    least = [tokens for tokens in good if not any(set(other) < set(tokens) for other in good)]
+    assert {2, 3, 4} <= set(map(len, least))
+
+    mined = mine_rules(frame(spark, LABELLED, rows), max_tokens=max_tokens)
+    expected = [(list(tokens), n_blocked[tokens] / 300, n_blocked[tokens] / n_urls[tokens]) for tokens in least]
+    assert_same_rows(mined.drop("rarest_token"), expected)
 
 
 def test_the_longest_listed_rule_decides_and_mined_rules_judge_the_rest(spark, no_broadcasts):
