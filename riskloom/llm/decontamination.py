@@ -37,29 +37,67 @@ _NO_WORD = 0
 class Overlap:
     """What counts as an overlap: ``window`` words with at most ``max_substitutions`` of them replaced.
 
-    An item shorter than the window must occur whole and unchanged. One of fewer than ``min_item_words`` words
-    can't be told from ordinary prose, and overlaps nothing. In the ``masks``, ``#`` is hashed and ``-`` ignored.
+    An item shorter than the window must occur whole: with at most one word replaced if it has ``min_edited_words``
+    words, and else unchanged. One of fewer than ``min_item_words`` words can't be told from ordinary prose, and
+    overlaps nothing. In the ``masks``, ``#`` is hashed and ``-`` ignored.
     """
 
     window: int = 13
     max_substitutions: int = 2
     masks: tuple[str, ...] = ("###-####", "####-#--##", "##-#--##-##")
     min_item_words: int = 5
+    min_edited_words: int = 10
 
     def __post_init__(self) -> None:
+        if not self.gapless_mask:
+            raise ValueError("an item must keep at least one word unchanged")
+        for size in self.sizes:
+            if (replaced := self._missed(size, self.masks_for(size))) is not None:
+                raise ValueError(f"the masks would miss a window of {size} whose words {replaced} are replaced")
+
+    @property
+    def sizes(self) -> list[int]:
+        """The numbers of words that are compared: those of each short item, and the window."""
+        return [*range(self.min_item_words, self.window), self.window]
+
+    @property
+    def gapless_mask(self) -> str:
+        """A mask that fits every item, and twice side by side where a word may be replaced."""
+        return "#" * min(self.min_item_words, self.min_edited_words // 2)
+
+    @property
+    def margin(self) -> int:
+        """How many words before a seed a window that holds it can start."""
+        return max(self.window - min(map(len, self.masks)), len(self.gapless_mask))
+
+    def allowed(self, size: int) -> int:
+        """How many of ``size`` compared words may be replaced."""
+        if size == self.window:
+            return self.max_substitutions
+        return min(self.max_substitutions, 1) if size >= self.min_edited_words else 0
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """The masks that fit ``size`` words, and for a short item the gapless one where they alone could miss it."""
+        fitting = tuple(mask for mask in self.masks if len(mask) <= size)
+        if size == self.window or self._missed(size, fitting) is None:
+            return fitting
+        return (*fitting, self.gapless_mask)
+
+    def _missed(self, size: int, masks: tuple[str, ...]) -> tuple[int, ...] | None:
+        """Places among ``size`` words that may be replaced and then spoil all seeds, or None if there are no such."""
         hashed_places = [
             {start + place for place, sign in enumerate(mask) if sign == "#"}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            for mask in masks
+            for start in range(min(size - len(mask), self.margin) + 1)
         ]
-        for replaced in combinations(range(self.window), self.max_substitutions):
+        for replaced in combinations(range(size), self.allowed(size)):
             if not any(hashed.isdisjoint(replaced) for hashed in hashed_places):
-                raise ValueError(f"the masks would miss a window whose words {replaced} are replaced")
+                return replaced
+        return None
 
-    @property
-    def margin(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+
+def _all_masks(overlap: Overlap) -> list[str]:
+    return [*overlap.masks, overlap.gapless_mask]
 
 
 def _seed_hashes(words: np.ndarray, mask: str, mask_no: int) -> np.ndarray:
@@ -77,9 +115,9 @@ def _seeds(texts: DataFrame, overlap: Overlap, choose: Callable[[np.ndarray], np
     """The seeds of ``texts`` (``owner``, ``text``) at the places that ``choose`` picks by their hashes.
 
     Each has its ``position`` among the ``n_words`` of its text, and as ``context`` the words of all windows around it.
-    The last mask, without gaps, is ``for_short_items``.
+    Its ``mask_no`` is a place in :func:`_all_masks`.
     """
-    masks = [*overlap.masks, "#" * overlap.min_item_words]
+    masks = _all_masks(overlap)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = np.arange(-overlap.margin, overlap.window)
@@ -101,7 +139,7 @@ def _seeds(texts: DataFrame, overlap: Overlap, choose: Callable[[np.ndarray], np
                     {
                         "owner": part["owner"].take(text),
                         "seed": seeds[chosen].view(np.int64),
-                        "for_short_items": np.full(len(chosen), mask_no == len(overlap.masks)),
+                        "mask_no": np.full(len(chosen), mask_no, np.int32),
                         "position": chosen - offsets[text],
                         "n_words": words.per_text[text],
                         "context": row_lists(context),
@@ -109,23 +147,23 @@ def _seeds(texts: DataFrame, overlap: Overlap, choose: Callable[[np.ndarray], np
                 )
 
     limit_batch_bytes(texts.sparkSession)
-    columns = "seed bigint, for_short_items boolean, position bigint, n_words bigint, context array<int>"
+    columns = "seed bigint, mask_no int, position bigint, n_words bigint, context array<int>"
     return texts.mapInArrow(seed, f"owner {texts.schema['owner'].dataType.simpleString()}, {columns}")
 
 
 def _item_seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
     """The benchmark's distinct seeds, each with the window to look for and the substitutions allowed in it."""
     texts = items.select(F.col("item_id").alias("owner"), or_empty("text").alias("text"))
-    is_short, is_gapless = F.col("n_words") < overlap.window, F.col("for_short_items")
+    window = F.least("n_words", F.lit(overlap.window)).cast("int")
+    mask = F.get(F.lit(_all_masks(overlap)), F.col("mask_no"))
+    allowed = [
+        F.when((window == size) & mask.isin(*overlap.masks_for(size)), overlap.allowed(size)) for size in overlap.sizes
+    ]
     return store(
         _seeds(texts, overlap, lambda seeds: np.arange(len(seeds)))
-        .where(F.when(is_short, is_gapless & (F.col("position") == 0)).otherwise(~is_gapless))
-        .groupBy(
-            "seed",
-            F.col("context").alias("item_context"),
-            F.least("n_words", F.lit(overlap.window)).cast("int").alias("window"),
-            F.when(is_short, 0).otherwise(overlap.max_substitutions).alias("allowed"),
-        )
+        .withColumns({"window": window, "allowed": F.coalesce(*allowed)})
+        .where(F.isnotnull("allowed"))
+        .groupBy("seed", F.col("context").alias("item_context"), "window", "allowed")
         .agg(F.min(F.struct(F.col("owner").alias("id"), "position")).alias("item"))
     )
 

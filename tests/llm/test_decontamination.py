@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -20,7 +21,7 @@ def overlaps_by_all_windows(rows, items) -> list[tuple]:
     for doc_id, text in rows:
         for item_id, item in items:
             words, asked = words_of(text), words_of(item)
-            size, allowed = (13, 2) if len(asked) >= 13 else (len(asked), 0)
+            size, allowed = (13, 2) if len(asked) >= 13 else (len(asked), int(len(asked) >= 10))
             for at in range(len(words) - size + 1 if size >= 5 else 0):
                 for start in range(len(asked) - size + 1):
                     n_replaced = sum(a != b for a, b in zip(words[at : at + size], asked[start:]))
@@ -46,6 +47,19 @@ def test_every_overlap_is_found_however_full_the_filter_is(spark, monkeypatch, n
     assert_same_rows(find_overlaps(documents(spark, rows), frame(spark, ITEMS, items)), expected)
 
 
+def test_an_item_of_ten_to_twelve_words_is_found_with_any_one_word_replaced(spark):
+    items, rows, leaks = [(n_words, prose(n_words, n_words)) for n_words in range(4, 13)], [], set()
+    for n_words, item in items:
+        for places in (places for n_replaced in range(3) for places in combinations(range(n_words), n_replaced)):
+            if n_words >= 5 and len(places) <= (n_words >= 10):
+                leaks.add(len(rows))
+            rows.append((len(rows), f"{'so ' * (len(rows) % 3)}{replace_words(item, places)}{' on' * (len(rows) % 2)}"))
+
+    expected = overlaps_by_all_windows(rows, items)
+    assert {row[0] for row in expected} == leaks and len(leaks) == 8 + 10 + 11 + 12
+    assert_same_rows(find_overlaps(documents(spark, rows), frame(spark, ITEMS, items)), expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(masks=("#######",))
