@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import wraps
 from typing import Concatenate
@@ -17,6 +18,9 @@ HOT_KEY_ROWS = 100_000
 SAMPLE_SHARE = 0.0002
 MAX_HOT_KEYS = 10_000
 
+# A chain of aggregations that runs in place holds up to 1 KB per row of its task, some 30 times the shuffled size.
+ROWS_PER_TASK = 250_000
+
 # Spark doesn't cut a scan into splits below the first size, but parsing keeps a task busy with the second.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _SMALLEST_TASK_BYTES = 256 * 1024
@@ -46,15 +50,21 @@ def roll_up(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFram
     tasks, but moves every other row several times. So in a large table ordinary keys are partitioned by
     ``key`` once, after which the whole chain runs in place, and only hot keys take the long way. Either way
     gives the same result, so the sample that tells them apart affects nothing but speed.
+
+    The sample also tells how many tasks the ordinary rows need. Adaptive execution would size these by their
+    compressed bytes, and so give each far more rows than the chain should hold in memory at once.
     """
     if _estimated_bytes(rows) < LARGE_INPUT_BYTES:
         return summarise(rows)
     sizes = rows.select(key).dropna().sample(SAMPLE_SHARE, seed=0).groupBy(key).count()
-    hot_keys = [row[key] for row in sizes.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).take(MAX_HOT_KEYS + 1)]
+    hot_key = F.when(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE, F.col(key))
+    sampled = dict(sizes.groupBy(hot_key).agg(F.sum("count")).take(MAX_HOT_KEYS + 2))
+    n_ordinary, hot_keys = sampled.pop(None, 0) / SAMPLE_SHARE, list(sampled)
     if len(hot_keys) > MAX_HOT_KEYS:
         return summarise(rows)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_ordinary / ROWS_PER_TASK))
     is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
-    return summarise(rows.where(~is_hot).repartition(key)).union(summarise(rows.where(is_hot)))
+    return summarise(rows.where(~is_hot).repartition(n_tasks, key)).union(summarise(rows.where(is_hot)))
 
 
 def rolled_up_by(key: str) -> Callable[[Summary], Summary]:

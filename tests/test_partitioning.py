@@ -44,6 +44,22 @@ def test_only_ordinary_keys_are_gathered_into_one_task(items, as_if_large):
     assert n_tasks.pop(0) == 4 and set(n_tasks.values()) == {1}
 
 
+@pytest.mark.parametrize("n_rows", [3_000_000, 6_000_000])
+def test_a_larger_roll_up_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(partitioning, "LARGE_INPUT_BYTES", 0)
+    rows = spark.range(n_rows).selectExpr("id DIV 20 AS key")
+    tasks = partitioning.roll_up(rows, "key", lambda part: part.groupBy(F.spark_partition_id()).count())
+
+    rows_per_task = [row["count"] for row in tasks.collect()]
+    assert sum(rows_per_task) == n_rows and max(rows_per_task) <= 300_000
+
+
+def test_a_roll_up_joins_rightly_when_hot_and_ordinary_keys_take_as_many_tasks(spark, items, as_if_large, set_conf):
+    set_conf("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    joined = partitioning.roll_up(items, "key", distinct_items).join(spark.range(100).toDF("key"), "key")
+    assert_same_rows(joined, distinct_items(items.dropna()))
+
+
 @pytest.mark.parametrize("n_rows, n_tasks", [(10, 1), (10**6, 8), (10**9, 1)])
 def test_only_tables_with_idle_cores_and_enough_work_are_spread(spark, n_rows, n_tasks):
     assert partitioning.spread(spark.range(n_rows, numPartitions=1), "id").rdd.getNumPartitions() == n_tasks
