@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.features.modeling import modeling_table
 from riskloom.operators import partitioning
 from riskloom.queries import features, loading, quality, training
 from riskloom.queries.sql import statement
+from riskloom.schemas import APPLICANT, NUMERIC_ATTRIBUTES
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -60,6 +62,17 @@ def test_a_roll_up_joins_rightly_when_hot_and_ordinary_keys_take_as_many_tasks(s
     assert_same_rows(joined, distinct_items(items.dropna()))
 
 
+@pytest.mark.parametrize("n_rows", [400_000, 800_000])
+def test_a_larger_modeling_table_is_joined_by_more_tasks_instead_of_larger_ones(spark, no_broadcasts, n_rows):
+    applicants = spark.range(n_rows).toDF(APPLICANT).withColumns(dict.fromkeys(NUMERIC_ATTRIBUTES, F.lit(1)))
+    family = spark.range(0, 2 * n_rows, 2).toDF(APPLICANT).withColumn("card_n_months", F.lit(1))
+    tasks = modeling_table(applicants, [family]).groupBy(F.spark_partition_id())
+
+    _, rows_per_task, months_per_task = zip(*tasks.agg(F.count("*"), F.sum("card_n_months")).collect())
+    assert sum(rows_per_task) == n_rows and sum(months_per_task) == n_rows // 2
+    assert max(rows_per_task) <= 45_000
+
+
 @pytest.mark.parametrize("n_rows, n_tasks", [(10, 1), (10**6, 8), (10**9, 1)])
 def test_only_tables_with_idle_cores_and_enough_work_are_spread(spark, n_rows, n_tasks):
     assert partitioning.spread(spark.range(n_rows, numPartitions=1), "id").rdd.getNumPartitions() == n_tasks
