@@ -8,14 +8,19 @@ from itertools import batched
 
 import pytest
 
+from riskloom.operators import cleaning
+from riskloom.operators.lookup import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from riskloom.operators.validation import with_raw_rows
 from riskloom.plans import chunked, clean_layer, loads, multiline, staging
-from riskloom.schemas import APPLICATION_TRAIN
+from riskloom.schemas import APPLICATION_TRAIN, BUREAU
 from riskloom.sources.constraints import Constraints
 from riskloom.sources.storage import list_names, shared_folder
 from tests.building import delivery, frame, stopped_at_commit
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 SPEC = APPLICATION_TRAIN.only(["sk_id_curr", "target", "code_gender", "amt_income_total"])
+CREDITS = BUREAU.only(["credit_id", "sk_id_curr"])
 HEADER = "SK_ID_CURR,TARGET"
 
 
@@ -216,6 +221,50 @@ def test_rejects_are_stored_unchanged_beside_the_clean_table(spark, warehouse):
     assert_same_rows(table.rejects.read().select("sk_id_curr", "target", "reason"), rejects)
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, DEFAULT_BROADCAST_LIMIT])
+def test_copies_conflicts_and_invalid_rows_each_get_their_verdict(spark, warehouse, set_conf, broadcast_limit):
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    texts = [("1", "5"), ("1.0", "5"), ("1", "5"), ("1", "6"), ("1", "x"), ("2", None), ("2", "5"), (None, None)]
+    rows = [(row_id, *values) for row_id, values in enumerate(texts)]
+    staged = frame(spark, "row_id bigint, credit_id string, sk_id_curr string", rows + rows[-2:])
+    table = warehouse["clean.bureau"]
+    clean_layer.write_clean_table(staged, CREDITS, ["row_id"], table)
+
+    assert_same_rows(table.read(), [(2, 5, 6)])
+    rejects = [
+        (0, "1", "5", "exact_copy", None, 2),
+        (0, "1", "5", "repeated_key", ["credit_id"], 1),
+        (3, "1", "6", "repeated_key", ["credit_id"], 1),
+        (4, "1", "x", "bad_number", ["sk_id_curr"], 1),
+        (5, "2", None, "missing_required", ["sk_id_curr"], 1),
+        *[(6, "2", "5", "exact_copy", None, 1)] * 2,
+        (7, None, None, "missing_required", ["credit_id", "sk_id_curr"], 1),
+    ]
+    assert_same_rows(table.rejects.read(), rejects)
+
+    clean_layer.write_clean_table(staged.limit(0), CREDITS, ["row_id"], table)
+    assert table.read().isEmpty() and table.rejects.read().isEmpty()
+
+
+def test_typed_rows_are_read_once_for_all_kinds_of_verdict(spark, warehouse):
+    rows = [*((n, str(n), "5") for n in range(1000)), (1000, "1", "5"), (1001, "2", "6"), (1002, "3", "x")]
+    staged = frame(spark, "row_id bigint, credit_id string, sk_id_curr string", rows)
+    with measured(spark) as work:
+        clean_layer.write_clean_table(staged, CREDITS, ["row_id"], warehouse["clean.bureau"])
+    # One pass each for the keys, the verdicts and the clean rows.
+    assert round(work.rows_read / len(rows)) == 3
+
+
+def test_the_text_of_invalid_rows_does_not_keep_other_verdicts_from_being_broadcast(spark, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, 50_000)
+    staged = staged_rows(spark, [(1, 0, "7", "0", "F"), (2, 0, "7", "1", "F"), (3, 0, "8", "0", "F" * 100_000)])
+    verdicts = cleaning.clean_table(with_raw_rows(staged), SPEC, ["row_id"]).verdicts
+    with measured(spark) as work:
+        rejects = cleaning.rejected_rows(staged, verdicts, ["row_id"]).select("row_id", "reason").collect()
+    assert_same_rows(rejects, [(1, "repeated_key"), (2, "repeated_key"), (3, "too_long")])
+    assert work.rows_shuffled == 0
+
+
 def test_rows_are_inserted_one_by_one_under_the_tables_own_rules(spark, warehouse):
     table = warehouse["clean.applicants"]
     table.create(SPEC.schema, Constraints.of(SPEC))
