@@ -12,8 +12,10 @@ from riskloom.features import application, bureau, cards, loans, payments
 from riskloom.features.modeling import modeling_table
 from riskloom.plans import feature_layer
 from riskloom.schemas import SOURCES
+from riskloom.sources.storage import materialize
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 def postings(spark, rows):
@@ -104,3 +106,30 @@ def test_an_increment_rewrites_only_its_applicants_and_may_come_twice(spark, war
         merged = feature_layer.refresh_installment_features(table, earlier, increment)
         assert_same_rows(merged, [(1, "updated"), (3, action)])
         assert_same_rows(table.read(), payments.installment_features(earlier.union(increment)))
+
+
+def test_an_increment_is_picked_out_of_the_postings_only_once(spark, warehouse):
+    posted = materialize(postings(spark, [(n, n % 500, 1, -9, -9, 100, 50) for n in range(1000)]))
+    # Parquet can't skip rows by this condition, so every use of it reads all postings.
+    earlier, increment = posted.where("payment_id % 101 > 0"), posted.where("payment_id % 101 = 0")
+    table = warehouse["features.installment"]
+    table.replace(payments.installment_features(earlier))
+
+    with measured(spark) as work:
+        feature_layer.refresh_installment_features(table, earlier, increment)
+    assert round(work.rows_read / posted.count()) == 2
+    assert_same_rows(table.read(), payments.installment_features(posted))
+
+
+def test_an_increment_may_be_empty_or_hold_nulls_and_resent_postings(spark, warehouse):
+    old, new = (1, 1, 1, -9, -9, 100, 60), (2, 2, 1, None, None, None, None)
+    earlier, increment = postings(spark, [old]), postings(spark, [old, new, new, (3, None, 1, -9, -2, 100, 40)])
+    table = warehouse["features.installment"]
+    table.replace(payments.installment_features(earlier))
+
+    assert feature_layer.refresh_installment_features(table, earlier, postings(spark, [])).isEmpty()
+    assert_same_rows(table.read(), payments.installment_features(earlier))
+
+    merged = feature_layer.refresh_installment_features(table, earlier, increment)
+    assert_same_rows(merged, [(1, "updated"), (2, "inserted"), (None, "inserted")])
+    assert_same_rows(table.read(), payments.installment_features(increment))
