check_unique: shuffle runs of keys as one row

Symptom: The check shuffled nearly one row for every row it read.
Evidence: Keys hardly repeat, so aggregating before the shuffle removed next to nothing. On the large input, 8,248,275 rows read became 8,185,135 shuffled rows, 54 MB written and read.
Fix: Whole-number keys are counted in blocks of 16 consecutive values, one row per block with an exact count for each value. Text keys, and tables whose first 1,000 rows show no runs, keep the plain count, since half-empty blocks would cost more. Nothing is broadcast.
Effect: at 1 GB of input CPU 352 -> 284 s, shuffle 0.59 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1170 -> 549 s, shuffle 3.55 -> 1.37 GB, spill 1.38 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 300 -> 268 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -27,10 +27,24 @@ FOREIGN_KEYS = {
     "loan_id": (["previous_application"], ["installments_payments", "pos_cash_balance", "credit_card_balance"]),
 }
 
+# Consecutive keys can be counted in blocks of this many. A block takes less memory than three single keys.
+KEYS_PER_BLOCK = 16
+
+# Blocks are used if this many first rows of a table put enough different keys into each, on average.
+PROBED_ROWS = 1000
+MIN_KEYS_PER_BLOCK = 4
+
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that says whether ``keys`` identify the rows. Null counts as one value."""
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("n_copies"))
+    """One row that says whether ``keys`` identify the rows. Null counts as one value.
+
+    Counting nearly unique keys one by one shuffles a row for each. So keys that come in runs, such as serial
+    numbers or the months of a loan, are counted in blocks. Either way counts every row exactly.
+    """
+    if _come_in_runs(rows, keys):
+        per_key = _count_in_blocks(rows, keys)
+    else:
+        per_key = rows.groupBy(*keys).agg(F.count("*").alias("n_copies"))
     return per_key.selectExpr(
         "coalesce(sum(n_copies), 0) AS n_rows",
         "count(*) AS n_distinct",
@@ -39,6 +53,24 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _come_in_runs(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the keys end in a whole number and, to judge by the first rows, fill their blocks well enough."""
+    if not keys or not isinstance(rows.select(keys[-1]).schema[0].dataType, IntegralType):
+        return False
+    first_keys = set(rows.select(*keys).take(PROBED_ROWS))
+    blocks = {(*others, None if last is None else last // KEYS_PER_BLOCK) for *others, last in first_keys}
+    return len(first_keys) >= MIN_KEYS_PER_BLOCK * len(blocks)
+
+
+def _count_in_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``n_copies`` of each key. A block is shuffled as one row, with a count for each place in it."""
+    *others, last = keys
+    placed = rows.select(*keys, F.coalesce(F.pmod(last, KEYS_PER_BLOCK), F.lit(0)).alias("_place"))
+    counts = sql_array(f"count_if(_place = {place})" for place in range(KEYS_PER_BLOCK))
+    blocks = placed.groupBy(*others, F.col(last) - F.col("_place")).agg(F.expr(counts).alias("_counts"))
+    return blocks.selectExpr("explode(_counts) AS n_copies").where("n_copies > 0")
+
+
 def check_primary_key(text_rows: DataFrame, stored: DataFrame, key: str, row_id: str) -> DataFrame:
     """The text rows whose key is ``missing``, ``unfit``, ``stored`` already or ``repeated`` among them.
 

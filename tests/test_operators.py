@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -16,6 +17,7 @@ from riskloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from riskloom.operators.running import running_totals
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 def skewed_facts(spark):
@@ -84,6 +86,32 @@ def test_null_counts_as_one_key(spark):
     assert_same_rows(integrity.check_unique(frame(spark, "k int", [(1,), (None,), (None,)]), ["k"]), [(3, 2, 1, False)])
 
 
+@pytest.mark.parametrize("step", [1, 1000])
+@pytest.mark.parametrize("keys", [["month"], ["loan", "month"], ["month", "loan"]])
+def test_key_counts_equal_a_loop_for_consecutive_and_scattered_keys(spark, keys, step):
+    runs = [(loan, month * step) for loan in ("a", "b", None) for month in range(-70, 70)]
+    odd = [(loan, month) for loan in ("a", None) for month in (None, -(2**63), 2**63 - 1)]
+    rows = [{"loan": loan, "month": month} for loan, month in runs + odd + runs[::7] + runs[::21] + odd[::2]]
+    counts = Counter(tuple(row[key] for key in keys) for row in rows).values()
+
+    checked = integrity.check_unique(frame(spark, "loan string, month bigint", rows), keys)
+    assert_same_rows(checked, [(len(rows), len(counts), sum(n > 1 for n in counts), False)])
+
+
+def test_consecutive_keys_share_their_shuffled_rows_also_beside_a_hot_key(spark):
+    rows = spark.range(16_000, numPartitions=4).selectExpr("if(id % 5 = 0, -1, id) AS key")
+    with measured(spark) as work:
+        assert_same_rows(integrity.check_unique(rows, ["key"]), [(16_000, 12_801, 1, False)])
+    assert work.rows_shuffled < 1100
+
+
+def test_scattered_keys_are_not_widened_into_blocks(spark, capsys):
+    checked = integrity.check_unique(spark.range(0, 10**6, 100), ["id"])
+    checked.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert_same_rows(checked, [(10_000, 10_000, 0, True)])
+
+
 def test_nan_is_missing_and_ties_go_to_the_earlier_column(spark):
     rows = frame(spark, "full int, z double, a string, last int", [(1, math.nan, None, None), (2, 1.0, "", 1)])
     assert_same_rows(profiling.top_missing(rows, k=2), [("z", 1, 1, 0.5), ("a", 2, 1, 0.5)])
