@@ -65,8 +65,10 @@ def clean_history_tables(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 
 def count_records(delivery: Delivery) -> DataFrame:
     """The ``n_records`` of each source that has a file, even if the file has only a header."""
-    parts = [delivery.files.rows, delivery.records().withColumn("n_records", F.lit(1))]
-    return tally(parts, "source_name", ["n_records"])
+    counts = delivery.record_counts
+    if counts is None:
+        counts = delivery.records().withColumn("n_records", F.lit(1))
+    return tally([delivery.files.rows, counts], "source_name", ["n_records"])
 
 
 def account_for_records(delivered: DataFrame, warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:

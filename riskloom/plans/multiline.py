@@ -55,7 +55,8 @@ def load_multiline_records(folder: str, table: Table, spec: TableSpec) -> None:
     decoded = {name: f"replace(replace({quoted(name)}, '%0A', '\\n'), '%25', '%')" for name in [*texts, "line_text"]}
     with short_lived_scratch(table.spark):
         scan = table.spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        files = Delivery.from_lines(materialize(join_quoted_lines(numbered_lines(scan, folder, [spec.name]))))
+        lines, _ = numbered_lines(scan, folder, [spec.name])
+        files = Delivery.from_lines(materialize(join_quoted_lines(lines)))
         if table.exists() and files.files.rows.isEmpty():
             raise FileNotFoundError(f"no file of {spec.name} was delivered; {table.name} is unchanged")
         records = files.text_table(spec.columns, keep=["line_text"]).withColumnRenamed("line_text", RAW)

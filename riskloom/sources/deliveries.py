@@ -36,11 +36,13 @@ class Delivery:
     A file's first line is its header, and each later line that isn't empty is a record. Files of one
     source may differ in their columns, in column order and in header case. No step handles a file as
     a unit, so a file may be of any size. ``files`` has one row per file: ``file_name, source_name,
-    header_line_no, header`` and the header's lower-cased ``names``.
+    header_line_no, header`` and the header's lower-cased ``names``. If the records were counted while
+    the lines were numbered, ``record_counts`` has the ``source_name`` and ``n_records`` of each split.
     """
 
     lines: DataFrame
     files: Lookup
+    record_counts: DataFrame | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Delivery:
@@ -61,8 +63,8 @@ class Delivery:
     @classmethod
     def from_text_scan(cls, text: DataFrame, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
         """:meth:`from_folder` for a scan that is given, such as a micro-batch of newly arrived files."""
-        lines = numbered_lines(text, folder, list(sources))
-        return cls(lines, _describe_files(lines.where("line_no = 1")))
+        lines, record_counts = numbered_lines(text, folder, list(sources))
+        return cls(lines, _describe_files(lines.where("line_no = 1")), record_counts)
 
     @classmethod
     def in_place(cls, spark: SparkSession, folder: str, sources: Iterable[str] = SOURCES) -> Delivery:
@@ -198,8 +200,8 @@ def _scan_openings(spark: SparkSession, folder: str, sources: list[str], n_recor
     return openings.selectExpr("value", "struct(file_path, 0L AS file_block_start) AS _metadata")
 
 
-def numbered_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFrame:
-    """Turn a text scan of ``folder`` into the lines of a :class:`Delivery`.
+def numbered_lines(text: DataFrame, folder: str, sources: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Turn a text scan of ``folder`` into the ``lines`` and ``record_counts`` of a :class:`Delivery`.
 
     Splits of a file are read in parallel, so a line's number is its place in its split plus the lines of
     the splits before. The scan is stored first, because a second one might split the files differently.
@@ -208,22 +210,26 @@ def numbered_lines(text: DataFrame, folder: str, sources: list[str]) -> DataFram
     wanted, file_name = _scan(text, folder, sources)
     split = ["file_path", "file_block_start"]
     placed = wanted.withColumns({"split_hash": F.xxhash64(*split), "place": F.monotonically_increasing_id()})
-    landed = storage.materialize(placed)
+    landed = storage.materialize(placed.withColumn("has_text", F.col("line_text") != ""))
 
     in_file_order = Window.partitionBy("file_name").orderBy(*split)
     repeats_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_file_order) > 1)
+    # Every file and part file starts with its header, which is no record.
+    n_records = F.expr("count_if(has_text) - int(file_block_start = 0 AND min_by(has_text, place)) AS n_records")
     splits = (
-        landed.groupBy(*split)
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+        landed.groupBy(*split, "source_name")
+        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"), n_records)
         .withColumns({"split_hash": F.xxhash64(*split), "file_name": file_name})
         .withColumn("first_place", F.col("first_place") + repeats_header.cast("int"))
         .withColumn("last_line_no", F.sum(F.expr("last_place - first_place + 1")).over(in_file_order))
         .drop(*split)
     )
     # A hash is cheaper to join on than a path. Places are unique, so they settle any collision.
-    joined = Lookup.of(splits, ["split_hash"]).join(spread(landed, "place"))
+    by_hash = Lookup.of(splits, ["split_hash"])
+    joined = by_hash.select("file_name", "first_place", "last_place", "last_line_no").join(spread(landed, "place"))
     kept = joined.where("place BETWEEN first_place AND last_place")
-    return kept.selectExpr("file_name", "last_line_no - (last_place - place) AS line_no", "source_name", "line_text")
+    lines = kept.selectExpr("file_name", "last_line_no - (last_place - place) AS line_no", "source_name", "line_text")
+    return lines, by_hash.rows.select("source_name", "n_records")
 
 
 def _file_and_source(spark: SparkSession, folder: str, sources: Iterable[str]) -> tuple[Column, Column]:

@@ -6,12 +6,14 @@ import gzip
 
 from riskloom.operators import file_profiles
 from riskloom.operators.lookup import BROADCAST_LIMIT_SETTING
+from riskloom.plans.clean_layer import count_records
 from riskloom.plans.definitions import create_derived_tables
 from riskloom.sources import storage
 from riskloom.sources.constraints import Constraints
 from riskloom.sources.deliveries import Delivery
 from tests.building import delivery, frame, write_files
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, set_conf):
@@ -47,6 +49,29 @@ def test_part_files_count_as_one_file_with_one_header(spark, tmp_path):
     assert_same_rows(lines.drop("source_name"), [("bureau.csv", n, text) for n, text in enumerate("a12", start=1)])
 
 
+def test_records_are_counted_without_reading_the_lines_again(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    # Made-up files with empty lines, repeated headers and an open quote.
+    texts = {
+        "bureau_1.csv": ["a", *("" if number % 4 == 0 else str(number) for number in range(2000)), "a", '"open'],
+        "bureau.csv/part-0.csv": ["a", "1", "1"],
+        "bureau.csv/part-1.csv": ["a"],
+        "bureau.csv/part-2.csv": ["", "2"],
+        "bureau_balance.csv": ["a"],
+        "pos_cash_balance.csv": ["", "", "1"],
+        "application_test.csv": [],
+    }
+    files = Delivery.from_folder(spark, write_files(tmp_path, texts))
+    expected = [("bureau", 1505), ("bureau_balance", 0), ("pos_cash_balance", 1)]
+    with measured(spark) as work:
+        assert_same_rows(count_records(files), expected)
+
+    assert_same_rows(count_records(Delivery.from_lines(files.lines)), expected)
+    assert_same_rows(count_records(files.of_source("bureau")), expected[:1])
+    assert_same_rows(count_records(files.with_lines(files.lines.limit(0))), [(source, 0) for source, _ in expected])
+    assert work.rows_read < 100
+
+
 def test_profiling_in_place_equals_profiling_the_copy_and_copies_no_record(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 500)
     files = {"bureau_1.csv": ["A,b", *(f"{n},{n % 3 or 'NA'}" for n in range(300)), "A,b", "cut"]}
